@@ -12,6 +12,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 QUANTITY = "decimal(18,3)"
 IS_RECEIVED = "doc_type = 'receipt' AND doc_status = 'approved'"
+MOMENT = ("ingredient_code", "doc_date")
 
 
 def _recipes(landing: Landing) -> DataFrame:
@@ -23,6 +24,25 @@ def _sold_lines(landing: Landing) -> DataFrame:
     return lookup(billed_lines(landing), paid_orders(landing), "order_id")
 
 
+def _movements(landing: Landing) -> DataFrame:
+    """Every ``change`` in the stock of an ingredient, with its time as ``doc_date``."""
+    received = landing.rows("stock_line").where(IS_RECEIVED).selectExpr(*MOMENT, "quantity AS change")
+    used = lookup(_sold_lines(landing).where("invoiced_at IS NOT NULL"), _recipes(landing), "item_id")
+    return received.union(used.selectExpr("ingredient_code", "invoiced_at", "-quantity * per_portion"))
+
+
+def _bunched(movements: DataFrame, counts: DataFrame) -> DataFrame:
+    """Move changes to the midnight before or after them where that passes no count, so that they add up early."""
+    day = F.to_date("doc_date").alias("day")
+    counting = counts.groupBy("ingredient_code", day).agg(
+        F.min("doc_date").alias("first_count"), F.max("doc_date").alias("last_count")
+    )
+    moved = """CASE WHEN first_count IS NULL OR doc_date <= first_count THEN to_timestamp_ntz(day)
+                    WHEN doc_date > last_count THEN to_timestamp_ntz(day + 1) ELSE doc_date END AS doc_date"""
+    dated = lookup(movements.select("*", day), counting, ("ingredient_code", "day"), "left")
+    return dated.selectExpr("ingredient_code", moved, "change")
+
+
 def stock_receipt_totals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write every goods receipt with its total recomputed from its lines. Lines without a price add nothing."""
     lines = Landing(spark, source_dir).rows("stock_line").where("doc_type = 'receipt'")
@@ -58,19 +78,14 @@ def stocktake_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     Receipts, consumption and counts share one timeline per ingredient, whose running total is read at each count.
     """
     landing = Landing(spark, source_dir)
-    moment = ["ingredient_code", "doc_date"]
     counts = landing.rows("stock_line").where("doc_type = 'stocktake'")
-    received = landing.rows("stock_line").where(IS_RECEIVED)
-    used = lookup(_sold_lines(landing).where("invoiced_at IS NOT NULL"), _recipes(landing), "item_id")
     timeline = (
-        received.selectExpr(*moment, "quantity AS change", "false AS is_count")
-        .union(used.selectExpr("ingredient_code", "invoiced_at", "-quantity * per_portion", "false"))
-        .union(counts.selectExpr(*moment, "null", "true"))
-        .groupBy(*moment)
-        .agg(F.sum("change").cast(QUANTITY).alias("change"), F.bool_or("is_count").alias("is_count"))
+        _bunched(_movements(landing), counts)
+        .unionByName(counts.select(*MOMENT), allowMissingColumns=True)
+        .groupBy(*MOMENT)
+        .agg(F.sum("change").cast(QUANTITY).alias("change"))
     )
-    levels = with_running_total(timeline, *moment, "change", "level").where("is_count")
-    return lookup(counts, levels, moment).select(
+    return lookup(counts, with_running_total(timeline, *MOMENT, "change", "level"), MOMENT).select(
         "line_id",
         "doc_id",
         "doc_date",

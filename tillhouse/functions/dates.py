@@ -15,7 +15,7 @@ UNKNOWN_DATE_KEY = -1
 
 def instant(moment: date) -> Column:
     """A date or datetime as a wall-clock literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 class Period(NamedTuple):
@@ -46,14 +46,10 @@ class Period(NamedTuple):
         return (column >= instant(self.first)) & (column < instant(self.last + timedelta(days=1)))
 
 
-def date_key(moment: Column | str) -> Column:
-    """The day as the integer yyyymmdd; null stays null."""
-    return F.year(moment) * 10000 + F.month(moment) * 100 + F.dayofmonth(moment)
-
-
-def date_key_or_unknown(moment: Column | str) -> Column:
-    """Like :func:`date_key`, with the calendar's unknown member for an absent day."""
-    return F.coalesce(date_key(moment), F.lit(UNKNOWN_DATE_KEY))
+def date_key(moment: str, absent: int | None = None) -> Column:
+    """The day as the integer yyyymmdd, or ``absent`` if there is none."""
+    key = f"year({moment}) * 10000 + month({moment}) * 100 + day({moment})"
+    return F.expr(key if absent is None else f"coalesce({key}, {absent})")
 
 
 def year_of_key(key: str) -> Column:

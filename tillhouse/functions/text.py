@@ -4,8 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:
-    """Both names with a space between, untrimmed; null if either is null."""
+def full_name(
+    first: Column | str = "first_name", last: Column | str = "last_name", absent: str | None = None
+) -> Column:
+    """Both names with a space between, untrimmed. A null name makes the whole null, unless ``absent`` stands in."""
+    if absent is not None:
+        first, last = F.coalesce(first, F.lit(absent)), F.coalesce(last, F.lit(absent))
     return F.concat(first, F.lit(" "), last).alias("full_name")
 
 

@@ -1,5 +1,6 @@
 """The calendar dimension and the roles it plays."""
 
+import json
 from collections.abc import Callable, Mapping
 from datetime import date
 
@@ -35,8 +36,8 @@ _ROLE_SUFFIXES = {"month_of_year": "month", "quarter_of_year": "quarter"}
 
 def days_of(spark: SparkSession, period: Period) -> DataFrame:
     """One row per day with its ``date_key`` and ``date``."""
-    day = F.date_add(F.lit(period.first), F.col("id").cast("int"))
-    return spark.range(period.days, numPartitions=1).select(date_key(day).alias("date_key"), day.alias("date"))
+    days = spark.range(period.days, numPartitions=1).selectExpr(f"DATE '{period.first}' + int(id) AS date")
+    return days.select(date_key("date").alias("date_key"), "date")
 
 
 def calendar_days(
@@ -47,29 +48,30 @@ def calendar_days(
     holidays: Mapping[str, str] = HOLIDAYS,
 ) -> DataFrame:
     """The days of a period with their attributes. ``day_of_week`` runs from 1 (Sunday) to 7."""
-    names = F.create_map(*(F.lit(text) for holiday in holidays.items() for text in holiday))
-    special_day = F.try_element_at(names.cast("map<string, string>"), F.date_format("date", "MM-dd"))
-    return days_of(spark, period).withColumns(
-        {
-            "day_of_week": F.dayofweek("date"),
-            "day_name": F.date_format("date", "EEEE"),
-            "day_of_month": F.dayofmonth("date"),
-            "day_of_year": F.dayofyear("date"),
-            "week_of_year": week("date"),
-            "month_of_year": F.month("date"),
-            "month_name": F.date_format("date", "MMMM"),
-            "quarter_of_year": F.quarter("date"),
-            "year": F.year("date"),
-            "is_weekend": F.expr("int(weekday(date) >= 5)"),
-            "is_special_day": F.isnotnull(special_day).cast("int"),
-            "special_day": special_day,
-        }
+    names = F.from_json(F.lit(json.dumps(dict(holidays))), "map<string, string>")
+    special_day = F.try_element_at(names, F.date_format("date", "MM-dd"))
+    days = days_of(spark, period).withColumns({"week_of_year": week("date"), "special_day": special_day})
+    return days.selectExpr(
+        "date_key",
+        "date",
+        "dayofweek(date) AS day_of_week",
+        "date_format(date, 'EEEE') AS day_name",
+        "day(date) AS day_of_month",
+        "dayofyear(date) AS day_of_year",
+        "week_of_year",
+        "month(date) AS month_of_year",
+        "date_format(date, 'MMMM') AS month_name",
+        "quarter(date) AS quarter_of_year",
+        "year(date) AS year",
+        "int(weekday(date) >= 5) AS is_weekend",
+        "int(special_day IS NOT NULL) AS is_special_day",
+        "special_day",
     )
 
 
 def with_unknown_member(days: DataFrame) -> DataFrame:
-    values = (F.lit(UNKNOWN_MEMBER.get(name, 0)).alias(name) for name in days.columns)
-    return days.sparkSession.range(1, numPartitions=1).select(*values).unionByName(days)
+    values = (F.lit(UNKNOWN_MEMBER.get(name, 0)) for name in days.columns)
+    return days.union(days.sparkSession.range(1, numPartitions=1).select(*values))
 
 
 def with_week_numbers(days: DataFrame) -> DataFrame:

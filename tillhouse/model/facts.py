@@ -10,12 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import Period, date_key, date_key_or_unknown
+from tillhouse.functions.dates import UNKNOWN_DATE_KEY, Period, date_key
 from tillhouse.functions.money import money, or_zero
 from tillhouse.functions.text import main_category
 from tillhouse.model.calendar import DATE_ROLES
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STAFF, STORE, current_keys
 from tillhouse.operators.joins import lookup, with_match_flag
+from tillhouse.operators.latest import latest_per_key
+from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
@@ -35,6 +37,8 @@ MEASURES = (
 LOOKUPS = ("customer", "staff", "copy", "film", "store")
 COVERAGE_PERIOD = Period(date(2005, 5, 1), date(2006, 8, 31))
 
+_FILM_MEASURES = ("rental_duration", "replacement_cost")
+
 
 class Members(NamedTuple):
     """Who and what a rental must match: one row per natural id, with any columns that the sale should get."""
@@ -46,12 +50,12 @@ class Members(NamedTuple):
 
     @classmethod
     def of_source(cls, landing: Landing) -> "Members":
-        films = landing.latest("raw_film", "rental_duration", "replacement_cost", "categories")
+        films = landing.latest("raw_film", *_FILM_MEASURES, "categories")
         return cls(
             landing.ids("raw_customer"),
             landing.ids("raw_staff"),
             landing.ids("raw_store"),
-            films.select("film_id", "rental_duration", "replacement_cost", main_category()),
+            films.select("film_id", *_FILM_MEASURES, main_category()),
         )
 
     @classmethod
@@ -61,7 +65,7 @@ class Members(NamedTuple):
             current_keys(warehouse.read(CUSTOMER.name), CUSTOMER),
             current_keys(warehouse.read(STAFF.name), STAFF),
             current_keys(warehouse.read(STORE.name), STORE),
-            current_keys(warehouse.read(PRODUCT.name), PRODUCT, "rental_duration", "replacement_cost"),
+            current_keys(warehouse.read(PRODUCT.name), PRODUCT, *_FILM_MEASURES, "category_name"),
         )
 
     def stocked(self, copies: DataFrame) -> DataFrame:
@@ -93,6 +97,16 @@ def with_payments(rentals: DataFrame, payments: DataFrame, *, keep_unpaid: bool
     return paid.withColumn("amount", money(or_zero("amount")))
 
 
+def payments_for(rentals: DataFrame, landed: DataFrame) -> DataFrame:
+    """The latest rows of those ``landed`` payments that may name one of the ``rentals``.
+
+    A correction can move a payment to or from a rental, so every payment that ever named one is taken with all its
+    versions. In a small load the other payments are dropped as they are read instead of being shuffled.
+    """
+    wanted = lookup(landed, rentals.select("rental_id"), "rental_id", "left_semi").select("payment_id").distinct()
+    return latest_per_key(lookup(landed, materialize(wanted), "payment_id", "left_semi"), "payment_id", PAYMENT_COLUMNS)
+
+
 def paid_rentals(landing: Landing, *, keep_unpaid: bool = True) -> DataFrame:
     """The latest row of every rental with its amount and earliest payment date."""
     rentals, payments = landing.latest("raw_rental", *RENTAL_COLUMNS), landing.latest("raw_payment", *PAYMENT_COLUMNS)
@@ -118,29 +132,26 @@ def with_lateness(rentals: DataFrame, *, unreturned_late_days: int | None = None
     ``late_days`` is ``unreturned_late_days`` while a disc is out: null keeps such rentals out of averages, 0
     counts them as on time. It is also null for a returned rental whose duration is unknown.
     """
-    held = F.datediff("return_date", "rental_date")
-    excess = held - F.col("rental_duration")
-    late_days = F.when(F.isnull("return_date"), unreturned_late_days).when(excess < 0, 0).otherwise(excess)
-    return rentals.withColumns(
-        {
-            "rental_duration_expected": F.col("rental_duration"),
-            "rental_duration_actual": held,
-            "late_days": late_days,
-            "is_late": F.when(excess > 0, 1).otherwise(0),
-            "is_returned": F.isnotnull("return_date").cast("int"),
-        }
+    held = "datediff(return_date, rental_date)"
+    excess, while_out = f"{held} - rental_duration", "null" if unreturned_late_days is None else unreturned_late_days
+    return rentals.selectExpr(
+        "*",
+        "rental_duration AS rental_duration_expected",
+        f"{held} AS rental_duration_actual",
+        f"CASE WHEN return_date IS NULL THEN {while_out} WHEN {excess} < 0 THEN 0 ELSE {excess} END AS late_days",
+        f"if({excess} > 0, 1, 0) AS is_late",
+        "int(return_date IS NOT NULL) AS is_returned",
     )
 
 
-def with_date_keys(rentals: DataFrame, *, unknown_member: bool = True) -> DataFrame:
-    """Add a key for each of the rental, return and payment dates present. An absent date gives -1 or null."""
-    key = date_key_or_unknown if unknown_member else date_key
+def with_date_keys(rentals: DataFrame, *, absent: int | None = UNKNOWN_DATE_KEY) -> DataFrame:
+    """Add a key for each of the rental, return and payment date columns that the rows have."""
     present = [f"{role}_date" for role in DATE_ROLES if f"{role}_date" in rentals.columns]
-    return rentals.withColumns({f"{name}_key": key(name) for name in present})
+    return rentals.withColumns({f"{name}_key": date_key(name, absent) for name in present})
 
 
 def monthly_coverage(pairs: DataFrame, period: Period = COVERAGE_PERIOD) -> DataFrame:
     """Repeat the distinct (film, store) pairs for the first day of each month; days would be thirty times the rows."""
-    first = F.trunc(F.lit(period.first), "month")
-    months = F.transform(F.sequence(first, F.lit(period.last), F.expr("INTERVAL 1 MONTH")), date_key)
-    return pairs.distinct().select(F.explode(months).alias("date_key"), *pairs.columns)
+    months = F.sequence(F.lit(period.first.replace(day=1)), F.lit(period.last), F.expr("INTERVAL 1 MONTH"))
+    monthly = pairs.distinct().withColumn("month_start", F.explode(months))
+    return monthly.select(date_key("month_start").alias("date_key"), *pairs.columns)

@@ -49,7 +49,8 @@ decile_class AS (
     FROM customer LEFT JOIN payer USING (customer_id)
 ),
 percentile AS (
-    SELECT tenths, round(s[pos // 10 + 1] + (pos % 10) * 0.1 * coalesce(s[pos // 10 + 2] - s[pos // 10 + 1], 0), 2) AS spend
+    SELECT tenths,
+           round(s[pos // 10 + 1] + (pos % 10) * 0.1 * coalesce(s[pos // 10 + 2] - s[pos // 10 + 1], 0), 2) AS spend
     FROM (SELECT s, tenths, tenths * (len(s) - 1) AS pos
           FROM (SELECT list(spend::DECIMAL(14, 2) ORDER BY spend) AS s, unnest([9, 7]) AS tenths FROM payer))
 ),

@@ -6,6 +6,7 @@ the stored fact at large scale and straight on the sources before any load.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ FILM_LABELS = ("title", "category_name", "rental_rate", "inventory_count")
 class Star(ABC):
     """Sales by natural ids, and the present attributes of what they refer to."""
 
+    # The run time of the load that wrote the fact, if it is stored.
+    loaded_at: datetime | None = None
+
     @abstractmethod
     def sales(self, period: Period | None = None, *, payment_dates: bool = False) -> DataFrame:
         """The sales whose rental day lies in ``period``.
@@ -65,7 +69,7 @@ class Star(ABC):
         """The distinct ``film_id`` and ``store_id`` that were stocked in the period."""
 
     def daily(self, name: str, build: Callable[[DataFrame], DataFrame], period: Period | None = None) -> DataFrame:
-        """The detailed daily aggregate ``name``: as stored if it is, or else built from the sales."""
+        """The detailed daily aggregate ``name``: as stored if that is as new as the fact, or else from the sales."""
         return build(self.sales(period))
 
 
@@ -116,15 +120,15 @@ class StoredStar(Star):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.loaded_at = warehouse.table("fact_sale").last_load()
 
     def sales(self, period: Period | None = None, *, payment_dates: bool = False) -> DataFrame:
         fact, key = self.warehouse.read("fact_sale"), "rental_date_key"
         if period:
             first, last = period.date_keys
-            fact = fact.where(F.col("rental_month").between(first // 100, last // 100) & F.col(key).between(first, last))
-        return self._with_natural_ids(fact, "category_name").withColumns(
-            {"rental_day": day_of_key(key), "year": year_of_key(key), "month": month_of_key(key)}
-        )
+            fact = fact.where(F.col("rental_month").between(first // 100, last // 100))
+            fact = fact.where(F.col(key).between(first, last))
+        return fact.withColumns({"rental_day": day_of_key(key), "year": year_of_key(key), "month": month_of_key(key)})
 
     def calendar(self) -> DataFrame:
         return self.warehouse.read("dim_date")
@@ -149,26 +153,32 @@ class StoredStar(Star):
         return months.select("film_id", "store_id").distinct()
 
     def daily(self, name: str, build: Callable[[DataFrame], DataFrame], period: Period | None = None) -> DataFrame:
-        table = self.warehouse.table(name)
-        detailed = not table.is_blank() and "total_rentals" in table.read().columns
-        return self._dated(name, period) if detailed else super().daily(name, build, period)
+        is_fresh = self.warehouse.table(name).has_load(self.loaded_at)
+        if is_fresh and "total_rentals" in self.warehouse.read(name).columns:
+            return self._dated(name, period)
+        return super().daily(name, build, period)
+
+    def with_natural_ids(self, rows: DataFrame) -> DataFrame:
+        """Turn the surrogate keys that the rows have back into natural ids."""
+        for dimension in FULL_HISTORY:
+            if dimension.surrogate_key in rows.columns:
+                keys = self.warehouse.read(dimension.name).select(dimension.surrogate_key, dimension.natural_key)
+                rows = lookup(rows.drop(dimension.natural_key), keys, dimension.surrogate_key)
+        return rows
 
     def _current(self, dimension: Dimension, *columns: str) -> DataFrame:
         return self.warehouse.read(dimension.name).where("is_current = 1").select(dimension.natural_key, *columns)
 
     def _dated(self, name: str, period: Period | None) -> DataFrame:
         rows = self.warehouse.read(name)
-        return self._with_natural_ids(rows.where(F.col("date_key").between(*period.date_keys)) if period else rows)
-
-    def _with_natural_ids(self, rows: DataFrame, *film_columns: str) -> DataFrame:
-        for dimension in FULL_HISTORY:
-            if dimension.surrogate_key in rows.columns:
-                columns = dimension.surrogate_key, dimension.natural_key, *(film_columns if dimension is PRODUCT else ())
-                rows = lookup(rows, self.warehouse.read(dimension.name).select(*columns), dimension.surrogate_key)
-        return rows
+        return self.with_natural_ids(rows.where(F.col("date_key").between(*period.date_keys)) if period else rows)
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star stored in ``folder`` if it holds a sales fact, or else the one derived from its source tables."""
     warehouse = Warehouse(spark, folder)
-    return StoredStar(warehouse) if warehouse.table("fact_sale").exists() else SourceStar(Landing(spark, folder))
+    if not warehouse.table("fact_sale").exists():
+        return SourceStar(Landing(spark, folder))
+    if "sale_key" not in warehouse.read("fact_sale").columns:
+        raise ValueError(f"{folder} holds marts, which have a row per payment; reports need the star or the sources")
+    return StoredStar(warehouse)

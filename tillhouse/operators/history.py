@@ -1,17 +1,15 @@
 """Slowly changing dimensions: tracked columns open a new version, overwritten ones change the current one."""
 
-import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.ranking import with_surrogate_key
+from tillhouse.operators.ranking import next_key, with_surrogate_key
 from tillhouse.operators.timelines import with_neighbours
 from tillhouse.runtime import materialize
 
@@ -35,24 +33,27 @@ class Dimension:
     ignore_case: bool = False
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def _any_of(conditions: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(conditions) or "false")
 
 
-def differences(rows: DataFrame, other: str, columns: Sequence[str], ignore_case: bool = False) -> dict[str, Column]:
-    """Per column, whether it differs from its namesake in the struct ``other``. Null equals empty text."""
+def _differences(rows: DataFrame, other: str, columns: Sequence[str], ignore_case: bool = False) -> dict[str, str]:
+    """Per column, the condition that it differs from its namesake in the struct ``other``. Null equals empty text."""
 
-    def comparable(path: str, name: str) -> Column:
+    def comparable(value: str, name: str) -> str:
         if not isinstance(rows.schema[name].dataType, StringType):
-            return F.col(path)
-        return F.coalesce(F.lower(path) if ignore_case else path, F.lit(""))
+            return value
+        return f"coalesce(lower({value}), '')" if ignore_case else f"coalesce({value}, '')"
 
-    return {name: ~comparable(name, name).eqNullSafe(comparable(f"{other}.{name}", name)) for name in columns}
+    return {
+        name: f"{comparable(f'`{name}`', name)} IS DISTINCT FROM {comparable(f'{other}.`{name}`', name)}"
+        for name in columns
+    }
 
 
 def differs_exactly(other: str, columns: Sequence[str]) -> Column:
     """Whether any column differs from its namesake in the struct ``other``. Null equals only null."""
-    return any_of(F.expr(f"`{name}` IS DISTINCT FROM `{other}`.`{name}`") for name in columns)
+    return _any_of(f"`{name}` IS DISTINCT FROM `{other}`.`{name}`" for name in columns)
 
 
 def beside_stored(staged: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -72,23 +73,18 @@ def _change_type(versioned: Column, overwritten: Column) -> Column:
 def detect_changes(staged: DataFrame, current: DataFrame, dimension: Dimension) -> DataFrame:
     """Per staged key, its ``change_type`` (new, version, overwrite or unchanged) and ``changed_columns``."""
     pairs = beside_stored(staged, current, dimension.natural_key)
-    tracked = differences(pairs, "stored", dimension.tracked, dimension.ignore_case)
-    overwritten = differences(pairs, "stored", dimension.overwritten, dimension.ignore_case)
-    names = F.concat_ws(",", *(F.when(differs, name) for name, differs in (tracked | overwritten).items()))
+    tracked = _differences(pairs, "stored", dimension.tracked, dimension.ignore_case)
+    overwritten = _differences(pairs, "stored", dimension.overwritten, dimension.ignore_case)
+    names = F.concat_ws(",", *(F.when(F.expr(differs), name) for name, differs in (tracked | overwritten).items()))
     return pairs.select(
         dimension.natural_key,
-        _change_type(any_of(tracked.values()), any_of(overwritten.values())).alias("change_type"),
+        _change_type(_any_of(tracked.values()), _any_of(overwritten.values())).alias("change_type"),
         F.when(F.isnull("stored"), "").otherwise(names).alias("changed_columns"),
     )
 
 
-def open_versions(
-    staged: DataFrame, dimension: Dimension, run_time: datetime, first_key: int = FIRST_DIMENSION_KEY
-) -> DataFrame:
-    """Turn staged rows into current versions with keys, validity and audit columns."""
-    if dimension.surrogate_key:
-        staged = with_surrogate_key(staged, dimension.surrogate_key, first_key, dimension.natural_key)
-    return staged.withColumns(
+def _opened(rows: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
+    return rows.withColumns(
         {
             "effective_date": F.lit(run_time.date()),
             "expiry_date": F.lit(None).cast("date"),
@@ -100,32 +96,43 @@ def open_versions(
     )
 
 
+def first_versions(staged: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
+    """The first load: staged rows as current versions with keys, validity and audit columns."""
+    if dimension.surrogate_key:
+        staged = with_surrogate_key(staged, dimension.surrogate_key, FIRST_DIMENSION_KEY, dimension.natural_key)
+    return _opened(staged, dimension, run_time)
+
+
 def changed_versions(
     stored: DataFrame, staged: DataFrame, dimension: Dimension, run_time: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """Work out one load: the rows to write, and the (natural key, is_current) of the stored rows they replace.
+    """A later load: the rows to write, and the (natural key, is_current) of the stored rows they replace.
 
     Keys that are not staged are left alone, so a delete at the source never removes history.
     """
     pairs = beside_stored(staged, stored.where("is_current = 1"), dimension.natural_key)
     change_type = _change_type(
-        any_of(differences(pairs, "stored", dimension.tracked, dimension.ignore_case).values()),
+        _any_of(_differences(pairs, "stored", dimension.tracked, dimension.ignore_case).values()),
         differs_exactly("stored", dimension.overwritten),
     )
-    changes = materialize(pairs.withColumn("change_type", change_type).where("change_type != 'unchanged'"))
-
-    def stored_rows(change: str, edits: dict[str, Column]) -> DataFrame:
-        edits = edits | {"updated_at": instant(run_time)}
-        columns = (edits[name].alias(name) if name in edits else f"stored.{name}" for name in stored.columns)
-        return changes.where(F.col("change_type") == change).select(*columns)
-
-    last_key = stored.agg(F.max(dimension.surrogate_key)).first()[0] if dimension.surrogate_key else None
-    opening = changes.where("change_type IN ('new', 'version')").select(*staged.columns)
-    opened = open_versions(opening, dimension, run_time, FIRST_DIMENSION_KEY if last_key is None else last_key + 1)
-    closed = stored_rows("version", {"expiry_date": F.lit(run_time.date()), "is_current": F.lit(0)})
-    updated = stored_rows("overwrite", {name: F.col(name) for name in dimension.overwritten})
-    replaced = changes.where("change_type != 'new'").select(dimension.natural_key, "stored.is_current")
-    return closed.unionByName(updated).unionByName(opened), replaced
+    changes = pairs.withColumn("change_type", change_type).where("change_type != 'unchanged'")
+    in_place = F.expr("change_type = 'overwrite'")
+    if key := dimension.surrogate_key:
+        # The rows that open a version come first, so their keys have no gaps. The others don't use theirs.
+        first = next_key(stored, key, FIRST_DIMENSION_KEY)
+        changes = with_surrogate_key(changes, key, first, in_place, dimension.natural_key)
+    else:
+        changes = materialize(changes)
+    opened = _opened(changes.where(~in_place).drop("stored", "change_type"), dimension, run_time)
+    edits = {
+        **{name: F.expr(f"if(change_type = 'overwrite', `{name}`, stored.`{name}`)") for name in dimension.overwritten},
+        "expiry_date": F.when(~in_place, run_time.date()),
+        "is_current": in_place.cast("int"),
+        "updated_at": instant(run_time),
+    }
+    known = changes.where("stored IS NOT NULL")
+    edited = known.select(*(edits[name].alias(name) if name in edits else f"stored.{name}" for name in stored.columns))
+    return edited.unionByName(opened), known.select(dimension.natural_key, "stored.is_current")
 
 
 def versions_from_log(
@@ -137,14 +144,12 @@ def versions_from_log(
     from its last row.
     """
     steps = with_neighbours(log, key, [time], [*tracked, *overwritten])
-    opens = F.isnull("previous") | any_of(differences(steps, "previous", tracked).values())
+    opens = F.isnull("previous") | _any_of(_differences(steps, "previous", tracked).values())
     # A version ends either just before the next opening or with the key's last row.
     marks = steps.withColumn("_opens", opens).where("_opens OR next IS NULL")
     marks = marks.select(*log.columns, "_opens", F.col("previous").alias("_before"))
     spans = with_neighbours(marks, key, [time], [time, "_opens", "_before", *overwritten]).where("_opens")
-    last_values = {
-        name: F.expr(f"CASE WHEN next IS NULL THEN {name} WHEN next._opens THEN next._before.{name} ELSE next.{name} END")
-        for name in overwritten
-    }
-    validity = {"valid_to": F.expr(f"if(next._opens, next.{time}, null)"), "is_current": F.expr("if(next._opens, 0, 1)")}
-    return spans.withColumns(last_values | validity).select(*log.columns, *validity)
+    last_value = "CASE WHEN next IS NULL THEN `{0}` WHEN next._opens THEN next._before.`{0}` ELSE next.`{0}` END"
+    return spans.withColumns({name: F.expr(last_value.format(name)) for name in overwritten}).selectExpr(
+        *log.columns, f"if(next._opens, next.{time}, null) AS valid_to", "if(next._opens, 0, 1) AS is_current"
+    )

@@ -21,9 +21,9 @@ def latest_per_key(
     """
     keys = key_columns(key)
     kept = [name for name in columns or rows.columns if name not in keys]
-    version = F.struct(*order, *(name for name in kept if name not in order))
-    latest = rows.groupBy(*keys).agg(F.max(version).alias("_latest"))
-    return latest.select(*keys, *(f"_latest.{name}" for name in kept))
+    fields = ", ".join(f"`{name}`" for name in dict.fromkeys([*order, *kept]))
+    latest = rows.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS _latest"))
+    return latest.selectExpr(*(f"`{name}`" for name in keys), *(f"_latest.`{name}`" for name in kept))
 
 
 def latest_where(rows: DataFrame, key: str, condition: Column, columns: Sequence[str] = ()) -> DataFrame:

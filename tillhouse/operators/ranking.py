@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import materialize
+from tillhouse.runtime import checkpoint, materialize
 
 # monotonically_increasing_id() keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
@@ -58,17 +58,22 @@ def number_rows(rows: DataFrame, *order: Column | str) -> Numbered:
     """
     ordered = rows.orderBy(*order) if order else rows
     counted = materialize(ordered.withColumn("position", F.monotonically_increasing_id()))
-    partition = F.shiftright("position", _INDEX_BITS).cast("int")
+    partition = F.expr(f"int(position >> {_INDEX_BITS})")
     sizes = dict(counted.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition)
-    index = F.col("position").bitwiseAND((1 << _INDEX_BITS) - 1)
+    index = F.expr(f"position % {1 << _INDEX_BITS}")
     return Numbered(counted.withColumn("position", start + index), sum(sizes.values()))
 
 
-def with_surrogate_key(rows: DataFrame, name: str, first: int, *order: str) -> DataFrame:
+def next_key(stored: DataFrame, name: str, first: int = 1) -> Column:
+    """The key after the highest stored one, ``first`` if there is none."""
+    return stored.selectExpr(f"coalesce(max(`{name}`) + 1, {first})").scalar()
+
+
+def with_surrogate_key(rows: DataFrame, name: str, first: Column | int, *order: Column | str) -> DataFrame:
     """Put the column ``name`` in front, numbering from ``first`` without gaps. An order makes that repeatable."""
-    return number_rows(rows, *order).rows.select((F.col("position") + first).alias(name), *rows.columns)
+    return number_rows(rows, *order).rows.select((F.col("position") + first).alias(name), "*").drop("position")
 
 
 def top(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
@@ -91,5 +96,5 @@ def with_rank(rows: DataFrame, count: str, name: str, within: Sequence[str] = ()
 
 def with_overall(rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
     """Give every row an aggregate of all rows, computing them once and never gathering them in one task."""
-    rows = materialize(rows)
+    rows = checkpoint(rows)
     return rows.withColumn(name, rows.agg(aggregate).scalar())

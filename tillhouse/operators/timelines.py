@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.operators.joins import lookup
+from tillhouse.runtime import materialize
 
 
 def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -35,7 +37,7 @@ def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], columns: Se
 
 def _accumulate(rows: DataFrame, key: str, time: str, value: str, aggregate: Callable[[str], Column]) -> DataFrame:
     """Add the aggregate over the key's earlier days (``_before``) and over its day up to ``time`` (``_today``)."""
-    rows = rows.withColumn("_day", F.to_date(time))
+    rows = materialize(rows).withColumn("_day", F.to_date(time))
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(key, "_day")
@@ -52,14 +54,21 @@ def with_running_total(rows: DataFrame, key: str, time: str, value: str, name: s
     return summed.select(*rows.columns, (or_zero("_before") + or_zero("_today")).alias(name))
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
+def lookup_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, time: str, since: str, *, short_history: int = 64
+) -> DataFrame:
     """Give each row the columns of its key's last version whose ``since`` is not after ``time``, else nulls.
 
-    Rows and versions are merged into one timeline, so the work is their sum, where a range join would pair
-    every row of a key with each of its versions.
+    If no key has more than ``short_history`` versions, each row looks up its key's list of them. Otherwise rows and
+    versions are merged into one timeline, whose work is their sum and not their product.
     """
-    values = [since, *(name for name in versions.columns if name not in (key, since))]
-    openings = versions.select(key, F.col(since).alias(time), F.struct(*values).alias("_version"))
-    timeline = _accumulate(rows.unionByName(openings, allowMissingColumns=True), key, time, "_version", F.max)
-    held = timeline.where("_version IS NULL").withColumn("_held", F.coalesce("_today", "_before"))
+    version = F.struct(since, *(name for name in versions.columns if name not in (key, since)))
+    if versions.groupBy(key).count().where(F.col("count") > short_history).isEmpty():
+        histories = versions.groupBy(key).agg(F.collect_list(version).alias("_versions"))
+        begun = F.filter("_versions", lambda each: each[since] <= F.col(time))
+        held = lookup(rows, histories, key, "left").withColumn("_held", F.array_max(begun))
+    else:
+        openings = versions.select(key, F.col(since).alias(time), version.alias("_version"))
+        timeline = _accumulate(rows.unionByName(openings, allowMissingColumns=True), key, time, "_version", F.max)
+        held = timeline.where("_version IS NULL").withColumn("_held", F.coalesce("_today", "_before"))
     return held.select(*rows.columns, "_held.*")

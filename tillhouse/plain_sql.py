@@ -8,10 +8,13 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_definitions(statement: str) -> str:
+    """Put the shared definitions in front of a statement."""
+    shared = files("tillhouse.model") / "sql" / "shared_definitions.sql"
+    return f"{shared.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
 def statement_for(query: Callable) -> str | None:
-    """The query's statement, complete with the shared definitions, or None if SQL can't state its result."""
+    """The query's complete statement, or None if SQL can't state its result."""
     own = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not own.is_file():
-        return None
-    shared = files("tillhouse.model") / "sql" / "shared_definitions.sql"
-    return f"{shared.read_text(encoding='utf-8')}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
+    return with_definitions(own.read_text(encoding="utf-8")) if own.is_file() else None

@@ -11,16 +11,16 @@ from tillhouse.model import aggregates
 from tillhouse.model.aggregates import NATURAL_KEYS, SURROGATE_KEYS
 from tillhouse.model.classes import by_decile
 from tillhouse.model.dimensions import CUSTOMER
-from tillhouse.model.star import open_star
+from tillhouse.model.star import Star, open_star
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.counts import row_counts
 from tillhouse.runtime import for_each, materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
-def replace_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+def replace_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], load: datetime | None = None) -> None:
     """Replace the content of several tables side by side."""
-    for_each(warehouse.spark, lambda name: warehouse.table(name).overwrite(tables[name]), tables)
+    for_each(warehouse.spark, lambda name: warehouse.table(name).overwrite(tables[name], load), tables)
 
 
 def rebuild_basic_aggregates(warehouse: Warehouse) -> None:
@@ -48,47 +48,54 @@ def refresh_aggregates(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return stacked.select("agg_name", *grain, "rental_count", "total_amount", "late_count")
 
 
+def _write(star: Star, name: str, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:
+    """Replace an aggregate, noting which load of the fact it sums, so that reports can tell when it is stale."""
+    table = Warehouse(rows.sparkSession, warehouse_dir).table(name)
+    table.overwrite(rows, star.loaded_at)
+    return table.read()
+
+
 def agg_by_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write sales per day, customer and store, with the decile class, lateness and unreturned discs."""
     star = open_star(spark, data_dir)
     rows = aggregates.by_customer(star.sales(), star.customer_classes(by_decile))
-    return Warehouse(spark, warehouse_dir).replace("by_customer", rows)
+    return _write(star, "by_customer", rows, warehouse_dir)
 
 
 def agg_by_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write sales per day, film and store, with mean days held and late returns."""
-    rows = aggregates.by_product(open_star(spark, data_dir).sales())
-    return Warehouse(spark, warehouse_dir).replace("by_product", rows)
+    star = open_star(spark, data_dir)
+    return _write(star, "by_product", aggregates.by_product(star.sales()), warehouse_dir)
 
 
 def agg_by_store(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write sales per day and store, with cost at risk and revenue per customer."""
-    rows = aggregates.by_store(open_star(spark, data_dir).sales())
-    return Warehouse(spark, warehouse_dir).replace("by_store", rows)
+    star = open_star(spark, data_dir)
+    return _write(star, "by_store", aggregates.by_store(star.sales()), warehouse_dir)
 
 
 def agg_by_staff(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write sales per day, staff member and store, with customers served and revenue per order."""
-    rows = aggregates.by_staff(open_star(spark, data_dir).sales())
-    return Warehouse(spark, warehouse_dir).replace("by_staff", rows)
+    star = open_star(spark, data_dir)
+    return _write(star, "by_staff", aggregates.by_staff(star.sales()), warehouse_dir)
 
 
 def agg_by_date_cumulative(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write sales per day and store, with the late rate and revenue for the year to date."""
-    rows = aggregates.by_date(open_star(spark, data_dir).sales())
-    return Warehouse(spark, warehouse_dir).replace("by_date", rows)
+    star = open_star(spark, data_dir)
+    return _write(star, "by_date", aggregates.by_date(star.sales()), warehouse_dir)
 
 
 def agg_by_category(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write sales per day, main category and store, with distinct customers and averages."""
-    rows = aggregates.by_category(open_star(spark, data_dir).sales())
-    return Warehouse(spark, warehouse_dir).replace("by_category", rows)
+    star = open_star(spark, data_dir)
+    return _write(star, "by_category", aggregates.by_category(star.sales()), warehouse_dir)
 
 
 def agg_by_region(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write sales per day and customer city, with revenue per customer and the share of customers who were active."""
     star = open_star(spark, data_dir)
-    return Warehouse(spark, warehouse_dir).replace("by_region", aggregates.by_region(star.sales(), star.customers()))
+    return _write(star, "by_region", aggregates.by_region(star.sales(), star.customers()), warehouse_dir)
 
 
 def approx_distinct_customers_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import dimensions
 from tillhouse.model.dimensions import CUSTOMER, FILM_TERMS, MART_HISTORY, PRODUCT, STAFF, STORE
-from tillhouse.operators.history import Dimension, changed_versions, detect_changes, differs_exactly, open_versions
+from tillhouse.operators.history import Dimension, changed_versions, detect_changes, differs_exactly, first_versions
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.runtime import concurrently
@@ -25,7 +25,7 @@ def merge_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFram
     if table.has_load(run_time):
         return
     if table.is_blank():
-        table.overwrite(open_versions(staged, dimension, run_time), run_time)
+        table.overwrite(first_versions(staged, dimension, run_time), run_time)
     else:
         rows, replaced = changed_versions(table.read(), staged, dimension, run_time)
         table.replace_keys(replaced, rows, run_time)
@@ -123,7 +123,7 @@ def mart_dim_customer_backfill(spark: SparkSession, source_dir: str, warehouse_d
         .withColumn("is_current", F.isnull("expiry_date").cast("int"))
     )
     history = landing.with_address(versions, *place).select("customer_id", *names, *tracked, *place, *VALIDITY)
-    return Warehouse(spark, warehouse_dir).replace(MART_HISTORY.customer.name, history)
+    return Warehouse(spark, warehouse_dir).replace("dim_customer_nightly", history)
 
 
 def detect_customer_changes(

@@ -26,7 +26,7 @@ from tillhouse.model.facts import (
 )
 from tillhouse.model.star import SourceStar, StoredStar
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import with_surrogate_key
+from tillhouse.operators.ranking import next_key, number_rows
 from tillhouse.plans.dimension_loads import merge_all_dimensions
 from tillhouse.quality.summaries import summarise_fact
 from tillhouse.runtime import concurrently, materialize
@@ -34,20 +34,23 @@ from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
+# Keys are given out in this order, which makes a load repeatable.
+KEY_ORDER = ("rental_date_key", "rental_id")
+
 
 def _fact_table(warehouse: Warehouse) -> Table:
     return warehouse.table("fact_sale", partition_by=["rental_month"])
 
 
 def _fact_rows(warehouse: Warehouse, rentals: DataFrame, copies: DataFrame, run_time: datetime) -> DataFrame:
-    """The rentals that match the current dimensions, as fact rows that still lack their ``sale_key``."""
-    sales = with_lateness(Members.of_warehouse(warehouse).match(rentals, copies))
-    loaded_on, month = F.lit(run_time.date()).alias("loaded_on"), F.expr("int(rental_date_key div 100) AS rental_month")
-    return sales.select("rental_id", *DATE_KEYS, *SURROGATE_KEYS, *MEASURES, loaded_on, month)
-
+    """The rentals that match the current dimensions, as fact rows that still lack their ``sale_key``.
 
-def _with_sale_key(rows: DataFrame, last_key: int | None = None) -> DataFrame:
-    return with_surrogate_key(rows, "sale_key", (last_key or 0) + 1, "rental_date_key", "rental_id")
+    Natural ids and the category are stored beside the surrogate keys. That spares nearly every report the shuffle
+    of the whole fact that a join to a large dimension would take.
+    """
+    sales = with_lateness(Members.of_warehouse(warehouse).match(rentals, copies))
+    stamps = f"DATE '{run_time.date()}' AS loaded_on", "int(rental_date_key div 100) AS rental_month"
+    return sales.selectExpr("rental_id", *DATE_KEYS, *SURROGATE_KEYS, *NATURAL_IDS, "category_name", *MEASURES, *stamps)
 
 
 def stage_rentals(rentals: DataFrame) -> DataFrame:
@@ -55,44 +58,49 @@ def stage_rentals(rentals: DataFrame) -> DataFrame:
     return materialize(with_date_keys(rentals).drop("payment_date"))
 
 
-def replace_fact(warehouse: Warehouse, staged: DataFrame, copies: DataFrame, run_time: datetime) -> None:
-    """Write the fact anew from staged rentals, and record its summary and how many rentals found no match."""
-    fact = _fact_table(warehouse)
-    fact.overwrite(_with_sale_key(_fact_rows(warehouse, staged, copies, run_time)), run_time)
-    summary, rental_count = concurrently(warehouse.spark, summarise_fact(fact.read()).first, staged.count)
-    warehouse.record("fact_sale", run_time, summary.asDict() | {"unmatched": rental_count - summary["row_count"]})
+def replace_fact(warehouse: Warehouse, staged: DataFrame, copies: DataFrame, run_time: datetime) -> int:
+    """Write the fact anew from staged rentals, and return how many of them matched.
+
+    The fact's summary and the number of rentals without a match go to the load log.
+    """
+    sales = number_rows(_fact_rows(warehouse, staged, copies, run_time), *KEY_ORDER)
+    _fact_table(warehouse).overwrite(sales.rows.selectExpr("position + 1 AS sale_key", "* EXCEPT (position)"), run_time)
+    summary, taken = concurrently(warehouse.spark, summarise_fact(warehouse.read("fact_sale")).first, staged.count)
+    warehouse.record("fact_sale", run_time, {"taken": taken, "unmatched": taken - sales.count} | summary.asDict())
+    return sales.count
 
 
 def upsert_fact(warehouse: Warehouse, staged: DataFrame, copies: DataFrame, run_time: datetime) -> None:
-    """Store staged rentals in the fact. One that is there already keeps its ``sale_key``; unmatched ones are skipped."""
+    """Store staged rentals in the fact. One that is there already keeps its key; unmatched ones are only counted."""
     fact = _fact_table(warehouse)
     if fact.has_load(run_time):
         return
     if fact.is_blank():
         replace_fact(warehouse, staged, copies, run_time)
         return
-    stored = fact.read()
-    known = lookup(stored.select("sale_key", "rental_id"), staged.select("rental_id"), "rental_id", "left_semi")
-    sales = materialize(_fact_rows(warehouse, staged, copies, run_time).join(known, "rental_id", "left"))
-    taken, matched, (last_key,) = concurrently(
-        warehouse.spark, staged.count, sales.count, stored.agg(F.max("sale_key")).first
+    stored = fact.read().selectExpr("rental_id", "sale_key AS stored_key")
+    known = lookup(stored, staged.select("rental_id"), "rental_id", "left_semi")
+    matched = _fact_rows(warehouse, staged, copies, run_time).join(known, "rental_id", "left")
+    # New rentals come first, so that their keys follow the stored ones without gaps.
+    sales, taken = concurrently(
+        warehouse.spark, lambda: number_rows(matched, F.isnotnull("stored_key"), *KEY_ORDER), staged.count
     )
-    warehouse.record("fact_sale", run_time, {"taken": taken, "unmatched": taken - matched})
-    again = sales.where("sale_key IS NOT NULL")
-    new = _with_sale_key(sales.where("sale_key IS NULL").drop("sale_key"), last_key)
-    fact.replace_keys(again.select("rental_id"), new.unionByName(again), run_time)
+    warehouse.record("fact_sale", run_time, {"taken": taken, "unmatched": taken - sales.count})
+    sale_key = F.coalesce("stored_key", F.col("position") + next_key(stored, "stored_key")).alias("sale_key")
+    rows = sales.rows.select(sale_key, "*").drop("stored_key", "position")
+    fact.replace_keys(sales.rows.where("stored_key IS NOT NULL").select("rental_id"), rows, run_time)
 
 
 def load_dimensions_and_fact(
     landing: Landing, warehouse: Warehouse, run_time: datetime, *, keep_unpaid: bool = True
-) -> None:
-    """Bring the four dimensions up to date, then write the fact anew with their current keys."""
+) -> int:
+    """Bring the four dimensions up to date, write the fact anew with their current keys, and count the sales."""
     staged, _ = concurrently(
         warehouse.spark,
         lambda: stage_rentals(paid_rentals(landing, keep_unpaid=keep_unpaid)),
         lambda: merge_all_dimensions(landing, warehouse, run_time),
     )
-    replace_fact(warehouse, staged, landing.copies(), run_time)
+    return replace_fact(warehouse, staged, landing.copies(), run_time)
 
 
 def load_fact_sale(
@@ -101,7 +109,8 @@ def load_fact_sale(
     """Write the sales fact, one row per rental, and return it with its dimension keys turned back into ids."""
     warehouse = Warehouse(spark, warehouse_dir)
     load_dimensions_and_fact(Landing(spark, source_dir), warehouse, datetime.now(), keep_unpaid=keep_unpaid)
-    return StoredStar(warehouse).sales().select("sale_key", "rental_id", *NATURAL_IDS, *DATE_KEYS, *MEASURES)
+    fact = StoredStar(warehouse).with_natural_ids(warehouse.read("fact_sale"))
+    return fact.select("sale_key", "rental_id", *NATURAL_IDS, *DATE_KEYS, *MEASURES)
 
 
 def fact_sale_payment_grain(
@@ -124,10 +133,10 @@ def fact_sale_payment_grain(
 def fact_sale_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set aside the rentals that the fact leaves out, with the lookups that failed and the money involved."""
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
-    references = ("customer_id", "staff_id", "inventory_id")
-    flagged = Members.of_source(landing).flag(landing.latest("raw_rental", *references), landing.copies())
+    ids = ("customer_id", "staff_id", "inventory_id")
+    flagged = Members.of_source(landing).flag(landing.latest("raw_rental", *ids), landing.copies())
     reasons = F.concat_ws(",", *(F.when(~F.col(f"has_{name}"), name) for name in LOOKUPS)).alias("reasons")
-    rejected = flagged.select("rental_id", *references, reasons).where("reasons != ''")
+    rejected = flagged.select("rental_id", *ids, reasons).where("reasons != ''")
     payments = landing.latest("raw_payment", "rental_id", "amount")
     rejects = warehouse.replace("fact_sale_rejects", with_payments(rejected, payments))
     warehouse.record("fact_sale_rejects", datetime.now(), {"unmatched": rejects.count()})

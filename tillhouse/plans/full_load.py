@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import UNKNOWN_DATE_KEY
 from tillhouse.model.aggregates import basic_grains
 from tillhouse.model.calendar import CALENDAR_PERIOD, publish_date_views
-from tillhouse.model.dimensions import FULL_HISTORY
-from tillhouse.model.facts import Members
 from tillhouse.plans.aggregate_loads import rebuild_basic_aggregates
 from tillhouse.plans.calendar_loads import write_calendar
 from tillhouse.plans.fact_loads import load_dimensions_and_fact
 from tillhouse.plans.watermarks import CONTROL_TABLE, advance_watermarks
-from tillhouse.quality.counts import require_counts, row_counts, table_totals
+from tillhouse.quality.counts import CheckFailed, require_counts, row_counts, table_totals
 from tillhouse.runtime import concurrently
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
-DIMENSION_TABLES = tuple(dimension.name for dimension in FULL_HISTORY)
+DIMENSION_SOURCES = {
+    "dim_store": "raw_store",
+    "dim_staff": "raw_staff",
+    "dim_customer": "raw_customer",
+    "dim_product": "raw_film",
+}
+DIMENSION_TABLES = tuple(DIMENSION_SOURCES)
 STAR_TABLES = ("dim_date", *DIMENSION_TABLES, "fact_sale", *basic_grains())
 DERIVED_TABLES = (*basic_grains(), "by_category", "by_region", "fact_film_coverage")
 
@@ -47,18 +51,31 @@ def publish(warehouse: Warehouse, names: Iterable[str] | None = None) -> dict[st
     return tables
 
 
-def expected_counts(landing: Landing) -> dict[str, int]:
-    """How many rows a full load must write, worked out from the sources alone."""
-    members = Members.of_source(landing)
-    rentals = landing.latest("raw_rental", "inventory_id", "customer_id", "staff_id")
-    sources = {
-        "dim_store": members.stores,
-        "dim_staff": members.staff,
-        "dim_customer": members.customers,
-        "dim_product": members.films,
-        "fact_sale": members.match(rentals, landing.copies()),
-    }
-    return {"dim_date": CALENDAR_PERIOD.days + 1} | row_counts(sources)
+def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run a SQL statement over a warehouse's tables and its rental, return and payment date views."""
+    publish(Warehouse(spark, warehouse_dir))
+    return spark.sql(statement)
+
+
+def ensure_loaded(landing: Landing, warehouse: Warehouse) -> None:
+    """Load calendar, dimensions and fact now, unless the warehouse has a fact already."""
+    if not warehouse.table("fact_sale").exists():
+        concurrently(
+            warehouse.spark,
+            lambda: load_dimensions_and_fact(landing, warehouse, datetime.now()),
+            lambda: write_calendar(warehouse),
+        )
+
+
+def check_totals(totals: DataFrame, expected_rows: dict[str, int]) -> dict[str, int]:
+    """Return the written row counts. Raise if one is unexpected, or an aggregate doesn't add up to the fact."""
+    written = totals.collect()
+    counts = {table.table_name: table.row_count for table in written}
+    require_counts(counts, expected_rows)
+    amounts = {table.table_name: table.total_amount for table in written if table.total_amount is not None}
+    if len(set(amounts.values())) > 1:
+        raise CheckFailed(f"the fact and its aggregates differ in their amounts: {amounts}")
+    return counts
 
 
 def run_full_load(spark: SparkSession, source_dir: str, warehouse_dir: str, run_time: datetime) -> DataFrame:
@@ -69,19 +86,18 @@ def run_full_load(spark: SparkSession, source_dir: str, warehouse_dir: str, run_
     """
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     clear_warehouse(warehouse)
-    *_, expected = concurrently(
+    sales, members, _ = concurrently(
         spark,
-        lambda: write_calendar(warehouse),
         lambda: load_dimensions_and_fact(landing, warehouse, run_time),
-        lambda: expected_counts(landing),
+        lambda: row_counts({name: landing.ids(source) for name, source in DIMENSION_SOURCES.items()}),
+        lambda: write_calendar(warehouse),
     )
     rebuild_basic_aggregates(warehouse)
-    tables = publish(warehouse, STAR_TABLES)
-    written = row_counts(tables)
-    warehouse.record("full_load", run_time, written)
-    require_counts(written, expected)
+    totals = table_totals(publish(warehouse, STAR_TABLES))
+    counts = check_totals(totals, {"dim_date": CALENDAR_PERIOD.days + 1, "fact_sale": sales, **members})
+    warehouse.record("full_load", run_time, counts)
     advance_watermarks(warehouse, run_time)
-    return table_totals(tables)
+    return totals
 
 
 def warehouse_full_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

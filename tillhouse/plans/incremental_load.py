@@ -3,21 +3,20 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import instant
 from tillhouse.model import dimensions
 from tillhouse.model.dimensions import FULL_HISTORY, Dimensions
-from tillhouse.model.facts import NATURAL_IDS, PAYMENT_COLUMNS, RENTAL_COLUMNS, with_payments
-from tillhouse.model.star import StoredStar
+from tillhouse.model.facts import NATURAL_IDS, PAYMENT_COLUMNS, RENTAL_COLUMNS, payments_for, with_payments
 from tillhouse.operators.history import Dimension
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.aggregate_loads import rebuild_basic_aggregates
 from tillhouse.plans.calendar_loads import write_calendar_if_empty
 from tillhouse.plans.dimension_loads import merge_dimension
 from tillhouse.plans.fact_loads import stage_rentals, upsert_fact
-from tillhouse.plans.watermarks import advance_watermarks, read_watermarks
-from tillhouse.runtime import concurrently
+from tillhouse.plans.watermarks import NEVER_LOADED, advance_watermarks, read_watermarks
+from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.landing import Landing, changed_at
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,14 +35,20 @@ def run_incremental_load(
     if min(watermarks.values()) >= run_time:
         return
 
+    def changed(name: str) -> Column:
+        """A table can be ahead of its watermark, if a run stopped after loading it."""
+        return changed_at() > instant(max(watermarks[name], warehouse.table(name).last_load() or NEVER_LOADED))
+
     def merge_changed(dimension: Dimension, rows: Callable[..., DataFrame]) -> None:
-        first_load = warehouse.table(dimension.name).is_blank()
-        changed = None if first_load else changed_at() > instant(watermarks[dimension.name])
-        merge_dimension(warehouse, dimension, rows(sources, where=changed), run_time)
+        where = None if warehouse.table(dimension.name).is_blank() else changed(dimension.name)
+        merge_dimension(warehouse, dimension, rows(sources, where=where), run_time)
 
     def stage_changed_rentals() -> DataFrame:
-        rentals = sources.latest("raw_rental", *RENTAL_COLUMNS, where=changed_at() > instant(watermarks["fact_sale"]))
-        return stage_rentals(with_payments(rentals, sources.latest("raw_payment", *PAYMENT_COLUMNS)))
+        rentals = sources.latest("raw_rental", *RENTAL_COLUMNS, where=changed("fact_sale"))
+        if warehouse.table("fact_sale").is_blank():
+            return stage_rentals(with_payments(rentals, sources.latest("raw_payment", *PAYMENT_COLUMNS)))
+        rentals = materialize(rentals)
+        return stage_rentals(with_payments(rentals, payments_for(rentals, sources.rows("raw_payment"))))
 
     staged, *_ = concurrently(
         spark,
@@ -66,4 +71,4 @@ def warehouse_incremental_load(
     warehouse = Warehouse(spark, warehouse_dir)
     for run_time in run_times:
         run_incremental_load(spark, source_dir, warehouse.folder, run_time)
-    return StoredStar(warehouse).sales().select("rental_id", *NATURAL_IDS, "return_date_key", "amount", "loaded_on")
+    return warehouse.read("fact_sale").select("rental_id", *NATURAL_IDS, "return_date_key", "amount", "loaded_on")

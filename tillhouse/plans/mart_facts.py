@@ -1,4 +1,7 @@
-"""The two ways to keep a sales mart by natural ids: append new rentals only, or restate changed ones too."""
+"""The two ways to keep a sales mart by natural ids: append new rentals only, or restate changed ones too.
+
+Both look only at rows extracted since their last load, so everything extracted before a load must have landed by then.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -11,6 +14,7 @@ from tillhouse.model.facts import (
     DATE_KEYS,
     PAYMENT_COLUMNS,
     RENTAL_COLUMNS,
+    payments_for,
     per_payment,
     with_date_keys,
     with_lateness,
@@ -20,6 +24,7 @@ from tillhouse.operators.history import beside_stored, differs_exactly
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans import YEARLY_RUNS
+from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -43,9 +48,13 @@ def append_unseen_sales(
     if mart.has_load(run_time):
         return
     unseen = latest_per_key(since_last_load(rentals, mart), "rental_id", RENTAL_COLUMNS)
-    sales = per_payment(unseen, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS))
+    if mart.is_blank():
+        sales = per_payment(unseen, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS))
+    else:
+        unseen = materialize(mart.unseen(unseen, "rental_id"))
+        sales = per_payment(unseen, payments_for(unseen, payments))
     terms = lookup(copies, films.selectExpr("film_id", "film_id AS seen_film_id", "rental_duration"), "film_id", "left")
-    rows = with_date_keys(with_lateness(lookup(sales, terms, "inventory_id", "left")), unknown_member=False).select(
+    rows = with_date_keys(with_lateness(lookup(sales, terms, "inventory_id", "left")), absent=None).select(
         "rental_id",
         "payment_id",
         "customer_id",
@@ -58,14 +67,27 @@ def append_unseen_sales(
         "is_returned",
         F.lit(run_time.date()).alias("loaded_on"),
     )
-    mart.insert_missing(rows, "rental_id", run_time)
+    mart.append(rows, run_time)
+
 
+def _sales_with_news(seen: Landing, mart: Table) -> DataFrame:
+    """The rentals that rows landed since the last load can have changed, with their payments."""
+    columns = ("customer_id", "staff_id", "return_date")
+    if mart.is_blank():
+        return with_payments(seen.latest("raw_rental", *columns), seen.latest("raw_payment", *PAYMENT_COLUMNS))
+    payments = seen.rows("raw_payment")
+    changed = since_last_load(payments, mart).select("payment_id").distinct()
+    named = lookup(payments, changed, "payment_id", "left_semi").select("rental_id")
+    touched = materialize(since_last_load(seen.rows("raw_rental"), mart).select("rental_id").union(named).distinct())
+    return with_payments(seen.latest("raw_rental", *columns, among=touched), payments_for(touched, payments))
 
-def restate_sales(mart: Table, sales: DataFrame, run_time: datetime) -> None:
+
+def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
     """Insert new rentals and replace those whose values differ, counting each replacement as a revision."""
     if mart.has_load(run_time):
         return
     today = F.lit(run_time.date())
+    sales = with_date_keys(_sales_with_news(landing.extracted_before(run_time), mart), absent=None)
     rows = sales.select("rental_id", *RESTATED_VALUES).withColumns(
         {"first_loaded_on": today, "last_changed_on": today, "revisions": F.lit(0)}
     )
@@ -99,8 +121,5 @@ def mart_fact_sale_upsert(
     landing = Landing(spark, source_dir)
     mart = Warehouse(spark, warehouse_dir).table("fact_sale_restated", cluster_by=["rental_id"])
     for run_time in run_times:
-        seen = landing.extracted_before(run_time)
-        rentals = seen.latest("raw_rental", "customer_id", "staff_id", "return_date")
-        sales = with_payments(rentals, seen.latest("raw_payment", *PAYMENT_COLUMNS))
-        restate_sales(mart, with_date_keys(sales, unknown_member=False), run_time)
+        restate_sales(mart, landing, run_time)
     return mart.read()

@@ -41,14 +41,13 @@ def _stage_paid_rentals(landing: Landing, period: Period) -> DataFrame:
 def detailed_aggregates(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The seven detailed aggregates of the warehouse's fact, by surrogate keys."""
     sales, customers = warehouse.read("fact_sale"), warehouse.read(CUSTOMER.name)
-    categories = warehouse.read(PRODUCT.name).select(PRODUCT.surrogate_key, "category_name")
     return {
         "by_customer": aggregates.by_customer(sales, customers, SURROGATE_KEYS),
         "by_product": aggregates.by_product(sales, SURROGATE_KEYS),
         "by_store": aggregates.by_store(sales, SURROGATE_KEYS),
         "by_staff": aggregates.by_staff(sales, SURROGATE_KEYS),
         "by_date": aggregates.by_date(sales, SURROGATE_KEYS),
-        "by_category": aggregates.by_category(lookup(sales, categories, PRODUCT.surrogate_key), SURROGATE_KEYS),
+        "by_category": aggregates.by_category(sales, SURROGATE_KEYS),
         "by_region": aggregates.by_region(sales, customers, SURROGATE_KEYS),
     }
 
@@ -85,7 +84,7 @@ def run_one_shot_build(
     replace_fact(warehouse, staged, landing.copies(), run_time)
     stocked = Members.of_warehouse(warehouse).stocked(landing.copies())
     coverage = monthly_coverage(stocked.select(PRODUCT.surrogate_key, STORE.surrogate_key), coverage_period)
-    replace_tables(warehouse, {"fact_film_coverage": coverage} | detailed_aggregates(warehouse))
+    replace_tables(warehouse, {"fact_film_coverage": coverage} | detailed_aggregates(warehouse), run_time)
     return table_totals(publish(warehouse, ("dim_date", *DIMENSION_TABLES, "fact_sale", *DERIVED_TABLES)))
 
 

@@ -14,7 +14,8 @@ UNION ALL
 SELECT 'fact_film_coverage', 16 * count(DISTINCT (film_id, store_id)), NULL
 FROM inventory JOIN dim_product USING (film_id) JOIN dim_store USING (store_id)
 UNION ALL
-SELECT unnest(['fact_sale', 'by_customer', 'by_product', 'by_store', 'by_date', 'by_staff', 'by_category', 'by_region']),
+SELECT unnest(['fact_sale', 'by_customer', 'by_product', 'by_store', 'by_date', 'by_staff',
+               'by_category', 'by_region']),
        unnest([count(*), count(DISTINCT (day, store_id, customer_id)), count(DISTINCT (day, store_id, film_id)),
                count(DISTINCT (day, store_id)), count(DISTINCT (day, store_id)),
                count(DISTINCT (day, store_id, staff_id)), count(DISTINCT (day, store_id, category_name)),

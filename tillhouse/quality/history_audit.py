@@ -12,7 +12,8 @@ def audit_history(versions: DataFrame, key: str) -> DataFrame:
     close, so no pair is ever formed and a key has one row per day at most when it is sorted.
     """
     counters = ("rows", "current", "opened", "closed")
-    events = versions.withColumn("lasts", F.expr("int(expiry_date IS NULL OR effective_date < expiry_date)")).selectExpr(
+    lasts = F.expr("int(expiry_date IS NULL OR effective_date < expiry_date)")
+    events = versions.withColumn("lasts", lasts).selectExpr(
         key,
         """stack(2, effective_date, 1, is_current, lasts, 0,
                     coalesce(expiry_date, effective_date), 0, 0, 0, if(expiry_date IS NULL, 0, lasts))

@@ -1,60 +1,68 @@
 """Compare what a warehouse holds with what its sources hold. A failed check is a result, not an error."""
 
-from datetime import datetime
+from collections.abc import Iterator
 from decimal import Decimal
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period
-from tillhouse.functions.money import MONEY, money, total
+from tillhouse.functions.money import money, total
 from tillhouse.model.calendar import CALENDAR_PERIOD, DATE_ROLES
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT
 from tillhouse.model.facts import Members, paid_rentals
 from tillhouse.operators.joins import with_match_flag
-from tillhouse.plans.calendar_loads import write_calendar
-from tillhouse.plans.fact_loads import load_dimensions_and_fact
-from tillhouse.quality.counts import count_conditions, row_counts
-from tillhouse.runtime import concurrently
+from tillhouse.plans.full_load import ensure_loaded
+from tillhouse.quality.counts import count_conditions
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.warehouse import Warehouse, literal_rows
+from tillhouse.sources.warehouse import Warehouse
 
 TOLERANCE = Decimal("0.01")
 
+# The scorecard's lines in order, each with the figure that is expected and the one that the warehouse has.
+SCORECARD = {
+    "rentals": ("source_rentals", "sales"),
+    "customers": ("source_customers", "customers"),
+    "films": ("source_films", "films"),
+    "revenue": ("source_revenue", "revenue"),
+    "customer_keys": ("sales", "sales_with_customer"),
+    "calendar": ("sales", "sales_with_day"),
+}
 
-def source_figures(landing: Landing) -> dict[str, int | Decimal]:
-    """The rentals, customers, films and revenue that the sources hold."""
-    ids = {f"{entity}s": landing.ids(f"raw_{entity}") for entity in ("rental", "customer", "film")}
-    revenue = landing.latest("raw_payment", "amount").agg(total("amount").alias("revenue"))
-    counts, sums = concurrently(landing.spark, lambda: row_counts(ids), revenue.first)
-    return counts | sums.asDict()
 
+def _source_figures(landing: Landing) -> Iterator[DataFrame]:
+    for entity in ("rental", "customer", "film"):
+        yield landing.ids(f"raw_{entity}").selectExpr(f"count(*) AS source_{entity}s")
+    yield landing.latest("raw_payment", "amount").agg(total("amount").alias("source_revenue"))
 
-def scorecard(warehouse: Warehouse, sources: dict[str, int | Decimal]) -> DataFrame:
-    """Six lines that set a loaded warehouse against its :func:`source_figures`."""
-    customers, films = warehouse.read(CUSTOMER.name), warehouse.read(PRODUCT.name)
+
+def _warehouse_figures(warehouse: Warehouse) -> Iterator[DataFrame]:
+    customers = warehouse.read(CUSTOMER.name)
+    yield customers.selectExpr("count_if(is_current = 1) AS customers")
+    yield warehouse.read(PRODUCT.name).selectExpr("count_if(is_current = 1) AS films")
     days = warehouse.read("dim_date").selectExpr("date_key AS rental_date_key")
     sales = with_match_flag(warehouse.read("fact_sale"), customers, CUSTOMER.surrogate_key, "has_customer")
-    summary = with_match_flag(sales, days, "rental_date_key", "has_day").agg(
-        F.count("*"), total("amount"), F.count_if("has_customer"), F.count_if("has_day")
+    yield with_match_flag(sales, days, "rental_date_key", "has_day").agg(
+        F.count("*").alias("sales"),
+        total("amount").alias("revenue"),
+        F.count_if("has_customer").alias("sales_with_customer"),
+        F.count_if("has_day").alias("sales_with_day"),
+    )
+
+
+def scorecard(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Six lines that set a loaded warehouse against its sources. A line passes if they differ by under a cent."""
+    parts = chain(_source_figures(landing), _warehouse_figures(warehouse))
+    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    lines = (
+        F.struct(F.lit(name), F.lit(position), money(F.max(expected)), money(F.max(actual)))
+        for position, (name, (expected, actual)) in enumerate(SCORECARD.items(), start=1)
     )
-    current = {"customers": customers.where("is_current = 1"), "films": films.where("is_current = 1")}
-    members, fact = concurrently(warehouse.spark, lambda: row_counts(current), summary.first)
-    rows, revenue, with_customer, with_day = fact
-    checks = {
-        "rentals": (sources["rentals"], rows),
-        "customers": (sources["customers"], members["customers"]),
-        "films": (sources["films"], members["films"]),
-        "revenue": (sources["revenue"], revenue),
-        "customer_keys": (rows, with_customer),
-        "calendar": (rows, with_day),
-    }
-    lines = [
-        {"check_name": name, "position": position, "expected": expected, "actual": actual}
-        for position, (name, (expected, actual)) in enumerate(checks.items(), start=1)
-    ]
     return (
-        literal_rows(warehouse.spark, lines, f"check_name string, position int, expected {MONEY}, actual {MONEY}")
+        figures.agg(F.array(*lines).alias("lines"))
+        .select(F.inline("lines").alias("check_name", "position", "expected", "actual"))
         .withColumn("difference", money(F.expr("expected - actual")))
         .withColumn("passed", F.abs("difference") < TOLERANCE)
     )
@@ -63,10 +71,8 @@ def scorecard(warehouse: Warehouse, sources: dict[str, int | Decimal]) -> DataFr
 def warehouse_scorecard(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reconcile a warehouse with its sources in six pass or fail lines. One without a fact is loaded first."""
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
-    loads = lambda: write_calendar(warehouse), lambda: load_dimensions_and_fact(landing, warehouse, datetime.now())
-    missing = () if warehouse.table("fact_sale").exists() else loads
-    sources, *_ = concurrently(spark, lambda: source_figures(landing), *missing)
-    return scorecard(warehouse, sources)
+    ensure_loaded(landing, warehouse)
+    return scorecard(landing, warehouse)
 
 
 def fact_integrity_checks(spark: SparkSession, source_dir: str, *, calendar: Period = CALENDAR_PERIOD) -> DataFrame:

@@ -39,8 +39,8 @@ def compare_loads(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
 
     def compare(entity: str) -> DataFrame:
         key = f"{entity}_id"
-        earlier, later = before[entity].selectExpr(key, "false AS is_new"), after[entity].selectExpr("*", "true AS kept")
-        both = later.join(earlier, key, "full").fillna({"is_new": True})
+        earlier = before[entity].selectExpr(key, "false AS is_new")
+        both = after[entity].selectExpr("*", "true AS kept").join(earlier, key, "full").fillna({"is_new": True})
         finding = F.when(F.isnull("kept"), "lost").otherwise(F.expr(FINDINGS[entity]))
         return both.select(F.lit(entity), key, finding).toDF("entity", "entity_id", "finding")
 

@@ -35,16 +35,6 @@ def summarise_calendar(calendar: DataFrame, rentals: DataFrame) -> DataFrame:
     )
 
 
-def summarise_versions(versions: DataFrame, natural_key: str) -> DataFrame:
-    """How many members a dimension has, and how many of its rows are current and closed."""
-    return versions.agg(
-        F.count_distinct(natural_key).alias("members"),
-        F.count("*").alias("total_rows"),
-        F.expr("count_if(is_current = 1) AS current_rows"),
-        F.expr("count_if(is_current = 0) AS closed_rows"),
-    )
-
-
 def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that every load of the sales fact records, for a warehouse or for the sources."""
     return summarise_fact(open_star(spark, data_dir).sales())

@@ -9,7 +9,7 @@ from tillhouse.model import aggregates
 from tillhouse.model.classes import by_decile
 from tillhouse.model.star import open_star
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top, with_rank
+from tillhouse.operators.ranking import top, with_overall, with_rank
 from tillhouse.reports.measures import rental_count, revenue, revenue_per_customer
 
 
@@ -23,6 +23,13 @@ def _add_up_customers(per_customer: DataFrame, *group: str) -> DataFrame:
     return totals.withColumn("avg_amount", ratio("revenue", "rental_count"))
 
 
+def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers each class holds, and their share of all customers."""
+    classes = open_star(spark, data_dir).customer_classes().groupBy("customer_class")
+    sizes = with_overall(classes.agg(F.count("*").alias("member_count")), "customers", F.sum("member_count"))
+    return sizes.select("customer_class", "member_count", percent("member_count", "customers").alias("share_pct"))
+
+
 def class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each class holds, how many of them rent, and what they bring in."""
     star = open_star(spark, data_dir)

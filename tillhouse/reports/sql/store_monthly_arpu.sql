@@ -11,6 +11,6 @@ SELECT monthly.*, round(100 * revenue / customer_count)::BIGINT * 0.01 AS arpu,
              / (customer_count * lag(customer_count) OVER months))::BIGINT * 0.01 AS arpu_change,
        avg_daily_arpu
 FROM monthly
-JOIN (SELECT store_id, year, month, round(sum(cents) / count(*))::BIGINT * 0.01 AS avg_daily_arpu FROM daily GROUP BY ALL)
-     USING (store_id, year, month)
+JOIN (SELECT store_id, year, month, round(sum(cents) / count(*))::BIGINT * 0.01 AS avg_daily_arpu
+      FROM daily GROUP BY ALL) USING (store_id, year, month)
 WINDOW months AS (PARTITION BY store_id ORDER BY year, month)

@@ -29,11 +29,11 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted names that match."""
+    def glob(self, pattern: str) -> dict[str, int]:
+        """The names that match, with their sizes in bytes."""
         found = self._files.globStatus(self._path_class(f"{literal_glob(self.path)}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(found[i].getPath().toString().split("/")[-depth:]) for i in range(len(found)))
+        return {"/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen() for entry in found}
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

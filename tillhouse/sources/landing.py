@@ -101,13 +101,14 @@ class Landing:
     def stream(self, name: str, files_per_batch: int, *columns: str) -> DataFrame:
         """The id, landing stamps and ``columns`` of a landing table, as a stream of its arriving files."""
         source, place = SOURCE_TABLES[name], self._place(name)
-        reader = self.spark.readStream.schema(source.schema).options(**ARRIVING_FILES, maxFilesPerTrigger=files_per_batch)
+        reader = self.spark.readStream.options(**ARRIVING_FILES, maxFilesPerTrigger=files_per_batch)
         if self._files.has(f"{place}/manifests"):
             place = f"{place}/data"
         elif self._files.has_file(place):
             # A file stream accepts a folder or a pattern, but not the name of a single file.
             place = f"{{{place}}}"
-        return reader.parquet(f"{literal_glob(str(self.folder))}/{place}").select(source.key, *LANDING_ORDER, *columns)
+        rows = reader.schema(source.schema).parquet(f"{literal_glob(str(self.folder))}/{place}")
+        return rows.select(source.key, *LANDING_ORDER, *columns)
 
     @cached_property
     def _files(self) -> Folder:

@@ -7,7 +7,7 @@ the manifest leaves the table as it was. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from urllib.parse import unquote
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import Key, key_columns, lookup
-from tillhouse.runtime import materialize
+from tillhouse.runtime import NO_SUCCESS_MARKER, materialize
 from tillhouse.sources.folders import Folder, literal_glob
 
 # What names a load: its run time, or its number in a stream of batches.
 Load = datetime | int
 
+# Up to this size, rewriting a whole table costs less than finding the files that a merge touches.
+SMALL_TABLE_BYTES = 16 << 20
+
 _MANIFEST_NAME = "{:010d}.json"
 
 
@@ -31,7 +34,7 @@ class _Manifest:
     version: int = 0
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
-    files: list[str] = field(default_factory=list)
+    files: dict[str, int] = field(default_factory=dict)
     load: str | int | None = None
 
 
@@ -60,6 +63,7 @@ class Table:
         self._partition_by = list(partition_by)
         self._cluster_by = list(cluster_by)
         self._known = _Manifest()
+        self._rows: dict[int, DataFrame] = {}
 
     def exists(self) -> bool:
         return self._current().version > 0
@@ -73,7 +77,9 @@ class Table:
         manifest = self._current()
         if not manifest.version:
             raise FileNotFoundError(f"no table has been written to {self._data.path.removesuffix('/data')}")
-        return self._read(manifest, manifest.files)
+        if manifest.version not in self._rows:
+            self._rows = {manifest.version: self._read(manifest, manifest.files)}
+        return self._rows[manifest.version]
 
     def last_load(self) -> Load | None:
         load = self._current().load
@@ -86,7 +92,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
         """Replace all rows. ``rows`` may be derived from the table itself."""
-        self._write(self._current(), rows, [], load)
+        self._write(self._current(), rows, {}, load)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         manifest = self._current()
@@ -95,11 +101,14 @@ class Table:
             raise ValueError(f"cannot append {rows.schema.simpleString()} to a table of {stored}")
         self._write(manifest, rows, manifest.files, load)
 
+    def unseen(self, rows: DataFrame, key: Key) -> DataFrame:
+        """Those of ``rows`` whose key is not stored yet."""
+        if self.is_blank():
+            return rows
+        return lookup(rows, self.read().select(*key_columns(key)).distinct(), key, "left_anti")
+
     def insert_missing(self, rows: DataFrame, key: Key, load: Load | None = None) -> None:
-        """Append the rows whose key is not stored yet."""
-        if not self.is_blank():
-            rows = lookup(rows, self.read().select(*key_columns(key)).distinct(), key, "left_anti")
-        self.append(rows, load)
+        self.append(self.unseen(rows, key), load)
 
     def merge(self, rows: DataFrame, key: Key, load: Load | None = None) -> None:
         """Replace the stored rows that share a key with ``rows``, and add the rest."""
@@ -116,19 +125,20 @@ class Table:
         all stored rows are brought to them.
         """
         manifest = self._current()
-        touched = manifest.files
-        if len(touched) > 1 and self._fits(manifest, rows):
-            touched = self._files_with(manifest, keys)
+        fits = bool(manifest.files) and self._fits(manifest, rows)
+        is_large = sum(manifest.files.values()) > SMALL_TABLE_BYTES
+        touched = self._files_with(manifest, keys) if fits and is_large else set(manifest.files)
+        kept = {name: size for name, size in manifest.files.items() if name not in touched}
         if touched:
-            others = lookup(self._read(manifest, touched), keys, keys.columns, "left_anti")
-            rows = conform(others, rows.schema.toNullable()).unionByName(rows)
-        self._write(manifest, rows, sorted(set(manifest.files) - set(touched)), load)
+            others = lookup(self._read(manifest, touched) if kept else self.read(), keys, keys.columns, "left_anti")
+            rows = (others if fits else conform(others, rows.schema.toNullable())).unionByName(rows)
+        self._write(manifest, rows, kept, load)
 
     def truncate(self) -> None:
         """Remove all rows and forget past loads, keeping the columns."""
         manifest = self._current()
         if manifest.version:
-            self._commit(replace(manifest, version=manifest.version + 1, files=[], load=None))
+            self._commit(replace(manifest, version=manifest.version + 1, files={}, load=None))
 
     def compact(self) -> None:
         """Rewrite the many small files that frequent loads leave as few well-sized ones."""
@@ -164,20 +174,21 @@ class Table:
     def _file_pattern(folder: str, partition_by: Sequence[str]) -> str:
         return "/".join([folder, *(f"{name}=*" for name in partition_by), "part-*"])
 
-    def _read(self, manifest: _Manifest, files: Sequence[str]) -> DataFrame:
+    def _read(self, manifest: _Manifest, files: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if not files:
             return conform(self.spark.range(0).drop("id"), schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*(literal_glob(f"{self._data.path}/{name}") for name in files)).select(*schema.names)
+        rows = reader.parquet(*(literal_glob(f"{self._data.path}/{name}") for name in files))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _files_with(self, manifest: _Manifest, keys: DataFrame) -> list[str]:
+    def _files_with(self, manifest: _Manifest, keys: DataFrame) -> set[str]:
         name = F.substring_index("_metadata.file_path", "/", -2 - len(manifest.partition_by)).alias("_file")
-        stored = self._read(manifest, manifest.files).select(*keys.columns, name)
+        stored = self.read().select(*keys.columns, name)
         hits = lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
-        return [unquote(hit["_file"]) for hit in hits.collect()]
+        return {unquote(hit["_file"]) for hit in hits.collect()}
 
-    def _write(self, manifest: _Manifest, rows: DataFrame, kept: list[str], load: Load | None) -> None:
+    def _write(self, manifest: _Manifest, rows: DataFrame, kept: dict[str, int], load: Load | None) -> None:
         partition_by = manifest.partition_by if kept else self._partition_by or manifest.partition_by
         partition_by = [name for name in partition_by if name in rows.columns]
         if partition_by:
@@ -186,8 +197,8 @@ class Table:
             rows = rows.repartitionByRange(*self._cluster_by)
         version = manifest.version + 1
         folder = f"_write=v{version}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._data.path}/{folder}")
-        files = kept + self._data.glob(self._file_pattern(folder, partition_by))
+        rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(f"{self._data.path}/{folder}")
+        files = kept | self._data.glob(self._file_pattern(folder, partition_by))
         load = load.isoformat() if isinstance(load, datetime) else load
         schema = rows.schema.toNullable().jsonValue()
         self._commit(_Manifest(version, schema, partition_by, files, manifest.load if load is None else load))

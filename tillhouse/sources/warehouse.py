@@ -30,21 +30,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or scratch_folder(spark, "warehouse")).rstrip("/")
+        self._readers: dict[str, Table] = {}
 
     def table(self, name: str, *, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by=partition_by, cluster_by=cluster_by)
 
     def table_names(self) -> list[str]:
-        return [name.split("/")[0] for name in Folder(self.spark, self.folder).glob("*/manifests")]
+        return sorted(name.split("/")[0] for name in Folder(self.spark, self.folder).glob("*/manifests"))
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """A table's present rows. Its files are looked up once per version, however often it is read."""
+        if name not in self._readers:
+            self._readers[name] = self.table(name)
+        return self._readers[name].read()
 
-    def replace(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's content and return it as written."""
-        table = self.table(name, partition_by=partition_by)
-        table.overwrite(rows)
-        return table.read()
+        self.table(name).overwrite(rows)
+        return self.read(name)
 
     def record(self, step: str, run_time: datetime, figures: Mapping[str, int | float | Decimal | str | None]) -> None:
         """Log a step's figures and keep them in the load log. A repeated run keeps its first entry."""
