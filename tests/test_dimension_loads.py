@@ -1,6 +1,5 @@
 """How dimensions take changes. Names and addresses are made up for the tests."""
 
-from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -45,10 +44,12 @@ def test_changes_version_overwrite_or_leave_a_member(spark, tmp_path):
 
 
 def test_what_makes_history_is_a_parameter(spark, tmp_path):
-    rules = replace(PEOPLE, tracked=("city", "email"), overwritten=(), surrogate_key=None, ignore_case=True)
-    load(spark, tmp_path, rules, MONDAY, (1, "Béta", "a", "x"), (2, "C", "a", "x"))
-    stored = load(spark, tmp_path, rules, TUESDAY, (1, "BÉTA", "a", "x"), (2, "C", "b", "x"))
-    assert rows_of(stored, "id", "email", "is_current") == bag([(1, "a", 1), (2, "a", 0), (2, "b", 1)])
+    rules = Dimension("people", "id", tracked=("city", "email"), null_is_empty=False, ignore_case=True)
+    run = partial(load, spark, tmp_path, rules)
+    run(MONDAY, (1, "Béta", "a", "x"), (2, "C", "a", "x"), (3, "C", None, "x"))
+    stored = run(TUESDAY, (1, "BÉTA", "a", "x"), (2, "C", "b", "x"), (3, "C", "", "x"))
+    versions = [(1, "a", 1), (2, "a", 0), (2, "b", 1), (3, None, 0), (3, "", 1)]
+    assert rows_of(stored, "id", "email", "is_current") == bag(versions)
 
 
 def test_a_stopped_replay_resumes_and_a_repeated_one_changes_nothing(spark, awkward_dir, tmp_path, stop_before):

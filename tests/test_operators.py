@@ -14,7 +14,7 @@ from tests.support.compare import bag, rows_of
 from tests.support.sources import frame
 from tillhouse.functions.dates import Period
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.history import versions_from_log
+from tillhouse.operators.history import Dimension, versions_from_log
 from tillhouse.operators.latest import latest_per_key, latest_where
 from tillhouse.operators.ranking import number_rows, with_rank, with_surrogate_key
 from tillhouse.operators.timelines import lookup_as_of, with_neighbours, with_running_total
@@ -109,7 +109,7 @@ def test_versions_from_a_log_take_overwritten_values_from_their_last_row(spark):
         ends = following[0][1] if following[0][0] == run[0][0] else None
         expected.append((*run[0][:3], run[-1][3], ends, int(ends is None)))
     rows = frame(spark, log, "key int, time timestamp_ntz, place int, note int")
-    assert rows_of(versions_from_log(rows, "key", "time", ["place"], ["note"])) == bag(expected)
+    assert rows_of(versions_from_log(rows, Dimension("log", "key", ("place",), ("note",)), "time")) == bag(expected)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

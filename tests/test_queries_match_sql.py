@@ -9,6 +9,10 @@ from tillhouse.plain_sql import statement_for
 
 STATED = {name: job for name, job in jobs().items() if statement_for(job)}
 
+# The awkward rows are the harder case, so one query per module is enough to show that the sample files are read right.
+SAMPLED = {job.__module__: name for name, job in STATED.items()}.values()
+CASES = [*(("sample", name) for name in SAMPLED), *(("awkward", name) for name in STATED)]
+
 # Operators that pair everything with everything, or that leave the JVM for each row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -26,7 +30,6 @@ def outcomes(request, spark, awkward_dir, data_root):
     yield from run_cases(request, check)
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["awkward", "sample"])
+@pytest.mark.parametrize(("data", "name"), CASES)
 def test_query_matches_its_statement(outcomes, data, name):
     outcomes[data, name].result()

@@ -35,11 +35,11 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_between_a_grouping_and_another(cluster_like, how):
+def test_a_hot_key_is_split_whatever_else_uses_that_key(cluster_like, how):
     rows = cluster_like.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 1, id % 500) AS key", "hash(id) AS x")
     table = cluster_like.range(800).groupBy(F.expr("id % 400 AS key")).agg(F.max("id").alias("y"))
-    joined = lookup(rows, table, "key", how)
-    assert "skew=true" in final_plan(joined.groupBy("key").max())
+    joined = lookup(lookup(rows, table.toDF("key", "z"), "key"), table, "key", how)
+    assert final_plan(joined.groupBy("key").max()).count("skew=true") == 2
 
 
 def test_versions_are_reduced_before_the_shuffle(cluster_like, awkward_dir):

@@ -142,6 +142,19 @@ def by_region(sales: DataFrame, customers: DataFrame, keys: Keys = NATURAL_KEYS)
     )
 
 
+def detailed_aggregates(sales: DataFrame, customers: DataFrame, keys: Keys = NATURAL_KEYS) -> dict[str, DataFrame]:
+    """The seven detailed aggregates by name. ``customers`` gives class, city and country."""
+    return {
+        "by_customer": by_customer(sales, customers, keys),
+        "by_product": by_product(sales, keys),
+        "by_store": by_store(sales, keys),
+        "by_staff": by_staff(sales, keys),
+        "by_date": by_date(sales, keys),
+        "by_category": by_category(sales, keys),
+        "by_region": by_region(sales, customers, keys),
+    }
+
+
 def customer_sketches(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
     """Per day, store and main category, a HyperLogLog sketch of the customers, which unlike a count can be merged."""
     groups = sales.groupBy(F.col("rental_date_key").alias("date_key"), keys.store, "category_name")

@@ -89,11 +89,12 @@ class Members(NamedTuple):
 def with_payments(rentals: DataFrame, payments: DataFrame, *, keep_unpaid: bool = True) -> DataFrame:
     """Add each rental's summed ``amount`` and, if the payments carry one, the earliest ``payment_date``.
 
-    Payments are summed before the join, so a rental stays one row and both sides are already partitioned alike.
+    Payments are summed before the join, so a rental stays one row. Both sides are then partitioned by rental already,
+    and merging them is cheaper than any broadcast.
     """
     earliest = [F.min("payment_date").alias("payment_date")] if "payment_date" in payments.columns else []
     totals = payments.groupBy("rental_id").agg(F.sum("amount").alias("amount"), *earliest)
-    paid = rentals.join(totals, "rental_id", "left" if keep_unpaid else "inner")
+    paid = rentals.join(totals.hint("merge"), "rental_id", "left" if keep_unpaid else "inner")
     return paid.withColumn("amount", money(or_zero("amount")))
 
 

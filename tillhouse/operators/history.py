@@ -21,7 +21,8 @@ class Dimension:
     """How a dimension table keeps history.
 
     A change in a ``tracked`` column closes the current version and opens a new one. Otherwise ``overwritten``
-    columns are updated in place, and all others stay as they were when the version opened.
+    columns are updated in place, and all others stay as they were when the version opened. Tracked text is
+    compared with null equal to empty text and with case mattering, unless the last two fields say otherwise.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Dimension:
     overwritten: tuple[str, ...] = ()
     surrogate_key: str | None = None
     source_system: str | None = None
+    null_is_empty: bool = True
     ignore_case: bool = False
 
 
@@ -37,13 +39,14 @@ def _any_of(conditions: Iterable[str]) -> Column:
     return F.expr(" OR ".join(conditions) or "false")
 
 
-def _differences(rows: DataFrame, other: str, columns: Sequence[str], ignore_case: bool = False) -> dict[str, str]:
-    """Per column, the condition that it differs from its namesake in the struct ``other``. Null equals empty text."""
+def _differences(rows: DataFrame, other: str, columns: Sequence[str], dimension: Dimension) -> dict[str, str]:
+    """Per column, the condition that it differs from its namesake in the struct ``other``."""
 
     def comparable(value: str, name: str) -> str:
-        if not isinstance(rows.schema[name].dataType, StringType):
-            return value
-        return f"coalesce(lower({value}), '')" if ignore_case else f"coalesce({value}, '')"
+        if isinstance(rows.schema[name].dataType, StringType):
+            value = f"lower({value})" if dimension.ignore_case else value
+            value = f"coalesce({value}, '')" if dimension.null_is_empty else value
+        return value
 
     return {
         name: f"{comparable(f'`{name}`', name)} IS DISTINCT FROM {comparable(f'{other}.`{name}`', name)}"
@@ -73,8 +76,8 @@ def _change_type(versioned: Column, overwritten: Column) -> Column:
 def detect_changes(staged: DataFrame, current: DataFrame, dimension: Dimension) -> DataFrame:
     """Per staged key, its ``change_type`` (new, version, overwrite or unchanged) and ``changed_columns``."""
     pairs = beside_stored(staged, current, dimension.natural_key)
-    tracked = _differences(pairs, "stored", dimension.tracked, dimension.ignore_case)
-    overwritten = _differences(pairs, "stored", dimension.overwritten, dimension.ignore_case)
+    tracked = _differences(pairs, "stored", dimension.tracked, dimension)
+    overwritten = _differences(pairs, "stored", dimension.overwritten, dimension)
     names = F.concat_ws(",", *(F.when(F.expr(differs), name) for name, differs in (tracked | overwritten).items()))
     return pairs.select(
         dimension.natural_key,
@@ -112,7 +115,7 @@ def changed_versions(
     """
     pairs = beside_stored(staged, stored.where("is_current = 1"), dimension.natural_key)
     change_type = _change_type(
-        _any_of(_differences(pairs, "stored", dimension.tracked, dimension.ignore_case).values()),
+        _any_of(_differences(pairs, "stored", dimension.tracked, dimension).values()),
         differs_exactly("stored", dimension.overwritten),
     )
     changes = pairs.withColumn("change_type", change_type).where("change_type != 'unchanged'")
@@ -135,16 +138,15 @@ def changed_versions(
     return edited.unionByName(opened), known.select(dimension.natural_key, "stored.is_current")
 
 
-def versions_from_log(
-    log: DataFrame, key: str, time: str, tracked: Sequence[str], overwritten: Sequence[str] = ()
-) -> DataFrame:
-    """Collapse a log with one row per key and time into versions, in one pass over all times.
+def versions_from_log(log: DataFrame, dimension: Dimension, time: str) -> DataFrame:
+    """Collapse a log with one row per key and ``time`` into versions, in one pass over all times.
 
-    A version is its opening row plus ``valid_to`` and ``is_current``, with the ``overwritten`` columns taken
-    from its last row.
+    A version is its opening row plus ``valid_to`` and ``is_current``, with the overwritten columns taken from its
+    last row.
     """
+    key, tracked, overwritten = dimension.natural_key, dimension.tracked, dimension.overwritten
     steps = with_neighbours(log, key, [time], [*tracked, *overwritten])
-    opens = F.isnull("previous") | _any_of(_differences(steps, "previous", tracked).values())
+    opens = F.isnull("previous") | _any_of(_differences(steps, "previous", tracked, dimension).values())
     # A version ends either just before the next opening or with the key's last row.
     marks = steps.withColumn("_opens", opens).where("_opens OR next IS NULL")
     marks = marks.select(*log.columns, "_opens", F.col("previous").alias("_before"))

@@ -18,15 +18,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, nu
     Spark broadcasts the table if its size is under the session's threshold. Otherwise both sides are shuffled
     and adaptive execution splits the partitions of hot keys over many tasks. It does so only when each side
     comes straight from a shuffle and nothing afterwards relies on the join's partitioning, which rules out a
-    plain join to a table that was just grouped by the key. Joining on ``greatest(k, k)``, which is ``k`` but
-    not the column that either side is partitioned by, meets both conditions.
+    plain join to a table that was just grouped by the key. So the join is on ``greatest(k, k)`` and hands on
+    ``least(k, k)``. Both equal ``k``, but no step before or after can share a partitioning with them.
     """
-    renamed = {name: f"_table_{name}" for name in key_columns(on)}
+    keys = {name: (f"`{name}`", f"`_table_{name}`") for name in key_columns(on)}
     equals = "<=>" if null_safe else "="
-    condition = " AND ".join(
-        f"greatest(`{ours}`, `{ours}`) {equals} greatest(`{theirs}`, `{theirs}`)" for ours, theirs in renamed.items()
-    )
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    condition = " AND ".join(f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in keys.values())
+    added = [] if how in ("left_semi", "left_anti") else [f"`{name}`" for name in table.columns if name not in keys]
+    table = table.selectExpr(*(f"{a} AS {b}" for a, b in keys.values()), *added)
+    own = (f"least(`{name}`, `{name}`) AS `{name}`" if name in keys else f"`{name}`" for name in rows.columns)
+    return rows.join(table, F.expr(condition), how).selectExpr(*own, *added)
 
 
 def with_match_flag(rows: DataFrame, ids: DataFrame, on: Key, flag: str) -> DataFrame:

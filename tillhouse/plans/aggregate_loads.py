@@ -11,10 +11,11 @@ from tillhouse.model import aggregates
 from tillhouse.model.aggregates import NATURAL_KEYS, SURROGATE_KEYS
 from tillhouse.model.classes import by_decile
 from tillhouse.model.dimensions import CUSTOMER
+from tillhouse.model.facts import MEASURES
 from tillhouse.model.star import Star, open_star
 from tillhouse.operators.joins import lookup
-from tillhouse.quality.counts import row_counts
-from tillhouse.runtime import for_each, materialize
+from tillhouse.quality.counts import row_counts, table_totals
+from tillhouse.runtime import concurrently, for_each, materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -31,14 +32,19 @@ def rebuild_basic_aggregates(warehouse: Warehouse) -> None:
     replace_tables(warehouse, tables)
 
 
+def _reusable_sales(star: Star, *columns: str) -> DataFrame:
+    """Sales that several aggregates can read. Those derived from the sources are stored first."""
+    sales = star.sales().select("rental_date_key", *NATURAL_KEYS, *columns)
+    return sales if star.loaded_at else materialize(sales)
+
+
 def refresh_aggregates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the five basic aggregates by natural ids from one pass over the sales, and return them stacked.
 
     The row count of each is recorded beside that of the fact.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    sales = open_star(spark, data_dir).sales()
-    fact = materialize(sales.select("rental_date_key", *NATURAL_KEYS, "amount", "is_late"))
+    fact = _reusable_sales(open_star(spark, data_dir), "amount", "is_late")
     replace_tables(warehouse, aggregates.basic_aggregates(fact))
     written = {name: warehouse.read(name) for name in aggregates.basic_grains()}
     warehouse.record("refresh_aggregates", datetime.now(), row_counts({"fact_sale": fact, **written}))
@@ -48,6 +54,19 @@ def refresh_aggregates(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return stacked.select("agg_name", *grain, "rental_count", "total_amount", "late_count")
 
 
+def refresh_detailed_aggregates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the seven detailed aggregates from one pass over the sales, and return each one's rows and amount."""
+    star, warehouse = open_star(spark, data_dir), Warehouse(spark, warehouse_dir)
+    sales, customers = concurrently(
+        spark,
+        lambda: _reusable_sales(star, "category_name", *MEASURES),
+        lambda: materialize(star.customers().join(star.customer_classes(by_decile), "customer_id")),
+    )
+    tables = aggregates.detailed_aggregates(sales, customers)
+    replace_tables(warehouse, tables, star.loaded_at)
+    return table_totals({name: warehouse.read(name) for name in tables})
+
+
 def _write(star: Star, name: str, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:
     """Replace an aggregate, noting which load of the fact it sums, so that reports can tell when it is stale."""
     table = Warehouse(rows.sparkSession, warehouse_dir).table(name)

@@ -64,7 +64,8 @@ def replace_fact(warehouse: Warehouse, staged: DataFrame, copies: DataFrame, run
     The fact's summary and the number of rentals without a match go to the load log.
     """
     sales = number_rows(_fact_rows(warehouse, staged, copies, run_time), *KEY_ORDER)
-    _fact_table(warehouse).overwrite(sales.rows.selectExpr("position + 1 AS sale_key", "* EXCEPT (position)"), run_time)
+    keyed = sales.rows.selectExpr("position + 1 AS sale_key", "* EXCEPT (position)")
+    _fact_table(warehouse).overwrite(keyed, run_time, is_sorted=True)
     summary, taken = concurrently(warehouse.spark, summarise_fact(warehouse.read("fact_sale")).first, staged.count)
     warehouse.record("fact_sale", run_time, {"taken": taken, "unmatched": taken - sales.count} | summary.asDict())
     return sales.count

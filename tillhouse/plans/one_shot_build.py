@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import UNKNOWN_DATE_KEY, Period, monday_week
-from tillhouse.model import aggregates, dimensions
-from tillhouse.model.aggregates import SURROGATE_KEYS
+from tillhouse.model import dimensions
+from tillhouse.model.aggregates import SURROGATE_KEYS, detailed_aggregates
 from tillhouse.model.calendar import calendar_days, with_unknown_member
 from tillhouse.model.classes import by_decile
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STAFF, STORE
@@ -38,20 +38,6 @@ def _stage_paid_rentals(landing: Landing, period: Period) -> DataFrame:
     return stage_rentals(paid).withColumn("return_date_key", return_key)
 
 
-def detailed_aggregates(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The seven detailed aggregates of the warehouse's fact, by surrogate keys."""
-    sales, customers = warehouse.read("fact_sale"), warehouse.read(CUSTOMER.name)
-    return {
-        "by_customer": aggregates.by_customer(sales, customers, SURROGATE_KEYS),
-        "by_product": aggregates.by_product(sales, SURROGATE_KEYS),
-        "by_store": aggregates.by_store(sales, SURROGATE_KEYS),
-        "by_staff": aggregates.by_staff(sales, SURROGATE_KEYS),
-        "by_date": aggregates.by_date(sales, SURROGATE_KEYS),
-        "by_category": aggregates.by_category(sales, SURROGATE_KEYS),
-        "by_region": aggregates.by_region(sales, customers, SURROGATE_KEYS),
-    }
-
-
 def run_one_shot_build(
     spark: SparkSession,
     source_dir: str,
@@ -84,7 +70,8 @@ def run_one_shot_build(
     replace_fact(warehouse, staged, landing.copies(), run_time)
     stocked = Members.of_warehouse(warehouse).stocked(landing.copies())
     coverage = monthly_coverage(stocked.select(PRODUCT.surrogate_key, STORE.surrogate_key), coverage_period)
-    replace_tables(warehouse, {"fact_film_coverage": coverage} | detailed_aggregates(warehouse), run_time)
+    aggregates = detailed_aggregates(warehouse.read("fact_sale"), warehouse.read(CUSTOMER.name), SURROGATE_KEYS)
+    replace_tables(warehouse, {"fact_film_coverage": coverage} | aggregates, run_time)
     return table_totals(publish(warehouse, ("dim_date", *DIMENSION_TABLES, "fact_sale", *DERIVED_TABLES)))
 
 

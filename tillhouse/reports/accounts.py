@@ -10,7 +10,7 @@ from tillhouse.functions.dates import Period, instant
 from tillhouse.functions.money import money, or_zero, total
 from tillhouse.model.dimensions import FILM_TERMS
 from tillhouse.model.facts import with_lateness
-from tillhouse.operators.history import versions_from_log
+from tillhouse.operators.history import Dimension, versions_from_log
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import with_overall
@@ -90,7 +90,7 @@ def rental_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = Landing(spark, source_dir)
     landed = landing.rows("raw_film").withColumnRenamed("last_update", "valid_from")
     changes = latest_per_key(landed, ("film_id", "valid_from"), FILM_TERMS)
-    history = materialize(versions_from_log(changes, "film_id", "valid_from", FILM_TERMS))
+    history = materialize(versions_from_log(changes, Dimension("film_terms", "film_id", FILM_TERMS), "valid_from"))
     current = history.where("is_current = 1").selectExpr("film_id", "rental_rate AS current_rate")
     copies = lookup(landing.copies(), current, "film_id", "left")
     rentals = lookup(landing.latest("raw_rental", "inventory_id", "rental_date"), copies, "inventory_id", "left")

@@ -63,7 +63,7 @@ class Table:
         self._partition_by = list(partition_by)
         self._cluster_by = list(cluster_by)
         self._known = _Manifest()
-        self._rows: dict[int, DataFrame] = {}
+        self._last_read: tuple[int, DataFrame | None] = 0, None
 
     def exists(self) -> bool:
         return self._current().version > 0
@@ -77,9 +77,11 @@ class Table:
         manifest = self._current()
         if not manifest.version:
             raise FileNotFoundError(f"no table has been written to {self._data.path.removesuffix('/data')}")
-        if manifest.version not in self._rows:
-            self._rows = {manifest.version: self._read(manifest, manifest.files)}
-        return self._rows[manifest.version]
+        version, rows = self._last_read
+        if version != manifest.version:
+            rows = self._read(manifest, manifest.files)
+            self._last_read = manifest.version, rows
+        return rows
 
     def last_load(self) -> Load | None:
         load = self._current().load
@@ -90,9 +92,12 @@ class Table:
         last = self.last_load()
         return last is not None and load <= last
 
-    def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Replace all rows. ``rows`` may be derived from the table itself."""
-        self._write(self._current(), rows, {}, load)
+    def overwrite(self, rows: DataFrame, load: Load | None = None, *, is_sorted: bool = False) -> None:
+        """Replace all rows, which may be derived from the table itself.
+
+        ``is_sorted`` says that they are in the order of the table's layout already, which saves a shuffle.
+        """
+        self._write(self._current(), rows, {}, load, is_sorted)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         manifest = self._current()
@@ -188,13 +193,17 @@ class Table:
         hits = lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
         return {unquote(hit["_file"]) for hit in hits.collect()}
 
-    def _write(self, manifest: _Manifest, rows: DataFrame, kept: dict[str, int], load: Load | None) -> None:
+    def _arranged(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        if partition_by:
+            return rows.hint("rebalance", *partition_by)
+        return rows.repartitionByRange(*self._cluster_by) if self._cluster_by else rows
+
+    def _write(
+        self, manifest: _Manifest, rows: DataFrame, kept: dict[str, int], load: Load | None, is_sorted: bool = False
+    ) -> None:
         partition_by = manifest.partition_by if kept else self._partition_by or manifest.partition_by
         partition_by = [name for name in partition_by if name in rows.columns]
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        elif self._cluster_by:
-            rows = rows.repartitionByRange(*self._cluster_by)
+        rows = rows if is_sorted else self._arranged(rows, partition_by)
         version = manifest.version + 1
         folder = f"_write=v{version}-{uuid.uuid4().hex[:12]}"
         rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(f"{self._data.path}/{folder}")

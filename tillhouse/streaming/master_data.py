@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.aggregates import REGION
-from tillhouse.operators.history import versions_from_log
+from tillhouse.operators.history import Dimension, versions_from_log
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import LANDING_ORDER, latest_per_key
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import CATCH_UP, LatestRows, Pace, follow
 
-CUSTOMER_HISTORY = "live_dim_customer"
+LIVE_CUSTOMER = Dimension("live_dim_customer", "customer_id", tracked=REGION, overwritten=("email",))
 FILM_TEXT = "film_text"
 
 
@@ -21,8 +21,8 @@ def apply_customer_batch(landing: Landing, warehouse: Warehouse, batch: DataFram
 
     A late row can split or join old versions, which takes the rows in between, so those are kept in the log.
     """
-    log = warehouse.table(f"{CUSTOMER_HISTORY}_log")
-    history = warehouse.table(CUSTOMER_HISTORY, cluster_by=["customer_id"])
+    log = warehouse.table(f"{LIVE_CUSTOMER.name}_log")
+    history = warehouse.table(LIVE_CUSTOMER.name, cluster_by=["customer_id"])
     if not log.has_load(batch_id):
         placed = landing.with_address(batch, *REGION)
         log.append(placed.select("customer_id", *LANDING_ORDER, *REGION, "email"), batch_id)
@@ -31,7 +31,7 @@ def apply_customer_batch(landing: Landing, warehouse: Warehouse, batch: DataFram
     customers = batch.select("customer_id").distinct()
     their_log = lookup(log.read(), customers, "customer_id", "left_semi")
     moments = latest_per_key(their_log, ("customer_id", "extracted_at"), (*REGION, "email"), order=["raw_id"])
-    versions = versions_from_log(moments, "customer_id", "extracted_at", REGION, ["email"]).selectExpr(
+    versions = versions_from_log(moments, LIVE_CUSTOMER, "extracted_at").selectExpr(
         "customer_id", "extracted_at AS effective_from", "valid_to AS expires_at", "is_current", *REGION, "email"
     )
     history.replace_keys(customers, versions, batch_id)
@@ -46,8 +46,8 @@ def stream_dim_customer(
     """
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     customers = landing.stream("raw_customer", pace.files_per_batch, "address_id", "email")
-    follow(customers, partial(apply_customer_batch, landing, warehouse), warehouse, CUSTOMER_HISTORY, pace)
-    return warehouse.read(CUSTOMER_HISTORY)
+    follow(customers, partial(apply_customer_batch, landing, warehouse), warehouse, LIVE_CUSTOMER.name, pace)
+    return warehouse.read(LIVE_CUSTOMER.name)
 
 
 def apply_film_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
