@@ -9,9 +9,17 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import awkward_rows
 from tests.support.session import small_session
 from tests.support.sources import write_sources
+from tillhouse.plans import small_loads
+from tillhouse.sources import tables
 from tillhouse.sources.folders import Folder
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Start the cases that run in the background first and wait for them last, so other tests run meanwhile."""
+    pooled = [item for item in items if "background" in item.fixturenames]
+    items[:] = [*pooled[:1], *(item for item in items if item not in pooled), *pooled[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return small_session()
@@ -28,20 +36,28 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def stop_before(monkeypatch) -> Callable[..., AbstractContextManager]:
+def as_if_large(monkeypatch) -> None:
+    """Take the paths meant for small loads into large tables, which tiny tables would never reach."""
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(small_loads, "SMALL_SHARE", 1)
+
+
+@pytest.fixture
+def stop_before(monkeypatch, tmp_path) -> Callable[..., AbstractContextManager]:
     """Expect the enclosed job to die after writing a table's files, just before they would take effect."""
 
     @contextmanager
     def stopping(table: str, after_commits: int = 0) -> Iterator[None]:
-        create_text, allowed = Folder.create_text, iter(range(after_commits))
+        reveal, allowed = Folder._reveal, iter(range(after_commits))
 
-        def create_or_stop(folder: Folder, name: str, text: str) -> None:
-            if folder.path.endswith(f"/{table}/manifests") and next(allowed, None) is None:
+        def reveal_or_stop(folder: Folder, draft: str, name: str) -> None:
+            path = Path(folder.path)
+            if path.is_relative_to(tmp_path) and table in path.parts[-2:] and next(allowed, None) is None:
                 raise RuntimeError("stopped by the test")
-            create_text(folder, name, text)
+            reveal(folder, draft, name)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Folder, "create_text", create_or_stop)
+            patch.setattr(Folder, "_reveal", reveal_or_stop)
             yield
 
     return stopping

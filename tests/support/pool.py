@@ -11,8 +11,8 @@ def run_cases(request: pytest.FixtureRequest, check: Callable[..., None]) -> Ite
     cases = [
         item.callspec.params
         for item in request.session.items
-        if item.module is request.module and request.fixturename in item.fixturenames
+        if request.node in item.listchain() and request.fixturename in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=4)
     yield {tuple(case[name] for name in sorted(case)): pool.submit(check, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -13,6 +13,7 @@ from tests.support.sources import arrow_table, frame
 from tillhouse.sources.exports import land_exports, read_delimited, write_delimited
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.types import warehouse_type
+from tillhouse.streaming.master_data import stream_film_text_sync
 
 PIECES = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "é🎞", " ", "﻿", "null"]
 
@@ -45,6 +46,9 @@ def test_each_json_file_lands_exactly_once(spark, tmp_path):
         land_exports(spark, exports, landing)
     landed = Landing(spark, landing).rows("raw_film").orderBy("raw_id").collect()
     assert [row.asDict(recursive=True) for row in landed] == sorted(films, key=lambda film: film["raw_id"])
+    catalogue = Landing(spark, landing).latest("raw_film").where("deleted_at IS NULL")
+    followed = stream_film_text_sync(spark, landing, tmp_path / "warehouse")
+    assert rows_of(followed) == rows_of(catalogue, *followed.columns)
 
 
 @pytest.mark.parametrize(

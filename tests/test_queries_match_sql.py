@@ -9,16 +9,16 @@ from tillhouse.plain_sql import statement_for
 
 STATED = {name: job for name, job in jobs().items() if statement_for(job)}
 
-# The awkward rows are the harder case, so one query per module is enough to show that the sample files are read right.
-SAMPLED = {job.__module__: name for name, job in STATED.items()}.values()
+# The awkward rows are the harder case. These queries between them read every sample table.
+SAMPLED = ("film_list", "warehouse_full_load", "stream_fact_sale", "top_categories_by_revenue", "stocktake_variance")
 CASES = [*(("sample", name) for name in SAMPLED), *(("awkward", name) for name in STATED)]
 
 # Operators that pair everything with everything, or that leave the JVM for each row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_dir, data_root):
+@pytest.fixture(scope="session")
+def background(request, spark, awkward_dir, data_root):
     folders = {"awkward": awkward_dir, "sample": str(data_root / "sf0.001")}
 
     def check(data: str, name: str) -> None:
@@ -31,5 +31,5 @@ def outcomes(request, spark, awkward_dir, data_root):
 
 
 @pytest.mark.parametrize(("data", "name"), CASES)
-def test_query_matches_its_statement(outcomes, data, name):
-    outcomes[data, name].result()
+def test_query_matches_its_statement(background, data, name):
+    background[data, name].result()

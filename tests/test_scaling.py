@@ -38,7 +38,7 @@ def final_plan(rows: DataFrame) -> str:
 def test_a_hot_key_is_split_whatever_else_uses_that_key(cluster_like, how):
     rows = cluster_like.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 1, id % 500) AS key", "hash(id) AS x")
     table = cluster_like.range(800).groupBy(F.expr("id % 400 AS key")).agg(F.max("id").alias("y"))
-    joined = lookup(lookup(rows, table.toDF("key", "z"), "key"), table, "key", how)
+    joined = lookup(lookup(rows, table.toDF("key", "z"), "key", "left"), table, "key", how)
     assert final_plan(joined.groupBy("key").max()).count("skew=true") == 2
 
 

@@ -10,7 +10,6 @@ import pytest
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_matches_sql
 from tests.support.sources import arrow_table
-from tillhouse.sources import tables
 from tillhouse.streaming.batches import Pace
 from tillhouse.streaming.master_data import stream_dim_customer, stream_film_text_sync
 from tillhouse.streaming.sales import stream_fact_sale, stream_store_daily_revenue
@@ -28,9 +27,8 @@ MONTH_IN_SECONDS = 30 * 24 * 3600
     ],
 )
 def test_shuffled_arrivals_with_a_stop(
-    spark, awkward_dir, tmp_path, monkeypatch, stop_before, job, streamed, written_last
+    spark, awkward_dir, tmp_path, as_if_large, stop_before, job, streamed, written_last
 ):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     sources, warehouse, rows = tmp_path / "in", tmp_path / "out", awkward_rows()
 
     def arrive(name: str, part: int, some_rows: list[dict], age: int = 0) -> None:

@@ -5,7 +5,6 @@ import pytest
 
 from tests.support.compare import bag, rows_of
 from tests.support.sources import frame
-from tillhouse.sources import tables
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,8 +31,7 @@ def test_overwrite_append_and_insert_missing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("layout", [{"partition_by": ["decade"]}, {"cluster_by": ["id"]}])
-def test_merge_into_a_large_table_rewrites_only_the_touched_files(spark, tmp_path, monkeypatch, layout):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+def test_merge_into_a_large_table_rewrites_only_the_touched_files(spark, tmp_path, as_if_large, layout):
     table = Table(spark, f"{tmp_path}/a table", **layout)
     for start in (0, 10, 20):
         table.append(numbers(spark, start, start + 10, "old"))

@@ -72,7 +72,7 @@ def test_unexpected_totals_fail_a_load(spark):
         check_totals(totals, {"fact_sale": 2})
 
 
-def test_incremental_load_takes_changes_once_despite_stops(spark, sources, tmp_path, stop_before):
+def test_incremental_load_takes_changes_once_despite_stops(spark, sources, tmp_path, as_if_large, stop_before):
     warehouse = Warehouse(spark, tmp_path / "out")
     run_incremental_load(spark, sources, warehouse.folder, JUNE)
     for table in ("fact_sale", "by_store"):
@@ -95,6 +95,7 @@ def test_incremental_load_takes_changes_once_despite_stops(spark, sources, tmp_p
 
 
 def test_one_shot_build_replaces_a_warehouse_and_serves_reports_from_its_aggregates(spark, sources, tmp_path):
+    spark = spark.newSession()
     warehouse = Warehouse(spark, tmp_path / "out")
     warehouse.replace("dim_customer", spark.range(5))
     totals = {row.table_name: row[1:] for row in run_one_shot_build(spark, sources, warehouse.folder, JULY).collect()}
@@ -122,7 +123,7 @@ def test_mart_layers_run_apart_and_resume(spark, awkward_dir, tmp_path, stop_bef
 @pytest.mark.parametrize(
     ("job", "table"), [(mart_fact_sale_append, "fact_sale"), (mart_fact_sale_upsert, "fact_sale_restated")]
 )
-def test_sales_marts_take_each_load_once(spark, awkward_dir, tmp_path, stop_before, job, table):
+def test_sales_marts_take_each_load_once(spark, awkward_dir, tmp_path, as_if_large, stop_before, job, table):
     with stop_before(table, after_commits=1):
         job(spark, awkward_dir, tmp_path)
     assert not Warehouse(spark, tmp_path).read(table).isEmpty()

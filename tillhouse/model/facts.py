@@ -16,8 +16,6 @@ from tillhouse.functions.text import main_category
 from tillhouse.model.calendar import DATE_ROLES
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STAFF, STORE, current_keys
 from tillhouse.operators.joins import lookup, with_match_flag
-from tillhouse.operators.latest import latest_per_key
-from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
@@ -98,16 +96,6 @@ def with_payments(rentals: DataFrame, payments: DataFrame, *, keep_unpaid: bool
     return paid.withColumn("amount", money(or_zero("amount")))
 
 
-def payments_for(rentals: DataFrame, landed: DataFrame) -> DataFrame:
-    """The latest rows of those ``landed`` payments that may name one of the ``rentals``.
-
-    A correction can move a payment to or from a rental, so every payment that ever named one is taken with all its
-    versions. In a small load the other payments are dropped as they are read instead of being shuffled.
-    """
-    wanted = lookup(landed, rentals.select("rental_id"), "rental_id", "left_semi").select("payment_id").distinct()
-    return latest_per_key(lookup(landed, materialize(wanted), "payment_id", "left_semi"), "payment_id", PAYMENT_COLUMNS)
-
-
 def paid_rentals(landing: Landing, *, keep_unpaid: bool = True) -> DataFrame:
     """The latest row of every rental with its amount and earliest payment date."""
     rentals, payments = landing.latest("raw_rental", *RENTAL_COLUMNS), landing.latest("raw_payment", *PAYMENT_COLUMNS)

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillhouse.functions.dates import instant
 from tillhouse.model import dimensions
 from tillhouse.model.dimensions import FULL_HISTORY, Dimensions
-from tillhouse.model.facts import NATURAL_IDS, PAYMENT_COLUMNS, RENTAL_COLUMNS, payments_for, with_payments
+from tillhouse.model.facts import NATURAL_IDS, PAYMENT_COLUMNS, RENTAL_COLUMNS, with_payments
 from tillhouse.operators.history import Dimension
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.aggregate_loads import rebuild_basic_aggregates
 from tillhouse.plans.calendar_loads import write_calendar_if_empty
 from tillhouse.plans.dimension_loads import merge_dimension
 from tillhouse.plans.fact_loads import stage_rentals, upsert_fact
+from tillhouse.plans.small_loads import is_small_load, payments_touching
 from tillhouse.plans.watermarks import NEVER_LOADED, advance_watermarks, read_watermarks
 from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.landing import Landing, changed_at
@@ -44,11 +46,12 @@ def run_incremental_load(
         merge_dimension(warehouse, dimension, rows(sources, where=where), run_time)
 
     def stage_changed_rentals() -> DataFrame:
-        rentals = sources.latest("raw_rental", *RENTAL_COLUMNS, where=changed("fact_sale"))
-        if warehouse.table("fact_sale").is_blank():
-            return stage_rentals(with_payments(rentals, sources.latest("raw_payment", *PAYMENT_COLUMNS)))
-        rentals = materialize(rentals)
-        return stage_rentals(with_payments(rentals, payments_for(rentals, sources.rows("raw_payment"))))
+        is_new, payments = changed("fact_sale"), sources.rows("raw_payment")
+        rentals = sources.latest("raw_rental", *RENTAL_COLUMNS, where=is_new)
+        if is_small_load(sources.rows("raw_rental"), is_new):
+            rentals = materialize(rentals)
+            payments = payments_touching(rentals, payments)
+        return stage_rentals(with_payments(rentals, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS)))
 
     staged, *_ = concurrently(
         spark,

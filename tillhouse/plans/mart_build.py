@@ -12,7 +12,7 @@ from tillhouse.model.calendar import calendar_days
 from tillhouse.model.dimensions import MART_HISTORY, with_inventory_count
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.dimension_loads import merge_dimension
-from tillhouse.plans.mart_facts import append_unseen_sales, since_last_load
+from tillhouse.plans.mart_facts import append_unseen_sales, is_new_to
 from tillhouse.quality.counts import row_counts
 from tillhouse.runtime import concurrently, for_each
 from tillhouse.sources.landing import Landing
@@ -46,7 +46,7 @@ def build_staging(landing: Landing, warehouse: Warehouse, run_time: datetime) ->
         if name in MASTER_MODELS:
             table.overwrite(MASTER_MODELS[name](seen), run_time)
         else:
-            table.append(since_last_load(seen.rows(TRANSACTION_MODELS[name]), table), run_time)
+            table.append(seen.rows(TRANSACTION_MODELS[name]).where(is_new_to(table)), run_time)
 
     for_each(warehouse.spark, build, LAYERS["staging"])
 

@@ -6,7 +6,7 @@ Both look only at rows extracted since their last load, so everything extracted
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
@@ -14,7 +14,6 @@ from tillhouse.model.facts import (
     DATE_KEYS,
     PAYMENT_COLUMNS,
     RENTAL_COLUMNS,
-    payments_for,
     per_payment,
     with_date_keys,
     with_lateness,
@@ -24,6 +23,7 @@ from tillhouse.operators.history import beside_stored, differs_exactly
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans import YEARLY_RUNS
+from tillhouse.plans.small_loads import is_small_load, payments_touching
 from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import Table
@@ -32,10 +32,10 @@ from tillhouse.sources.warehouse import Warehouse
 RESTATED_VALUES = ("customer_id", "staff_id", "return_date_key", "payment_date_key", "amount")
 
 
-def since_last_load(landed: DataFrame, table: Table) -> DataFrame:
-    """The landed rows that the table's last load could not see yet."""
+def is_new_to(table: Table) -> Column:
+    """Whether a landed row was extracted too late for the table's last load to see it."""
     last = table.last_load()
-    return landed.where(F.col("extracted_at") >= instant(last)) if last else landed
+    return F.col("extracted_at") >= instant(last) if last else F.lit(True)
 
 
 def append_unseen_sales(
@@ -47,12 +47,12 @@ def append_unseen_sales(
     """
     if mart.has_load(run_time):
         return
-    unseen = latest_per_key(since_last_load(rentals, mart), "rental_id", RENTAL_COLUMNS)
-    if mart.is_blank():
-        sales = per_payment(unseen, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS))
-    else:
+    unseen = latest_per_key(rentals.where(is_new_to(mart)), "rental_id", RENTAL_COLUMNS)
+    if not mart.is_blank():
         unseen = materialize(mart.unseen(unseen, "rental_id"))
-        sales = per_payment(unseen, payments_for(unseen, payments))
+        if is_small_load(rentals, is_new_to(mart)):
+            payments = payments_touching(unseen, payments)
+    sales = per_payment(unseen, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS))
     terms = lookup(copies, films.selectExpr("film_id", "film_id AS seen_film_id", "rental_duration"), "film_id", "left")
     rows = with_date_keys(with_lateness(lookup(sales, terms, "inventory_id", "left")), absent=None).select(
         "rental_id",
@@ -70,16 +70,18 @@ def append_unseen_sales(
     mart.append(rows, run_time)
 
 
-def _sales_with_news(seen: Landing, mart: Table) -> DataFrame:
-    """The rentals that rows landed since the last load can have changed, with their payments."""
-    columns = ("customer_id", "staff_id", "return_date")
-    if mart.is_blank():
-        return with_payments(seen.latest("raw_rental", *columns), seen.latest("raw_payment", *PAYMENT_COLUMNS))
-    payments = seen.rows("raw_payment")
-    changed = since_last_load(payments, mart).select("payment_id").distinct()
-    named = lookup(payments, changed, "payment_id", "left_semi").select("rental_id")
-    touched = materialize(since_last_load(seen.rows("raw_rental"), mart).select("rental_id").union(named).distinct())
-    return with_payments(seen.latest("raw_rental", *columns, among=touched), payments_for(touched, payments))
+def _sales_to_compare(seen: Landing, mart: Table) -> DataFrame:
+    """Rentals with their payments: in a small load those that new rows can have changed, otherwise all."""
+    rentals, payments, is_new = seen.rows("raw_rental"), seen.rows("raw_payment"), is_new_to(mart)
+    if not mart.is_blank() and is_small_load(rentals, is_new):
+        changed = payments.where(is_new).select("payment_id").distinct()
+        named = lookup(payments, materialize(changed), "payment_id", "left_semi").select("rental_id")
+        touched = materialize(rentals.where(is_new).select("rental_id").union(named).distinct())
+        rentals, payments = lookup(rentals, touched, "rental_id", "left_semi"), payments_touching(touched, payments)
+    return with_payments(
+        latest_per_key(rentals, "rental_id", ("customer_id", "staff_id", "return_date")),
+        latest_per_key(payments, "payment_id", PAYMENT_COLUMNS),
+    )
 
 
 def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
@@ -87,7 +89,7 @@ def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
     if mart.has_load(run_time):
         return
     today = F.lit(run_time.date())
-    sales = with_date_keys(_sales_with_news(landing.extracted_before(run_time), mart), absent=None)
+    sales = with_date_keys(_sales_to_compare(landing.extracted_before(run_time), mart), absent=None)
     rows = sales.select("rental_id", *RESTATED_VALUES).withColumns(
         {"first_loaded_on": today, "last_changed_on": today, "revisions": F.lit(0)}
     )

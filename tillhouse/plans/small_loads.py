@@ -1,0 +1,25 @@
+"""Narrow a load's inputs to the ids that it touches. That takes extra passes, which only a small load earns back."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import lookup
+from tillhouse.runtime import materialize
+
+SMALL_SHARE = 0.1
+
+
+def is_small_load(landed: DataFrame, is_new: Column) -> bool:
+    """Whether the new rows are a small share of all landed ones."""
+    new, rows = landed.agg(F.count_if(is_new), F.count("*")).first()
+    return new < SMALL_SHARE * rows
+
+
+def payments_touching(rentals: DataFrame, landed: DataFrame) -> DataFrame:
+    """All versions of the ``landed`` payments that ever named one of the ``rentals``.
+
+    A correction can move a payment to or from a rental, so matching versions alone would not do. The other payments
+    are dropped as they are read instead of being shuffled, as long as the wanted ids are few enough to broadcast.
+    """
+    wanted = lookup(landed, rentals.select("rental_id"), "rental_id", "left_semi").select("payment_id").distinct()
+    return lookup(landed, materialize(wanted), "payment_id", "left_semi")

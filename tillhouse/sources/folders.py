@@ -1,9 +1,9 @@
-"""Listing folders and keeping small text files on any file system that Spark can use."""
+"""Listing folders and adding to them on any file system that Spark can use."""
 
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_glob(path: str) -> str:
@@ -11,6 +11,11 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _draft_name() -> str:
+    """Spark skips names that start with an underscore."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it, and nothing is ever deleted."""
 
@@ -43,12 +48,21 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. It must not exist yet."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        """Create a file that appears whole or not at all."""
+        draft = _draft_name()
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self._reveal(draft, name)
+
+    def create_parquet(self, name: str, rows: DataFrame) -> None:
+        """Create a Parquet folder that readers and streams don't see before all its rows are written."""
+        draft = _draft_name()
+        rows.write.parquet(f"{self.path}/{draft}")
+        self._reveal(draft, name)
+
+    def _reveal(self, draft: str, name: str) -> None:
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")

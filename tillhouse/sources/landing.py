@@ -47,10 +47,13 @@ class Landing:
     def rows(self, name: str) -> DataFrame:
         """All visible rows of a table, with every version and copy."""
         source, place = SOURCE_TABLES[name], self._place(name)
-        if self._files.has(f"{place}/manifests"):
-            rows = Table(self.spark, f"{self.folder}/{place}").read()
+        path, reader = f"{self.folder}/{place}", self.spark.read.schema(source.schema)
+        if place.endswith(".parquet"):
+            rows = reader.parquet(literal_glob(path))
+        elif source.is_landing:
+            rows = reader.parquet(literal_glob(path), recursiveFileLookup=True)
         else:
-            rows = self.spark.read.schema(source.schema).parquet(literal_glob(f"{self.folder}/{place}"))
+            rows = Table(self.spark, path).read()
         return rows.where(self.visible) if source.is_landing and self.visible is not None else rows
 
     def ids(self, name: str) -> DataFrame:
@@ -102,9 +105,7 @@ class Landing:
         """The id, landing stamps and ``columns`` of a landing table, as a stream of its arriving files."""
         source, place = SOURCE_TABLES[name], self._place(name)
         reader = self.spark.readStream.options(**ARRIVING_FILES, maxFilesPerTrigger=files_per_batch)
-        if self._files.has(f"{place}/manifests"):
-            place = f"{place}/data"
-        elif self._files.has_file(place):
+        if self._files.has_file(place):
             # A file stream accepts a folder or a pattern, but not the name of a single file.
             place = f"{{{place}}}"
         rows = reader.schema(source.schema).parquet(f"{literal_glob(str(self.folder))}/{place}")
