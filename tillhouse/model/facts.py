@@ -16,6 +16,7 @@ from tillhouse.functions.text import main_category
 from tillhouse.model.calendar import DATE_ROLES
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STAFF, STORE, current_keys
 from tillhouse.operators.joins import lookup, with_match_flag
+from tillhouse.runtime import spread
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
@@ -142,5 +143,5 @@ def with_date_keys(rentals: DataFrame, *, absent: int | None = UNKNOWN_DATE_KEY)
 def monthly_coverage(pairs: DataFrame, period: Period = COVERAGE_PERIOD) -> DataFrame:
     """Repeat the distinct (film, store) pairs for the first day of each month; days would be thirty times the rows."""
     months = F.sequence(F.lit(period.first.replace(day=1)), F.lit(period.last), F.expr("INTERVAL 1 MONTH"))
-    monthly = pairs.distinct().withColumn("month_start", F.explode(months))
+    monthly = spread(pairs.distinct()).withColumn("month_start", F.explode(months))
     return monthly.select(date_key("month_start").alias("date_key"), *pairs.columns)

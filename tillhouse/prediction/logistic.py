@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The order in which tasks add up their gradients moves the last digits of the weights from run to run.
+# The order in which tasks add up their sums moves the last digits of the weights from run to run.
 PROBABILITY_PLACES = 8
 
 
@@ -22,6 +22,7 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str], pe
     examples = training.select(
         F.col(label).alias("label"), array_to_vector(F.array(*features).cast("array<double>")).alias("features")
     )
-    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(examples)
+    # With few features, reweighted least squares needs a handful of passes where a gradient method needs dozens.
+    model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4).fit(examples)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray(), strict=True))
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), PROBABILITY_PLACES)

@@ -13,6 +13,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top, with_overall, with_rank
 from tillhouse.reports import REPORT_PERIOD
 from tillhouse.reports.measures import customer_count, rental_count, revenue
+from tillhouse.runtime import spread
 
 STOCK_MONTH = Period.month_of(date(2005, 6, 1))
 STORES_PER_BLOCK = 64
@@ -96,7 +97,10 @@ def category_yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stocked_but_not_rented(spark: SparkSession, data_dir: str, *, period: Period = STOCK_MONTH) -> DataFrame:
-    """Stock coverage less sales: the films that each store held but did not rent out in a period."""
+    """Stock coverage less sales: the films that each store held but did not rent out in a period.
+
+    A loaded warehouse needs the coverage table, which the one-shot build and ``load_fact_film_coverage`` write.
+    """
     star = open_star(spark, data_dir)
     rented = star.sales(period).select("film_id", "store_id").distinct()
     unrented = star.coverage(period).join(rented, ["film_id", "store_id"], "left_anti")
@@ -123,7 +127,7 @@ def idle_films_by_store(spark: SparkSession, data_dir: str, *, idle_days: int =
     films = star.films().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     store_blocks = stores.groupBy(block).agg(F.collect_list("store_id").alias("store_ids"))
     return (
-        lookup(films.join(rented, ["film_id", "block"], "left"), store_blocks, "block")
+        spread(lookup(films.join(rented, ["film_id", "block"], "left"), store_blocks, "block"))
         .withColumn("store_id", F.explode("store_ids"))
         .withColumn("last_sale", F.try_element_at("last_sales", "store_id"))
         .where(F.isnull("last_sale") | (F.col("last_sale.idle_days") > idle_days))

@@ -69,6 +69,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows that are about to be multiplied, which adaptive execution would give few tasks for their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side, so that small tables don't leave the cluster idle.
 
