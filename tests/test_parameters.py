@@ -100,9 +100,9 @@ def test_restaurant_reports_for_one_branch(spark, sources):
     assert stock_expected(spark, sources, branch_id=1).collect() == [("A", 1, 5, 3, 2)]
 
 
-def test_only_requested_categories_are_judged(spark, sources):
-    judged = soft_delete_categories(Landing(spark, sources).rows("menu_item"), frame(spark, [(2,)], "category_id int"))
-    assert rows_of(judged, "category_id", "outcome", "active_after") == bag([(2, "deactivated", False)])
+def test_only_requested_categories_are_decided(spark, sources):
+    decided = soft_delete_categories(Landing(spark, sources).rows("menu_item"), frame(spark, [(2,)], "category_id int"))
+    assert rows_of(decided, "category_id", "outcome", "active_after") == bag([(2, "deactivated", False)])
 
 
 @pytest.mark.parametrize("batch_size", [2, 5])

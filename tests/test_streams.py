@@ -10,6 +10,7 @@ import pytest
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_matches_sql
 from tests.support.sources import arrow_table
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import Pace
 from tillhouse.streaming.master_data import stream_dim_customer, stream_film_text_sync
 from tillhouse.streaming.sales import stream_fact_sale, stream_store_daily_revenue
@@ -48,3 +49,9 @@ def test_shuffled_arrivals_with_a_stop(
     for name in streamed:
         arrive(name, 2, rows[name][2::3] + rows[name][::5], age=MONTH_IN_SECONDS)
     assert_matches_sql(job(spark, sources, warehouse), job, awkward_dir)
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward_dir, tmp_path):
+    Warehouse(spark, tmp_path).table("film_text").overwrite(spark.range(1), load=0)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        stream_film_text_sync(spark, awkward_dir, tmp_path)

@@ -59,7 +59,7 @@ def dining_table_status(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def judge_requests(requests: DataFrame, stored_lines: DataFrame, open_orders: DataFrame, menu: DataFrame) -> DataFrame:
+def decide_requests(requests: DataFrame, stored_lines: DataFrame, open_orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Per order and item asked for, the ``outcome`` and, if accepted, the waiting line as it will be.
 
     Requests have ``line_id``, ``order_id``, ``item_id`` and ``quantity``. They raise the quantity of a line that is
@@ -84,8 +84,8 @@ def judge_requests(requests: DataFrame, stored_lines: DataFrame, open_orders: Da
         F.coalesce("waiting.unit_price", "price").alias("unit_price"),
         "waiting.note",
     )
-    judged = asked.withColumns({"outcome": outcome, "line": F.when(outcome.isin("added", "merged"), line)})
-    return judged.select(*DISH, "request_count", "outcome", "line.*")
+    decided = asked.withColumns({"outcome": outcome, "line": F.when(outcome.isin("added", "merged"), line)})
+    return decided.select(*DISH, "request_count", "outcome", "line.*")
 
 
 def add_dishes(lines: Table, requests: DataFrame, landing: Landing, batch: int) -> DataFrame:
@@ -95,17 +95,17 @@ def add_dishes(lines: Table, requests: DataFrame, landing: Landing, batch: int)
     split into batches makes no difference to the stored lines.
     """
     stored = lines.read()
-    judged = judge_requests(requests, stored, orders_in_kitchen(landing), landing.rows("menu_item"))
+    decided = decide_requests(requests, stored, orders_in_kitchen(landing), landing.rows("menu_item"))
     if lines.has_load(batch):
-        return judged.drop("note").limit(0)
-    judged = materialize(judged)
-    accepted = judged.where("line_id IS NOT NULL").withColumn("status", F.lit("waiting"))
+        return decided.drop("note").limit(0)
+    decided = materialize(decided)
+    accepted = decided.where("line_id IS NOT NULL").withColumn("status", F.lit("waiting"))
     lines.replace_keys(accepted.select("line_id"), conform(accepted, stored.schema), batch)
-    return judged.drop("note")
+    return decided.drop("note")
 
 
 def soft_delete_categories(menu: DataFrame, requested: DataFrame | None = None) -> DataFrame:
-    """Judge deleting the ``requested`` category ids (default: all). Nothing is removed either way."""
+    """Decide on deleting the ``requested`` category ids (default: all). Nothing is removed either way."""
     if requested is not None:
         menu = lookup(menu, requested.select("category_id").distinct(), "category_id", "left_semi")
     return menu.groupBy("category_id").agg(

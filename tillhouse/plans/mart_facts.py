@@ -1,6 +1,6 @@
 """The two ways to keep a sales mart by natural ids: append new rentals only, or restate changed ones too.
 
-Both look only at rows extracted since their last load, so everything extracted before a load must have landed by then.
+Both tell new rows by their extraction time, so everything extracted before a load must have landed by then.
 """
 
 from collections.abc import Sequence

@@ -10,6 +10,7 @@ from tillhouse.operators.history import beside_stored
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import LANDING_ORDER, latest_per_key
 from tillhouse.runtime import materialize
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -27,11 +28,15 @@ CATCH_UP = Pace()
 def follow(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pace: Pace
 ) -> None:
-    """Call ``apply`` with each batch and its number, going on from where the stream ``name`` stopped.
+    """Call ``apply`` with each batch and its number, going on from where the stream of the table ``name`` stopped.
 
     After a stop the last batch may come again, so ``apply`` must store the number with each change it makes.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.folder}/streams/{name}")
+    progress = Folder(warehouse.spark, f"{warehouse.folder}/streams/{name}")
+    if warehouse.table(name).last_load() is not None and not progress.has("offsets"):
+        # Batches would be numbered from 0 again, and be skipped as already applied.
+        raise RuntimeError(f"{name} has lost its checkpoint {progress.path}; rebuild it in a new folder")
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress.path)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     try:
