@@ -3,10 +3,13 @@
 from datetime import date, datetime
 from functools import partial
 
+import pytest
+
 from tests.support.compare import assert_matches_sql, bag, rows_of
 from tests.support.sources import frame, write_sources
 from tillhouse.functions.dates import Period
 from tillhouse.model.calendar import days_of, with_week_numbers
+from tillhouse.model.dimensions import FULL_HISTORY, LEAN_HISTORY, product_rows
 from tillhouse.operators.history import Dimension
 from tillhouse.plans.calendar_loads import extend_to_cover, load_dim_date
 from tillhouse.plans.dimension_loads import load_dim_store, merge_dimension
@@ -52,6 +55,16 @@ def test_what_makes_history_is_a_parameter(spark, tmp_path):
     assert rows_of(stored, "id", "email", "is_current") == bag(versions)
 
 
+@pytest.mark.parametrize(("history", "counts"), [(FULL_HISTORY, [1, 2]), (LEAN_HISTORY, [2])])
+def test_a_new_copy_makes_a_film_version_only_with_full_history(spark, tmp_path, history, counts):
+    sources = write_sources(tmp_path / "in", inventory=[{}, {"inventory_id": 2, "last_update": MONDAY}])
+    warehouse = Warehouse(spark, tmp_path / "out")
+    for run_time in (MONDAY, TUESDAY):
+        films = product_rows(Landing(spark, sources), shelved_before=run_time)
+        merge_dimension(warehouse, history.product, films, run_time)
+    assert sorted(film.inventory_count for film in warehouse.read("dim_product").collect()) == counts
+
+
 def test_a_stopped_replay_resumes_and_a_repeated_one_changes_nothing(spark, awkward_dir, tmp_path, stop_before):
     with stop_before("dim_store", after_commits=1):
         load_dim_store(spark, awkward_dir, tmp_path)

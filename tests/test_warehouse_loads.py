@@ -106,6 +106,11 @@ def test_one_shot_build_replaces_a_warehouse_and_serves_reports_from_its_aggrega
     assert not [name for name in best.inputFiles() if "/fact_sale/" in name]
     assert rows_of(stocked_but_not_rented(spark, warehouse.folder), "title") == bag([("Unwanted",)])
 
+    # Once the fact has moved on, its aggregates are stale and must be passed over.
+    fact = warehouse.table("fact_sale")
+    fact.overwrite(fact.read().where("rental_id = 2"), AUGUST)
+    assert rows_of(top_films_by_rentals(spark, warehouse.folder)) == bag([(1, 1, "A Film", "Caper", 1, 1)])
+
 
 def test_mart_layers_run_apart_and_resume(spark, awkward_dir, tmp_path, stop_before):
     with pytest.raises(ValueError, match="not staged"):
@@ -116,6 +121,8 @@ def test_mart_layers_run_apart_and_resume(spark, awkward_dir, tmp_path, stop_bef
     with stop_before("dim_customer"):
         warehouse_mart_build(spark, awkward_dir, tmp_path)
     assert_matches_sql(warehouse_mart_build(spark, awkward_dir, tmp_path), warehouse_mart_build, awkward_dir)
+    with pytest.raises(ValueError, match="holds marts"):
+        top_films_by_rentals(spark, tmp_path)
     first_day = Warehouse(spark, tmp_path).read("dim_date").where("date_key = 20050101").first()
     assert (first_day.date, first_day.week_of_year, first_day.special_day) == (date(2005, 1, 1), 1, None)
 
