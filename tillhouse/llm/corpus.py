@@ -38,18 +38,19 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def one_per_id(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def one_per_id(rows: DataFrame, within: Sequence[str] = (), text: Column | str = "text") -> DataFrame:
     """Leave out rows without a ``doc_id``, and keep one of those that share one: that with the lowest text hash.
 
     ``within`` names columns that follow from the id and by which the rows are already partitioned.
     """
-    place = F.row_number().over(Window.partitionBy(*within, "doc_id").orderBy(F.xxhash64("text")))
+    place = F.row_number().over(Window.partitionBy(*within, "doc_id").orderBy(F.xxhash64(text)))
     return rows.where("doc_id IS NOT NULL").withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def beside_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join findings by ``doc_id`` to ``text`` and the struct ``document``, where no column can clash with them."""
-    return one_per_id(texts(docs, F.struct("*").alias("document"))).join(findings, "doc_id", how)
+    packed, text = texts(docs, F.struct("*").alias("document")).drop("text"), text_or_empty("document.text")
+    return one_per_id(packed, text=text).join(findings, "doc_id", how).withColumn("text", text)
 
 
 def with_new_text(rows: DataFrame, text: Column) -> DataFrame:

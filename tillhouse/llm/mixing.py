@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import SPACE, WORD, beside_documents, read_documents, texts, with_new_text, words
-from tillhouse.llm.steps import with_totals_before
+from tillhouse.llm.steps import let, with_totals_before
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
 from tillhouse.runtime import materialize
@@ -190,11 +190,20 @@ def words_taken(mix: Mix) -> DataFrame:
     return rows.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
 
 
+def _cut(all_words: Column) -> Column:
+    """The words of each of a document's ``spans``."""
+
+    def of_span(split: Column, span: Column) -> Column:
+        return F.slice(split, (span["start"] + 1).cast("int"), span["length"].cast("int"))
+
+    return let(all_words, lambda split: F.transform("spans", lambda span: of_span(split, span)))
+
+
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix as training blocks: the ``words`` in each ``slot`` of each ``shard``, and their ``source``."""
     wanted = mix.spans.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("spans"))
-    split = beside_documents(docs, wanted, "inner").select("spans", F.explode(F.array(words("text"))).alias("words"))
-    parts = split.select(F.inline(F.transform("spans", lambda span: span.withField("words", _cut("words", span)))))
+    cut = F.inline_outer(F.arrays_zip(F.col("spans").alias("span"), _cut(words("text")).alias("words")))
+    parts = beside_documents(docs, wanted, "inner").select(cut).select("span.*", "words")
     ordered = F.sort_array(F.collect_list(F.struct("offset", "words")))
     return parts.groupBy("shard", "slot", "source").agg(F.flatten(ordered["words"]).alias("words"))
 
@@ -207,12 +216,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     spans = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans")
     wanted = mix.spans.repartition("doc_id").groupBy("doc_id", "epoch").agg(spans)
     spaced = F.regexp_extract_all("text", F.lit(f"{SPACE}*+{WORD}{SPACE}*+"), 0)
-    split = beside_documents(docs, wanted, "inner").withColumn("words", F.explode(F.array(spaced)))
-    return with_new_text(split, F.array_join(F.flatten(F.transform("spans", lambda span: _cut("words", span))), ""))
-
-
-def _cut(array: str, span: Column) -> Column:
-    return F.slice(array, (span["start"] + 1).cast("int"), span["length"].cast("int"))
+    return with_new_text(beside_documents(docs, wanted, "inner"), F.array_join(F.flatten(_cut(spaced)), ""))
 
 
 def standard_mix(docs: DataFrame) -> Mix:

@@ -5,14 +5,13 @@ hashed into a fixed number of buckets, which gives one multinomial for the trust
 A document's score is the log-likelihood ratio of the two per n-gram, and a fixed threshold takes the place of sampling.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WORD, read_documents, read_labels, text_or_empty, texts, words
-from tillhouse.llm.steps import settle
+from tillhouse.llm.steps import let, settle
 from tillhouse.operators.joins import lookup
 
 # A token is a run of ASCII punctuation, or a run of anything else between white space.
@@ -41,11 +40,6 @@ class Rules:
             raise ValueError(f"there must be 1 to {MOST_BUCKETS} buckets, and smoothing above 0 and at most 1")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``use``. Spark would compute it anew each time that a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _from(array: Column, skipped: int) -> Column:
     return F.slice(array, skipped + 1, F.size(array))
 
@@ -57,14 +51,14 @@ def _repeat_words(all_words: Column) -> Column:
         return F.struct(F.xxhash64(all_words[start], all_words[start + 1], third).alias("hash"), start.alias("start"))
 
     def repeated(windows: Column) -> Column:
-        return _let(
+        return let(
             windows["hash"],
             lambda hashes: F.filter(
                 windows["start"], lambda _, at: hashes[at].isin(F.get(hashes, at - 1), F.get(hashes, at + 1))
             ),
         )
 
-    starts = _let(F.sort_array(F.transform(_from(all_words, 2), window)), repeated)
+    starts = let(F.sort_array(F.transform(_from(all_words, 2), window)), repeated)
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
 
@@ -75,7 +69,7 @@ def _surface_counts() -> dict[str, Column]:
         "n_words": F.size("words"),
         "word_chars": F.char_length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(f"[{SYMBOLS}]")),
-        "n_dup_lines": _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
+        "n_dup_lines": let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
         "n_repeat_words": _repeat_words(F.col("words")),
     }
 

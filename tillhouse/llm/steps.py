@@ -1,4 +1,4 @@
-"""Kinds of step that several operators take: Python over Arrow batches, written results and running totals."""
+"""Kinds of step that several operators take: Python over Arrow batches, written results, joins and sums."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
@@ -15,6 +15,8 @@ from tillhouse.runtime import materialize
 # Rows that a task holds as Python objects at once.
 ROWS_IN_FLIGHT = 256
 
+TILE_ROWS = 256
+
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -57,6 +59,19 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(RELEASE_SHUFFLES, before)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``use``. Spark would compute it anew each time that a lambda refers to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+    """Join two tables that may both have many rows per key, so that a row meets about ``TILE_ROWS`` in any one task."""
+    tiles = right.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
+    cut = lookup(right, tiles, on).withColumn("_tile", F.pmod(F.xxhash64(*right.columns), "_tiles"))
+    sent = lookup(left, tiles, on).withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
+    return sent.join(cut, [*on, "_tile"]).drop("_tile", "_tiles")
+
+
 def with_totals_before(
     rows: DataFrame, band: Column, order: Sequence[Column | str], within: Sequence[str] = (), **amounts: Column
 ) -> DataFrame:
