@@ -1,3 +1,3 @@
-SELECT film_id, category_name, left(title, 255) AS title, left(description, 1000) AS description, release_year,
-       rental_duration, rental_rate, replacement_cost, rating, language, extracted_at
+SELECT film_id, category_name, title, description, release_year, rental_duration, rental_rate, replacement_cost,
+       rating, language, extracted_at
 FROM film

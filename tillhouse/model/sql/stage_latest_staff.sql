@@ -1,4 +1,3 @@
-SELECT staff_id, left(first_name, 50) AS first_name, left(last_name, 50) AS last_name, left(email, 100) AS email,
-       left(username, 50) AS username, active::INT AS active, store_id, address_id, address, district, city, country,
-       extracted_at
+SELECT staff_id, first_name, last_name, email, username, active::INT AS active, store_id, address_id, address,
+       district, city, country, extracted_at
 FROM staff LEFT JOIN place USING (address_id)

@@ -9,24 +9,18 @@ from tillhouse.sources.landing import Landing
 
 PLACE = ("address", "district", "city", "country")
 
-# Widths of the marts' text columns.
-NAME_WIDTH = 50
-EMAIL_WIDTH = 100
-TITLE_WIDTH = 255
-DESCRIPTION_WIDTH = 1000
-RATING_WIDTH = 10
+# The widths of the two extracts whose readers have fixed-size text columns. The marts themselves keep text whole.
+CUSTOMER_WIDTHS = {"first_name": 50, "last_name": 50, "email": 100}
+FILM_WIDTHS = {"title": 255, "description": 1000, "rating": 10}
+
+
+def _cut_to(rows: DataFrame, widths: dict[str, int]) -> DataFrame:
+    return rows.withColumns({name: cut(name, width) for name, width in widths.items()})
 
 
 def _people(landing: Landing, table: str, *more: str) -> DataFrame:
     columns = ("first_name", "last_name", "email", *more, "active", "store_id", "address_id")
-    people = landing.latest(table, *columns, "extracted_at").withColumns(
-        {
-            "first_name": cut("first_name", NAME_WIDTH),
-            "last_name": cut("last_name", NAME_WIDTH),
-            "email": cut("email", EMAIL_WIDTH),
-            "active": F.col("active").cast("int"),
-        }
-    )
+    people = landing.latest(table, *columns, "extracted_at").withColumn("active", F.col("active").cast("int"))
     return landing.with_address(people, *PLACE).select(people.columns[0], *columns, *PLACE, "extracted_at")
 
 
@@ -35,7 +29,7 @@ def stg_customer(landing: Landing) -> DataFrame:
 
 
 def stg_staff(landing: Landing) -> DataFrame:
-    return _people(landing, "raw_staff", "username").withColumn("username", cut("username", NAME_WIDTH))
+    return _people(landing, "raw_staff", "username")
 
 
 def stg_store(landing: Landing) -> DataFrame:
@@ -44,10 +38,8 @@ def stg_store(landing: Landing) -> DataFrame:
 
 
 def _latest_films(landed: DataFrame, *more: str) -> DataFrame:
-    """Long text is cut before the shuffle, not after."""
     terms = ("release_year", "rental_duration", "rental_rate", "replacement_cost", "rating")
-    cuts = {"title": cut("title", TITLE_WIDTH), "description": cut("description", DESCRIPTION_WIDTH)}
-    return latest_per_key(landed.withColumns(cuts), "film_id", ("categories", *cuts, *terms, *more, "extracted_at"))
+    return latest_per_key(landed, "film_id", ("categories", "title", "description", *terms, *more, "extracted_at"))
 
 
 def stg_film(landing: Landing) -> DataFrame:
@@ -56,15 +48,15 @@ def stg_film(landing: Landing) -> DataFrame:
 
 
 def films_by_category(landed: DataFrame) -> DataFrame:
-    """Each film's latest row once per category, or once with a null ``category_name`` if it has none."""
-    films = _latest_films(landed).withColumn("rating", cut("rating", RATING_WIDTH))
+    """Each film's latest row, cut to ``FILM_WIDTHS``, once per category or once with a null ``category_name``."""
+    films = _latest_films(_cut_to(landed, FILM_WIDTHS))
     per_category = films.withColumn("categories", F.explode_outer(all_categories()))
     return per_category.withColumnRenamed("categories", "category_name")
 
 
 def stage_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One typed row per customer, from the row extracted last, with the address flattened."""
-    return stg_customer(Landing(spark, source_dir))
+    """One typed row per customer, from the row extracted last, with its address and cut to ``CUSTOMER_WIDTHS``."""
+    return _cut_to(stg_customer(Landing(spark, source_dir)), CUSTOMER_WIDTHS)
 
 
 def stage_latest_staff(spark: SparkSession, source_dir: str) -> DataFrame:
