@@ -90,14 +90,13 @@ def test_running_total_includes_rows_of_the_same_instant(spark):
     assert rows_of(with_running_total(rows, "key", "time", "value", "total"), "key", "time", "total") == bag(expected)
 
 
-@pytest.mark.parametrize("short_history", [2, 100])
-def test_as_of_lookup_keeps_every_row_once(spark, short_history):
+def test_as_of_lookup_keeps_every_row_once(spark):
     versions = timeline(3, 25)
     probes = [(key, time) for key, time, _ in timeline(4, 60) + versions[::2]] + [(None, START), (9, START)]
     expected = [(k, t, max((s for key, s, _ in versions if key == k and s <= t), default=None)) for k, t in probes]
     rows = frame(spark, probes, "key int, time timestamp_ntz")
     history = frame(spark, versions, "key int, since timestamp_ntz, value int")
-    found = lookup_as_of(rows, history, "key", "time", "since", short_history=short_history)
+    found = lookup_as_of(rows, history, "key", "time", "since")
     assert rows_of(found, "key", "time", "since") == bag(expected)
 
 

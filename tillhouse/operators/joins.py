@@ -1,6 +1,7 @@
 """Lookups that survive hot keys."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +13,33 @@ def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _disguised(key: str, number: int) -> str:
+    """An expression that always equals the key, but that Spark takes for a different one with every number."""
+    return f"greatest({key}, if(hash({key}) = {number}, {key}, null))"
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, null_safe: bool = False) -> DataFrame:
     """Join ``rows``, of which any share may carry one key, to a ``table`` with one row per key.
 
     Spark broadcasts the table if its size is under the session's threshold. Otherwise both sides are shuffled
     and adaptive execution splits the partitions of hot keys over many tasks. It does so only when each side
     comes straight from a shuffle and nothing afterwards relies on the join's partitioning, which rules out a
-    plain join to a table that was just grouped by the key. So the join is on ``greatest(k, k)`` and hands on
-    ``least(k, k)``. Both equal ``k``, but no step before or after can share a partitioning with them.
+    plain join to a table that was just grouped by the key. So each lookup joins on a disguise of its own, with which
+    no step before or after shares a partitioning. The key is handed on as it is, so filters on it reach the scan.
     """
     keys = {name: (f"`{name}`", f"`_table_{name}`") for name in key_columns(on)}
     equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in keys.values())
+    number = crc32(repr((rows.columns, table.columns, how)).encode()) >> 1
+    condition = " AND ".join(f"{_disguised(a, number)} {equals} {_disguised(b, 0)}" for a, b in keys.values())
     added = [] if how in ("left_semi", "left_anti") else [f"`{name}`" for name in table.columns if name not in keys]
     table = table.selectExpr(*(f"{a} AS {b}" for a, b in keys.values()), *added)
-    own = (f"least(`{name}`, `{name}`) AS `{name}`" if name in keys else f"`{name}`" for name in rows.columns)
-    return rows.join(table, F.expr(condition), how).selectExpr(*own, *added)
+    return rows.join(table, F.expr(condition), how).drop(*(f"_table_{name}" for name in keys))
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct ``keys``. The range of its first column lets the scan skip files."""
+    lowest, highest = keys.agg(F.min(keys.columns[0]), F.max(keys.columns[0])).first()
+    return lookup(rows.where(F.col(keys.columns[0]).between(lowest, highest)), keys, keys.columns, "left_semi")
 
 
 def with_match_flag(rows: DataFrame, ids: DataFrame, on: Key, flag: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Work along each key's timeline: neighbouring rows, running totals and as-of lookups.
 
-A window over a key would send a hot key to one task. These operators cut timelines into days, work within each
-day, and then carry over between days with at most two rows per key and day.
+A window over a key would send a hot key to one task. These operators cut all timelines into segments of about equal
+size, wherever the rows crowd, work within each segment, and then carry over with at most two rows per segment.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,65 +10,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 
 
+def _in_segments(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add a ``_segment`` that rises along each key's timeline. Rows that are equal in ``order`` share one."""
+    return rows.repartitionByRange(key, *order).withColumn("_segment", F.spark_partition_id())
+
+
 def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add the structs ``previous`` and ``next`` with ``columns`` of the key's adjacent rows, null at the ends.
 
-    ``order`` starts with a timestamp and must not repeat within a key.
+    ``order`` must not repeat within a key.
     """
     own = F.struct(*columns)
-    in_day = Window.partitionBy(key, "_day").orderBy(*order)
-    rows = rows.withColumn("_day", F.to_date(order[0])).withColumns(
-        {"previous": F.lag(own).over(in_day), "next": F.lead(own).over(in_day)}
+    inside = Window.partitionBy(key, "_segment").orderBy(*order)
+    rows = _in_segments(rows, key, order).withColumns(
+        {"previous": F.lag(own).over(inside), "next": F.lead(own).over(inside)}
     )
-    # Rows with both neighbours stay with their day; the first and last rows of all days meet.
-    settled_day = F.expr("if(previous IS NOT NULL AND next IS NOT NULL, _day, null)")
-    across_days = Window.partitionBy(key, settled_day).orderBy(*order)
+    # Rows with both neighbours stay with their segment; the first and last rows of all segments meet.
+    settled = F.expr("if(previous IS NOT NULL AND next IS NOT NULL, _segment, null)")
+    across = Window.partitionBy(key, settled).orderBy(*order)
     return rows.withColumns(
         {
-            "previous": F.coalesce("previous", F.lag(own).over(across_days)),
-            "next": F.coalesce("next", F.lead(own).over(across_days)),
+            "previous": F.coalesce("previous", F.lag(own).over(across)),
+            "next": F.coalesce("next", F.lead(own).over(across)),
         }
-    ).drop("_day")
+    ).drop("_segment")
 
 
 def _accumulate(rows: DataFrame, key: str, time: str, value: str, aggregate: Callable[[str], Column]) -> DataFrame:
-    """Add the aggregate over the key's earlier days (``_before``) and over its day up to ``time`` (``_today``)."""
-    rows = materialize(rows).withColumn("_day", F.to_date(time))
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    """Add the aggregate over the key's earlier segments (``_before``) and over its own up to ``time`` (``_within``)."""
+    rows = materialize(_in_segments(rows, key, [time]))
+    earlier = Window.partitionBy(key).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(key, "_day")
+        rows.groupBy(key, "_segment")
         .agg(aggregate(value).alias(value))
-        .select(key, "_day", aggregate(value).over(earlier_days).alias("_before"))
+        .select(key, "_segment", aggregate(value).over(earlier).alias("_before"))
     )
-    so_far = aggregate(value).over(Window.partitionBy(key, "_day").orderBy(time))
-    return rows.join(carried, [key, "_day"], "left").withColumn("_today", so_far)
+    so_far = aggregate(value).over(Window.partitionBy(key, "_segment").orderBy(time))
+    return rows.join(carried, [key, "_segment"], "left").withColumn("_within", so_far)
 
 
 def with_running_total(rows: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
     """Add the sum of the key's ``value`` up to and including the row's ``time``, 0 if there is none."""
     summed = _accumulate(rows, key, time, value, F.sum)
-    return summed.select(*rows.columns, (or_zero("_before") + or_zero("_today")).alias(name))
+    return summed.select(*rows.columns, (or_zero("_before") + or_zero("_within")).alias(name))
 
 
-def lookup_as_of(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, since: str, *, short_history: int = 64
-) -> DataFrame:
+def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
     """Give each row the columns of its key's last version whose ``since`` is not after ``time``, else nulls.
 
-    If no key has more than ``short_history`` versions, each row looks up its key's list of them. Otherwise rows and
-    versions are merged into one timeline, whose work is their sum and not their product.
+    Rows and versions are merged into one timeline, so the work is their sum and not their product.
     """
     version = F.struct(since, *(name for name in versions.columns if name not in (key, since)))
-    if versions.groupBy(key).count().where(F.col("count") > short_history).isEmpty():
-        histories = versions.groupBy(key).agg(F.collect_list(version).alias("_versions"))
-        begun = F.filter("_versions", lambda each: each[since] <= F.col(time))
-        held = lookup(rows, histories, key, "left").withColumn("_held", F.array_max(begun))
-    else:
-        openings = versions.select(key, F.col(since).alias(time), version.alias("_version"))
-        timeline = _accumulate(rows.unionByName(openings, allowMissingColumns=True), key, time, "_version", F.max)
-        held = timeline.where("_version IS NULL").withColumn("_held", F.coalesce("_today", "_before"))
+    openings = versions.select(key, F.col(since).alias(time), version.alias("_version"))
+    timeline = _accumulate(rows.unionByName(openings, allowMissingColumns=True), key, time, "_version", F.max)
+    held = timeline.where("_version IS NULL").withColumn("_held", F.coalesce("_within", "_before"))
     return held.select(*rows.columns, "_held.*")

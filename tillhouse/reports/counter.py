@@ -1,11 +1,11 @@
 """What is happening at the rental counter: traffic, discs still out and late returns."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import Period
+from tillhouse.functions.dates import Period, instant
 from tillhouse.functions.money import ratio
 from tillhouse.model.facts import with_lateness
 from tillhouse.operators.joins import lookup
@@ -59,9 +59,20 @@ def late_returns_in_week(spark: SparkSession, source_dir: str, *, period: Period
 def hot_films(spark: SparkSession, source_dir: str, *, days: int = 30, n: int = 10) -> DataFrame:
     """The films rented most often in the ``days`` times 24 hours up to the newest rental."""
     landing = Landing(spark, source_dir)
-    rentals = landing.latest("raw_rental", "inventory_id", "rental_date")
-    since = rentals.agg(F.timestamp_add("DAY", F.lit(-days), F.max("rental_date"))).scalar()
-    recent = lookup(rentals.where(F.col("rental_date") >= since), landing.copies(), "inventory_id")
+    span, rented = timedelta(days=days), F.col("rental_date")
+
+    def newest_of(rentals: DataFrame) -> datetime | None:
+        return rentals.agg(F.max(rented)).first()[0]
+
+    def up_to(newest: datetime | None) -> DataFrame:
+        is_recent = rented >= instant(newest - span) if newest else F.lit(False)
+        return landing.latest("raw_rental", "inventory_id", "rental_date", where=is_recent)
+
+    # The newest landed date is the newest rental's, unless a correction has taken it back.
+    rentals = up_to(landed := newest_of(landing.rows("raw_rental")))
+    if (newest := newest_of(rentals)) != landed:
+        rentals = up_to(newest or newest_of(landing.latest("raw_rental", "rental_date")))
+    recent = lookup(rentals, landing.copies(), "inventory_id")
     films = recent.groupBy("film_id").agg(rental_count()).join(landing.latest("raw_film", "title", "rating"), "film_id")
     best = top(films, n, F.desc("rental_count"), "film_id")
     return best.select("film_id", "position", "title", "rating", "rental_count")
