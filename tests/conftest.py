@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import awkward_rows
 from tests.support.session import small_session
 from tests.support.sources import write_sources
-from tillhouse.plans import small_loads
-from tillhouse.sources import tables
 from tillhouse.sources.folders import Folder
 
 
@@ -27,6 +25,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -35,13 +35,6 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_rows())
 
 
-@pytest.fixture
-def as_if_large(monkeypatch) -> None:
-    """Take the paths meant for small loads into large tables, which tiny tables would never reach."""
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(small_loads, "SMALL_SHARE", 1)
-
-
 @pytest.fixture
 def stop_before(monkeypatch, tmp_path) -> Callable[..., AbstractContextManager]:
     """Expect the enclosed job to die after writing a table's files, just before they would take effect."""

@@ -33,7 +33,7 @@ def test_changes_version_overwrite_or_leave_a_member(spark, tmp_path):
     run(TUESDAY, (1, "B", "new", "y"), (2, "", "new", "y"), (4, "D", None, "x"), (0, "E", "", "x"))
     stored = run(WEDNESDAY, (1, "A", "new", "z"), (2, "", "new", "z"))
     monday, tuesday, wednesday = MONDAY.date(), TUESDAY.date(), WEDNESDAY.date()
-    assert rows_of(stored) == bag(
+    assert rows_of(stored.drop("effective_from", "expires_at")) == bag(
         [
             (1001, 1, "A", "a", "x", monday, tuesday, 0, MONDAY, TUESDAY, "crm"),
             (1002, 2, None, "new", "x", monday, None, 1, MONDAY, TUESDAY, "crm"),

@@ -16,7 +16,7 @@ from tillhouse.reports.accounts import customer_balance, rewards_report
 from tillhouse.reports.counter import late_returns_in_week
 from tillhouse.reports.shelves import inventory_holders
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -107,14 +107,14 @@ def test_only_requested_categories_are_decided(spark, sources):
 
 @pytest.mark.parametrize("batch_size", [2, 5])
 def test_added_dishes_do_not_depend_on_batches(spark, sources, tmp_path, batch_size):
-    landing, lines = Landing(spark, sources), Table(spark, tmp_path)
-    lines.overwrite(landing.rows("dining_line"))
+    landing, warehouse = Landing(spark, sources), Warehouse(spark, tmp_path)
+    warehouse.replace("dining_line", landing.rows("dining_line"))
     requests = [(10, 1, 2, 1), (11, 1, 1, 3), (12, 2, 1, 1), (13, 1, 3, 1), (14, 1, 2, 4)]
     schema = "line_id int, order_id int, item_id int, quantity int"
     starts = list(range(0, len(requests), batch_size))
     for start in [*starts, starts[-1]]:
-        add_dishes(lines, frame(spark, requests[start : start + batch_size], schema), landing, batch=start)
-    assert rows_of(lines.read()) == bag(
+        add_dishes(warehouse, frame(spark, requests[start : start + batch_size], schema), landing, batch=start)
+    assert rows_of(warehouse.read("dining_line")) == bag(
         [
             (1, 1, 1, 5, 100, "waiting", "no salt"),
             (2, 1, 1, 1, 999, "cancelled", None),
@@ -122,3 +122,15 @@ def test_added_dishes_do_not_depend_on_batches(spark, sources, tmp_path, batch_s
             (10, 1, 2, 5, 50, "waiting", None),
         ]
     )
+
+
+def test_a_repeated_batch_of_dishes_returns_its_stored_outcomes(spark, sources, tmp_path, stop_before):
+    landing, warehouse = Landing(spark, sources), Warehouse(spark, tmp_path)
+    warehouse.replace("dining_line", landing.rows("dining_line"))
+    requests = frame(spark, [(11, 1, 1, 3), (12, 2, 1, 1)], "line_id int, order_id int, item_id int, quantity int")
+    with stop_before("dining_line"):
+        add_dishes(warehouse, requests, landing, batch=1)
+    for _ in range(2):
+        outcomes = add_dishes(warehouse, requests, landing, batch=1)
+        assert rows_of(outcomes, "order_id", "outcome", "quantity") == bag([(1, "merged", 5), (2, "bad_order", None)])
+    assert warehouse.read("dining_line").where("line_id = 1").first().quantity == 5

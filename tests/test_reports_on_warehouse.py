@@ -9,16 +9,12 @@ from tests.support.compare import assert_matches_sql
 from tests.support.pool import run_cases
 from tillhouse.catalogue import jobs
 from tillhouse.plain_sql import statement_for
-from tillhouse.plans.fact_loads import load_fact_film_coverage
 from tillhouse.plans.full_load import run_full_load
 
-# On the sources these class customers by decile, while a full load stores percentile classes.
-BY_DECILE = ("agg_by_customer", "class_quarterly_revenue")
-
 REPORTS = {
     name: job
     for name, job in jobs().items()
-    if "data_dir" in inspect.signature(job).parameters and statement_for(job) and name not in BY_DECILE
+    if "data_dir" in inspect.signature(job).parameters and statement_for(job)
 }
 
 
@@ -26,7 +22,6 @@ REPORTS = {
 def outcomes(request, spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warehouse"))
     run_full_load(spark, awkward_dir, folder, datetime(2007, 2, 1))
-    load_fact_film_coverage(spark, awkward_dir, folder)
 
     def check(name: str) -> None:
         assert_matches_sql(REPORTS[name](spark, folder), REPORTS[name], awkward_dir)

@@ -2,7 +2,9 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql
 from tillhouse.functions.dates import Period
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.timelines import with_neighbours
 from tillhouse.reports import films
 from tillhouse.reports.returns import late_rate_by_category
-from tillhouse.runtime import materialize, shared_folder
+from tillhouse.runtime import concurrently, materialize, shared_folder, working_files
 from tillhouse.sources.landing import Landing
 
 
@@ -36,12 +39,27 @@ def final_plan(rows: DataFrame) -> str:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_whatever_else_uses_that_key(cluster_like, how):
-    rows = cluster_like.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 1, id % 500) AS key", "hash(id) AS x")
+    # The hot key passes both lookups, in whichever order Spark runs them.
+    key = f"if(id % 3 = 0, {450 if how == 'left_anti' else 1}, id % 500) AS key"
+    rows = cluster_like.range(60_000, numPartitions=6).selectExpr(key, "hash(id) AS x")
     table = cluster_like.range(800).groupBy(F.expr("id % 400 AS key")).agg(F.max("id").alias("y"))
     joined = lookup(lookup(rows, table.toDF("key", "z"), "key", "left"), table, "key", how)
     assert final_plan(joined.groupBy("key").max()).count("skew=true") == 2
 
 
+def test_a_filter_on_the_key_passes_through_a_lookup(cluster_like, awkward_dir):
+    landing = Landing(cluster_like, awkward_dir)
+    rentals = lookup(landing.rows("raw_rental"), landing.copies(), "inventory_id").where("inventory_id = 7")
+    assert re.search(r"raw_rental.*PushedFilters: .*EqualTo\(inventory_id,7\)", final_plan(rentals))
+
+
+def test_a_burst_of_one_key_on_one_day_is_spread_over_tasks(cluster_like):
+    burst = cluster_like.range(60_000).selectExpr("1 AS key", "TIMESTAMP_NTZ '2005-07-01' AS time", "id")
+    shares = with_neighbours(burst, "key", ["time", "id"], ["id"]).groupBy(F.spark_partition_id()).agg(F.count("next"))
+    counts = [count for _, count in shares.collect()]
+    assert sum(counts) == 59_999 and max(counts) < 20_000
+
+
 def test_versions_are_reduced_before_the_shuffle(cluster_like, awkward_dir):
     plan = final_plan(Landing(cluster_like, awkward_dir).latest("raw_film", "title"))
     assert plan.index("Exchange") < plan.index("partial_max")
@@ -69,6 +87,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_working_files_go_with_their_block_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with working_files(spark):
+        (passing,) = concurrently(spark, lambda: materialize(spark.range(3)))
+    assert lasting.count() == 3 and not Path(urlparse(passing.inputFiles()[0]).path).parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -27,9 +27,7 @@ MONTH_IN_SECONDS = 30 * 24 * 3600
         (stream_store_daily_revenue, ["raw_payment"], "store_daily_revenue_payments"),
     ],
 )
-def test_shuffled_arrivals_with_a_stop(
-    spark, awkward_dir, tmp_path, as_if_large, stop_before, job, streamed, written_last
-):
+def test_shuffled_arrivals_with_a_stop(spark, awkward_dir, tmp_path, stop_before, job, streamed, written_last):
     sources, warehouse, rows = tmp_path / "in", tmp_path / "out", awkward_rows()
 
     def arrive(name: str, part: int, some_rows: list[dict], age: int = 0) -> None:

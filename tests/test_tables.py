@@ -1,11 +1,11 @@
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
 from tests.support.compare import bag, rows_of
 from tests.support.sources import frame
-from tillhouse.sources.tables import Table
+from tillhouse.sources import folders
+from tillhouse.sources.tables import Table, bucket_of
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -30,16 +30,31 @@ def test_overwrite_append_and_insert_missing(spark, tmp_path):
     assert table.read().columns == ["id", "text", "decade"] and table.read().isEmpty() and not table.has_load(3)
 
 
-@pytest.mark.parametrize("layout", [{"partition_by": ["decade"]}, {"cluster_by": ["id"]}])
-def test_merge_into_a_large_table_rewrites_only_the_touched_files(spark, tmp_path, as_if_large, layout):
+@pytest.mark.parametrize("layout", [{"partition_by": "decade"}, {"cluster_by": "id"}])
+def test_a_merge_rewrites_only_the_parts_of_its_keys(spark, tmp_path, layout):
     table = Table(spark, f"{tmp_path}/a table", **layout)
-    for start in (0, 10, 20):
+    for start in (0, 100_000, 200_000):
         table.append(numbers(spark, start, start + 10, "old"))
     before = set(table.read().inputFiles())
-    table.merge(numbers(spark, 28, 32, "new"), "id")
-    assert rows_of(table.read()) == bag((n, "old" if n < 28 else "new", n // 10) for n in range(32))
+    table.merge(numbers(spark, 200_008, 200_012, "new"), "id")
+    ids = [*range(10), *range(100_000, 100_010), *range(200_000, 200_012)]
+    assert rows_of(table.read()) == bag((n, "old" if n < 200_008 else "new", n // 10) for n in ids)
     assert len(before) == 3 and len(before & set(table.read().inputFiles())) == 2
-    assert len(table.unused_files()) == 1
+    assert list(table.unused_folders().values()) == [1] and not table.unused_folders(keep_versions=1)
+
+
+def test_one_key_is_looked_for_in_one_bucket_and_the_manifest_names_no_file(spark, tmp_path):
+    Table(spark, tmp_path, cluster_by="id").overwrite(numbers(spark, 0, 100_000, "old"))
+    table = Table(spark, tmp_path)
+    found = table.matching(frame(spark, [(70_000,)], "id bigint"))
+    assert found.collect() == [(70_000, "old", 7_000)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 7)
+    assert "part-" not in next((tmp_path / "manifests").glob("*.json")).read_text()
+
+
+def test_buckets_stay_few_however_large_the_ids(spark):
+    ids = spark.range(0, 10**12, 10**7).union(frame(spark, [(-(2**63),), (2**63 - 1,), (None,)], "id bigint"))
+    assert 1000 < ids.select(bucket_of(ids, "id")).distinct().count() < 5000
 
 
 def test_merge_brings_stored_rows_to_new_columns_and_types(spark, tmp_path):
@@ -56,8 +71,7 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, stop_before):
     with stop_before("numbers"):
         warehouse.table("numbers").merge(numbers(spark, 2, 5, "new"), "id", load=1)
     table = warehouse.table("numbers")
-    for unused in table.unused_files():
-        Path(unused).unlink()
+    table.expire()
     assert rows_of(table.read()) == earlier and not table.has_load(1)
 
 
@@ -67,3 +81,19 @@ def test_compacting_keeps_rows_and_the_last_load(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.compact()
     assert (table.read().count(), len(table.read().inputFiles()), table.last_load()) == (10, 1, 4)
+    table.expire(keep_versions=1)
+    assert table.file_count() == 11 and len(list((tmp_path / "manifests").glob("*.json"))) == 2
+    table.expire()
+    assert (Table(spark, tmp_path).read().count(), table.file_count(), table.unused_folders()) == (10, 1, {})
+
+
+def test_only_what_this_run_wrote_is_ever_removed(spark, tmp_path, monkeypatch):
+    table = Table(spark, tmp_path)
+    table.overwrite(numbers(spark, 0, 2, "of an earlier run"))
+    monkeypatch.setattr(folders, "_MADE_IN_THIS_RUN", set())
+    for text in ("superseded", "present"):
+        table.overwrite(numbers(spark, 0, 2, text))
+    table.expire()
+    (left,) = table.unused_folders()
+    assert spark.read.parquet(left).first().text == "of an earlier run"
+    assert Table(spark, tmp_path).read().first().text == "present"

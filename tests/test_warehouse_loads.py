@@ -65,14 +65,14 @@ def test_full_load_starts_from_nothing_even_after_a_stop(spark, sources, tmp_pat
 
 def test_unexpected_totals_fail_a_load(spark):
     schema = "table_name string, row_count int, total_amount int"
-    totals = frame(spark, [("fact_sale", 2, 5), ("by_store", 1, 4)], schema)
+    totals = frame(spark, [("fact_sale", 2, 5), ("by_store", 1, 4)], schema).collect()
     with pytest.raises(CheckFailed, match="fact_sale has 2 rows, not 3"):
         check_totals(totals, {"fact_sale": 3})
     with pytest.raises(CheckFailed, match="differ in their amounts"):
         check_totals(totals, {"fact_sale": 2})
 
 
-def test_incremental_load_takes_changes_once_despite_stops(spark, sources, tmp_path, as_if_large, stop_before):
+def test_incremental_load_takes_changes_once_despite_stops(spark, sources, tmp_path, stop_before):
     warehouse = Warehouse(spark, tmp_path / "out")
     run_incremental_load(spark, sources, warehouse.folder, JUNE)
     for table in ("fact_sale", "by_store"):
@@ -130,7 +130,7 @@ def test_mart_layers_run_apart_and_resume(spark, awkward_dir, tmp_path, stop_bef
 @pytest.mark.parametrize(
     ("job", "table"), [(mart_fact_sale_append, "fact_sale"), (mart_fact_sale_upsert, "fact_sale_restated")]
 )
-def test_sales_marts_take_each_load_once(spark, awkward_dir, tmp_path, as_if_large, stop_before, job, table):
+def test_sales_marts_take_each_load_once(spark, awkward_dir, tmp_path, stop_before, job, table):
     with stop_before(table, after_commits=1):
         job(spark, awkward_dir, tmp_path)
     assert not Warehouse(spark, tmp_path).read(table).isEmpty()

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.catalogue import jobs
 from tillhouse.functions.dates import Period
+from tillhouse.model.classes import CLASS_RULES, ClassRule
 from tillhouse.model.dimensions import FULL_HISTORY, LEAN_HISTORY, Dimensions
 from tillhouse.runtime import build_session
 from tillhouse.sources.databases import Database
@@ -30,6 +31,12 @@ def history(name: str) -> Dimensions:
     return rules[name]
 
 
+def class_rule(name: str) -> ClassRule:
+    if name not in CLASS_RULES:
+        raise ValueError(name)
+    return CLASS_RULES[name]
+
+
 def databases(path: str) -> dict[str, Database]:
     """Connections come from a file, which keeps passwords out of the process list."""
     return {subsystem: Database(**fields) for subsystem, fields in json.loads(Path(path).read_text()).items()}
@@ -49,6 +56,7 @@ OPTIONS = {
     Collection[str]: {"nargs": "+"},
     Period: {"type": period, "metavar": "FIRST..LAST"},
     Dimensions: {"type": history, "metavar": "full|lean"},
+    ClassRule: {"type": class_rule, "metavar": "|".join(CLASS_RULES)},
     Pace: {"type": lambda every: Pace(every=every), "metavar": "INTERVAL"},
     Mapping[str, Database]: {"type": databases, "metavar": "CONNECTIONS.json"},
 }

@@ -7,7 +7,8 @@ from tillhouse.dining.billing import billed_lines, with_guest_name
 from tillhouse.operators.joins import lookup, with_match_flag
 from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.tables import Table, conform
+from tillhouse.sources.tables import conform
+from tillhouse.sources.warehouse import Warehouse
 
 # An order takes dishes while it is in the kitchen, and holds its table until it is completed or cancelled.
 IN_KITCHEN = ("processing", "cooking")
@@ -88,20 +89,29 @@ def decide_requests(requests: DataFrame, stored_lines: DataFrame, open_orders: D
     return decided.select(*DISH, "request_count", "outcome", "line.*")
 
 
-def add_dishes(lines: Table, requests: DataFrame, landing: Landing, batch: int) -> DataFrame:
-    """Merge a batch of add-dish requests into the stored order lines, and return the outcome per order and item.
+def add_dishes(warehouse: Warehouse, requests: DataFrame, landing: Landing, batch: int) -> DataFrame:
+    """Merge a batch of add-dish requests into the stored ``dining_line``, and return the outcome per order and item.
 
-    Batches are numbered upwards. One that is in already changes nothing and has no outcomes. How the requests are
-    split into batches makes no difference to the stored lines.
+    Batches are numbered upwards. Their outcomes are stored before the lines change, so one that is repeated, also after
+    a stop, changes nothing twice and returns the same outcomes. How the requests are split into batches makes no
+    difference to the stored lines.
     """
-    stored = lines.read()
-    decided = decide_requests(requests, stored, orders_in_kitchen(landing), landing.rows("menu_item"))
-    if lines.has_load(batch):
-        return decided.drop("note").limit(0)
-    decided = materialize(decided)
-    accepted = decided.where("line_id IS NOT NULL").withColumn("status", F.lit("waiting"))
-    lines.replace_keys(accepted.select("line_id"), conform(accepted, stored.schema), batch)
-    return decided.drop("note")
+    lines, outcomes = warehouse.table("dining_line"), warehouse.table("dining_line_outcomes", cluster_by="batch")
+
+    def stored_outcomes(number: int) -> DataFrame:
+        return outcomes.read().where(F.col("batch") == number).drop("batch")
+
+    def catch_up() -> None:
+        if (last := outcomes.last_load()) is not None and not lines.has_load(last):
+            accepted = stored_outcomes(last).where("line_id IS NOT NULL").withColumn("status", F.lit("waiting"))
+            lines.replace_keys(accepted.select("line_id"), conform(accepted, lines.read().schema), last)
+
+    catch_up()
+    if not outcomes.has_load(batch):
+        decided = decide_requests(requests, lines.read(), orders_in_kitchen(landing), landing.rows("menu_item"))
+        outcomes.append(decided.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        catch_up()
+    return stored_outcomes(batch).drop("note")
 
 
 def soft_delete_categories(menu: DataFrame, requested: DataFrame | None = None) -> DataFrame:

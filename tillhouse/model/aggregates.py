@@ -1,7 +1,11 @@
 """Daily aggregates of sales.
 
 There is a basic set of five tables with additive measures only, and a detailed set of seven that also has distinct
-counts and ratios. Both work on natural ids or on surrogate keys.
+counts and ratios. A table's name says which it is, so no job ever changes the columns of another's table:
+
+- ``by_store`` and so on: basic, by surrogate keys, as full and incremental loads keep them;
+- ``basic_by_store``: basic, by natural ids;
+- ``detailed_by_store``: detailed, by natural ids.
 """
 
 from typing import NamedTuple
@@ -31,6 +35,18 @@ class Keys(NamedTuple):
 NATURAL_KEYS = Keys("customer_id", "film_id", "store_id", "staff_id")
 SURROGATE_KEYS = Keys("customer_key", "product_key", "store_key", "staff_key")
 
+DETAILED_AGGREGATES = ("by_customer", "by_product", "by_store", "by_staff", "by_date", "by_category", "by_region")
+# The basic aggregates that are sums of the rows of by_customer.
+ROLLED_UP = ("by_store", "by_staff", "by_date")
+
+
+def basic_table(name: str) -> str:
+    return f"basic_{name}"
+
+
+def detailed_table(name: str) -> str:
+    return f"detailed_{name}"
+
 
 def basic_grains(keys: Keys = NATURAL_KEYS) -> dict[str, tuple[str, ...]]:
     """What each basic aggregate groups by besides the day."""
@@ -56,50 +72,50 @@ def _daily(sales: DataFrame, grain: tuple[str, ...], *measures: Column, count: s
     return groups.agg(F.count("*").alias(count), total("amount").alias("total_amount"), *measures)
 
 
-def basic_aggregates(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> dict[str, DataFrame]:
-    """The five basic aggregates by name. Each adds up to the count and the amount of the sales."""
-    more = {"by_customer": [_late("late_count")]}
-    return {
-        name: _daily(sales, grain, *more.get(name, []), count="rental_count")
-        for name, grain in basic_grains(keys).items()
-    }
+def basic_aggregate(name: str, finer: DataFrame, keys: Keys) -> DataFrame:
+    """A basic aggregate: from ``by_customer`` if it is ``ROLLED_UP``, else from the sales. It adds up to the same."""
+    grain = basic_grains(keys)[name]
+    if name in ROLLED_UP:
+        sums = F.sum("rental_count").alias("rental_count"), total("total_amount").alias("total_amount")
+        return finer.groupBy("date_key", *grain).agg(*sums)
+    return _daily(finer, grain, *([_late("late_count")] if name == "by_customer" else []), count="rental_count")
 
 
-def by_customer(sales: DataFrame, customers: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
+def by_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day, customer and store, with the ``customer_class`` from ``customers``."""
     late_days = or_zero(F.sum("late_days")).alias("total_late_days")
-    days = _daily(sales, (keys.customer, keys.store), _late("late_count"), _unreturned(), late_days)
-    grain = ["date_key", keys.customer, keys.store]
-    classed = lookup(days, customers.select(keys.customer, "customer_class"), keys.customer)
+    days = _daily(sales, ("customer_id", "store_id"), _late("late_count"), _unreturned(), late_days)
+    grain = ["date_key", "customer_id", "store_id"]
+    classed = lookup(days, customers.select("customer_id", "customer_class"), "customer_id")
     return classed.select(*grain, "customer_class", *days.columns[len(grain) :])
 
 
-def by_product(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
+def by_product(sales: DataFrame) -> DataFrame:
     """Per day, film and store, with the mean days held of the returned discs."""
     held = rounded_mean("rental_duration_actual").alias("avg_duration_actual")
-    return _daily(sales, (keys.product, keys.store), held, _late("late_count"))
+    return _daily(sales, ("film_id", "store_id"), held, _late("late_count"))
 
 
-def by_store(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
+def by_store(sales: DataFrame) -> DataFrame:
     """Per day and store, with the cost of replacing unreturned discs and revenue per customer (``arpu``)."""
     at_risk = total(F.expr("if(is_returned = 0, replacement_cost, null)")).alias("total_replacement_cost")
-    arpu = ratio(F.sum("amount"), F.count_distinct(keys.customer)).alias("arpu")
-    return _daily(sales, (keys.store,), _late("total_late_count"), _unreturned(), at_risk, arpu)
+    arpu = ratio(F.sum("amount"), F.count_distinct("customer_id")).alias("arpu")
+    return _daily(sales, ("store_id",), _late("total_late_count"), _unreturned(), at_risk, arpu)
 
 
-def by_staff(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
+def by_staff(sales: DataFrame) -> DataFrame:
     """Per day, staff member and store, with customers served and revenue per order (``arpo``)."""
-    days = _daily(sales, (keys.staff, keys.store), F.count_distinct(keys.customer).alias("total_customers"))
+    days = _daily(sales, ("staff_id", "store_id"), F.count_distinct("customer_id").alias("total_customers"))
     return days.withColumn("arpo", ratio("total_amount", "total_rentals"))
 
 
-def by_date(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
+def by_date(sales: DataFrame) -> DataFrame:
     """Per day and store, with the late rate and the store's revenue for the year to date."""
     year = year_of_key("date_key")
-    year_to_date = Window.partitionBy(keys.store, year).orderBy("date_key")
-    return _daily(sales, (keys.store,), _late("total_late_count")).select(
+    year_to_date = Window.partitionBy("store_id", year).orderBy("date_key")
+    return _daily(sales, ("store_id",), _late("total_late_count")).select(
         "date_key",
-        keys.store,
+        "store_id",
         year.alias("year"),
         month_of_key("date_key").alias("month_of_year"),
         "total_rentals",
@@ -110,13 +126,13 @@ def by_date(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
     )
 
 
-def by_category(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
+def by_category(sales: DataFrame) -> DataFrame:
     """Per day, main category and store, from sales that have a ``category_name``."""
-    customers = F.count_distinct(keys.customer).alias("unique_customers")
-    return _daily(sales, ("category_name", keys.store), customers).select(
+    customers = F.count_distinct("customer_id").alias("unique_customers")
+    return _daily(sales, ("category_name", "store_id"), customers).select(
         "date_key",
         "category_name",
-        keys.store,
+        "store_id",
         "total_rentals",
         "unique_customers",
         "total_amount",
@@ -125,12 +141,12 @@ def by_category(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
     )
 
 
-def by_region(sales: DataFrame, customers: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
+def by_region(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day and customer city, with the share of the city's ``customers`` who rented that day."""
-    places = customers.select(keys.customer, *REGION)
+    places = customers.select("customer_id", *REGION)
     registered = places.groupBy(*REGION).agg(F.count("*").alias("registered"))
-    active = F.count_distinct(keys.customer).alias("total_customers")
-    days = _daily(lookup(sales, places, keys.customer), REGION, active)
+    active = F.count_distinct("customer_id").alias("total_customers")
+    days = _daily(lookup(sales, places, "customer_id"), REGION, active)
     return lookup(days, registered, REGION, null_safe=True).select(
         "date_key",
         *REGION,
@@ -142,24 +158,24 @@ def by_region(sales: DataFrame, customers: DataFrame, keys: Keys = NATURAL_KEYS)
     )
 
 
-def detailed_aggregates(sales: DataFrame, customers: DataFrame, keys: Keys = NATURAL_KEYS) -> dict[str, DataFrame]:
+def detailed_aggregates(sales: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     """The seven detailed aggregates by name. ``customers`` gives class, city and country."""
     return {
-        "by_customer": by_customer(sales, customers, keys),
-        "by_product": by_product(sales, keys),
-        "by_store": by_store(sales, keys),
-        "by_staff": by_staff(sales, keys),
-        "by_date": by_date(sales, keys),
-        "by_category": by_category(sales, keys),
-        "by_region": by_region(sales, customers, keys),
+        "by_customer": by_customer(sales, customers),
+        "by_product": by_product(sales),
+        "by_store": by_store(sales),
+        "by_staff": by_staff(sales),
+        "by_date": by_date(sales),
+        "by_category": by_category(sales),
+        "by_region": by_region(sales, customers),
     }
 
 
-def customer_sketches(sales: DataFrame, keys: Keys = NATURAL_KEYS) -> DataFrame:
+def customer_sketches(sales: DataFrame) -> DataFrame:
     """Per day, store and main category, a HyperLogLog sketch of the customers, which unlike a count can be merged."""
-    groups = sales.groupBy(F.col("rental_date_key").alias("date_key"), keys.store, "category_name")
+    groups = sales.groupBy(F.col("rental_date_key").alias("date_key"), "store_id", "category_name")
     return groups.agg(
-        F.count("*").alias("rental_count"), F.hll_sketch_agg(keys.customer, SKETCH_BITS).alias("customers")
+        F.count("*").alias("rental_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers")
     )
 
 

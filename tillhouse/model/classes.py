@@ -16,18 +16,25 @@ from tillhouse.sources.landing import Landing
 
 ClassRule = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A warehouse keeps each payer's spend in this table, so that any rule can be applied to it.
+SPEND_TABLE = "payer_spend"
+SPEND_COLUMNS = ("customer_id", "amount")
+
 GOLD_QUANTILE = Decimal("0.9")
 SILVER_QUANTILE = Decimal("0.7")
 DECILES = 10
 CENT = Decimal("0.01")
 
 
-def payer_spend(landing: Landing) -> DataFrame:
-    """What each customer id has paid in all, refunds included."""
-    payments = landing.latest("raw_payment", "customer_id", "amount")
+def spend_of(payments: DataFrame) -> DataFrame:
+    """What each customer id has paid in all, refunds included, from one row per payment."""
     return payments.groupBy("customer_id").agg(total("amount").alias("spend"))
 
 
+def payer_spend(landing: Landing) -> DataFrame:
+    return spend_of(landing.latest("raw_payment", *SPEND_COLUMNS))
+
+
 def _from_highest(spend: DataFrame) -> Numbered:
     return number_rows(spend, F.desc("spend"), "customer_id")
 
@@ -71,6 +78,9 @@ def by_decile(customers: DataFrame, spend: DataFrame, gold: int = 1, silver: int
     return _with_spend(customers, ranked).withColumn("customer_class", label)
 
 
+CLASS_RULES = {"decile": by_decile, "threshold": by_threshold, "percentile": by_percentile}
+
+
 def classify(landing: Landing, rule: ClassRule) -> DataFrame:
     """Apply a rule to all customers of the source."""
     return rule(landing.ids("raw_customer"), payer_spend(landing))

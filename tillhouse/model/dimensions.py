@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import full_name, main_category, store_name
-from tillhouse.model.classes import ClassRule, by_percentile, payer_spend
 from tillhouse.model.staging import PLACE
 from tillhouse.operators.history import Dimension
 from tillhouse.sources.landing import Landing
 
 FILM_TERMS = ("rental_rate", "rental_duration", "replacement_cost")
+FILM_ATTRIBUTES = ("title", "description", "release_year", "length", *FILM_TERMS, "rating", "special_features")
 
 
 class Dimensions(NamedTuple):
@@ -99,14 +99,12 @@ def staff_rows(landing: Landing, *, where: Column | None = None, complete_only:
     return placed.select("staff_id", full_name(), *own, store_name(), *PLACE)
 
 
-def customer_rows(
-    landing: Landing, *, rule: ClassRule = by_percentile, where: Column | None = None, complete_only: bool = False
-) -> DataFrame:
-    """The customer dimension's attributes, one row per customer, classed by all visible payments."""
+def customer_rows(landing: Landing, *, where: Column | None = None, complete_only: bool = False) -> DataFrame:
+    """The customer dimension's attributes but for the class, one row per customer."""
     own = ("first_name", "last_name", "email")
     customers = landing.latest("raw_customer", *own, "address_id", where=where)
-    placed = landing.with_address(rule(customers, payer_spend(landing)), *PLACE, complete_only=complete_only)
-    return placed.select("customer_id", full_name(), *own, *PLACE, "customer_class")
+    placed = landing.with_address(customers, *PLACE, complete_only=complete_only)
+    return placed.select("customer_id", full_name(), *own, *PLACE)
 
 
 def with_inventory_count(films: DataFrame, copies: DataFrame) -> DataFrame:
@@ -118,17 +116,19 @@ def with_inventory_count(films: DataFrame, copies: DataFrame) -> DataFrame:
 def product_rows(landing: Landing, *, shelved_before: datetime | None = None, complete_only: bool = False) -> DataFrame:
     """The film dimension's attributes, one row per film, deleted at the source or not.
 
-    ``shelved_before`` limits the counted copies, and ``complete_only`` drops films without a language.
+    ``shelved_before`` limits the counted copies, and ``complete_only`` drops films without a language. Landed films
+    name their language and categories without ids, so ``language_id`` and ``category_id`` are null.
     """
-    own = ("title", "description", "release_year", "length", *FILM_TERMS, "rating", "special_features")
-    films = landing.latest("raw_film", *own, "language", "categories")
+    films = landing.latest("raw_film", *FILM_ATTRIBUTES, "language", "categories")
     if complete_only:
         films = films.where("language IS NOT NULL")
     copies = landing.rows("inventory")
     if shelved_before:
         copies = copies.where(F.col("last_update") < instant(shelved_before))
     language_name = F.coalesce("language", F.lit("Unknown")).alias("language_name")
-    return with_inventory_count(films.select("film_id", *own, language_name, main_category()), copies)
+    no_ids = (F.lit(None).cast("bigint").alias(name) for name in ("language_id", "category_id"))
+    described = films.select("film_id", *FILM_ATTRIBUTES, language_name, main_category(), *no_ids)
+    return with_inventory_count(described, copies)
 
 
 def current_keys(dimension_rows: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:

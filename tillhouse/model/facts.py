@@ -35,6 +35,8 @@ MEASURES = (
 )
 LOOKUPS = ("customer", "staff", "copy", "film", "store")
 COVERAGE_PERIOD = Period(date(2005, 5, 1), date(2006, 8, 31))
+# Every load of the fact stores in this table which store has copies of which film.
+STOCK_TABLE = "stocked_films"
 
 _FILM_MEASURES = ("rental_duration", "replacement_cost")
 
@@ -64,7 +66,7 @@ class Members(NamedTuple):
             current_keys(warehouse.read(CUSTOMER.name), CUSTOMER),
             current_keys(warehouse.read(STAFF.name), STAFF),
             current_keys(warehouse.read(STORE.name), STORE),
-            current_keys(warehouse.read(PRODUCT.name), PRODUCT, *_FILM_MEASURES, "category_name"),
+            current_keys(warehouse.read(PRODUCT.name), PRODUCT, *_FILM_MEASURES),
         )
 
     def stocked(self, copies: DataFrame) -> DataFrame:

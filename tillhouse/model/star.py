@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period, day_of_key, month_of_key, year_of_key
 from tillhouse.functions.text import main_category
-from tillhouse.model.aggregates import REGION
+from tillhouse.model.aggregates import REGION, detailed_table
 from tillhouse.model.calendar import calendar_days, with_unknown_member
-from tillhouse.model.classes import ClassRule, by_percentile, classify
+from tillhouse.model.classes import SPEND_COLUMNS, SPEND_TABLE, ClassRule, by_percentile, spend_of
 from tillhouse.model.dimensions import CUSTOMER, FULL_HISTORY, PRODUCT, STAFF, STORE, with_inventory_count
-from tillhouse.model.facts import PAYMENT_COLUMNS, RENTAL_COLUMNS, Members, with_date_keys, with_lateness, with_payments
+from tillhouse.model.facts import (
+    PAYMENT_COLUMNS,
+    RENTAL_COLUMNS,
+    STOCK_TABLE,
+    Members,
+    with_date_keys,
+    with_lateness,
+    with_payments,
+)
 from tillhouse.operators.history import Dimension
 from tillhouse.operators.joins import lookup
+from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
@@ -54,7 +63,7 @@ class Star(ABC):
 
     @abstractmethod
     def customer_classes(self, rule: ClassRule = by_percentile) -> DataFrame:
-        """``customer_id`` and ``customer_class``: as loaded, or else by ``rule``."""
+        """``customer_id`` and ``customer_class`` by ``rule``, whichever rule a load has stored."""
 
     @abstractmethod
     def staff(self) -> DataFrame:
@@ -68,6 +77,10 @@ class Star(ABC):
     def coverage(self, period: Period) -> DataFrame:
         """The distinct ``film_id`` and ``store_id`` that were stocked in the period."""
 
+    def sales_and_classes(self, rule: ClassRule = by_percentile) -> tuple[DataFrame, DataFrame]:
+        """All sales and the customers' classes, from one pass over the payments."""
+        return self.sales(), self.customer_classes(rule)
+
     def daily(self, name: str, build: Callable[[DataFrame], DataFrame], period: Period | None = None) -> DataFrame:
         """The detailed daily aggregate ``name``: as stored if that is as new as the fact, or else from the sales."""
         return build(self.sales(period))
@@ -80,9 +93,19 @@ class SourceStar(Star):
         self.landing = landing
 
     def sales(self, period: Period | None = None, *, payment_dates: bool = False) -> DataFrame:
+        columns = PAYMENT_COLUMNS if payment_dates else ("rental_id", "amount")
+        return self._sales(self.landing.latest("raw_payment", *columns), period)
+
+    def sales_and_classes(self, rule: ClassRule = by_percentile) -> tuple[DataFrame, DataFrame]:
+        payments = materialize(self.landing.latest("raw_payment", "rental_id", *SPEND_COLUMNS).drop("payment_id"))
+        return self._sales(payments), self._classes(payments, rule)
+
+    def _classes(self, payments: DataFrame, rule: ClassRule) -> DataFrame:
+        return rule(self.landing.ids("raw_customer"), spend_of(payments)).select("customer_id", "customer_class")
+
+    def _sales(self, payments: DataFrame, period: Period | None = None) -> DataFrame:
         landing = self.landing
         rentals = landing.latest("raw_rental", *RENTAL_COLUMNS, where=period.holds("rental_date") if period else None)
-        payments = landing.latest("raw_payment", *(PAYMENT_COLUMNS if payment_dates else ("rental_id", "amount")))
         sales = Members.of_source(landing).match(with_payments(rentals, payments), landing.copies())
         return with_date_keys(with_lateness(sales)).withColumns(
             {"rental_day": F.to_date("rental_date"), "year": F.year("rental_date"), "month": F.month("rental_date")}
@@ -100,7 +123,7 @@ class SourceStar(Star):
         return self.landing.with_address(self.landing.latest("raw_customer", "address_id"), *REGION).drop("address_id")
 
     def customer_classes(self, rule: ClassRule = by_percentile) -> DataFrame:
-        return classify(self.landing, rule).select("customer_id", "customer_class")
+        return self._classes(self.landing.latest("raw_payment", *SPEND_COLUMNS), rule)
 
     def staff(self) -> DataFrame:
         return self.landing.names("raw_staff", "store_id")
@@ -128,6 +151,10 @@ class StoredStar(Star):
             first, last = period.date_keys
             fact = fact.where(F.col("rental_month").between(first // 100, last // 100))
             fact = fact.where(F.col(key).between(first, last))
+        # Grouping shows Spark that a film has one row, so it drops the join from reports that use no category. The
+        # rebalance lets it split the sales of a hot film in the others.
+        categories = self.films().groupBy("film_id").agg(F.max("category_name").alias("category_name"))
+        fact = fact.join(categories.hint("rebalance"), "film_id", "left")
         return fact.withColumns({"rental_day": day_of_key(key), "year": year_of_key(key), "month": month_of_key(key)})
 
     def calendar(self) -> DataFrame:
@@ -140,7 +167,7 @@ class StoredStar(Star):
         return self._current(CUSTOMER, *REGION)
 
     def customer_classes(self, rule: ClassRule = by_percentile) -> DataFrame:
-        return self._current(CUSTOMER, "customer_class")
+        return rule(self._current(CUSTOMER), self.warehouse.read(SPEND_TABLE)).select("customer_id", "customer_class")
 
     def staff(self) -> DataFrame:
         return self._current(STAFF, "full_name", "store_id")
@@ -149,14 +176,16 @@ class StoredStar(Star):
         return self._current(STORE, *place)
 
     def coverage(self, period: Period) -> DataFrame:
-        months = self._dated("fact_film_coverage", period._replace(first=period.first.replace(day=1)))
-        return months.select("film_id", "store_id").distinct()
+        days = self.calendar().where(F.col("date_key").between(*period.date_keys)).count()
+        if days < period.days:
+            raise ValueError(f"the warehouse's calendar doesn't cover {period.first} to {period.last}")
+        return self.warehouse.read(STOCK_TABLE)
 
     def daily(self, name: str, build: Callable[[DataFrame], DataFrame], period: Period | None = None) -> DataFrame:
-        is_fresh = self.warehouse.table(name).has_load(self.loaded_at)
-        if is_fresh and "total_rentals" in self.warehouse.read(name).columns:
-            return self._dated(name, period)
-        return super().daily(name, build, period)
+        table = self.warehouse.table(detailed_table(name))
+        if not table.has_load(self.loaded_at):
+            return super().daily(name, build, period)
+        return table.read().where(F.col("date_key").between(*period.date_keys)) if period else table.read()
 
     def with_natural_ids(self, rows: DataFrame) -> DataFrame:
         """Turn the surrogate keys that the rows have back into natural ids."""
@@ -169,10 +198,6 @@ class StoredStar(Star):
     def _current(self, dimension: Dimension, *columns: str) -> DataFrame:
         return self.warehouse.read(dimension.name).where("is_current = 1").select(dimension.natural_key, *columns)
 
-    def _dated(self, name: str, period: Period | None) -> DataFrame:
-        rows = self.warehouse.read(name)
-        return self.with_natural_ids(rows.where(F.col("date_key").between(*period.date_keys)) if period else rows)
-
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star stored in ``folder`` if it holds a sales fact, or else the one derived from its source tables."""

@@ -23,6 +23,9 @@ class Dimension:
     A change in a ``tracked`` column closes the current version and opens a new one. Otherwise ``overwritten``
     columns are updated in place, and all others stay as they were when the version opened. Tracked text is
     compared with null equal to empty text and with case mattering, unless the last two fields say otherwise.
+
+    A version is valid from ``effective_from`` up to ``expires_at``, the run times of two loads, so several loads on one
+    day stay apart. ``effective_date`` and ``expiry_date`` are the days of these.
     """
 
     name: str
@@ -91,6 +94,8 @@ def _opened(rows: DataFrame, dimension: Dimension, run_time: datetime) -> DataFr
         {
             "effective_date": F.lit(run_time.date()),
             "expiry_date": F.lit(None).cast("date"),
+            "effective_from": instant(run_time),
+            "expires_at": F.lit(None).cast("timestamp_ntz"),
             "is_current": F.lit(1),
             "created_at": instant(run_time),
             "updated_at": instant(run_time),
@@ -130,6 +135,7 @@ def changed_versions(
     edits = {
         **{name: F.expr(f"if(change_type = 'overwrite', `{name}`, stored.`{name}`)") for name in dimension.overwritten},
         "expiry_date": F.when(~in_place, run_time.date()),
+        "expires_at": F.when(~in_place, instant(run_time)),
         "is_current": in_place.cast("int"),
         "updated_at": instant(run_time),
     }

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.joins import Key, key_columns
+from tillhouse.operators.joins import Key, key_columns, lookup, with_keys
+from tillhouse.runtime import materialize
 
 LANDING_ORDER = ("extracted_at", "raw_id")
 
@@ -40,3 +41,18 @@ def latest_where(rows: DataFrame, key: str, condition: Column, columns: Sequence
         rivals = rows.where(F.col(key).between(lowest, highest) & (F.col("extracted_at") >= instant(earliest)))
     latest = latest_per_key(rivals.withColumn("_wanted", condition), key, [*(columns or rows.columns), "_wanted"])
     return latest.where("_wanted").drop("_wanted")
+
+
+def latest_naming(rows: DataFrame, key: str, named: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the latest landed rows that name one of the distinct values ``named``, such as some rentals.
+
+    A correction can move a row to or from such a value, so all versions are needed of the ids that ever named one.
+    The others are dropped as they are read instead of being shuffled, as long as those ids can be broadcast.
+    """
+    ids = materialize(with_keys(rows, named).select(key).distinct())
+    return lookup(latest_per_key(with_keys(rows, ids), key, columns), named, named.columns, "left_semi")
+
+
+def all_versions_where(rows: DataFrame, key: str, condition: Column) -> DataFrame:
+    """All landed rows of the ids of which some row meets ``condition``."""
+    return with_keys(rows, rows.where(condition).select(key).distinct())

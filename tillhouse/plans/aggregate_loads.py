@@ -1,35 +1,50 @@
 """Writing the aggregate tables. ``data_dir`` holds either the source tables or a loaded warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import aggregates
-from tillhouse.model.aggregates import NATURAL_KEYS, SURROGATE_KEYS
+from tillhouse.model.aggregates import NATURAL_KEYS, SURROGATE_KEYS, Keys, basic_table, detailed_table
 from tillhouse.model.classes import by_decile
-from tillhouse.model.dimensions import CUSTOMER
 from tillhouse.model.facts import MEASURES
 from tillhouse.model.star import Star, open_star
-from tillhouse.operators.joins import lookup
 from tillhouse.quality.counts import row_counts, table_totals
-from tillhouse.runtime import concurrently, for_each, materialize
+from tillhouse.runtime import concurrently, for_each, materialize, working_files
 from tillhouse.sources.warehouse import Warehouse
 
 
-def replace_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], load: datetime | None = None) -> None:
-    """Replace the content of several tables side by side."""
-    for_each(warehouse.spark, lambda name: warehouse.table(name).overwrite(tables[name], load), tables)
+def _write_basic_aggregates(sales: DataFrame, keys: Keys, store: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Hand the five basic aggregates to ``store``, which returns them as written. Only two of them read the sales."""
+
+    def write(finer: DataFrame, name: str) -> DataFrame:
+        return store(name, aggregates.basic_aggregate(name, finer, keys))
+
+    concurrently(
+        sales.sparkSession,
+        lambda: for_each(sales.sparkSession, partial(write, write(sales, "by_customer")), aggregates.ROLLED_UP),
+        lambda: write(sales, "by_product"),
+    )
 
 
 def rebuild_basic_aggregates(warehouse: Warehouse) -> None:
-    """Rebuild the five basic aggregates from the warehouse's own fact, by surrogate keys."""
-    tables = aggregates.basic_aggregates(warehouse.read("fact_sale"), SURROGATE_KEYS)
-    classes = warehouse.read(CUSTOMER.name).select(CUSTOMER.surrogate_key, "customer_class")
-    tables["by_customer"] = lookup(tables["by_customer"], classes, CUSTOMER.surrogate_key)
-    replace_tables(warehouse, tables)
+    """Bring the five basic aggregates by surrogate keys up to the fact, rebuilding only the months that changed.
+
+    Each aggregate notes the state of the fact's months that it sums, so a stopped run is made up for by the next.
+    """
+    tables = {name: warehouse.table(name, partition_by="rental_month") for name in aggregates.basic_grains()}
+    stamps = warehouse.table("fact_sale").part_stamps()
+    stale = {month for table in tables.values() for month, _ in stamps.items() ^ (table.note("fact") or {}).items()}
+    is_stale = F.expr(f"rental_month IN ({', '.join(sorted(stale)) or 'null'})")
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        tables[name].replace_parts(stale, rows.selectExpr("*", "int(date_key div 100) AS rental_month"), fact=stamps)
+        return warehouse.read(name).where(is_stale)
+
+    _write_basic_aggregates(warehouse.read("fact_sale").where(is_stale), SURROGATE_KEYS, store)
 
 
 def _reusable_sales(star: Star, *columns: str) -> DataFrame:
@@ -39,45 +54,51 @@ def _reusable_sales(star: Star, *columns: str) -> DataFrame:
 
 
 def refresh_aggregates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the five basic aggregates by natural ids from one pass over the sales, and return them stacked.
+    """Rebuild the five ``basic_*`` aggregates by natural ids, and return them stacked.
 
     The row count of each is recorded beside that of the fact.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    fact = _reusable_sales(open_star(spark, data_dir), "amount", "is_late")
-    replace_tables(warehouse, aggregates.basic_aggregates(fact))
-    written = {name: warehouse.read(name) for name in aggregates.basic_grains()}
-    warehouse.record("refresh_aggregates", datetime.now(), row_counts({"fact_sale": fact, **written}))
+    with working_files(spark):
+        fact = _reusable_sales(open_star(spark, data_dir), "amount", "is_late")
+        _write_basic_aggregates(fact, NATURAL_KEYS, lambda name, rows: warehouse.replace(basic_table(name), rows))
+        written = {name: warehouse.read(basic_table(name)) for name in aggregates.basic_grains()}
+        warehouse.record("refresh_aggregates", datetime.now(), row_counts({"fact_sale": fact, **written}))
     named = (rows.withColumn("agg_name", F.lit(name)) for name, rows in written.items())
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
     grain = ("date_key", "store_id", "customer_id", "staff_id", "film_id")
     return stacked.select("agg_name", *grain, "rental_count", "total_amount", "late_count")
 
 
-def refresh_detailed_aggregates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the seven detailed aggregates from one pass over the sales, and return each one's rows and amount."""
-    star, warehouse = open_star(spark, data_dir), Warehouse(spark, warehouse_dir)
-    sales, customers = concurrently(
-        spark,
-        lambda: _reusable_sales(star, "category_name", *MEASURES),
-        lambda: materialize(star.customers().join(star.customer_classes(by_decile), "customer_id")),
-    )
-    tables = aggregates.detailed_aggregates(sales, customers)
-    replace_tables(warehouse, tables, star.loaded_at)
-    return table_totals({name: warehouse.read(name) for name in tables})
-
-
 def _write(star: Star, name: str, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:
-    """Replace an aggregate, noting which load of the fact it sums, so that reports can tell when it is stale."""
-    table = Warehouse(rows.sparkSession, warehouse_dir).table(name)
+    """Replace a detailed aggregate, noting which load of the fact it sums, so that reports can tell if it is stale."""
+    table = Warehouse(rows.sparkSession, warehouse_dir).table(detailed_table(name))
     table.overwrite(rows, star.loaded_at)
     return table.read()
 
 
+def write_detailed_aggregates(star: Star, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Write the seven ``detailed_*`` aggregates side by side, with classes by decile, and return them as written."""
+    with working_files(warehouse.spark):
+        sales, customers = concurrently(
+            warehouse.spark,
+            lambda: _reusable_sales(star, "category_name", *MEASURES),
+            lambda: materialize(star.customers().join(star.customer_classes(by_decile), "customer_id")),
+        )
+        tables = aggregates.detailed_aggregates(sales, customers)
+        written = for_each(warehouse.spark, lambda name: _write(star, name, tables[name], warehouse.folder), tables)
+    return dict(zip(tables, written))
+
+
+def refresh_detailed_aggregates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the seven detailed aggregates from one pass over the sales, and return each one's rows and amount."""
+    return table_totals(write_detailed_aggregates(open_star(spark, data_dir), Warehouse(spark, warehouse_dir)))
+
+
 def agg_by_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write sales per day, customer and store, with the decile class, lateness and unreturned discs."""
     star = open_star(spark, data_dir)
-    rows = aggregates.by_customer(star.sales(), star.customer_classes(by_decile))
+    rows = aggregates.by_customer(*star.sales_and_classes(by_decile))
     return _write(star, "by_customer", rows, warehouse_dir)
 
 

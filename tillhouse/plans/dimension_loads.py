@@ -3,45 +3,141 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model import dimensions
-from tillhouse.model.dimensions import CUSTOMER, FILM_TERMS, MART_HISTORY, PRODUCT, STAFF, STORE
+from tillhouse.model.classes import SPEND_COLUMNS, SPEND_TABLE, ClassRule, by_percentile, payer_spend, spend_of
+from tillhouse.model.dimensions import CUSTOMER, FILM_TERMS, FULL_HISTORY, MART_HISTORY, PRODUCT, STAFF, STORE
 from tillhouse.operators.history import Dimension, changed_versions, detect_changes, differs_exactly, first_versions
-from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.latest import all_versions_where, latest_naming, latest_per_key
 from tillhouse.plans import YEARLY_RUNS
-from tillhouse.runtime import concurrently
+from tillhouse.quality.counts import CheckFailed, row_counts
+from tillhouse.quality.history_audit import audit_dimension
+from tillhouse.runtime import concurrently, materialize, working_files
+from tillhouse.sources.arrivals import Arrivals
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
+CATCH_UP_RUNS = (datetime(2007, 1, 1, 2), datetime(2007, 1, 1, 14), datetime(2007, 1, 1, 14, 0, 30))
 VALIDITY = ("effective_date", "expiry_date", "is_current")
 
 
 def merge_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFrame, run_time: datetime) -> None:
     """Merge staged rows, one per natural key, into a dimension. A load that is in already changes nothing."""
+    table = warehouse.table(dimension.name, cluster_by=dimension.natural_key)
+    if table.has_load(run_time):
+        return
+    with working_files(warehouse.spark):
+        if table.is_blank():
+            is_numbered = dimension.surrogate_key is not None
+            table.overwrite(first_versions(staged, dimension, run_time), run_time, is_sorted=is_numbered)
+        else:
+            rows, replaced = changed_versions(table.read(), staged, dimension, run_time)
+            table.replace_keys(replaced, rows, run_time)
+
+
+def update_payer_spend(landing: Landing, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Carry each payer's spend forward, summing anew only for those whom a new or corrected payment ever named."""
+    table, payments = warehouse.table(SPEND_TABLE, cluster_by="customer_id"), landing.rows("raw_payment")
+    if not table.has_load(run_time):
+        arrivals = Arrivals.of(payments, table.note("payments"))
+        if arrivals.follow_on:
+            named = all_versions_where(payments, "payment_id", arrivals.may_be_new)
+            payers = materialize(named.select("customer_id").distinct())
+            spend = spend_of(latest_naming(payments, "payment_id", payers, SPEND_COLUMNS))
+            table.replace_keys(payers, spend, run_time, payments=arrivals.now)
+        else:
+            table.overwrite(payer_spend(landing), run_time, payments=arrivals.now)
+    return table.read()
+
+
+def merge_customers(
+    landing: Landing,
+    warehouse: Warehouse,
+    run_time: datetime,
+    rule: ClassRule = by_percentile,
+    *,
+    dimension: Dimension = CUSTOMER,
+    where: Column | None = None,
+    complete_only: bool = False,
+) -> None:
+    """Merge the customers that meet ``where`` into their dimension, and class all customers anew by ``rule``.
+
+    Any payment can move the boundaries, so a class may change for customers whose own row has not.
+    """
     table = warehouse.table(dimension.name)
     if table.has_load(run_time):
         return
-    if table.is_blank():
-        table.overwrite(first_versions(staged, dimension, run_time), run_time)
-    else:
-        rows, replaced = changed_versions(table.read(), staged, dimension, run_time)
-        table.replace_keys(replaced, rows, run_time)
+    with working_files(warehouse.spark):
+        staged = dimensions.customer_rows(landing, where=where, complete_only=complete_only)
+        if where is not None and not table.is_blank():
+            current = table.read().where("is_current = 1").select(*staged.columns)
+            staged = staged.union(current.join(staged, "customer_id", "left_anti"))
+        classed = rule(staged, update_payer_spend(landing, warehouse, run_time))
+        merge_dimension(warehouse, dimension, classed.select(*staged.columns, "customer_class"), run_time)
 
 
-def merge_all_dimensions(landing: Landing, warehouse: Warehouse, run_time: datetime) -> None:
+def merge_all_dimensions(
+    landing: Landing,
+    warehouse: Warehouse,
+    run_time: datetime,
+    rule: ClassRule = by_percentile,
+    shelved_before: datetime | None = None,
+) -> None:
     """Merge every store, staff member, customer and film into its dimension."""
+    films = dimensions.product_rows(landing, shelved_before=shelved_before)
     concurrently(
         warehouse.spark,
-        lambda: merge_dimension(warehouse, CUSTOMER, dimensions.customer_rows(landing), run_time),
-        lambda: merge_dimension(warehouse, PRODUCT, dimensions.product_rows(landing), run_time),
+        lambda: merge_customers(landing, warehouse, run_time, rule),
+        lambda: merge_dimension(warehouse, PRODUCT, films, run_time),
         lambda: merge_dimension(warehouse, STAFF, dimensions.staff_rows(landing), run_time),
         lambda: merge_dimension(warehouse, STORE, dimensions.store_rows(landing), run_time),
     )
 
 
+def run_dimension_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    cutoff: datetime,
+    run_time: datetime,
+    *,
+    rule: ClassRule = by_percentile,
+) -> None:
+    """Merge what was extracted and shelved before ``cutoff`` into all four dimensions, as versions from ``run_time``.
+
+    Raises if afterwards any member has overlapping versions, or other than one current version.
+    """
+    seen, warehouse = Landing(spark, source_dir).extracted_before(cutoff), Warehouse(spark, warehouse_dir)
+    merge_all_dimensions(seen, warehouse, run_time, rule, shelved_before=cutoff)
+    broken = row_counts({each.name: audit_dimension(warehouse, each).where("NOT passed") for each in FULL_HISTORY})
+    if any(broken.values()):
+        raise CheckFailed(f"members with a broken history: {broken}")
+
+
+def dimension_same_day_loads(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Sequence[datetime] = YEARLY_RUNS,
+    run_times: Sequence[datetime] = CATCH_UP_RUNS,
+) -> DataFrame:
+    """Catch up on several cutoffs in one day, and return every version of the four dimensions with its times."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for cutoff, run_time in zip(cutoffs, run_times, strict=True):
+        run_dimension_load(spark, source_dir, warehouse.folder, cutoff, run_time)
+
+    def versions(each: Dimension) -> DataFrame:
+        member = f"{each.surrogate_key} AS member_key", f"{each.natural_key} AS member_id"
+        validity = "effective_from", "expires_at", "is_current"
+        return warehouse.read(each.name).selectExpr(f"'{each.name}' AS dimension", *member, *validity)
+
+    return reduce(DataFrame.union, map(versions, FULL_HISTORY))
+
+
 def replay_dimension(
     landing: Landing,
     warehouse: Warehouse,
@@ -77,14 +173,21 @@ def load_dim_staff(
 
 
 def load_dim_customer(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_times: Sequence[datetime] = YEARLY_RUNS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_times: Sequence[datetime] = YEARLY_RUNS,
+    *,
+    rule: ClassRule = by_percentile,
 ) -> DataFrame:
     """Keep the customer dimension: a new city or country opens a version; e-mail and class are overwritten.
 
-    Each load classes customers anew from the payments it sees.
+    Each load classes customers anew by ``rule``, from the payments it sees.
     """
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
-    versions = replay_dimension(landing, warehouse, CUSTOMER, lambda seen, _: dimensions.customer_rows(seen), run_times)
+    for run_time in run_times:
+        merge_customers(landing.extracted_before(run_time), warehouse, run_time, rule)
+    versions = warehouse.read(CUSTOMER.name)
     attributes = ("full_name", "email", "address", "city", "country", "customer_class")
     return versions.select("customer_key", "customer_id", *attributes, *VALIDITY)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import Period
 from tillhouse.model.aggregates import SURROGATE_KEYS
 from tillhouse.model.calendar import CALENDAR_PERIOD
+from tillhouse.model.classes import ClassRule, by_percentile
 from tillhouse.model.facts import (
     COVERAGE_PERIOD,
     DATE_KEYS,
@@ -16,6 +17,7 @@ from tillhouse.model.facts import (
     NATURAL_IDS,
     PAYMENT_COLUMNS,
     RENTAL_COLUMNS,
+    STOCK_TABLE,
     Members,
     monthly_coverage,
     paid_rentals,
@@ -25,11 +27,10 @@ from tillhouse.model.facts import (
     with_payments,
 )
 from tillhouse.model.star import SourceStar, StoredStar
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import next_key, number_rows
+from tillhouse.operators.ranking import number_rows
 from tillhouse.plans.dimension_loads import merge_all_dimensions
 from tillhouse.quality.summaries import summarise_fact
-from tillhouse.runtime import concurrently, materialize
+from tillhouse.runtime import concurrently, materialize, working_files
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -39,18 +40,18 @@ KEY_ORDER = ("rental_date_key", "rental_id")
 
 
 def _fact_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("fact_sale", partition_by=["rental_month"])
+    return warehouse.table("fact_sale", partition_by="rental_month")
 
 
 def _fact_rows(warehouse: Warehouse, rentals: DataFrame, copies: DataFrame, run_time: datetime) -> DataFrame:
     """The rentals that match the current dimensions, as fact rows that still lack their ``sale_key``.
 
-    Natural ids and the category are stored beside the surrogate keys. That spares nearly every report the shuffle
-    of the whole fact that a join to a large dimension would take.
+    Natural ids are stored beside the surrogate keys. That spares nearly every report the shuffle of the whole fact
+    that a join to a large dimension would take.
     """
     sales = with_lateness(Members.of_warehouse(warehouse).match(rentals, copies))
     stamps = f"DATE '{run_time.date()}' AS loaded_on", "int(rental_date_key div 100) AS rental_month"
-    return sales.selectExpr("rental_id", *DATE_KEYS, *SURROGATE_KEYS, *NATURAL_IDS, "category_name", *MEASURES, *stamps)
+    return sales.selectExpr("rental_id", *DATE_KEYS, *SURROGATE_KEYS, *NATURAL_IDS, *MEASURES, *stamps)
 
 
 def stage_rentals(rentals: DataFrame) -> DataFrame:
@@ -58,50 +59,75 @@ def stage_rentals(rentals: DataFrame) -> DataFrame:
     return materialize(with_date_keys(rentals).drop("payment_date"))
 
 
+def _store_stock(warehouse: Warehouse, copies: DataFrame) -> None:
+    pairs = Members.of_warehouse(warehouse).stocked(copies.select("film_id", "store_id").distinct())
+    warehouse.table(STOCK_TABLE).overwrite(pairs.select("film_id", "store_id"))
+
+
 def replace_fact(warehouse: Warehouse, staged: DataFrame, copies: DataFrame, run_time: datetime) -> int:
-    """Write the fact anew from staged rentals, and return how many of them matched.
+    """Write the fact anew from staged rentals, with the stocked films, and return how many rentals matched.
 
     The fact's summary and the number of rentals without a match go to the load log.
     """
-    sales = number_rows(_fact_rows(warehouse, staged, copies, run_time), *KEY_ORDER)
+    sales, taken, _ = concurrently(
+        warehouse.spark,
+        lambda: number_rows(_fact_rows(warehouse, staged, copies, run_time), *KEY_ORDER),
+        staged.count,
+        lambda: _store_stock(warehouse, copies),
+    )
     keyed = sales.rows.selectExpr("position + 1 AS sale_key", "* EXCEPT (position)")
-    _fact_table(warehouse).overwrite(keyed, run_time, is_sorted=True)
-    summary, taken = concurrently(warehouse.spark, summarise_fact(warehouse.read("fact_sale")).first, staged.count)
+    summary, _ = concurrently(
+        warehouse.spark,
+        summarise_fact(keyed).first,
+        lambda: _fact_table(warehouse).overwrite(keyed, run_time, is_sorted=True, top_key=sales.count),
+    )
     warehouse.record("fact_sale", run_time, {"taken": taken, "unmatched": taken - sales.count} | summary.asDict())
     return sales.count
 
 
 def upsert_fact(warehouse: Warehouse, staged: DataFrame, copies: DataFrame, run_time: datetime) -> None:
-    """Store staged rentals in the fact. One that is there already keeps its key; unmatched ones are only counted."""
+    """Store staged rentals in the fact. One that is there already keeps its key; unmatched ones are only counted.
+
+    The fact is searched within the range of the staged ids, and only the months of replaced rows are rewritten.
+    """
     fact = _fact_table(warehouse)
     if fact.has_load(run_time):
         return
     if fact.is_blank():
         replace_fact(warehouse, staged, copies, run_time)
         return
-    stored = fact.read().selectExpr("rental_id", "sale_key AS stored_key")
-    known = lookup(stored, staged.select("rental_id"), "rental_id", "left_semi")
-    matched = _fact_rows(warehouse, staged, copies, run_time).join(known, "rental_id", "left")
-    # New rentals come first, so that their keys follow the stored ones without gaps.
-    sales, taken = concurrently(
-        warehouse.spark, lambda: number_rows(matched, F.isnotnull("stored_key"), *KEY_ORDER), staged.count
+    known, taken, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(fact.matching(staged.select("rental_id")).select("rental_id", "rental_month", "sale_key")),
+        staged.count,
+        lambda: _store_stock(warehouse, copies),
     )
+    matched = _fact_rows(warehouse, staged, copies, run_time).join(known.drop("rental_month"), "rental_id", "left")
+    # New rentals come first, so that their keys follow the stored ones without gaps.
+    sales, top_key = number_rows(matched, F.isnotnull("sale_key"), *KEY_ORDER), fact.note("top_key")
     warehouse.record("fact_sale", run_time, {"taken": taken, "unmatched": taken - sales.count})
-    sale_key = F.coalesce("stored_key", F.col("position") + next_key(stored, "stored_key")).alias("sale_key")
-    rows = sales.rows.select(sale_key, "*").drop("stored_key", "position")
-    fact.replace_keys(sales.rows.where("stored_key IS NOT NULL").select("rental_id"), rows, run_time)
+    sale_key = f"coalesce(sale_key, position + {top_key + 1}) AS sale_key"
+    rows = sales.rows.selectExpr(sale_key, "* EXCEPT (sale_key, position)")
+    replaced = known.drop("sale_key").join(sales.rows, "rental_id", "left_semi")
+    fact.replace_keys(replaced, rows, run_time, top_key=top_key + sales.rows.where("sale_key IS NULL").count())
 
 
 def load_dimensions_and_fact(
-    landing: Landing, warehouse: Warehouse, run_time: datetime, *, keep_unpaid: bool = True
+    landing: Landing,
+    warehouse: Warehouse,
+    run_time: datetime,
+    *,
+    keep_unpaid: bool = True,
+    rule: ClassRule = by_percentile,
 ) -> int:
     """Bring the four dimensions up to date, write the fact anew with their current keys, and count the sales."""
-    staged, _ = concurrently(
-        warehouse.spark,
-        lambda: stage_rentals(paid_rentals(landing, keep_unpaid=keep_unpaid)),
-        lambda: merge_all_dimensions(landing, warehouse, run_time),
-    )
-    return replace_fact(warehouse, staged, landing.copies(), run_time)
+    with working_files(warehouse.spark):
+        staged, _ = concurrently(
+            warehouse.spark,
+            lambda: stage_rentals(paid_rentals(landing, keep_unpaid=keep_unpaid)),
+            lambda: merge_all_dimensions(landing, warehouse, run_time, rule),
+        )
+        return replace_fact(warehouse, staged, landing.copies(), run_time)
 
 
 def load_fact_sale(

@@ -3,20 +3,23 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import UNKNOWN_DATE_KEY
-from tillhouse.model.aggregates import basic_grains
+from tillhouse.model.aggregates import DETAILED_AGGREGATES, basic_grains, basic_table, detailed_table
 from tillhouse.model.calendar import CALENDAR_PERIOD, publish_date_views
+from tillhouse.model.classes import SPEND_TABLE, ClassRule, by_percentile
+from tillhouse.model.facts import STOCK_TABLE
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.aggregate_loads import rebuild_basic_aggregates
 from tillhouse.plans.calendar_loads import write_calendar
 from tillhouse.plans.fact_loads import load_dimensions_and_fact
 from tillhouse.plans.watermarks import CONTROL_TABLE, advance_watermarks
-from tillhouse.quality.counts import CheckFailed, require_counts, row_counts, table_totals
+from tillhouse.quality.counts import TOTALS_SCHEMA, CheckFailed, require_counts, row_counts, table_totals
 from tillhouse.runtime import concurrently
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, literal_rows
 
 DIMENSION_SOURCES = {
     "dim_store": "raw_store",
@@ -26,7 +29,14 @@ DIMENSION_SOURCES = {
 }
 DIMENSION_TABLES = tuple(DIMENSION_SOURCES)
 STAR_TABLES = ("dim_date", *DIMENSION_TABLES, "fact_sale", *basic_grains())
-DERIVED_TABLES = (*basic_grains(), "by_category", "by_region", "fact_film_coverage")
+DERIVED_TABLES = (
+    *basic_grains(),
+    *map(basic_table, basic_grains()),
+    *map(detailed_table, DETAILED_AGGREGATES),
+    "fact_film_coverage",
+    STOCK_TABLE,
+    SPEND_TABLE,
+)
 
 
 def clear_warehouse(warehouse: Warehouse) -> None:
@@ -34,18 +44,26 @@ def clear_warehouse(warehouse: Warehouse) -> None:
 
     The watermarks go first, as they would claim rows that are gone. The calendar keeps its unknown member.
     """
+    present = warehouse.table_names()
     for name in (CONTROL_TABLE, *DERIVED_TABLES, "fact_sale", *DIMENSION_TABLES):
-        warehouse.table(name).truncate()
+        if name in present:
+            warehouse.table(name).truncate()
     calendar = warehouse.table("dim_date")
     if not calendar.is_blank():
         calendar.overwrite(calendar.read().where(F.col("date_key") == UNKNOWN_DATE_KEY))
 
 
 def publish(warehouse: Warehouse, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """Make tables (default: all) and the three date views available to ``spark.sql``, and return the tables."""
+    """Make tables (default: all) and the three date views available to ``spark.sql``, and return the tables.
+
+    The view ``by_customer`` takes ``customer_class`` from the dimension, as any load may overwrite a class.
+    """
     tables = {name: warehouse.read(name) for name in names or warehouse.table_names()}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
+    if "by_customer" in tables:
+        classes = warehouse.read("dim_customer").select("customer_key", "customer_class")
+        lookup(tables["by_customer"], classes, "customer_key", "left").createOrReplaceTempView("by_customer")
     if "dim_date" in tables:
         publish_date_views(tables["dim_date"])
     return tables
@@ -67,9 +85,8 @@ def ensure_loaded(landing: Landing, warehouse: Warehouse) -> None:
         )
 
 
-def check_totals(totals: DataFrame, expected_rows: dict[str, int]) -> dict[str, int]:
+def check_totals(written: list[Row], expected_rows: dict[str, int]) -> dict[str, int]:
     """Return the written row counts. Raise if one is unexpected, or an aggregate doesn't add up to the fact."""
-    written = totals.collect()
     counts = {table.table_name: table.row_count for table in written}
     require_counts(counts, expected_rows)
     amounts = {table.table_name: table.total_amount for table in written if table.total_amount is not None}
@@ -78,7 +95,9 @@ def check_totals(totals: DataFrame, expected_rows: dict[str, int]) -> dict[str,
     return counts
 
 
-def run_full_load(spark: SparkSession, source_dir: str, warehouse_dir: str, run_time: datetime) -> DataFrame:
+def run_full_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, run_time: datetime, *, rule: ClassRule = by_percentile
+) -> DataFrame:
     """Rebuild calendar, dimensions, fact and aggregates from nothing; a stopped run is simply started again.
 
     Returns the row count and summed amount of each written table. Raises if a count isn't the expected one.
@@ -88,16 +107,16 @@ def run_full_load(spark: SparkSession, source_dir: str, warehouse_dir: str, run_
     clear_warehouse(warehouse)
     sales, members, _ = concurrently(
         spark,
-        lambda: load_dimensions_and_fact(landing, warehouse, run_time),
+        lambda: load_dimensions_and_fact(landing, warehouse, run_time, rule=rule),
         lambda: row_counts({name: landing.ids(source) for name, source in DIMENSION_SOURCES.items()}),
         lambda: write_calendar(warehouse),
     )
     rebuild_basic_aggregates(warehouse)
-    totals = table_totals(publish(warehouse, STAR_TABLES))
+    totals = table_totals(publish(warehouse, STAR_TABLES)).collect()
     counts = check_totals(totals, {"dim_date": CALENDAR_PERIOD.days + 1, "fact_sale": sales, **members})
     warehouse.record("full_load", run_time, counts)
     advance_watermarks(warehouse, run_time)
-    return totals
+    return literal_rows(spark, [table.asDict() for table in totals], TOTALS_SCHEMA)
 
 
 def warehouse_full_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

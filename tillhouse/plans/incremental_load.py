@@ -7,30 +7,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import instant
 from tillhouse.model import dimensions
+from tillhouse.model.classes import ClassRule, by_percentile
 from tillhouse.model.dimensions import FULL_HISTORY, Dimensions
 from tillhouse.model.facts import NATURAL_IDS, PAYMENT_COLUMNS, RENTAL_COLUMNS, with_payments
 from tillhouse.operators.history import Dimension
-from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.latest import latest_naming
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.aggregate_loads import rebuild_basic_aggregates
 from tillhouse.plans.calendar_loads import write_calendar_if_empty
 from tillhouse.plans.dimension_loads import merge_dimension
 from tillhouse.plans.fact_loads import stage_rentals, upsert_fact
-from tillhouse.plans.small_loads import is_small_load, payments_touching
 from tillhouse.plans.watermarks import NEVER_LOADED, advance_watermarks, read_watermarks
-from tillhouse.runtime import concurrently, materialize
+from tillhouse.runtime import concurrently, materialize, working_files
 from tillhouse.sources.landing import Landing, changed_at
 from tillhouse.sources.warehouse import Warehouse
 
 
 def run_incremental_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, run_time: datetime, *, history: Dimensions = FULL_HISTORY
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    run_time: datetime,
+    *,
+    history: Dimensions = FULL_HISTORY,
+    rule: ClassRule = by_percentile,
 ) -> None:
     """Merge the changes between each table's watermark and ``run_time`` into the star.
 
-    Films are all compared, because their stock changes without touching the film. A rental is reloaded when it
-    changes itself; a payment alone reloads nothing. Each table takes its changes in one step and the watermarks
-    move last, so a run that stopped can be started again without loss or doubles.
+    Films are all compared, because their stock changes without touching the film, and so are customers' classes. A
+    rental is reloaded when it changes itself; a payment alone reloads nothing. Only the months of reloaded rentals are
+    rewritten in the fact and its aggregates. Each table takes its changes in one step and the watermarks move last, so
+    a run that stopped can be started again without loss or doubles.
     """
     sources, warehouse = Landing(spark, source_dir).changed_by(run_time), Warehouse(spark, warehouse_dir)
     watermarks = read_watermarks(warehouse)
@@ -41,28 +48,31 @@ def run_incremental_load(
         """A table can be ahead of its watermark, if a run stopped after loading it."""
         return changed_at() > instant(max(watermarks[name], warehouse.table(name).last_load() or NEVER_LOADED))
 
+    def wanted(dimension: Dimension) -> Column | None:
+        return None if warehouse.table(dimension.name).is_blank() else changed(dimension.name)
+
     def merge_changed(dimension: Dimension, rows: Callable[..., DataFrame]) -> None:
-        where = None if warehouse.table(dimension.name).is_blank() else changed(dimension.name)
-        merge_dimension(warehouse, dimension, rows(sources, where=where), run_time)
+        merge_dimension(warehouse, dimension, rows(sources, where=wanted(dimension)), run_time)
+
+    def merge_changed_customers() -> None:
+        merge_customers(sources, warehouse, run_time, rule, dimension=history.customer, where=wanted(history.customer))
 
     def stage_changed_rentals() -> DataFrame:
-        is_new, payments = changed("fact_sale"), sources.rows("raw_payment")
-        rentals = sources.latest("raw_rental", *RENTAL_COLUMNS, where=is_new)
-        if is_small_load(sources.rows("raw_rental"), is_new):
-            rentals = materialize(rentals)
-            payments = payments_touching(rentals, payments)
-        return stage_rentals(with_payments(rentals, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS)))
+        rentals = materialize(sources.latest("raw_rental", *RENTAL_COLUMNS, where=changed("fact_sale")))
+        paid = latest_naming(sources.rows("raw_payment"), "payment_id", rentals.select("rental_id"), PAYMENT_COLUMNS)
+        return stage_rentals(with_payments(rentals, paid))
 
-    staged, *_ = concurrently(
-        spark,
-        stage_changed_rentals,
-        lambda: merge_changed(history.customer, dimensions.customer_rows),
-        lambda: merge_changed(history.staff, dimensions.staff_rows),
-        lambda: merge_changed(history.store, dimensions.store_rows),
-        lambda: merge_dimension(warehouse, history.product, dimensions.product_rows(sources), run_time),
-        lambda: write_calendar_if_empty(warehouse),
-    )
-    upsert_fact(warehouse, staged, sources.copies(), run_time)
+    with working_files(spark):
+        staged, *_ = concurrently(
+            spark,
+            stage_changed_rentals,
+            merge_changed_customers,
+            lambda: merge_changed(history.staff, dimensions.staff_rows),
+            lambda: merge_changed(history.store, dimensions.store_rows),
+            lambda: merge_dimension(warehouse, history.product, dimensions.product_rows(sources), run_time),
+            lambda: write_calendar_if_empty(warehouse),
+        )
+        upsert_fact(warehouse, staged, sources.copies(), run_time)
     rebuild_basic_aggregates(warehouse)
     advance_watermarks(warehouse, run_time)
 

@@ -12,10 +12,12 @@ from tillhouse.model.calendar import calendar_days
 from tillhouse.model.dimensions import MART_HISTORY, with_inventory_count
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.dimension_loads import merge_dimension
-from tillhouse.plans.mart_facts import append_unseen_sales, is_new_to
+from tillhouse.plans.mart_facts import append_unseen_sales
 from tillhouse.quality.counts import row_counts
-from tillhouse.runtime import concurrently, for_each
+from tillhouse.runtime import concurrently, for_each, working_files
+from tillhouse.sources.arrivals import Arrivals
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 MART_CALENDAR = Period(date(2005, 1, 1), date(2007, 1, 1))
@@ -35,8 +37,16 @@ LAYERS = {
 }
 
 
+def _stage_transactions(table: Table, landed: DataFrame, run_time: datetime) -> None:
+    """Append the landed rows that the table lacks, each as many times as it lacks it."""
+    arrivals = Arrivals.of(landed, table.note("landed"))
+    if not table.is_blank():
+        landed = landed.where(arrivals.may_be_new).exceptAll(table.read().where(arrivals.may_be_new))
+    table.append(landed, run_time, landed=arrivals.now)
+
+
 def build_staging(landing: Landing, warehouse: Warehouse, run_time: datetime) -> None:
-    """Stage what was extracted before ``run_time``. All of that must have landed by now."""
+    """Stage what was extracted before ``run_time``. Rows that land late are staged by the next run."""
     seen = landing.extracted_before(run_time)
 
     def build(name: str) -> None:
@@ -46,7 +56,7 @@ def build_staging(landing: Landing, warehouse: Warehouse, run_time: datetime) ->
         if name in MASTER_MODELS:
             table.overwrite(MASTER_MODELS[name](seen), run_time)
         else:
-            table.append(seen.rows(TRANSACTION_MODELS[name]).where(is_new_to(table)), run_time)
+            _stage_transactions(table, seen.rows(TRANSACTION_MODELS[name]), run_time)
 
     for_each(warehouse.spark, build, LAYERS["staging"])
 
@@ -69,7 +79,7 @@ def build_marts(landing: Landing, warehouse: Warehouse, run_time: datetime, cale
     sales_inputs = staged["stg_rental"], staged["stg_payment"], copies, staged["stg_film"]
     concurrently(
         warehouse.spark,
-        partial(append_unseen_sales, warehouse.table("fact_sale"), *sales_inputs, run_time),
+        partial(append_unseen_sales, warehouse.table("fact_sale", cluster_by="rental_id"), *sales_inputs, run_time),
         partial(warehouse.table("dim_date").insert_missing, days, "date_key", run_time),
         *(
             partial(merge_dimension, warehouse, dimension, rows.drop("extracted_at"), run_time)
@@ -97,7 +107,8 @@ def run_mart_build(
     if "staging" in layers:
         build_staging(landing, warehouse, run_time)
     if "marts" in layers:
-        build_marts(landing, warehouse, run_time, calendar)
+        with working_files(spark):
+            build_marts(landing, warehouse, run_time, calendar)
     counts = row_counts({name: warehouse.read(name) for layer in layers for name in LAYERS[layer]})
     for layer in layers:
         warehouse.record(layer, run_time, {name: counts[name] for name in LAYERS[layer]})

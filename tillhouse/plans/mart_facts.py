@@ -1,15 +1,14 @@
 """The two ways to keep a sales mart by natural ids: append new rentals only, or restate changed ones too.
 
-Both tell new rows by their extraction time, so everything extracted before a load must have landed by then.
+A row that lands after a load has run is taken by the next one, whatever its extraction time.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant
 from tillhouse.model.facts import (
     DATE_KEYS,
     PAYMENT_COLUMNS,
@@ -20,11 +19,11 @@ from tillhouse.model.facts import (
     with_payments,
 )
 from tillhouse.operators.history import beside_stored, differs_exactly
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.joins import lookup, with_keys
+from tillhouse.operators.latest import all_versions_where, latest_naming, latest_per_key
 from tillhouse.plans import YEARLY_RUNS
-from tillhouse.plans.small_loads import is_small_load, payments_touching
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, working_files
+from tillhouse.sources.arrivals import Arrivals
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -32,12 +31,6 @@ from tillhouse.sources.warehouse import Warehouse
 RESTATED_VALUES = ("customer_id", "staff_id", "return_date_key", "payment_date_key", "amount")
 
 
-def is_new_to(table: Table) -> Column:
-    """Whether a landed row was extracted too late for the table's last load to see it."""
-    last = table.last_load()
-    return F.col("extracted_at") >= instant(last) if last else F.lit(True)
-
-
 def append_unseen_sales(
     mart: Table, rentals: DataFrame, payments: DataFrame, copies: DataFrame, films: DataFrame, run_time: datetime
 ) -> None:
@@ -47,12 +40,15 @@ def append_unseen_sales(
     """
     if mart.has_load(run_time):
         return
-    unseen = latest_per_key(rentals.where(is_new_to(mart)), "rental_id", RENTAL_COLUMNS)
-    if not mart.is_blank():
-        unseen = materialize(mart.unseen(unseen, "rental_id"))
-        if is_small_load(rentals, is_new_to(mart)):
-            payments = payments_touching(unseen, payments)
-    sales = per_payment(unseen, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS))
+    arrivals = Arrivals.of(rentals, mart.note("rentals"))
+    if mart.is_blank():
+        unseen = latest_per_key(rentals, "rental_id", RENTAL_COLUMNS)
+        payments = latest_per_key(payments, "payment_id", PAYMENT_COLUMNS)
+    else:
+        arrived = latest_per_key(rentals.where(arrivals.may_be_new), "rental_id", RENTAL_COLUMNS)
+        unseen = materialize(mart.unseen(arrived, "rental_id"))
+        payments = latest_naming(payments, "payment_id", unseen.select("rental_id"), PAYMENT_COLUMNS)
+    sales = per_payment(unseen, payments)
     terms = lookup(copies, films.selectExpr("film_id", "film_id AS seen_film_id", "rental_duration"), "film_id", "left")
     rows = with_date_keys(with_lateness(lookup(sales, terms, "inventory_id", "left")), absent=None).select(
         "rental_id",
@@ -67,21 +63,21 @@ def append_unseen_sales(
         "is_returned",
         F.lit(run_time.date()).alias("loaded_on"),
     )
-    mart.append(rows, run_time)
-
-
-def _sales_to_compare(seen: Landing, mart: Table) -> DataFrame:
-    """Rentals with their payments: in a small load those that new rows can have changed, otherwise all."""
-    rentals, payments, is_new = seen.rows("raw_rental"), seen.rows("raw_payment"), is_new_to(mart)
-    if not mart.is_blank() and is_small_load(rentals, is_new):
-        changed = payments.where(is_new).select("payment_id").distinct()
-        named = lookup(payments, materialize(changed), "payment_id", "left_semi").select("rental_id")
-        touched = materialize(rentals.where(is_new).select("rental_id").union(named).distinct())
-        rentals, payments = lookup(rentals, touched, "rental_id", "left_semi"), payments_touching(touched, payments)
-    return with_payments(
-        latest_per_key(rentals, "rental_id", ("customer_id", "staff_id", "return_date")),
-        latest_per_key(payments, "payment_id", PAYMENT_COLUMNS),
-    )
+    mart.append(rows, run_time, rentals=arrivals.now)
+
+
+def _sales_to_compare(seen: Landing, mart: Table) -> tuple[DataFrame, dict]:
+    """The rentals that new rows can have changed, with their payments, and the counts to note for the next load."""
+    rentals, payments = seen.rows("raw_rental"), seen.rows("raw_payment")
+    rented, paid = Arrivals.of(rentals, mart.note("rentals")), Arrivals.of(payments, mart.note("payments"))
+    if mart.is_blank():
+        payments = latest_per_key(payments, "payment_id", PAYMENT_COLUMNS)
+    else:
+        named = all_versions_where(payments, "payment_id", paid.may_be_new).select("rental_id")
+        touched = materialize(rentals.where(rented.may_be_new).select("rental_id").union(named).dropna().distinct())
+        rentals, payments = with_keys(rentals, touched), latest_naming(payments, "payment_id", touched, PAYMENT_COLUMNS)
+    sales = with_payments(latest_per_key(rentals, "rental_id", ("customer_id", "staff_id", "return_date")), payments)
+    return sales, {"rentals": rented.now, "payments": paid.now}
 
 
 def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
@@ -89,10 +85,9 @@ def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
     if mart.has_load(run_time):
         return
     today = F.lit(run_time.date())
-    sales = with_date_keys(_sales_to_compare(landing.extracted_before(run_time), mart), absent=None)
-    rows = sales.select("rental_id", *RESTATED_VALUES).withColumns(
-        {"first_loaded_on": today, "last_changed_on": today, "revisions": F.lit(0)}
-    )
+    sales, counts = _sales_to_compare(landing.extracted_before(run_time), mart)
+    rows = with_date_keys(sales, absent=None).select("rental_id", *RESTATED_VALUES)
+    rows = rows.withColumns({"first_loaded_on": today, "last_changed_on": today, "revisions": F.lit(0)})
     if not mart.is_blank():
         changed = beside_stored(rows, mart.read(), "rental_id").where(differs_exactly("stored", RESTATED_VALUES))
         rows = changed.withColumns(
@@ -101,18 +96,20 @@ def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
                 "revisions": F.expr("coalesce(stored.revisions + 1, 0)"),
             }
         ).drop("stored")
-    mart.merge(rows, "rental_id", run_time)
+    mart.merge(rows, "rental_id", run_time, **counts)
 
 
 def mart_fact_sale_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_times: Sequence[datetime] = YEARLY_RUNS
 ) -> DataFrame:
     """Keep a sales mart that never revisits a stored rental, so later returns and payments stay unknown to it."""
-    landing, mart = Landing(spark, source_dir), Warehouse(spark, warehouse_dir).table("fact_sale")
+    landing = Landing(spark, source_dir)
+    mart = Warehouse(spark, warehouse_dir).table("fact_sale", cluster_by="rental_id")
     for run_time in run_times:
         seen = landing.extracted_before(run_time)
         films = seen.latest("raw_film", "rental_duration")
-        append_unseen_sales(mart, seen.rows("raw_rental"), seen.rows("raw_payment"), seen.copies(), films, run_time)
+        with working_files(spark):
+            append_unseen_sales(mart, seen.rows("raw_rental"), seen.rows("raw_payment"), seen.copies(), films, run_time)
     return mart.read()
 
 
@@ -121,7 +118,8 @@ def mart_fact_sale_upsert(
 ) -> DataFrame:
     """Keep a sales mart in which late returns, payments and corrections restate the stored rental."""
     landing = Landing(spark, source_dir)
-    mart = Warehouse(spark, warehouse_dir).table("fact_sale_restated", cluster_by=["rental_id"])
+    mart = Warehouse(spark, warehouse_dir).table("fact_sale_restated", cluster_by="rental_id")
     for run_time in run_times:
-        restate_sales(mart, landing, run_time)
+        with working_files(spark):
+            restate_sales(mart, landing, run_time)
     return mart.read()

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import UNKNOWN_DATE_KEY, Period, monday_week
 from tillhouse.model import dimensions
-from tillhouse.model.aggregates import SURROGATE_KEYS, detailed_aggregates
+from tillhouse.model.aggregates import detailed_table
 from tillhouse.model.calendar import calendar_days, with_unknown_member
-from tillhouse.model.classes import by_decile
-from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STAFF, STORE
-from tillhouse.model.facts import COVERAGE_PERIOD, Members, monthly_coverage, paid_rentals
+from tillhouse.model.classes import ClassRule, by_decile
+from tillhouse.model.dimensions import PRODUCT, STAFF, STORE
+from tillhouse.model.facts import COVERAGE_PERIOD, STOCK_TABLE, monthly_coverage, paid_rentals
+from tillhouse.model.star import StoredStar
 from tillhouse.operators.history import Dimension
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.aggregate_loads import replace_tables
-from tillhouse.plans.dimension_loads import merge_dimension
+from tillhouse.plans.aggregate_loads import write_detailed_aggregates
+from tillhouse.plans.dimension_loads import merge_customers, merge_dimension
 from tillhouse.plans.fact_loads import replace_fact, stage_rentals
-from tillhouse.plans.full_load import DERIVED_TABLES, DIMENSION_TABLES, clear_warehouse, publish
+from tillhouse.plans.full_load import DIMENSION_TABLES, clear_warehouse, publish
 from tillhouse.quality.counts import table_totals
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, working_files
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
@@ -46,11 +47,13 @@ def run_one_shot_build(
     *,
     period: Period = STRICT_PERIOD,
     coverage_period: Period = COVERAGE_PERIOD,
+    rule: ClassRule = by_decile,
 ) -> DataFrame:
     """Replace any earlier warehouse by the strict one, and return each table's row count and summed amount.
 
     People and stores need a complete address, a store its manager and a film its language. A sale must have been
-    made and first paid within ``period``, which is all that the calendar holds. Classes follow spend deciles.
+    made and first paid within ``period``, which is all that the calendar holds. The seven aggregates are stored as
+    ``detailed_by_store`` and so on, and reported without that prefix.
     """
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     clear_warehouse(warehouse)
@@ -58,21 +61,25 @@ def run_one_shot_build(
     def load(dimension: Dimension, rows: DataFrame) -> None:
         merge_dimension(warehouse, dimension, rows, run_time)
 
-    staged, *_ = concurrently(
+    with working_files(spark):
+        staged, *_ = concurrently(
+            spark,
+            lambda: _stage_paid_rentals(landing, period),
+            lambda: merge_customers(landing, warehouse, run_time, rule, complete_only=True),
+            lambda: load(PRODUCT, dimensions.product_rows(landing, complete_only=True)),
+            lambda: load(STAFF, dimensions.staff_rows(landing, complete_only=True)),
+            lambda: load(STORE, _managed_stores(landing)),
+            lambda: warehouse.replace("dim_date", with_unknown_member(calendar_days(spark, period, week=monday_week))),
+        )
+        replace_fact(warehouse, staged, landing.copies(), run_time)
+    aggregates, _ = concurrently(
         spark,
-        lambda: _stage_paid_rentals(landing, period),
-        lambda: load(CUSTOMER, dimensions.customer_rows(landing, rule=by_decile, complete_only=True)),
-        lambda: load(PRODUCT, dimensions.product_rows(landing, complete_only=True)),
-        lambda: load(STAFF, dimensions.staff_rows(landing, complete_only=True)),
-        lambda: load(STORE, _managed_stores(landing)),
-        lambda: warehouse.replace("dim_date", with_unknown_member(calendar_days(spark, period, week=monday_week))),
+        lambda: write_detailed_aggregates(StoredStar(warehouse), warehouse),
+        lambda: warehouse.replace("fact_film_coverage", monthly_coverage(warehouse.read(STOCK_TABLE), coverage_period)),
     )
-    replace_fact(warehouse, staged, landing.copies(), run_time)
-    stocked = Members.of_warehouse(warehouse).stocked(landing.copies())
-    coverage = monthly_coverage(stocked.select(PRODUCT.surrogate_key, STORE.surrogate_key), coverage_period)
-    aggregates = detailed_aggregates(warehouse.read("fact_sale"), warehouse.read(CUSTOMER.name), SURROGATE_KEYS)
-    replace_tables(warehouse, {"fact_film_coverage": coverage} | aggregates, run_time)
-    return table_totals(publish(warehouse, ("dim_date", *DIMENSION_TABLES, "fact_sale", *DERIVED_TABLES)))
+    publish(warehouse, [detailed_table(name) for name in aggregates])
+    star = publish(warehouse, ("dim_date", *DIMENSION_TABLES, "fact_sale", "fact_film_coverage"))
+    return table_totals(star | aggregates)
 
 
 def warehouse_one_shot_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from tillhouse.functions.money import MONEY, money
 from tillhouse.sources.warehouse import literal_rows
 
 AMOUNT_COLUMNS = ("amount", "total_amount")
+TOTALS_SCHEMA = f"table_name string, row_count bigint, total_amount {MONEY}"
 
 
 class CheckFailed(RuntimeError):

@@ -15,8 +15,8 @@ from tillhouse.operators.joins import with_match_flag
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.dimension_loads import merge_all_dimensions
 from tillhouse.plans.full_load import DIMENSION_SOURCES, ensure_loaded
-from tillhouse.quality.counts import count_conditions, row_counts, table_totals
-from tillhouse.quality.history_audit import audit_history
+from tillhouse.quality.counts import row_counts, table_totals
+from tillhouse.quality.history_audit import audit_dimension
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse, literal_rows
 
@@ -44,14 +44,23 @@ def warehouse_row_count_checks(spark: SparkSession, source_dir: str, warehouse_d
 
 
 def orphan_keys(warehouse: Warehouse) -> DataFrame:
-    """Per dimension and date key of the stored fact, how many rows point to nothing."""
-    fact, calendar = warehouse.read("fact_sale"), warehouse.read("dim_date")
-    targets = {dimension.surrogate_key: warehouse.read(dimension.name) for dimension in FULL_HISTORY}
-    targets |= {key: calendar.withColumnRenamed("date_key", key) for key in DATE_KEYS}
-    for key, rows in targets.items():
-        fact = with_match_flag(fact, rows, key, f"has_{key}")
-    counts = count_conditions(fact, {key: ~F.col(f"has_{key}") for key in targets})
-    return counts.selectExpr("name AS key_name", "rows AS fact_rows", "hits AS orphan_rows", "hits = 0 AS passed")
+    """Per dimension and date key of the stored fact, how many rows point to nothing.
+
+    One pass counts the fact's rows per key and value, so only the distinct values are looked up.
+    """
+    targets = {dimension.surrogate_key: (dimension.name, dimension.surrogate_key) for dimension in FULL_HISTORY}
+    targets |= dict.fromkeys(DATE_KEYS, ("dim_date", "date_key"))
+    each_key = ", ".join(f"'{key}', bigint({key})" for key in targets)
+    used = warehouse.read("fact_sale").selectExpr(f"stack({len(targets)}, {each_key}) AS (key_name, value)")
+    stored = (warehouse.read(name).selectExpr(f"'{key}'", f"bigint({own})") for key, (name, own) in targets.items())
+    known = reduce(DataFrame.union, stored).toDF(*used.columns)
+    values = with_match_flag(used.groupBy(*used.columns).count(), known, used.columns, "is_known")
+    # One line of zeros per key keeps it in the result of an empty fact.
+    lines = [{"key_name": key, "count": 0} for key in targets]
+    zeros = literal_rows(warehouse.spark, lines, "key_name string, count bigint")
+    totals = F.sum("count").alias("fact_rows"), F.expr("sum(if(is_known, 0, count)) AS orphan_rows")
+    counts = values.unionByName(zeros, allowMissingColumns=True).groupBy("key_name").agg(*totals)
+    return counts.withColumn("passed", F.col("orphan_rows") == 0)
 
 
 def warehouse_orphan_keys(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -63,7 +72,7 @@ def warehouse_orphan_keys(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 def summarise_versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """One line on a stored dimension: members, all, current and closed rows, and members whose history is broken."""
-    audited = audit_history(warehouse.read(dimension.name), dimension.natural_key)
+    audited = audit_dimension(warehouse, dimension)
     return audited.selectExpr(
         f"'{dimension.name}' AS table_name",
         "count(*) AS members",

@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.history import Dimension
+from tillhouse.sources.warehouse import Warehouse
 
-def audit_history(versions: DataFrame, key: str) -> DataFrame:
-    """Per key: its rows, how many are current and closed, and how many pairs of them are valid on a common day.
 
-    ``passed`` means exactly one current row and no overlap. A row is valid from its ``effective_date`` up to, but
-    not including, its ``expiry_date``. Overlaps are counted by sweeping over the days on which rows open and
-    close, so no pair is ever formed and a key has one row per day at most when it is sorted.
+def audit_history(versions: DataFrame, key: str, start: str = "effective_date", end: str = "expiry_date") -> DataFrame:
+    """Per key: its rows, how many are current and closed, and how many pairs of them are valid at a common time.
+
+    ``passed`` means exactly one current row and no overlap. A row is valid from its ``start`` up to, but not including,
+    its ``end``. Overlaps are counted by sweeping over the moments at which rows open and close, so no pair is ever
+    formed and a key has one row per load at most when it is sorted.
     """
     counters = ("rows", "current", "opened", "closed")
-    lasts = F.expr("int(expiry_date IS NULL OR effective_date < expiry_date)")
+    lasts = F.expr(f"int({end} IS NULL OR {start} < {end})")
     events = versions.withColumn("lasts", lasts).selectExpr(
         key,
-        """stack(2, effective_date, 1, is_current, lasts, 0,
-                    coalesce(expiry_date, effective_date), 0, 0, 0, if(expiry_date IS NULL, 0, lasts))
-           AS (day, rows, current, opened, closed)""",
+        f"""stack(2, {start}, 1, is_current, lasts, 0, coalesce({end}, {start}), 0, 0, 0, if({end} IS NULL, 0, lasts))
+            AS (moment, rows, current, opened, closed)""",
     )
-    days = events.groupBy(key, "day").agg(*(F.sum(name).alias(name) for name in counters))
-    valid = F.sum(F.expr("opened - closed")).over(Window.partitionBy(key).orderBy("day"))
-    # The rows that open on a day overlap each other and all older ones that are still valid.
+    moments = events.groupBy(key, "moment").agg(*(F.sum(name).alias(name) for name in counters))
+    valid = F.sum(F.expr("opened - closed")).over(Window.partitionBy(key).orderBy("moment"))
+    # The rows that open together overlap each other and all older ones that are still valid.
     pairs = F.expr("opened * (opened - 1) div 2 + opened * (valid - opened)")
     return (
-        days.withColumn("valid", valid)
+        moments.withColumn("valid", valid)
         .groupBy(key)
         .agg(
             F.sum("rows").alias("total_rows"),
@@ -34,3 +36,8 @@ def audit_history(versions: DataFrame, key: str) -> DataFrame:
         )
         .withColumn("passed", F.expr("current_rows = 1 AND overlapping_pairs = 0"))
     )
+
+
+def audit_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """Audit a stored dimension by the run times of its loads."""
+    return audit_history(warehouse.read(dimension.name), dimension.natural_key, "effective_from", "expires_at")

@@ -32,11 +32,10 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each class holds, how many of them rent, and what they bring in."""
-    star = open_star(spark, data_dir)
-    renters = star.sales().groupBy("customer_id").agg(rental_count(), revenue())
+    sales, classes = open_star(spark, data_dir).sales_and_classes()
+    renters = sales.groupBy("customer_id").agg(rental_count(), revenue())
     return (
-        star.customer_classes()
-        .join(renters, "customer_id", "left")
+        classes.join(renters, "customer_id", "left")
         .groupBy("customer_class")
         .agg(
             F.count("*").alias("member_count"),
@@ -50,9 +49,9 @@ def class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per customer class and month, with its share of the month and the class's total for the quarter."""
-    star = open_star(spark, data_dir)
-    visits = star.sales().groupBy("customer_id", "year", "month").agg(rental_count(), revenue())
-    classed = lookup(visits, star.customer_classes(), "customer_id").withColumn("quarter", quarter_of_month("month"))
+    sales, classes = open_star(spark, data_dir).sales_and_classes()
+    visits = sales.groupBy("customer_id", "year", "month").agg(rental_count(), revenue())
+    classed = lookup(visits, classes, "customer_id").withColumn("quarter", quarter_of_month("month"))
     month, quarter = Window.partitionBy("year", "month"), Window.partitionBy("customer_class", "year", "quarter")
     return _add_up_customers(classed, "customer_class", "year", "month", "quarter").withColumns(
         {

@@ -99,7 +99,7 @@ def category_yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stocked_but_not_rented(spark: SparkSession, data_dir: str, *, period: Period = STOCK_MONTH) -> DataFrame:
     """Stock coverage less sales: the films that each store held but did not rent out in a period.
 
-    A loaded warehouse needs the coverage table, which the one-shot build and ``load_fact_film_coverage`` write.
+    On a loaded warehouse whose calendar doesn't cover the period this raises, as it may lack those sales.
     """
     star = open_star(spark, data_dir)
     rented = star.sales(period).select("film_id", "store_id").distinct()

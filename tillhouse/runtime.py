@@ -1,15 +1,18 @@
 """What every job needs from Spark: a session, shared scratch space and side-by-side steps."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import Folder
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,12 +20,17 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A load runs hundreds of distinct stages; the default cache of 100 would compile them anew every run.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table's months or buckets on the spot is quicker than the job that Spark would start from 32 on.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression costs more than planning a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# The names of what has been materialized in the innermost block of working_files().
+_WORKING_FILES: ContextVar[list[str]] = ContextVar("working_files")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to the jobs. Any other session with adaptive execution works too."""
@@ -45,22 +53,47 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/tillhouse-{spark.sparkContext.applicationId}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tillhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    scratch = _scratch(spark)
+    return f"{scratch.path}/{scratch.new_name(purpose)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, by default into a new working file, and read them from there.
 
     The copy outlives any executor, and Spark knows its true size when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = path or working_file(spark)
     rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def working_file(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing :func:`working_files` block ends, or for good outside one."""
+    path = scratch_folder(spark, "step")
+    _WORKING_FILES.get([]).append(path.rpartition("/")[2])
+    return path
+
+
+@contextmanager
+def working_files(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove what was materialized in it. No frame that reads that may outlive the block."""
+    token = _WORKING_FILES.set(names := [])
+    try:
+        yield
+    finally:
+        _WORKING_FILES.reset(token)
+        scratch = _scratch(spark)
+        for name in names:
+            scratch.discard(name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A lighter :func:`materialize` for rows that are read back whole and whose size no join needs to know."""
     context = rows.sparkSession.sparkContext
@@ -80,7 +113,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

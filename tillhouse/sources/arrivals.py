@@ -1,0 +1,40 @@
+"""Telling which rows have landed since a load, however old their extraction times are."""
+
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import instant
+
+
+class Arrivals(NamedTuple):
+    """The rows of a landing table per day of extraction, ``now`` and as they were ``known`` to the last load.
+
+    A row is stamped when its extraction starts and may land after a later load has run, so stamps alone can't tell
+    what a load has seen. But landing tables only grow, so every unseen row raises the count of its day.
+    """
+
+    now: dict[str, int]
+    known: dict[str, int]
+
+    @classmethod
+    def of(cls, landed: DataFrame, known: dict[str, int] | None) -> "Arrivals":
+        counts = landed.groupBy(F.to_date("extracted_at")).count().collect()
+        return cls({day.isoformat(): rows for day, rows in sorted(counts)}, known or {})
+
+    @property
+    def follow_on(self) -> bool:
+        """Whether there was an earlier load, and no day has fewer rows than that saw."""
+        return bool(self.known) and all(self.now.get(day, 0) >= rows for day, rows in self.known.items())
+
+    @property
+    def may_be_new(self) -> Column:
+        """Whether a row is of a day whose count has changed."""
+        days = [day for day, rows in self.now.items() if rows != self.known.get(day)]
+        if not days:
+            return F.lit(False)
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        since = instant(date.fromisoformat(days[0]))
+        return (F.col("extracted_at") >= since) & F.expr(f"date(extracted_at) IN ({listed})")

@@ -5,25 +5,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The files and folders that this process has made. Nothing else is ever removed.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 def literal_glob(path: str) -> str:
     """Escape a path so that Spark's readers don't take its characters for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _draft_name() -> str:
-    """Spark skips names that start with an underscore."""
-    return f"_draft-{uuid.uuid4().hex}"
-
-
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it, and nothing is ever deleted."""
+    """A folder on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        context = spark.sparkContext
-        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_class(self.path).getFileSystem(context._jsc.hadoopConfiguration())
+        self._jvm = spark.sparkContext._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path_class(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -34,11 +32,20 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
-    def glob(self, pattern: str) -> dict[str, int]:
-        """The names that match, with their sizes in bytes."""
-        found = self._files.globStatus(self._path_class(f"{literal_glob(self.path)}/{pattern}")) or []
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match, in order. They come from the JVM in one piece, not by a call each."""
+        found = self._files.globStatus(self._path_class(f"{literal_glob(self.path)}/{pattern}"))
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return {"/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen() for entry in found}
+        return sorted("/".join(path.split("/")[-depth:]) for path in lines.split("\0"))
+
+    def content(self, name: str) -> tuple[int, int]:
+        """The number of files under a name, and their bytes."""
+        summary = self._files.getContentSummary(self._child(name))
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -47,9 +54,21 @@ class Folder:
         finally:
             stream.close()
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for something that this run is about to write."""
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        _MADE_IN_THIS_RUN.add(f"{self.path}/{name}")
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a file or folder if this run made it, or made the folder that it lies in. Anything else stays."""
+        if f"{self.path}/{name.partition('/')[0]}" in _MADE_IN_THIS_RUN and ".." not in name:
+            self._files.delete(self._child(name), True)
+            _MADE_IN_THIS_RUN.discard(f"{self.path}/{name}")
+
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = _draft_name()
+        """Create a file that appears whole or not at all. Spark skips its draft, which starts with an underscore."""
+        draft = self.new_name("_draft")
         stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
@@ -59,10 +78,12 @@ class Folder:
 
     def create_parquet(self, name: str, rows: DataFrame) -> None:
         """Create a Parquet folder that readers and streams don't see before all its rows are written."""
-        draft = _draft_name()
+        draft = self.new_name("_draft")
         rows.write.parquet(f"{self.path}/{draft}")
         self._reveal(draft, name)
 
     def _reveal(self, draft: str, name: str) -> None:
         if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+        _MADE_IN_THIS_RUN.remove(f"{self.path}/{draft}")
+        _MADE_IN_THIS_RUN.add(f"{self.path}/{name}")

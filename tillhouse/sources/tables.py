@@ -1,41 +1,70 @@
 """Parquet tables whose changes take effect whole or not at all.
 
 Plain Parquet has no MERGE, and overwriting a folder destroys the old rows before the new ones are safe. Here
-every change writes new files and then one small manifest that lists the table's files. A job that stops before
+every change writes a new folder and then one small manifest that lists the table's folders. A job that stops before
 the manifest leaves the table as it was. A table has one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from urllib.parse import unquote
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from tillhouse.operators.joins import Key, key_columns, lookup
+from tillhouse.operators.joins import Key, key_columns, lookup, with_keys
 from tillhouse.runtime import NO_SUCCESS_MARKER, materialize
 from tillhouse.sources.folders import Folder, literal_glob
 
 # What names a load: its run time, or its number in a stream of batches.
 Load = datetime | int
 
-# Up to this size, rewriting a whole table costs less than finding the files that a merge touches.
-SMALL_TABLE_BYTES = 16 << 20
+# A bucket spans at least 2^14 ids, and each doubling of the ids adds at most 2^8 buckets.
+BUCKET_BITS, BUCKETS_PER_DOUBLING_BITS = 14, 8
+# Compaction combines the files of a part if they are smaller than this on average, into files of about the larger size.
+SMALL_FILE_BYTES, FILE_BYTES = 8 << 20, 128 << 20
 
 _MANIFEST_NAME = "{:010d}.json"
+_BUCKET = "_bucket"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class _Manifest:
+    """``parts`` has, for each partition value or bucket, the writes that hold its rows; a plain table has one part."""
+
     version: int = 0
     schema: dict | None = None
-    partition_by: list[str] = field(default_factory=list)
-    files: dict[str, int] = field(default_factory=dict)
+    partition_by: str | None = None
+    cluster_by: str | None = None
+    parts: dict[str, list[str]] = field(default_factory=dict)
     load: str | int | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def part_column(self) -> str | None:
+        return _BUCKET if self.cluster_by else self.partition_by
+
+    def part_of(self, rows: DataFrame) -> Column:
+        return bucket_of(rows, self.cluster_by) if self.cluster_by else F.col(self.partition_by)
+
+    def folders(self, parts: Iterable[str]) -> list[str]:
+        pattern = f"{{}}/{self.part_column}={{}}" if self.part_column else "{}"
+        return [pattern.format(write, part) for part in parts for write in self.parts[part]]
+
+    def without(self, parts: Iterable[str]) -> dict[str, list[str]]:
+        return {part: self.parts[part] for part in self.parts.keys() - set(parts)}
+
+
+def bucket_of(rows: DataFrame, key: str) -> Column:
+    """The lowest id of the key's range, or a date's year. Ranges widen as ids grow, so buckets stay few and small."""
+    if isinstance(rows.schema[key].dataType, DateType):
+        return F.year(key)
+    bits = f"greatest({BUCKET_BITS}, int(log2(abs(double(`{key}`)) + 1)) - {BUCKETS_PER_DOUBLING_BITS})"
+    return F.expr(f"shiftleft(shiftright(bigint(`{key}`), {bits}), {bits})")
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -47,21 +76,20 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A table in a folder.
+    """A table in a folder, cut into parts that are read and replaced separately.
 
-    ``partition_by`` puts rows into subfolders that filters can skip. ``cluster_by`` keeps neighbouring keys in
-    the same file, so that a merge of recent ids rewrites few files. Changes may name their ``load``, which is
-    stored with them; :meth:`has_load` then tells a restarted job what is done already.
+    The parts are the values of the integer column ``partition_by``, which filters can skip, or ranges of the id or
+    date ``cluster_by``, so that a merge of recent keys touches few of them. Changes may name their ``load`` and add
+    ``notes``, which are stored with them; :meth:`has_load` and :meth:`note` then tell a later job what is done already.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, *, partition_by: str | None = None, cluster_by: str | None = None
     ):
         self.spark = spark
         self._data = Folder(spark, f"{path}/data")
         self._manifests = Folder(spark, f"{path}/manifests")
-        self._partition_by = list(partition_by)
-        self._cluster_by = list(cluster_by)
+        self._layout = {"partition_by": partition_by, "cluster_by": cluster_by}
         self._known = _Manifest()
         self._last_read: tuple[int, DataFrame | None] = 0, None
 
@@ -70,19 +98,26 @@ class Table:
 
     def is_blank(self) -> bool:
         """Whether nothing has been written, or nothing since :meth:`truncate`."""
-        return not self._current().files
+        return not self._current().parts
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later changes don't affect the returned frame."""
+        """The rows as they are now. Later changes don't affect the returned frame, until :meth:`expire`."""
         manifest = self._current()
         if not manifest.version:
             raise FileNotFoundError(f"no table has been written to {self._data.path.removesuffix('/data')}")
         version, rows = self._last_read
         if version != manifest.version:
-            rows = self._read(manifest, manifest.files)
+            rows = self._read(manifest, manifest.parts)
             self._last_read = manifest.version, rows
         return rows
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that have one of the ``keys``. Parts that can't hold one are not opened."""
+        manifest = self._current()
+        if (manifest.cluster_by or manifest.partition_by) not in keys.columns:
+            return with_keys(self.read(), keys)
+        return lookup(self._read(manifest, self._parts_with(manifest, keys)), keys, keys.columns, "left_semi")
+
     def last_load(self) -> Load | None:
         load = self._current().load
         return datetime.fromisoformat(load) if isinstance(load, str) else load
@@ -92,79 +127,111 @@ class Table:
         last = self.last_load()
         return last is not None and load <= last
 
-    def overwrite(self, rows: DataFrame, load: Load | None = None, *, is_sorted: bool = False) -> None:
+    def note(self, name: str) -> Any:
+        return self._current().notes.get(name)
+
+    def part_stamps(self) -> dict[str, str]:
+        """For each part, a text that changes whenever its rows do."""
+        return {part: writes[-1] for part, writes in self._current().parts.items()}
+
+    def overwrite(self, rows: DataFrame, load: Load | None = None, *, is_sorted: bool = False, **notes) -> None:
         """Replace all rows, which may be derived from the table itself.
 
-        ``is_sorted`` says that they are in the order of the table's layout already, which saves a shuffle.
+        ``is_sorted`` says that they are in the order of the table's parts already, which saves a shuffle.
         """
-        self._write(self._current(), rows, {}, load, is_sorted)
+        self._write(self._current(), rows, {}, load, notes, is_sorted)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None, **notes) -> None:
+        self.replace_parts([], rows, load, **notes)
+
+    def replace_parts(self, parts: Iterable[str], rows: DataFrame, load: Load | None = None, **notes) -> None:
+        """Remove whole parts, unread, and add ``rows``."""
         manifest = self._current()
-        if manifest.files and not self._fits(manifest, rows):
+        if (kept := manifest.without(parts)) and not self._fits(manifest, rows):
             stored = StructType.fromJson(manifest.schema).simpleString()
             raise ValueError(f"cannot append {rows.schema.simpleString()} to a table of {stored}")
-        self._write(manifest, rows, manifest.files, load)
+        self._write(manifest, rows, kept, load, notes)
 
     def unseen(self, rows: DataFrame, key: Key) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
         if self.is_blank():
             return rows
-        return lookup(rows, self.read().select(*key_columns(key)).distinct(), key, "left_anti")
+        stored = self.matching(rows.select(*key_columns(key)).distinct())
+        return lookup(rows, stored.select(*key_columns(key)).distinct(), key, "left_anti")
 
     def insert_missing(self, rows: DataFrame, key: Key, load: Load | None = None) -> None:
         self.append(self.unseen(rows, key), load)
 
-    def merge(self, rows: DataFrame, key: Key, load: Load | None = None) -> None:
+    def merge(self, rows: DataFrame, key: Key, load: Load | None = None, **notes) -> None:
         """Replace the stored rows that share a key with ``rows``, and add the rest."""
         if self.is_blank():
-            self.overwrite(rows, load)
+            self.overwrite(rows, load, **notes)
         else:
             rows = materialize(rows)
-            self.replace_keys(rows.select(*key_columns(key)).distinct(), rows, load)
+            self.replace_keys(rows.select(*key_columns(key)).distinct(), rows, load, **notes)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, load: Load | None = None) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, load: Load | None = None, **notes) -> None:
         """Remove the stored rows that match the distinct, non-null ``keys`` and add ``rows``.
 
-        Only files that hold such a key are rewritten. If ``rows`` has other columns or types than the table,
-        all stored rows are brought to them.
+        Only the parts of such keys are rewritten. If ``rows`` has other columns or types than the table, all stored
+        rows are brought to them.
         """
         manifest = self._current()
-        fits = bool(manifest.files) and self._fits(manifest, rows)
-        is_large = sum(manifest.files.values()) > SMALL_TABLE_BYTES
-        touched = self._files_with(manifest, keys) if fits and is_large else set(manifest.files)
-        kept = {name: size for name, size in manifest.files.items() if name not in touched}
-        if touched:
-            others = lookup(self._read(manifest, touched) if kept else self.read(), keys, keys.columns, "left_anti")
+        fits = bool(manifest.parts) and self._fits(manifest, rows)
+        if touched := self._parts_with(manifest, keys) if fits else set(manifest.parts):
+            others = lookup(self._read(manifest, touched), keys, keys.columns, "left_anti")
             rows = (others if fits else conform(others, rows.schema.toNullable())).unionByName(rows)
-        self._write(manifest, rows, kept, load)
+        self._write(manifest, rows, manifest.without(touched), load, notes)
 
     def truncate(self) -> None:
         """Remove all rows and forget past loads, keeping the columns."""
         manifest = self._current()
         if manifest.version:
-            self._commit(replace(manifest, version=manifest.version + 1, files={}, load=None))
+            self._commit(replace(manifest, version=manifest.version + 1, parts={}, load=None, notes={}))
 
     def compact(self) -> None:
-        """Rewrite the many small files that frequent loads leave as few well-sized ones."""
-        self.overwrite(self.read().hint("rebalance"))
-
-    def unused_files(self) -> list[str]:
-        """Files of replaced versions and stopped jobs. They may be removed while no job reads or writes here."""
-        manifest = self._current()
-        written = self._data.glob(self._file_pattern("*", manifest.partition_by))
-        return [f"{self._data.path}/{name}" for name in sorted(set(written) - set(manifest.files))]
+        """Rewrite the parts in which frequent loads have left many small files."""
+        manifest, sizes = self._current(), {}
+        for part in manifest.parts:
+            files, size = map(sum, zip(*map(self._data.content, manifest.folders([part]))))
+            if files > 1 + size // SMALL_FILE_BYTES:
+                sizes[part] = size
+        if sizes:
+            rows = self._read(manifest, sizes)
+            rows = rows if manifest.part_column else rows.coalesce(1 + sum(sizes.values()) // FILE_BYTES)
+            self.replace_parts(sizes, rows)
+
+    def unused_folders(self, keep_versions: int = 0) -> dict[str, int]:
+        """The folders that neither the present rows nor so many earlier versions need, and their numbers of files."""
+        return {f"{self._data.path}/{name}": self._data.content(name)[0] for name in self._unused(keep_versions)}
+
+    def file_count(self) -> int:
+        """The number of stored data files, needed or not."""
+        return self._data.content("")[0]
+
+    def expire(self, keep_versions: int = 0) -> None:
+        """Remove older versions, as far as this very run wrote them. Nothing may be writing here or reading those."""
+        for name in self._unused(keep_versions):
+            self._data.discard(name)
+        for name in self._manifests.glob("*.json")[: -1 - keep_versions]:
+            self._manifests.discard(name)
+
+    def _unused(self, keep_versions: int) -> list[str]:
+        if keep_versions < 0:
+            raise ValueError("the number of versions to keep can't be negative")
+        kept = map(self._manifest, self._manifests.glob("*.json")[-1 - keep_versions :])
+        needed = {folder for manifest in kept for folder in manifest.folders(manifest.parts)}
+        writes = {folder.partition("/")[0] for folder in needed}
+        parts = [name for name in self._data.glob("_write=*/*=*") if name.partition("/")[0] in writes]
+        return [name for name in (*self._data.glob("_write=*"), *parts) if name not in writes and name not in needed]
+
+    def _manifest(self, name: str) -> _Manifest:
+        return _Manifest(**json.loads(self._manifests.read_text(name)))
 
     def _current(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so a few probes find it without listing them all."""
-        version, step = self._known.version, 1
-        while step:
-            if self._manifests.has(_MANIFEST_NAME.format(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._known.version:
-            self._known = _Manifest(**json.loads(self._manifests.read_text(_MANIFEST_NAME.format(version))))
+        names = self._manifests.glob("*.json")
+        if names and names[-1] != _MANIFEST_NAME.format(self._known.version):
+            self._known = self._manifest(names[-1])
         return self._known
 
     def _commit(self, manifest: _Manifest) -> None:
@@ -175,39 +242,37 @@ class Table:
     def _fits(manifest: _Manifest, rows: DataFrame) -> bool:
         return dict(rows.dtypes) == {c.name: c.dataType.simpleString() for c in StructType.fromJson(manifest.schema)}
 
-    @staticmethod
-    def _file_pattern(folder: str, partition_by: Sequence[str]) -> str:
-        return "/".join([folder, *(f"{name}=*" for name in partition_by), "part-*"])
-
-    def _read(self, manifest: _Manifest, files: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        if not files:
+    def _read(self, manifest: _Manifest, parts: Iterable[str]) -> DataFrame:
+        schema, folders = StructType.fromJson(manifest.schema), manifest.folders(sorted(parts))
+        if not folders:
             return conform(self.spark.range(0).drop("id"), schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        rows = reader.parquet(*(literal_glob(f"{self._data.path}/{name}") for name in files))
+        rows = reader.parquet(*(literal_glob(f"{self._data.path}/{name}") for name in folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _files_with(self, manifest: _Manifest, keys: DataFrame) -> set[str]:
-        name = F.substring_index("_metadata.file_path", "/", -2 - len(manifest.partition_by)).alias("_file")
-        stored = self.read().select(*keys.columns, name)
-        hits = lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
-        return {unquote(hit["_file"]) for hit in hits.collect()}
-
-    def _arranged(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        if partition_by:
-            return rows.hint("rebalance", *partition_by)
-        return rows.repartitionByRange(*self._cluster_by) if self._cluster_by else rows
+    def _parts_with(self, manifest: _Manifest, keys: DataFrame) -> set[str]:
+        if not manifest.part_column:
+            return set(manifest.parts)
+        if (manifest.cluster_by or manifest.partition_by) not in keys.columns:
+            keys = with_keys(self.read(), keys)
+        values = keys.select(manifest.part_of(keys)).distinct().collect()
+        return {_NULL_PART if value is None else str(value) for (value,) in values} & manifest.parts.keys()
 
     def _write(
-        self, manifest: _Manifest, rows: DataFrame, kept: dict[str, int], load: Load | None, is_sorted: bool = False
+        self, manifest: _Manifest, rows: DataFrame, kept: dict, load: Load | None, notes: dict, is_sorted: bool = False
     ) -> None:
-        partition_by = manifest.partition_by if kept else self._partition_by or manifest.partition_by
-        partition_by = [name for name in partition_by if name in rows.columns]
-        rows = rows if is_sorted else self._arranged(rows, partition_by)
-        version = manifest.version + 1
-        folder = f"_write=v{version}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(f"{self._data.path}/{folder}")
-        files = kept | self._data.glob(self._file_pattern(folder, partition_by))
-        load = load.isoformat() if isinstance(load, datetime) else load
-        schema = rows.schema.toNullable().jsonValue()
-        self._commit(_Manifest(version, schema, partition_by, files, manifest.load if load is None else load))
+        if not kept:
+            layout = self._layout if any(self._layout.values()) else {k: getattr(manifest, k) for k in self._layout}
+            manifest = replace(manifest, **{k: name if name in rows.columns else None for k, name in layout.items()})
+        schema, column = rows.schema.toNullable().jsonValue(), manifest.part_column
+        if manifest.cluster_by:
+            rows = rows.withColumn(_BUCKET, manifest.part_of(rows))
+        if column and not is_sorted:
+            rows = rows.hint("rebalance", column)
+        write = self._data.new_name(f"_write=v{manifest.version + 1}")
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(f"{self._data.path}/{write}", partitionBy=column)
+        written = [name.rpartition("=")[2] for name in self._data.glob(f"{write}/{column}=*")] if column else [""]
+        parts = kept | {part: [*kept.get(part, []), write] for part in written}
+        load = manifest.load if load is None else load.isoformat() if isinstance(load, datetime) else load
+        changes = {"schema": schema, "parts": parts, "load": load, "notes": manifest.notes | notes}
+        self._commit(replace(manifest, version=manifest.version + 1, **changes))

@@ -32,14 +32,14 @@ class Warehouse:
         self.folder = str(folder or scratch_folder(spark, "warehouse")).rstrip("/")
         self._readers: dict[str, Table] = {}
 
-    def table(self, name: str, *, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str, *, partition_by: str | None = None, cluster_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by=partition_by, cluster_by=cluster_by)
 
     def table_names(self) -> list[str]:
         return sorted(name.split("/")[0] for name in Folder(self.spark, self.folder).glob("*/manifests"))
 
     def read(self, name: str) -> DataFrame:
-        """A table's present rows. Its files are looked up once per version, however often it is read."""
+        """A table's present rows. Its folders are listed once per version, however often it is read."""
         if name not in self._readers:
             self._readers[name] = self.table(name)
         return self._readers[name].read()

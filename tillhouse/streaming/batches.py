@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.history import beside_stored
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import LANDING_ORDER, latest_per_key
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, working_files
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,19 +24,32 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# After so many batches a stream compacts its tables and removes what it wrote for older versions than so many.
+TIDY_EVERY, KEPT_VERSIONS = 8, 8
+
 
 def follow(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pace: Pace
 ) -> None:
     """Call ``apply`` with each batch and its number, going on from where the stream of the table ``name`` stopped.
 
-    After a stop the last batch may come again, so ``apply`` must store the number with each change it makes.
+    After a stop the last batch may come again, so ``apply`` must store the number with each change it makes. The
+    stream tidies up after itself in the tables whose names start with ``name``, so its files don't pile up.
     """
     progress = Folder(warehouse.spark, f"{warehouse.folder}/streams/{name}")
     if warehouse.table(name).last_load() is not None and not progress.has("offsets"):
         # Batches would be numbered from 0 again, and be skipped as already applied.
         raise RuntimeError(f"{name} has lost its checkpoint {progress.path}; rebuild it in a new folder")
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress.path)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with working_files(warehouse.spark):
+            apply(batch, batch_id)
+        if (batch_id + 1) % TIDY_EVERY == 0:
+            for table in (warehouse.table(own) for own in warehouse.table_names() if own.startswith(name)):
+                table.compact()
+                table.expire(KEPT_VERSIONS)
+
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", progress.path)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     try:
@@ -53,9 +66,9 @@ class LatestRows:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, columns: Sequence[str] = ()):
-        self.table = warehouse.table(name, cluster_by=[key])
+        self.table = warehouse.table(name, cluster_by=key)
         self.key = key
-        self.columns = [key, *LANDING_ORDER, *columns]
+        self.columns = list(dict.fromkeys([key, *columns, *LANDING_ORDER]))
 
     def news(self, batch: DataFrame, *more: str) -> DataFrame:
         """The batch's rows that are their id's latest so far, with the row they replace in the struct ``stored``."""
@@ -63,16 +76,16 @@ class LatestRows:
         if self.table.is_blank():
             known = latest.select(*self.columns).limit(0)
         else:
-            known = lookup(self.table.read(), batch.select(self.key).distinct(), self.key, "left_semi")
+            known = self.table.matching(batch.select(self.key).distinct())
         newer = F.struct(*LANDING_ORDER) > F.struct(*(f"stored.{name}" for name in LANDING_ORDER))
         return materialize(beside_stored(latest, known, self.key).where(F.isnull("stored") | newer))
 
-    def with_news(self, news: DataFrame) -> DataFrame:
-        """The table as it will be once ``news`` is remembered."""
+    def with_news(self, news: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows of ``news``, and the stored rows of those ``keys`` of which there is no news."""
         rows = news.select(*self.columns)
         if self.table.is_blank():
             return rows
-        return lookup(self.table.read(), self._replaced(news), self.key, "left_anti").unionByName(rows)
+        return lookup(self.table.matching(keys), self._replaced(news), self.key, "left_anti").unionByName(rows)
 
     def remember(self, news: DataFrame, batch_id: int) -> None:
         if not self.table.has_load(batch_id):

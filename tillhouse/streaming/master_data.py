@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.aggregates import REGION
 from tillhouse.operators.history import Dimension, versions_from_log
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import LANDING_ORDER, latest_per_key
+from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import CATCH_UP, LatestRows, Pace, follow
@@ -21,15 +21,15 @@ def apply_customer_batch(landing: Landing, warehouse: Warehouse, batch: DataFram
 
     A late row can split or join old versions, which takes the rows in between, so those are kept in the log.
     """
-    log = warehouse.table(f"{LIVE_CUSTOMER.name}_log")
-    history = warehouse.table(LIVE_CUSTOMER.name, cluster_by=["customer_id"])
+    log = warehouse.table(f"{LIVE_CUSTOMER.name}_log", cluster_by="customer_id")
+    history = warehouse.table(LIVE_CUSTOMER.name, cluster_by="customer_id")
     if not log.has_load(batch_id):
         placed = landing.with_address(batch, *REGION)
         log.append(placed.select("customer_id", *LANDING_ORDER, *REGION, "email"), batch_id)
     if history.has_load(batch_id):
         return
-    customers = batch.select("customer_id").distinct()
-    their_log = lookup(log.read(), customers, "customer_id", "left_semi")
+    customers = materialize(batch.select("customer_id").distinct())
+    their_log = log.matching(customers)
     moments = latest_per_key(their_log, ("customer_id", "extracted_at"), (*REGION, "email"), order=["raw_id"])
     versions = versions_from_log(moments, LIVE_CUSTOMER, "extracted_at").selectExpr(
         "customer_id", "extracted_at AS effective_from", "valid_to AS expires_at", "is_current", *REGION, "email"
@@ -56,7 +56,7 @@ def apply_film_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> N
     if films.table.has_load(batch_id):
         return
     news = films.news(batch, "title", "description", "deleted_at")
-    texts = warehouse.table(FILM_TEXT, cluster_by=["film_id"])
+    texts = warehouse.table(FILM_TEXT, cluster_by="film_id")
     if not texts.has_load(batch_id):
         kept = news.where("deleted_at IS NULL").select("film_id", "title", "description")
         texts.replace_keys(news.select("film_id"), kept, batch_id)

@@ -18,6 +18,7 @@ from tillhouse.model.facts import (
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import CATCH_UP, LatestRows, Pace, follow
 
@@ -25,6 +26,15 @@ LIVE_FACT = "live_fact_sale"
 DAILY_REVENUE = "store_daily_revenue"
 
 
+def _payments_by_rental(warehouse: Warehouse, news: DataFrame, batch_id: int) -> Table:
+    """Keep the latest payments a second time, by rental, so that a rental's are found without reading the others."""
+    table = warehouse.table(f"{LIVE_FACT}_paid", cluster_by="rental_id")
+    if not table.has_load(batch_id):
+        rows = news.select("payment_id", *PAYMENT_COLUMNS).where("rental_id IS NOT NULL")
+        table.replace_keys(news.select("stored.rental_id", "payment_id").dropna(), rows, batch_id)
+    return table
+
+
 def apply_sales_batch(landing: Landing, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Restate the rentals that a batch touches. Rows with a ``payment_id`` are payments, all others rentals.
 
@@ -37,14 +47,15 @@ def apply_sales_batch(landing: Landing, warehouse: Warehouse, batch: DataFrame,
         lambda: rentals.news(batch.where("payment_id IS NULL")),
         lambda: payments.news(batch.where("payment_id IS NOT NULL")),
     )
-    fact = warehouse.table(LIVE_FACT, cluster_by=["rental_id"])
+    fact = warehouse.table(LIVE_FACT, cluster_by="rental_id")
     if not fact.has_load(batch_id):
         named = new_payments.select(F.explode(F.array("rental_id", "stored.rental_id")))
-        touched = new_rentals.select("rental_id").union(named).dropna().distinct()
-        sales = with_payments(
-            lookup(rentals.with_news(new_rentals), touched, "rental_id", "left_semi"),
-            lookup(payments.with_news(new_payments), touched, "rental_id", "left_semi"),
+        touched, paid = concurrently(
+            warehouse.spark,
+            lambda: materialize(new_rentals.select("rental_id").union(named).dropna().distinct()),
+            lambda: _payments_by_rental(warehouse, new_payments, batch_id),
         )
+        sales = with_payments(rentals.with_news(new_rentals, touched), paid.matching(touched))
         copies = lookup(landing.copies(), landing.latest("raw_film", "rental_duration"), "film_id", "left")
         rows = with_date_keys(with_lateness(lookup(sales, copies, "inventory_id", "left")))
         fact.replace_keys(touched, rows.select("rental_id", *NATURAL_IDS, *DATE_KEYS, "amount", "late_days"), batch_id)
@@ -80,7 +91,7 @@ def apply_takings_batch(landing: Landing, warehouse: Warehouse, batch: DataFrame
         return
     booked = lookup(batch, landing.branch_staff(), "staff_id", "left").withColumn("day", F.to_date("payment_date"))
     news = payments.news(booked)
-    daily = warehouse.table(DAILY_REVENUE, cluster_by=["day"])
+    daily = warehouse.table(DAILY_REVENUE, cluster_by="day")
     if not daily.has_load(batch_id):
         entries = news.selectExpr(
             """stack(2, store_id, day, 1L, amount, stored.store_id, stored.day, -1L, -stored.amount)
@@ -89,7 +100,7 @@ def apply_takings_batch(landing: Landing, warehouse: Warehouse, batch: DataFrame
         days = entries.select("store_id", "day").distinct()
         if not daily.is_blank():
             days = materialize(days)
-            entries = entries.unionByName(lookup(daily.read(), days, days.columns, "left_semi"))
+            entries = entries.unionByName(daily.matching(days))
         totals = entries.groupBy(*days.columns).agg(
             F.sum("payment_count").alias("payment_count"), total("revenue").alias("revenue")
         )
