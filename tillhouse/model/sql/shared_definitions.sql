@@ -106,4 +106,41 @@ consumption AS (
     SELECT r.ingredient_code, o.invoiced_at, l.quantity * r.quantity AS quantity
     FROM dining_line l JOIN dining_order o USING (order_id) JOIN recipe r USING (item_id)
     WHERE l.status <> 'cancelled' AND o.invoice_status = 'paid'
+),
+-- Every value of the sources' foreign keys, with the table that it refers to.
+foreign_key AS (
+    SELECT table_name, column_name,
+           CASE column_name WHEN 'manager_staff_id' THEN 'raw_staff' WHEN 'cashier_id' THEN 'raw_staff'
+                            WHEN 'order_id' THEN 'raw_dining_order' WHEN 'item_id' THEN 'menu_item'
+                            WHEN 'inventory_id' THEN 'inventory' WHEN 'address_id' THEN 'address'
+                            ELSE 'raw_' || column_name[:-4] END AS parent_table
+    FROM (SELECT table_name, unnest(columns) AS column_name
+          FROM (VALUES ('raw_rental', ['inventory_id', 'customer_id', 'staff_id']),
+                       ('raw_payment', ['rental_id', 'customer_id', 'staff_id']),
+                       ('raw_customer', ['address_id', 'store_id']), ('raw_staff', ['address_id', 'store_id']),
+                       ('raw_store', ['address_id', 'manager_staff_id']), ('inventory', ['film_id', 'store_id']),
+                       ('raw_dining_order', ['customer_id', 'staff_id', 'cashier_id']),
+                       ('dining_line', ['order_id', 'item_id']), ('stock_line', ['staff_id']))
+               AS t(table_name, columns))
+),
+source_row AS (
+    SELECT 'raw_rental' AS table_name, rental_id AS row_id, to_json(t) AS content FROM rental t
+    UNION ALL SELECT 'raw_payment', payment_id, to_json(t) FROM payment t
+    UNION ALL SELECT 'raw_customer', customer_id, to_json(t) FROM customer t
+    UNION ALL SELECT 'raw_staff', staff_id, to_json(t) FROM staff t
+    UNION ALL SELECT 'raw_store', store_id, to_json(t) FROM store t
+    UNION ALL SELECT 'inventory', inventory_id, to_json(t) FROM inventory t
+    UNION ALL SELECT 'raw_dining_order', order_id, to_json(t) FROM dining_order t
+    UNION ALL SELECT 'dining_line', line_id, to_json(t) FROM dining_line t
+    UNION ALL SELECT 'stock_line', line_id, to_json(t) FROM stock_line t
+    UNION ALL SELECT 'raw_film', film_id, NULL FROM film
+    UNION ALL SELECT 'address', address_id, NULL FROM address
+    UNION ALL SELECT 'menu_item', item_id, NULL FROM menu_item
+),
+checked_reference AS (
+    SELECT r.*, p.row_id IS NULL AS is_broken
+    FROM (SELECT table_name, row_id, column_name, parent_table, (content ->> column_name)::BIGINT AS named_id
+          FROM source_row JOIN foreign_key USING (table_name)) r
+         LEFT JOIN source_row p ON p.table_name = r.parent_table AND p.row_id = r.named_id
+    WHERE named_id IS NOT NULL
 )
