@@ -56,7 +56,9 @@ class SumOfSquaresPacker:
 
 
 def _pack_shard(shard: int, documents: Iterable[tuple], capacity: int, end_id: int) -> Iterator[tuple]:
-    packer, copies = SumOfSquaresPacker(capacity, shard << SEQUENCE_BITS), Counter()
+    packer = SumOfSquaresPacker(capacity, shard << SEQUENCE_BITS)
+    # Rows without an id are spread over all shards, so each shard numbers them from another start.
+    copies = Counter({None: shard << SEQUENCE_BITS})
     for _, doc_id, tokens in documents:
         ids = np.array([*tokens, end_id], "<u4")
         for start in range(0, len(ids), capacity):
@@ -81,7 +83,7 @@ def pack_documents(
     input's layout and of retries.
 
     A null or empty text is the one token ``end_id``. Rows that share an id or lack one are all packed, and told apart
-    by ``copy``, from 0. An empty table gives no pieces, and other columns are ignored.
+    by ``copy``. An empty table gives no pieces, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -33,6 +33,9 @@ DIGIT_NAMES = (
 )
 DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
 
+# Common top-level domains that aren't everyday words as well.
+DOMAIN_ENDINGS = "com org net edu gov mil info biz io co eu au br ca ch cn de es fr jp nl pl ru uk".split()
+
 # The patterns of the plain forms.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -108,8 +111,9 @@ def _marked(word: str) -> str:
 _NAME = "|".join(DIGITS)
 _LABEL = "[a-z0-9-]+"
 _SPELLED_DOT = rf"(?:{_marked('dot|[.]')}| dot | \. )"
-# A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised as well.
-_SPELLED_AT = rf"{_marked('at|@')}| ?@ | at (?=(?:{_LABEL}\.)*{_LABEL}{_SPELLED_DOT}[a-z])"
+_SPELLED_DOMAIN = rf"(?:{_LABEL}(?:\.|{_SPELLED_DOT}))*{_LABEL}{_SPELLED_DOT}(?:{'|'.join(DOMAIN_ENDINGS)})\b"
+# A bare "at" is an everyday word, so it counts only before a domain with a disguised dot and a common ending.
+_SPELLED_AT = rf"{_marked('at|@')}| ?@ | at (?={_SPELLED_DOMAIN})"
 
 TRANSDUCERS = (
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), _plain_character),
@@ -163,6 +167,9 @@ def _traced_spans(text: str) -> Iterator[Span]:
         text, replacements = transducer.apply(text)
         trail.append(replacements)
     for kind, start, end, _ in _plain_spans(text) if any(trail) else ():
+        # No real domain ends in a digit, but a price such as "3 @ 4.50" does.
+        if kind == "email" and not text[end - 1].isalpha():
+            continue
         for replacements in reversed(trail):
             start, end = _source_of(start, replacements)[0], _source_of(end - 1, replacements)[1]
         yield Span(kind, start, end)
