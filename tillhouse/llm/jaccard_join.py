@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillhouse.llm.corpus import beside_documents, read_documents, texts
 from tillhouse.llm.occurrences import map_with_counts, run_starts
-from tillhouse.llm.steps import join_in_tiles, settle
+from tillhouse.llm.steps import join_in_tiles, settle, settled
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 
@@ -54,7 +54,8 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
 def _prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's set ``size``, and if it can have a link, its ``prefix``, ``shingles`` and their ``digest``.
 
-    Shingles that no other document has come first and match nothing, so they take up room in the prefix unlisted.
+    Shingles that no other document has come first and match nothing, so they take up room in the prefix unlisted. The
+    mean count over the whole prefix is the set's ``centrality``: in a family of near copies the original has the most.
     """
     width, threshold = similarity.width, Fraction(*similarity.ratio)
 
@@ -62,14 +63,14 @@ def _prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         size, unshared = len(shingles), np.count_nonzero(counts == 1)
         length = min(size - math.ceil(threshold * size) + 1, size)
         if unshared >= length:
-            yield doc_id, size, None, None, None
+            yield doc_id, size, None, None, None, None
         else:
-            signed = shingles.view(np.int64)
-            prefix = signed[np.argsort(counts, kind="stable")[unshared:length]]
-            yield doc_id, size, prefix, signed, xxh3_128_digest(signed.tobytes())
+            signed, rarest = shingles.view(np.int64), np.argsort(counts, kind="stable")[:length]
+            prefix, centrality = signed[rarest[unshared:]], counts[rarest].mean()
+            yield doc_id, size, prefix, centrality, signed, xxh3_128_digest(signed.tobytes())
 
     rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    schema = "doc_id long, size long, prefix array<long>, shingles array<long>, digest binary"
+    schema = "doc_id long, size long, prefix array<long>, centrality double, shingles array<long>, digest binary"
     return map_with_counts(rows, lambda text: shingle_hashes(text, width), describe, schema)
 
 
@@ -90,15 +91,18 @@ def _within_reach() -> Column:
 
 
 def _likely_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set with its group's leader, and for each token, every leader with that of the group that has it first."""
+    """Each set with the leaders of its own group and of the most central group for each token of its prefix."""
     members = members.withColumn("group", F.xxhash64("size", "prefix"))
-    groups = settle(members.groupBy("group", "size", "prefix").agg(F.min("doc_id").alias("leader")))
-    inside = lookup(members, groups.select("group", "leader"), "group").select("doc_id", "leader")
+    leading = F.min("doc_id").alias("leader"), F.max("centrality").alias("centrality")
+    groups = settle(members.groupBy("group", "size", "prefix").agg(*leading))
     postings = _postings(groups, similarity)
-    central = "max(struct(reach - size, leader AS other, size AS other_size, reach AS other_reach)) AS centre"
-    centres = postings.where("reach >= size").groupBy("token").agg(F.expr(central)).select("token", "centre.*")
-    across = lookup(postings, centres, "token").where(_within_reach()).select("leader", "other")
-    pairs = inside.union(across).selectExpr("least(doc_id, leader) AS one", "greatest(doc_id, leader) AS other")
+    central = "max(struct(centrality, leader AS other, size AS other_size, reach AS other_reach)) AS centre"
+    centres = postings.groupBy("token").agg(F.expr(central)).select("token", "centre.*")
+    near = lookup(postings.drop("centrality"), centres, "token").where(_within_reach()).select("group", "other")
+    partners = near.union(groups.select("group", "leader")).distinct()
+    tried = lookup(members, partners.groupBy("group").agg(F.collect_list("other").alias("others")), "group")
+    each = tried.select("doc_id", F.explode("others").alias("leader"))
+    pairs = each.selectExpr("least(doc_id, leader) AS one", "greatest(doc_id, leader) AS other")
     return pairs.where("one != other").distinct()
 
 
@@ -145,10 +149,11 @@ def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
     """The first document with each set, in a component of its own."""
-    firsts = sets.groupBy("digest", "size", "prefix").agg(F.min("doc_id").alias("doc_id"))
+    firsts = sets.groupBy("digest", "size", "prefix", "centrality").agg(F.min("doc_id").alias("doc_id"))
     return settle(firsts).withColumn("component", F.col("doc_id"))
 
 
+@settled
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each document's ``n_shingles`` and ``component_id``: the lowest ``doc_id`` that links lead to, itself included.
 
@@ -170,6 +175,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     return linked.union(alone).toDF("doc_id", "n_shingles", "component_id")
 
 
+@settled
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link (``one``, ``other``, ``jaccard``) between different sets, each named by its lowest ``doc_id``.
 

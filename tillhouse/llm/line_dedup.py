@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.corpus import WORD, beside_documents, read_documents, texts, with_new_text
 from tillhouse.llm.occurrences import map_with_counts, scrambled
-from tillhouse.llm.steps import let, map_rows, settle
+from tillhouse.llm.steps import let, map_rows, settle, settled
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
 
@@ -114,6 +114,7 @@ def _near_repeats(lines: DataFrame, bound: int) -> DataFrame:
     return map_rows(pairs, lambda rows: (row[:2] for row in rows if is_near(*row[2:])), "doc_id long, number int")
 
 
+@settled
 def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """For each document that has any, the numbers of its ``removed_lines``, counted from 0.
 
@@ -132,7 +133,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     resembled = judged.where((place == F.col("first")) & F.expr("sharers != copies")).select("doc_id", "number")
     lines = settle(suspects.join(resembled, ["doc_id", "number"], "left_semi").select("doc_id", "number", "line"))
     near = _near_repeats(number_rows(lines, "doc_id", "number").rows, max_edits)
-    return settle(exact.union(near).groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("removed_lines")))
+    return exact.union(near).groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
 
 
 def _kept_text() -> Column:

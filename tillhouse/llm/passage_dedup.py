@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillhouse.llm.corpus import beside_documents, read_documents, texts
 from tillhouse.llm.occurrences import map_with_counts, run_starts
-from tillhouse.llm.steps import map_rows, settle
+from tillhouse.llm.steps import map_rows, settle, settled
 from tillhouse.llm.suffix_array import longest_repeats
 from tillhouse.operators.joins import lookup
 
@@ -115,6 +115,7 @@ def _stretches(docs: DataFrame, windows: Windows) -> DataFrame:
     return map_with_counts(rows, windows.seeds, recurring, "doc_id long, start long, data binary, digest binary")
 
 
+@settled
 def _phrase_repeats(stretches: DataFrame, windows: Windows) -> DataFrame:
     """Each stretch with the spans that are ``sure`` to repeat, its ``seeds``, and the ``open_seeds`` of its edges."""
 
@@ -133,7 +134,7 @@ def _phrase_repeats(stretches: DataFrame, windows: Windows) -> DataFrame:
     shared = longest_repeats(parsed.select("string", F.posexplode("symbols").alias("at", "symbol")), PHRASES_PER_WINDOW)
     matches = shared.groupBy("string").agg(F.collect_list(F.struct("at", "shared")))
     schema = f"string long, digest binary, data binary, sure {SPANS}, seeds array<long>, open_seeds array<long>"
-    return settle(map_rows(stretches.join(matches, "string", "left"), assess, schema))
+    return map_rows(stretches.join(matches, "string", "left"), assess, schema)
 
 
 def _lone_windows(assessed: DataFrame, windows: Windows) -> DataFrame:
@@ -157,6 +158,7 @@ def _lone_windows(assessed: DataFrame, windows: Windows) -> DataFrame:
     return counted.where("copies = 1").groupBy("string").agg(F.collect_list("start").alias("lone"))
 
 
+@settled
 def repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """For each document that has any, the byte ``spans`` under windows that also start elsewhere; they may overlap.
 
@@ -181,7 +183,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     spans = map_rows(checked, conclude, f"digest binary, spans {SPANS}")
     placed = lookup(found.selectExpr("doc_id", "start AS first", "digest"), spans, "digest")
     in_document = F.expr("collect_list(struct(first + start AS start, first + end AS end)) AS spans")
-    return settle(placed.select("doc_id", "first", F.inline("spans")).groupBy("doc_id").agg(in_document))
+    return placed.select("doc_id", "first", F.inline("spans")).groupBy("doc_id").agg(in_document)
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame:

@@ -1,6 +1,7 @@
 """Kinds of step that several operators take: Python over Arrow batches, written results, joins and sums."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, working_file, working_files
 
 # Rows that a task holds as Python objects at once.
 ROWS_IN_FLIGHT = 256
@@ -45,7 +46,7 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]]
     return rows.mapInArrow(run, schema)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffles that led to them at once.
 
     Left to garbage collection, each corpus-sized shuffle would stay on disk while the next ones are written.
@@ -54,11 +55,23 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(RELEASE_SHUFFLES)
     settings.set(RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, path)
     finally:
         settings.set(RELEASE_SHUFFLES, before)
 
 
+def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step on a frame write its result, and then remove all else that it wrote on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = working_file(rows.sparkSession)
+        with working_files(rows.sparkSession):
+            return settle(step(rows, *arguments, **options), path)
+
+    return run
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for ``use``. Spark would compute it anew each time that a lambda refers to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
