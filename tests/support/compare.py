@@ -10,6 +10,11 @@ from tillhouse.plain_sql import statement_for
 from tillhouse.sources.schemas import SOURCE_TABLES
 
 
+def kinds(rows: list) -> list[set[type]]:
+    """The Python types in each column, so that a decimal, a float and a whole number of one value are told apart."""
+    return [{type(value) for value in column} for column in zip(*rows)]
+
+
 def bag(rows: Iterable) -> Counter:
     """Rows without their order. Only floats are rounded; decimals must be equal to the last digit."""
     return Counter(tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in rows)
@@ -30,5 +35,7 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(result: DataFrame, query: Callable, folder: str) -> None:
     columns, expected = run_sql(folder, statement_for(query))
     assert result.columns == columns, f"columns {result.columns} should be {columns}"
-    actual, wanted = rows_of(result), bag(expected)
+    rows = result.collect()
+    actual, wanted = bag(rows), bag(expected)
     assert actual == wanted, f"unexpected {list(actual - wanted)[:3]}, missing {list(wanted - actual)[:3]}"
+    assert dict(zip(columns, kinds(rows))) == dict(zip(columns, kinds(expected)))

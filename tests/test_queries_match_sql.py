@@ -1,6 +1,9 @@
 """Every query that SQL can state returns the same as its statement, on awkward rows and on the sample tables."""
 
+from contextvars import ContextVar
+
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support.compare import assert_matches_sql
 from tests.support.pool import run_cases
@@ -16,18 +19,32 @@ CASES = [*(("sample", name) for name in SAMPLED), *(("awkward", name) for name i
 # Operators that pair everything with everything, or that leave the JVM for each row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# The plans of all that the query under test has written. The threads that it starts inherit the list.
+WRITTEN_PLANS: ContextVar[list[str]] = ContextVar("written_plans")
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
 
 @pytest.fixture(scope="session")
 def background(request, spark, awkward_dir, data_root):
-    folders = {"awkward": awkward_dir, "sample": str(data_root / "sf0.001")}
+    folders, write = {"awkward": awkward_dir, "sample": str(data_root / "sf0.001")}, DataFrameWriter.parquet
+
+    def watched_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        if (plans := WRITTEN_PLANS.get(None)) is not None:
+            plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
 
     def check(data: str, name: str) -> None:
+        WRITTEN_PLANS.set(plans := [])
         result = STATED[name](spark, folders[data])
         assert_matches_sql(result, STATED[name], folders[data])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in UNSCALABLE if operator in plan]
+        assert not [operator for plan in (*plans, plan_of(result)) for operator in UNSCALABLE if operator in plan]
 
-    yield from run_cases(request, check)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched_write)
+        yield from run_cases(request, check)
 
 
 @pytest.mark.parametrize(("data", "name"), CASES)

@@ -27,6 +27,7 @@ def cluster_like(spark):
     session.conf.set("spark.sql.shuffle.partitions", 16)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
     return session

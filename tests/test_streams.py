@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.awkward import awkward_rows
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, bag, rows_of
 from tests.support.sources import arrow_table
+from tillhouse.plans.maintenance import maintain_warehouse
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import batches
 from tillhouse.streaming.batches import Pace
 from tillhouse.streaming.master_data import stream_dim_customer, stream_film_text_sync
 from tillhouse.streaming.sales import stream_fact_sale, stream_store_daily_revenue
@@ -53,3 +55,18 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward_dir, tmp
     Warehouse(spark, tmp_path).table("film_text").overwrite(spark.range(1), load=0)
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
         stream_film_text_sync(spark, awkward_dir, tmp_path)
+
+
+def test_the_files_of_a_long_stream_do_not_pile_up(spark, tmp_path):
+    folder = tmp_path / "in" / "raw_film.parquet"
+    folder.mkdir(parents=True)
+    for batch in range(2 * batches.TIDY_EVERY):
+        film = {"film_id": batch % 2, "raw_id": batch, "title": f"Take {batch}"}
+        pq.write_table(arrow_table("raw_film", [film]), folder / f"part-{batch}.parquet")
+    texts = stream_film_text_sync(spark, tmp_path / "in", tmp_path / "out", pace=Pace(files_per_batch=1))
+    expected = bag([(0, "Take 14"), (1, "Take 15")])
+    assert rows_of(texts, "film_id", "title") == expected
+    assert len(list(tmp_path.glob("out/film_text/manifests/*.json"))) == batches.KEPT_VERSIONS + 1
+    storage = maintain_warehouse(spark, tmp_path / "out", keep_versions=0)
+    assert rows_of(storage, "data_files", "unused_files") == bag([(1, 0), (1, 0)])
+    assert rows_of(stream_film_text_sync(spark, tmp_path / "in", tmp_path / "out"), "film_id", "title") == expected

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.dining.billing import billed_lines, with_guest_name
 from tillhouse.operators.joins import lookup, with_match_flag
-from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import conform
 from tillhouse.sources.warehouse import Warehouse

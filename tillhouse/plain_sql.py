@@ -4,8 +4,10 @@ Each lies in the ``sql`` folder beside its query's code, under the query's name.
 the source tables, and may use the definitions in ``model/sql/shared_definitions.sql``.
 """
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def with_definitions(statement: str) -> str:
@@ -16,5 +18,5 @@ def with_definitions(statement: str) -> str:
 
 def statement_for(query: Callable) -> str | None:
     """The query's complete statement, or None if SQL can't state its result."""
-    own = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    own = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_definitions(own.read_text(encoding="utf-8")) if own.is_file() else None
