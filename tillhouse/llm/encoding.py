@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # How a byte-level tokenizer cuts a text before it merges bytes.
-BYTE_LEVEL_PIECES = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 # The stack of tiktoken's pattern matcher overflows on a run of about a million white-space characters.
 LONGEST_BLANK = 1 << 16
@@ -60,7 +60,7 @@ class Encoder:
         self._general.no_padding()
         self._special = [token.content for token in self._general.get_added_tokens_decoder().values()]
         ranks = _merge_ranks(json.loads(definition))
-        self._fast = ranks and tiktoken.Encoding("", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._fast = ranks and tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         too_blank = len(text) >= LONGEST_BLANK and LONG_BLANK.search(text)
