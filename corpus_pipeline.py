@@ -10,6 +10,7 @@ that they were given, and each gives an empty result for an empty table.
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm import jaccard_join, line_dedup, mixing, packing, quality_classifier
 from tillhouse.llm.corpus import read_documents
@@ -41,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included, and return its pieces with their ids and their places in the sequences."""
-    return packing.pack_documents(docs)
+    """Pack every row, repeats included, and return its pieces with their ids, checksums and places in the sequences."""
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
