@@ -5,6 +5,7 @@ hashed into a fixed number of buckets, which gives one multinomial for the trust
 A document's score is the log-likelihood ratio of the two per n-gram, and a fixed threshold takes the place of sampling.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,21 +45,35 @@ def _from(array: Column, skipped: int) -> Column:
     return F.slice(array, skipped + 1, F.size(array))
 
 
+def _beside_an_equal(values: Column, are_equal: Callable[[Column, Column], Column]) -> Column:
+    """Those values that have an equal neighbour once they are sorted."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return are_equal(value, F.get(ordered, at - 1)) | are_equal(value, F.get(ordered, at + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), of_sorted)
+
+
 def _repeat_words(all_words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting by hash makes such windows neighbours."""
+    """How many words lie in a three-word window that occurs twice.
+
+    All windows are sorted as plain numbers, with a hash above the start, and only those that share a hash as text.
+    """
 
-    def window(third: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(all_words[start], all_words[start + 1], third).alias("hash"), start.alias("start"))
+    def as_number(third: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(all_words[start], all_words[start + 1], third).cast("long"), 32) + start
 
-    def repeated(windows: Column) -> Column:
-        return let(
-            windows["hash"],
-            lambda hashes: F.filter(
-                windows["start"], lambda _, at: hashes[at].isin(F.get(hashes, at - 1), F.get(hashes, at + 1))
-            ),
-        )
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = F.concat_ws(" ", *(all_words[start + step] for step in range(3)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    starts = let(F.sort_array(F.transform(_from(all_words, 2), window)), repeated)
+    numbers = F.transform(_from(all_words, 2), as_number)
+    alike = _beside_an_equal(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    starts = _beside_an_equal(F.transform(alike, as_text), lambda a, b: a["words"] == b["words"])["start"]
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
 
@@ -70,7 +85,7 @@ def _surface_counts() -> dict[str, Column]:
         "word_chars": F.char_length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(f"[{SYMBOLS}]")),
         "n_dup_lines": let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
-        "n_repeat_words": _repeat_words(F.col("words")),
+        "n_repeat_words": let(F.col("words"), _repeat_words),
     }
 
 
