@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WORD, read_documents, read_labels, text_or_empty, texts, words
 from tillhouse.llm.steps import let, settle
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, with_match_flag
 
 # A token is a run of ASCII punctuation, or a run of anything else between white space.
 TOKEN = r"[^\x00-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
 SYMBOLS = "#*$%&|<>"
-MOST_BUCKETS = 1 << 22
+# The bounds of what is broadcast.
+MOST_BUCKETS = MOST_BROADCAST_IDS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -98,16 +99,27 @@ def _hashed_ngrams(rows: DataFrame, buckets: int, *kept: str) -> DataFrame:
     return ngrams.select(*kept, F.pmod("ngram", F.lit(buckets)).alias("bucket"))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def ratios_to_texts(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The ``log_ratio`` of trusted to raw probability for each ``bucket`` that occurs in ``docs``.
 
     All texts of both tables are counted. If the trusted ones hold no token, every ratio is 0.
     """
-    both = docs.select(text_or_empty().alias("text"), F.lit(False).alias("is_trusted")).union(
-        trusted.select(text_or_empty(), F.lit(True))
-    )
-    ngrams = _hashed_ngrams(both, rules.buckets, "is_trusted")
-    tally = F.count_if(~F.col("is_trusted")).alias("raw"), F.count_if("is_trusted").alias("trusted")
+    raw = docs.select(text_or_empty().alias("text"), F.lit(True).alias("is_raw"))
+    both = raw.union(trusted.select(text_or_empty(), F.lit(False)))
+    return _log_ratios(both.withColumn("is_trusted", ~F.col("is_raw")), rules)
+
+
+def ratios_to_ids(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Like :func:`ratios_to_texts`, in one pass, where ``trusted`` names some of ``docs`` by ``doc_id``."""
+    ids = settle(trusted.select("doc_id").distinct())
+    # Without a broadcast the join shuffles all texts, which is worth avoiding well beyond Spark's usual limit.
+    ids = F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
+    return _log_ratios(with_match_flag(texts(docs, F.lit(True).alias("is_raw")), ids, "doc_id", "is_trusted"), rules)
+
+
+def _log_ratios(rows: DataFrame, rules: Rules) -> DataFrame:
+    ngrams = _hashed_ngrams(rows, rules.buckets, "is_raw", "is_trusted")
+    tally = F.count_if("is_raw").alias("raw"), F.count_if("is_trusted").alias("trusted")
     counts = settle(ngrams.groupBy("bucket").agg(*tally))
     all_raw, all_trusted = counts.agg(F.sum("raw"), F.sum("trusted")).first()
     ratio = F.col("trusted") / F.col("raw") * (all_raw / all_trusted) if all_trusted else F.lit(1.0)
@@ -122,8 +134,8 @@ def _scores(rows: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
     return ngrams.groupBy("doc_id", "text_hash").agg((F.sum("billionths") / F.count("*") / 1e9).alias("score"))
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Judge every row's whole text against the ``text`` of the ``trusted`` rows.
+def judge_documents(docs: DataFrame, ratios: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Judge every row's whole text by ``ratios`` that were counted under the same rules.
 
     Returns ``doc_id``, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with
     a word that equal an earlier one) and ``n_repeat_words`` (words in three-word windows that occur twice or more).
@@ -136,7 +148,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules())
     rows = texts(docs).withColumn("text_hash", F.xxhash64("text"))
     counts = {name: count.cast("long") for name, count in _surface_counts().items()}
     counted = rows.withColumn("words", words("text")).withColumns(counts).drop("text", "words")
-    scores = _scores(rows, log_ratios(docs, trusted, rules), rules.buckets)
+    scores = _scores(rows, ratios, rules.buckets)
     judged = lookup(counted, scores, ["doc_id", "text_hash"], "left", null_safe=True).fillna({"score": 0.0})
     failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
     kept = ~failed & (F.col("score") >= rules.min_score)
@@ -146,5 +158,4 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules())
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and verdict, with those labelled as good for the trusted texts."""
     docs = read_documents(spark, sf_dir)
-    good = read_labels(spark, sf_dir).where("quality = 1").select("doc_id")
-    return judge_documents(docs, texts(docs).join(good, "doc_id", "left_semi"))
+    return judge_documents(docs, ratios_to_ids(docs, read_labels(spark, sf_dir).where("quality = 1")))
