@@ -21,9 +21,11 @@ from tillhouse.plans.maintenance import maintain_warehouse, merge_latest_rows
 from tillhouse.plans.mart_build import run_mart_build
 from tillhouse.plans.mart_facts import mart_fact_sale_append, mart_fact_sale_upsert
 from tillhouse.plans.one_shot_build import run_one_shot_build
+from tillhouse.plans.spend import SPEND_BY_RANGE, update_payer_spend
 from tillhouse.reports.customers import class_distribution
 from tillhouse.reports.films import category_yearly_revenue, stocked_but_not_rented
 from tillhouse.runtime import concurrently
+from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
 JUNE_2, JUNE_3 = datetime(2005, 6, 2), datetime(2005, 6, 3)
@@ -94,6 +96,23 @@ def test_an_increment_renews_classes_and_categories_and_leaves_other_months_alon
     assert not [name for name in StoredStar(warehouse).sales().select("amount").inputFiles() if "dim_product" in name]
 
 
+def test_spend_is_carried_through_corrections_late_rows_and_a_stop(spark, tmp_path, stop_before):
+    warehouse, landed = Warehouse(spark, tmp_path / "out"), [{}, {"payment_id": 10**6, "customer_id": 2}]
+
+    def load(day: int, *more: dict):
+        landed.extend(more)
+        landing = Landing(spark, write_sources(tmp_path / "in", raw_payment=landed))
+        return rows_of(update_payer_spend(landing, warehouse, datetime(2005, 6, day)))
+
+    assert load(1) == bag([(1, 1, 1), (2, 1, 1)])
+    untouched = warehouse.table(SPEND_BY_RANGE).part_stamps()["0"]
+    assert load(2, {"payment_id": 10**6, "amount": Decimal(-1)}) == load(3) == bag([(1, 0, 2)])
+    with stop_before("payer_spend"):
+        load(4, {"payment_id": -5, "customer_id": 3})
+    assert load(5, {"payment_id": 2**62, "customer_id": 3}) == bag([(1, 0, 2), (3, 2, 2)])
+    assert warehouse.table(SPEND_BY_RANGE).part_stamps()["0"] == untouched
+
+
 def test_reports_apply_their_own_class_rule_whatever_a_load_stored(spark, tmp_path):
     sources = write_sources(tmp_path / "in", raw_customer=CUSTOMERS, raw_rental=[{}], raw_payment=PAYMENTS)
     strict, full = Warehouse(spark, tmp_path / "strict"), Warehouse(spark, tmp_path / "full")

@@ -14,6 +14,7 @@ from tillhouse.model.facts import MEASURES
 from tillhouse.model.star import Star, open_star
 from tillhouse.quality.counts import row_counts, table_totals
 from tillhouse.runtime import concurrently, for_each, materialize, working_files
+from tillhouse.sources.tables import differing_parts, is_in_parts
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -37,8 +38,8 @@ def rebuild_basic_aggregates(warehouse: Warehouse) -> None:
     """
     tables = {name: warehouse.table(name, partition_by="rental_month") for name in aggregates.basic_grains()}
     stamps = warehouse.table("fact_sale").part_stamps()
-    stale = {month for table in tables.values() for month, _ in stamps.items() ^ (table.note("fact") or {}).items()}
-    is_stale = F.expr(f"rental_month IN ({', '.join(sorted(stale)) or 'null'})")
+    stale = {month for table in tables.values() for month in differing_parts(stamps, table.note("fact"))}
+    is_stale = is_in_parts("rental_month", stale)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         tables[name].replace_parts(stale, rows.selectExpr("*", "int(date_key div 100) AS rental_month"), fact=stamps)

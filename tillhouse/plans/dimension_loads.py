@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model import dimensions
-from tillhouse.model.classes import SPEND_COLUMNS, SPEND_TABLE, ClassRule, by_percentile, payer_spend, spend_of
+from tillhouse.model.classes import ClassRule, by_percentile
 from tillhouse.model.dimensions import CUSTOMER, FILM_TERMS, FULL_HISTORY, MART_HISTORY, PRODUCT, STAFF, STORE
 from tillhouse.operators.history import Dimension, changed_versions, detect_changes, differs_exactly, first_versions
-from tillhouse.operators.latest import all_versions_where, latest_naming, latest_per_key
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans import YEARLY_RUNS
+from tillhouse.plans.spend import update_payer_spend
 from tillhouse.quality.counts import CheckFailed, row_counts
 from tillhouse.quality.history_audit import audit_dimension
-from tillhouse.runtime import concurrently, materialize, working_files
-from tillhouse.sources.arrivals import Arrivals
+from tillhouse.runtime import concurrently, working_files
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
@@ -39,21 +39,6 @@ def merge_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFram
             table.replace_keys(replaced, rows, run_time)
 
 
-def update_payer_spend(landing: Landing, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Carry each payer's spend forward, summing anew only for those whom a new or corrected payment ever named."""
-    table, payments = warehouse.table(SPEND_TABLE, cluster_by="customer_id"), landing.rows("raw_payment")
-    if not table.has_load(run_time):
-        arrivals = Arrivals.of(payments, table.note("payments"))
-        if arrivals.follow_on:
-            named = all_versions_where(payments, "payment_id", arrivals.may_be_new)
-            payers = materialize(named.select("customer_id").distinct())
-            spend = spend_of(latest_naming(payments, "payment_id", payers, SPEND_COLUMNS))
-            table.replace_keys(payers, spend, run_time, payments=arrivals.now)
-        else:
-            table.overwrite(payer_spend(landing), run_time, payments=arrivals.now)
-    return table.read()
-
-
 def merge_customers(
     landing: Landing,
     warehouse: Warehouse,

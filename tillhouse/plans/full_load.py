@@ -15,6 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.aggregate_loads import rebuild_basic_aggregates
 from tillhouse.plans.calendar_loads import write_calendar
 from tillhouse.plans.fact_loads import load_dimensions_and_fact
+from tillhouse.plans.spend import SPEND_BY_RANGE
 from tillhouse.plans.watermarks import CONTROL_TABLE, advance_watermarks
 from tillhouse.quality.counts import TOTALS_SCHEMA, CheckFailed, require_counts, row_counts, table_totals
 from tillhouse.runtime import concurrently
@@ -36,6 +37,7 @@ DERIVED_TABLES = (
     "fact_film_coverage",
     STOCK_TABLE,
     SPEND_TABLE,
+    SPEND_BY_RANGE,
 )
 
 

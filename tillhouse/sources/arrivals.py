@@ -24,11 +24,6 @@ class Arrivals(NamedTuple):
         counts = landed.groupBy(F.to_date("extracted_at")).count().collect()
         return cls({day.isoformat(): rows for day, rows in sorted(counts)}, known or {})
 
-    @property
-    def follow_on(self) -> bool:
-        """Whether there was an earlier load, and no day has fewer rows than that saw."""
-        return bool(self.known) and all(self.now.get(day, 0) >= rows for day, rows in self.known.items())
-
     @property
     def may_be_new(self) -> Column:
         """Whether a row is of a day whose count has changed."""

@@ -67,6 +67,15 @@ def bucket_of(rows: DataFrame, key: str) -> Column:
     return F.expr(f"shiftleft(shiftright(bigint(`{key}`), {bits}), {bits})")
 
 
+def differing_parts(now: dict[str, Any], noted: dict[str, Any] | None) -> set[str]:
+    """The parts whose stamps or counts aren't as they were noted, new and vanished ones included."""
+    return {part for part, _ in now.items() ^ (noted or {}).items()}
+
+
+def is_in_parts(column: str, parts: Iterable[str]) -> Column:
+    return F.expr(f"`{column}` IN ({', '.join(sorted(parts)) or 'null'})")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Bring rows to a schema: cast its columns, fill the missing ones with null and drop all others."""
     present = set(rows.columns)
