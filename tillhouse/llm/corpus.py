@@ -1,7 +1,7 @@
 """The tables of a corpus, and the conventions that all operators on it share.
 
-A document is a row with ``doc_id`` and ``text``. A null text is an empty one, and other columns are never read unless
-an operator names them, so their names and values don't matter.
+A document is a row with ``doc_id`` and ``text``. A null text is an empty one, and a very long one is read whole.
+Other columns are never read unless an operator names them, so their names and values don't matter.
 
 Operators that judge each text by itself give every row a result, repeated or without an id. Operators that relate
 documents to each other work on :func:`one_per_id`.

@@ -19,7 +19,10 @@ LENGTHS_PER_BAND = 1024
 
 
 def token_lengths(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """``doc_id`` and the ``length`` in tokens of every row's whole text. A null or empty text has length 0."""
+    """``doc_id`` and the ``length`` in tokens of every row's whole text.
+
+    A null or empty text has length 0. Repeated rows and those without an id count, and other columns are ignored.
+    """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def measure(rows):
