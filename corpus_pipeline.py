@@ -4,7 +4,8 @@
 
 Each stage takes a session, all that the stage before it kept, and the corpus folder. Its result is written as Parquet
 and read again, so the loss of an executor never costs more than part of one stage. All but the last return the columns
-that they were given, and each gives an empty result for an empty table.
+that they were given, whatever their names. Each reads very long texts whole, lets the lower ``doc_id`` win a tie, and
+gives an empty result for an empty table.
 """
 
 import sys
@@ -19,30 +20,42 @@ from tillhouse.runtime import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a classifier fitted to the corpus's labels accepts. A null text is judged as an empty one."""
+    """Keep the rows that a classifier fitted to the corpus's labels scores 0.5 or more.
+
+    A null text is judged as an empty one, and repeated rows and those without an id are judged like all others.
+    """
     return quality_classifier.keep_good_documents(docs, quality_classifier.corpus_classifier(docs, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each line within one edit of an earlier one, and the documents that lose all their words that way.
 
-    From here on a null text is empty, rows without an id are gone, and rows that shared one are one.
+    A null text becomes an empty one and stays. Rows without an id go, and rows that share one become one.
     """
     return line_dedup.drop_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each class of documents linked by five-word shingles. Texts without words all stay."""
+    """Keep the lowest id of each class of documents linked by five-word shingles.
+
+    Null texts and those without words all stay. Rows without an id go, and rows that share one become one.
+    """
     return jaccard_join.drop_near_duplicates(docs, jaccard_join.Similarity(width=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return a document once for each time that the standard mix takes words from it, with just those words."""
+    """Return a document once for each time that the standard mix takes words from it, with just those words.
+
+    Null is a source of its own. Nothing is taken from a row without words or an id, and repeated rows count once.
+    """
     return mixing.mixed_documents(docs, mixing.standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and return its pieces with their ids, checksums and places in the sequences."""
+    """Return the pieces of every row with their ids, checksums and places in the sequences.
+
+    Repeated rows and those without an id are all packed, and a null or empty text is the end id alone.
+    """
     return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
