@@ -60,12 +60,11 @@ class Windows:
         """Each anchor of a text's windows, and how many windows in a row have it."""
         anchors = self._anchors(data)[: len(data) - self.size + 1] if len(data) >= self.size else np.empty(0, int)
         starts = run_starts(anchors)
-        return anchors[starts], np.diff(starts, append=len(anchors))
+        return anchors[starts], np.append(starts, len(anchors))[1:] - starts
 
-    def seeds(self, data: bytes) -> np.ndarray:
-        """The hash of each run's seed. Equal windows have equal seeds."""
-        length = self.size - self.choices + 1
-        return _hashes(data, ((anchor, anchor + length) for anchor in self.runs(data)[0].tolist()))
+    def seeds(self, data: bytes, anchors: np.ndarray) -> np.ndarray:
+        """The hash of the seed at each anchor. Equal windows have equal seeds."""
+        return _hashes(data, zip(anchors.tolist(), (anchors + self.size - self.choices + 1).tolist()))
 
     def cuts(self, data: bytes) -> list[int]:
         """Where phrases begin and end: at the anchors that aren't close behind another."""
@@ -106,13 +105,16 @@ def _pairs(structs: list[dict] | None) -> list[tuple[int, int]]:
 def _stretches(docs: DataFrame, windows: Windows) -> DataFrame:
     """The ``data`` of each run of windows whose seeds recur, with its ``start`` in the document and its ``digest``."""
 
+    def seeds(text: bytes) -> np.ndarray:
+        return windows.seeds(text, windows.runs(text)[0])
+
     def recurring(doc_id: int, text: bytes, _, counts: np.ndarray) -> Iterator[tuple]:
         if (counts > 1).any():
             for start, end in windows.covered(np.repeat(counts > 1, windows.runs(text)[1])):
                 yield doc_id, start, text[start:end], xxh3_128_digest(text[start:end])
 
     rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    return map_with_counts(rows, windows.seeds, recurring, "doc_id long, start long, data binary, digest binary")
+    return map_with_counts(rows, seeds, recurring, "doc_id long, start long, data binary, digest binary")
 
 
 @settled
@@ -124,7 +126,8 @@ def _phrase_repeats(stretches: DataFrame, windows: Windows) -> DataFrame:
 
     def assess(rows: Iterator[tuple]) -> Iterator[tuple]:
         for string, digest, data, copies, matches in rows:
-            cuts, (_, lengths), seeds = windows.cuts(data), windows.runs(data), windows.seeds(data).view(np.int64)
+            anchors, lengths = windows.runs(data)
+            cuts, seeds = windows.cuts(data), windows.seeds(data, anchors).view(np.int64)
             repeats = [(0, len(data))] if copies > 1 else [(cuts[at], cuts[at + n]) for at, n in _pairs(matches)]
             sure = _united((start, end) for start, end in repeats if end - start >= windows.size)
             settled = np.logical_and.reduceat(windows.inside(sure, len(data)), lengths.cumsum() - lengths)
@@ -145,7 +148,7 @@ def _lone_windows(assessed: DataFrame, windows: Windows) -> DataFrame:
             lengths = windows.runs(data)[1]
             for end, length in zip(lengths.cumsum()[runs].tolist(), lengths[runs].tolist()):
                 digests = b"".join([xxh3_128_digest(data[at : at + windows.size]) for at in range(end - length, end)])
-                yield string, end - length, *np.frombuffer(digests, np.int64).reshape(-1, 2).T
+                yield string, end - length, *np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
 
     seeds = assessed.select("string", F.posexplode("seeds").alias("run", "seed"))
     wanted = lookup(seeds, assessed.select(F.explode("open_seeds").alias("seed")).distinct(), "seed", "left_semi")
