@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import one_per_id
 from tillhouse.llm.steps import arrow_schema, batches_of, settle, tuples_of
 
-MESSAGES = "block long, bucket long, tags array<int>, counts array<int>"
+MESSAGES = "block int, bucket int, tags array<int>, counts array<int>"
 # What a row weighs in a block besides its text.
 ROW_BYTES = 64
 TAG_MASK = (1 << 32) - 1
@@ -51,12 +51,13 @@ def _pack(blocks: np.ndarray, addresses: np.ndarray, counts: np.ndarray) -> pa.T
     starts = run_starts(blocks << 32 | buckets)
     offsets = np.append(starts, len(addresses)).astype(np.int32)
     tags, counts = (pa.ListArray.from_arrays(offsets, column.astype(np.int32)) for column in (addresses, counts))
-    return pa.table({"block": blocks[starts], "bucket": buckets[starts], "tags": tags, "counts": counts})
+    blocks, buckets = (column[starts].astype(np.int32) for column in (blocks, buckets))
+    return pa.table({"block": blocks, "bucket": buckets, "tags": tags, "counts": counts})
 
 
 def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tags, counts = messages["tags"].combine_chunks(), messages["counts"].combine_chunks()
-    blocks, buckets = (np.repeat(messages[name].to_numpy(), tags.value_lengths()) for name in ("block", "bucket"))
+    blocks, buckets = np.array([messages["block"], messages["bucket"]], np.int64).repeat(tags.value_lengths(), axis=1)
     return blocks, buckets << 32 | tags.flatten().to_numpy().view(np.uint32), counts.flatten().to_numpy()
 
 
@@ -86,6 +87,11 @@ def _counted(keys_of: Callable, buckets: int, block: pa.Table, answers: pa.Table
     return zip(ids, texts, keys, np.split(counts, np.cumsum(list(map(len, keys)))))
 
 
+def _in_turn(rows: DataFrame, number: str, numbers: int) -> DataFrame:
+    """Deal numbered groups to the tasks in turn. Hashing so few would give some tasks many times their share."""
+    return rows.repartitionById(min(numbers, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), number)
+
+
 def map_with_counts(
     rows: DataFrame,
     keys_of: Callable[[Text], np.ndarray],
@@ -101,13 +107,13 @@ def map_with_counts(
     """
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     parts, columns = math.ceil(size / block_bytes), arrow_schema(schema)
-    dealt = rows.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("block"))
-    blocks = one_per_id(dealt.repartition("block"), ["block"]).groupBy("block")
+    dealt = rows.select("doc_id", "text", F.expr(f"int(pmod(xxhash64(doc_id), {parts})) AS block"))
+    blocks = one_per_id(_in_turn(dealt, "block", parts), ["block"]).groupBy("block")
     tallies = blocks.applyInArrow(lambda block: _tally(keys_of, parts, block), MESSAGES)
-    answers = tallies.groupBy("bucket").applyInArrow(_answer, MESSAGES)
+    answers = _in_turn(tallies, "bucket", parts).groupBy("bucket").applyInArrow(_answer, MESSAGES)
 
     def finish_block(block: pa.Table, answered: pa.Table) -> pa.Table:
         made = (row for document in _counted(keys_of, parts, block, answered) for row in finish(*document))
         return pa.Table.from_batches(batches_of(made, columns), columns)
 
-    return settle(blocks.cogroup(answers.groupBy("block")).applyInArrow(finish_block, schema))
+    return settle(blocks.cogroup(_in_turn(answers, "block", parts).groupBy("block")).applyInArrow(finish_block, schema))
