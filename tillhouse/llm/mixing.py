@@ -136,8 +136,10 @@ def _slots(quotas: DataFrame, recipe: Recipe) -> DataFrame:
     source's end comes last in every epoch.
     """
     counts = lookup(_shard_counts(quotas, recipe), quotas, "source", null_safe=True).where("earlier < blocks")
+    # Each row is about to become many slots, which adaptive execution can't foresee when it merges small partitions.
+    tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.expr("explode(sequence(earlier, least(earlier + drawn, blocks) - 1))")
-    draws = counts.repartition("shard").withColumn("draw", draw)
+    draws = counts.repartition(tasks, "shard").withColumn("draw", draw)
     draws = draws.selectExpr("*", "draw div per_epoch AS epoch", "draw % per_epoch AS turn")
     draws = draws.withColumn("key", F.xxhash64(F.lit(recipe.seed), "source", "epoch"))
     turn, full_blocks = F.col("turn"), F.expr(f"source_size div {recipe.block_words}")
