@@ -66,37 +66,38 @@ def append_unseen_sales(
     mart.append(rows, run_time, rentals=arrivals.now)
 
 
-def _sales_to_compare(seen: Landing, mart: Table) -> tuple[DataFrame, dict]:
-    """The rentals that new rows can have changed, with their payments, and the counts to note for the next load."""
+def _as_first_loaded(rentals: DataFrame, latest_payments: DataFrame, run_time: datetime) -> DataFrame:
+    """The mart rows that landed rentals would get if none of them were stored yet."""
+    latest = latest_per_key(rentals, "rental_id", ("customer_id", "staff_id", "return_date"))
+    sales, today = with_date_keys(with_payments(latest, latest_payments), absent=None), F.lit(run_time.date())
+    stamps = {"first_loaded_on": today, "last_changed_on": today, "revisions": F.lit(0)}
+    return sales.select("rental_id", *RESTATED_VALUES).withColumns(stamps)
+
+
+def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
+    """Insert new rentals and replace those whose values differ, counting each replacement as a revision.
+
+    Only the rentals are compared that have a new row, or that any version of a payment with a new row names.
+    """
+    if mart.has_load(run_time):
+        return
+    seen = landing.extracted_before(run_time)
     rentals, payments = seen.rows("raw_rental"), seen.rows("raw_payment")
     rented, paid = Arrivals.of(rentals, mart.note("rentals")), Arrivals.of(payments, mart.note("payments"))
     if mart.is_blank():
-        payments = latest_per_key(payments, "payment_id", PAYMENT_COLUMNS)
+        rows = _as_first_loaded(rentals, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS), run_time)
     else:
         named = all_versions_where(payments, "payment_id", paid.may_be_new).select("rental_id")
         touched = materialize(rentals.where(rented.may_be_new).select("rental_id").union(named).dropna().distinct())
-        rentals, payments = with_keys(rentals, touched), latest_naming(payments, "payment_id", touched, PAYMENT_COLUMNS)
-    sales = with_payments(latest_per_key(rentals, "rental_id", ("customer_id", "staff_id", "return_date")), payments)
-    return sales, {"rentals": rented.now, "payments": paid.now}
-
-
-def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
-    """Insert new rentals and replace those whose values differ, counting each replacement as a revision."""
-    if mart.has_load(run_time):
-        return
-    today = F.lit(run_time.date())
-    sales, counts = _sales_to_compare(landing.extracted_before(run_time), mart)
-    rows = with_date_keys(sales, absent=None).select("rental_id", *RESTATED_VALUES)
-    rows = rows.withColumns({"first_loaded_on": today, "last_changed_on": today, "revisions": F.lit(0)})
-    if not mart.is_blank():
-        changed = beside_stored(rows, mart.read(), "rental_id").where(differs_exactly("stored", RESTATED_VALUES))
-        rows = changed.withColumns(
-            {
-                "first_loaded_on": F.coalesce("stored.first_loaded_on", "first_loaded_on"),
-                "revisions": F.expr("coalesce(stored.revisions + 1, 0)"),
-            }
-        ).drop("stored")
-    mart.merge(rows, "rental_id", run_time, **counts)
+        theirs = latest_naming(payments, "payment_id", touched, PAYMENT_COLUMNS)
+        sales = _as_first_loaded(with_keys(rentals, touched), theirs, run_time)
+        pairs = beside_stored(sales, mart.matching(touched), "rental_id")
+        history = {
+            "first_loaded_on": F.coalesce("stored.first_loaded_on", "first_loaded_on"),
+            "revisions": F.expr("coalesce(stored.revisions + 1, 0)"),
+        }
+        rows = pairs.where(differs_exactly("stored", RESTATED_VALUES)).withColumns(history).drop("stored")
+    mart.merge(rows, "rental_id", run_time, rentals=rented.now, payments=paid.now)
 
 
 def mart_fact_sale_append(
