@@ -40,7 +40,7 @@ ODD_TEXTS = {
     0: "",
     1: " \t\r\n\n\x0b\x0c",
     2: "one",
-    3: "É é \U0001f600  \x00 end\r\nend\r\n",
+    3: "É\xa0é \U0001f600\u2028 \x00 end\r\nend\r\n",
     4: prose(1, 150),
     5: prose(1, 150),
     6: "a" * 3000,

@@ -14,7 +14,7 @@ PARTS = ["a", "b.c", "@", "_", ".", "-", " ", "+", "(", "1", "255", "256", "0007
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*PARTS, " at ", " dot ", "five ", "​"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from([*PARTS, " at ", " dot ", "five ", "\u200b"]), max_size=25).map("".join))
 def test_plain_spans_are_exactly_those_of_the_patterns(text):
     assert [span[:3] for span in spans_in(text) if not span.disguised] == brute_force.plain_identifiers(text)
 
@@ -26,7 +26,7 @@ def test_plain_spans_are_exactly_those_of_the_patterns(text):
         ("email", "jo dot doe AT mail.example DOT org"),
         ("email", "jo @ example . org"),
         ("email", "ｊｏ＠ехаmple．org"),
-        ("email", "ﬁn​@​example.oﬀ"),
+        ("email", "ﬁn\u200b@\u200bexample.oﬀ"),
         ("ip", "one nine two dot zero dot 2 dot seven"),
         ("ip", "192[.]0[.]2[.]7"),
         ("ip", "١٩٢.٠.٢.٧"),
@@ -36,7 +36,7 @@ def test_plain_spans_are_exactly_those_of_the_patterns(text):
     ],
 )
 def test_a_disguise_is_traced_back_to_its_own_characters(kind, disguise):
-    text = f"\U0001f600 ﬃ two​ words:\n{disguise}; nine"
+    text = f"\U0001f600 ﬃ two\u200b words:\n{disguise}; nine"
     assert [(span.kind, text[span.start : span.end], span.disguised) for span in spans_in(text)] == [
         (kind, disguise, True)
     ]
