@@ -25,9 +25,11 @@ from tillhouse.llm.occurrences import map_with_counts, run_starts
 from tillhouse.llm.steps import map_rows, settle, settled
 from tillhouse.llm.suffix_array import longest_repeats
 from tillhouse.operators.joins import lookup
+from tillhouse.runtime import spread
 
 # So many phrases in a row are at least a window long, so the suffixes need be sorted no deeper.
 PHRASES_PER_WINDOW = 9
+WINDOWS_PER_ROW = 4096
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -50,8 +52,9 @@ class Windows:
         """The anchor of the window at each position, also of those that run over the end."""
         width = min(8, self.size - self.choices + 1)
         grams = np.ndarray(len(data) - width + 1, "<u8", data + bytes(8), strides=(1,)) << 64 - 8 * width
-        lowest = (grams ^ grams >> 29) * 0x9E3779B97F4A7C15 >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
-        covered = 1
+        hashes = (grams ^ grams >> 29) * 0x9E3779B97F4A7C15 >> 32
+        # With the position below the hash, a sliding minimum finds both. Each pass doubles the range that it covers.
+        lowest, covered = hashes << 32 | np.arange(len(grams), dtype=np.uint64), 1
         while step := min(covered, self.choices - covered):
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
         return lowest.astype(np.uint32)
@@ -73,7 +76,8 @@ class Windows:
 
     def covered(self, chosen: np.ndarray) -> list[tuple[int, int]]:
         """The bytes that each run of chosen windows covers."""
-        edges = np.flatnonzero(np.diff(chosen, prepend=False, append=False)).reshape(-1, 2).tolist()
+        framed = np.concatenate(([False], chosen, [False]))
+        edges = (framed[1:] != framed[:-1]).nonzero()[0].reshape(-1, 2).tolist()
         return [(first, beyond - 1 + self.size) for first, beyond in edges]
 
     def inside(self, spans: Iterable[tuple[int, int]], length: int) -> np.ndarray:
@@ -142,18 +146,21 @@ def _phrase_repeats(stretches: DataFrame, windows: Windows) -> DataFrame:
 
 def _lone_windows(assessed: DataFrame, windows: Windows) -> DataFrame:
     """The starts of the windows with an open seed that occur only once, as a list ``lone`` for each stretch."""
+    size = windows.size
 
     def hashed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for string, data, runs in rows:
             lengths = windows.runs(data)[1]
-            for end, length in zip(lengths.cumsum()[runs].tolist(), lengths[runs].tolist()):
-                digests = b"".join([xxh3_128_digest(data[at : at + windows.size]) for at in range(end - length, end)])
-                yield string, end - length, *np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
+            for start, end in windows.covered(np.repeat(np.bincount(runs, minlength=len(lengths)) > 0, lengths)):
+                starts = range(start, end - size + 1)
+                for part in (starts[at : at + WINDOWS_PER_ROW] for at in range(0, len(starts), WINDOWS_PER_ROW)):
+                    digests = b"".join([xxh3_128_digest(data[at : at + size]) for at in part])
+                    yield string, part.start, *np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
 
     seeds = assessed.select("string", F.posexplode("seeds").alias("run", "seed"))
     wanted = lookup(seeds, assessed.select(F.explode("open_seeds").alias("seed")).distinct(), "seed", "left_semi")
     runs = assessed.select("string", "data").join(wanted.groupBy("string").agg(F.collect_list("run")), "string")
-    digests = map_rows(runs, hashed, "string long, first int, high array<long>, low array<long>")
+    digests = map_rows(spread(runs), hashed, "string long, first int, high array<long>, low array<long>")
     each = digests.selectExpr("string", "first", "posexplode(arrays_zip(high, low)) AS (step, digest)")
     counted = each.groupBy("digest.high", "digest.low").agg(
         F.count("*").alias("copies"), F.max("string").alias("string"), F.expr("max(first + step) AS start")
