@@ -1,24 +1,36 @@
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tillhouse.llm.fingerprints import CELLS, Sketch, compare_versions, paragraph_digests
+from tillhouse.llm.fingerprints import CELLS, Sketches, compare_versions, paragraph_digests, recover_differences
 
 DIGESTS = st.sets(st.integers(0, 2**64 - 1), max_size=30)
 
 
-@given(DIGESTS, DIGESTS, DIGESTS)
-def test_peeling_recovers_the_true_difference_or_says_that_it_failed(shared, old, new):
-    old, new = old | shared, new | shared
-    assert Sketch.of(old).difference(Sketch.of(new)) in (None, (old - new, new - old))
+def digests_of(text: str) -> set[int]:
+    return set(paragraph_digests(text.encode()).tolist())
 
 
-def test_stored_fingerprints_of_long_texts_show_a_small_edit():
+@given(st.lists(st.tuples(DIGESTS, DIGESTS, DIGESTS), max_size=5))
+def test_peeling_recovers_the_true_difference_of_every_pair(triples):
+    pairs = [(old | shared, new | shared) for shared, old, new in triples]
+    found = recover_differences([tuple(np.fromiter(side, np.uint64) for side in pair) for pair in pairs])
+    assert [(sorted(each.removed.tolist()), sorted(each.added.tolist()), each.shared) for each in found] == [
+        (sorted(old - new), sorted(new - old), len(old & new)) for old, new in pairs
+    ]
+
+
+def test_stored_fingerprints_of_long_texts_show_a_small_edit_and_refuse_a_large_one(spark):
     lines = prose(0, 60_000).split("\n")
-    old, new = (str(Sketch.of(paragraph_digests("\n".join(text)))) for text in (lines, [*lines[1:], "", " fresh "]))
-    assert len(old) == 512
-    assert Sketch.parse(old).difference(Sketch.parse(new)) == (paragraph_digests(lines[0]), paragraph_digests("fresh"))
+    docs = documents(spark, {1: "\n".join(lines), 2: "\n".join([*lines[1:], "", " fresh "]), 3: "fresh"})
+    stored = [row.fingerprint for row in sorted(compare_versions(docs).collect())]
+    old, new, unrelated = map(Sketches.parse, stored)
+    paragraphs, _ = old.differences(new)
+    assert set(map(len, stored)) == {1024}
+    assert (set(paragraphs.removed), set(paragraphs.added)) == (digests_of(lines[0]), digests_of("fresh"))
+    assert old.differences(unrelated) == [None, None]
 
 
 def test_a_large_difference_is_retried_larger(spark):
@@ -26,8 +38,15 @@ def test_a_large_difference_is_retried_larger(spark):
     docs = documents(spark, {1: old}).withColumn("later", F.lit(new))
     found = compare_versions(docs, "later").first().later
     assert found.likeness == 0.25 and found.cells > 300 > CELLS
-    assert {int(digest, 16) for digest in found.removed} == paragraph_digests(old) - paragraph_digests(new)
-    assert {int(digest, 16) for digest in found.added} == paragraph_digests(new) - paragraph_digests(old)
+    assert {int(digest, 16) for digest in found.removed} == digests_of(old) - digests_of(new)
+    assert {int(digest, 16) for digest in found.added} == digests_of(new) - digests_of(old)
+
+
+def test_an_edit_of_the_only_paragraph_leaves_its_other_clauses_alike(spark):
+    versions = {"edited": F.lit("One, two. Three; five!"), "unrelated": F.lit("Six, seven.")}
+    found = compare_versions(documents(spark, {1: "One, two. Three; four!"}).withColumns(versions), *versions).first()
+    assert (found.edited.likeness, found.unrelated.likeness) == (3 / 7, 0)
+    assert len(found.edited.removed) == len(found.edited.added) == 1
 
 
 def test_odd_rows_against_themselves_and_against_null(odd):

@@ -3,108 +3,170 @@
 A fingerprint is an invertible Bloom lookup table of paragraph digests (Eppstein et al., "What's the Difference?",
 2011). Subtracting two of them cancels every shared paragraph, however long the texts are, and the rest is peeled off
 cell by cell. If too much differs for the table, both are sketched again at twice the size.
+
+One changed word makes a whole paragraph differ. So a second table of the same kind holds the clauses, and tells a text
+whose paragraphs were all touched from an unrelated one.
 """
 
 import base64
-import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from operator import sub, xor
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.corpus import text_or_empty, texts
-from tillhouse.llm.steps import map_rows
+from tillhouse.llm.corpus import text_or_empty
+from tillhouse.llm.occurrences import run_starts, scrambled
+from tillhouse.llm.steps import ROWS_IN_FLIGHT, map_rows
 
 # A digest lies in one cell of each of these parts of the table.
 PARTS = 3
 CELLS = 24
 # A cell: how many digests it holds, their exclusive or, and that of their checksums.
-CELL = "<iQI"
+CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("checksum", "<u4")])
+
+CLAUSE_ENDS = b".,;:!?"
+CLAUSES_TO_LINES = bytes.maketrans(CLAUSE_ENDS, b"\n" * len(CLAUSE_ENDS))
 
 COMPARISON = "struct<fingerprint: string, likeness: double, removed: array<string>, added: array<string>, cells: long>"
 
 
 class Difference(NamedTuple):
-    """The digests of the paragraphs that only the old version has, and only the new one."""
+    """The digests that only the old version has, those that only the new one has, and how many are ``shared``.
+
+    They were recovered from a table of so many ``cells``.
+    """
 
-    removed: set[int]
-    added: set[int]
+    removed: np.ndarray
+    added: np.ndarray
+    shared: int
+    cells: int
 
 
-def paragraph_digests(text: str) -> set[int]:
+def paragraph_digests(text: bytes) -> np.ndarray:
     """The digests of a text's distinct paragraphs: its lines that aren't blank, without surrounding white space."""
-    return {xxh3_64_intdigest(paragraph) for line in text.encode().split(b"\n") if (paragraph := line.strip())}
+    paragraphs = filter(None, map(bytes.strip, text.split(b"\n")))
+    return np.fromiter(set(map(xxh3_64_intdigest, paragraphs)), np.uint64)
+
+
+def clause_digests(text: bytes) -> np.ndarray:
+    """The digests of the distinct pieces into which ASCII punctuation cuts a text's paragraphs."""
+    return paragraph_digests(text.translate(CLAUSES_TO_LINES))
+
 
+# What the tables of a fingerprint hold.
+LEVELS = paragraph_digests, clause_digests
 
-def _hashes(digest: int) -> tuple[int, ...]:
-    """A digest's checksum, and a number for each part of the table."""
-    return struct.unpack("<4I", xxh3_128_digest(digest.to_bytes(8, "little")))
+
+def _checksums(digests: np.ndarray) -> np.ndarray:
+    return scrambled(digests).astype(np.uint32)
 
 
 @dataclass
-class Sketch:
-    counts: list[int]
-    digests: list[int]
-    checksums: list[int]
+class Sketches:
+    """Tables of ``cells`` cells each, laid end to end so that all are filled and peeled at once."""
+
+    cells: int
+    counts: np.ndarray
+    digests: np.ndarray
+    checksums: np.ndarray
 
     @classmethod
-    def of(cls, digests: Iterable[int], cells: int = CELLS) -> "Sketch":
-        sketch = cls([0] * cells, [0] * cells, [0] * cells)
-        for digest in digests:
-            sketch._add(digest, 1)
-        return sketch
+    def of(cls, sets: Sequence[np.ndarray], cells: int = CELLS) -> "Sketches":
+        """A table for each set of digests."""
+        sketches = cls(cells, *(np.zeros(len(sets) * cells, CELL[name]) for name in CELL.names))
+        tables, digests = np.arange(len(sets)).repeat(list(map(len, sets))), np.concatenate(sets)
+        sketches._add(sketches._places(tables, digests), digests, np.ones(len(digests), np.int32))
+        return sketches
 
     @classmethod
-    def parse(cls, fingerprint: str) -> "Sketch":
-        return cls(*map(list, zip(*struct.iter_unpack(CELL, base64.b64decode(fingerprint)))))
-
-    def __str__(self) -> str:
-        cells = zip(self.counts, self.digests, self.checksums)
-        return base64.b64encode(b"".join(struct.pack(CELL, *cell) for cell in cells)).decode()
-
-    def _add(self, digest: int, sign: int) -> list[int]:
-        checksum, *numbers = _hashes(digest)
-        width = len(self.counts) // PARTS
-        cells = [part * width + number % width for part, number in enumerate(numbers)]
-        for cell in cells:
-            self.counts[cell] += sign
-            self.digests[cell] ^= digest
-            self.checksums[cell] ^= checksum
-        return cells
-
-    def difference(self, new: "Sketch") -> Difference | None:
-        """What changed from this sketch to another of its size, or None if that is too much to recover."""
-        left = Sketch(
-            list(map(sub, self.counts, new.counts)),
-            list(map(xor, self.digests, new.digests)),
-            list(map(xor, self.checksums, new.checksums)),
-        )
-        found, waiting = Difference(set(), set()), list(range(len(left.counts)))
-        while waiting:
-            cell = waiting.pop()
-            sign, digest = left.counts[cell], left.digests[cell]
-            if abs(sign) == 1 and _hashes(digest)[0] == left.checksums[cell]:
-                if digest in found.removed or digest in found.added:
-                    return None
-                (found.removed if sign > 0 else found.added).add(digest)
-                waiting += left._add(digest, -sign)
-        return None if any(left.counts) or any(left.digests) or any(left.checksums) else found
-
-
-def _compare(old: set[int], old_sketch: Sketch, new_text: str) -> tuple:
-    new, cells = paragraph_digests(new_text), len(old_sketch.counts)
-    fingerprint = Sketch.of(new, cells)
-    found = old_sketch.difference(fingerprint)
-    while found is None:
+    def parse(cls, fingerprint: str) -> "Sketches":
+        """The tables of a stored fingerprint: that of the paragraphs, and that of the clauses."""
+        cells = np.frombuffer(base64.b64decode(fingerprint), CELL)
+        return cls(len(cells) // len(LEVELS), *(cells[name] for name in CELL.names))
+
+    def fingerprints(self) -> list[str]:
+        """The tables as text, those of one document's levels together."""
+        cells = np.rec.fromarrays([self.counts, self.digests, self.checksums], CELL).view(np.ndarray)
+        return [base64.b64encode(tables.tobytes()).decode() for tables in cells.reshape(-1, len(LEVELS) * self.cells)]
+
+    def differences(self, new: "Sketches") -> list[Difference | None]:
+        """What changed from each table to its counterpart, or None where that is too much to recover."""
+        subtracted = self.counts - new.counts, self.digests ^ new.digests, self.checksums ^ new.checksums
+        left = Sketches(self.cells, *subtracted)
+        signs, peeled = (column.reshape(-1, self.cells) for column in left._peel())
+        stuck = np.any([left.counts, left.digests, left.checksums], axis=0).reshape(-1, self.cells).any(axis=1)
+        shared = self.counts.reshape(-1, self.cells).sum(axis=1) // PARTS - (signs > 0).sum(axis=1)
+        return [
+            None if failed else Difference(digests[sides > 0], digests[sides < 0], both, self.cells)
+            for failed, digests, sides, both in zip(stuck, peeled, signs, shared.tolist())
+        ]
+
+    def _places(self, tables: np.ndarray, digests: np.ndarray) -> np.ndarray:
+        """The cells of digests in their tables, a row for each part."""
+        width, parts = self.cells // PARTS, np.arange(PARTS, dtype=np.uint64)[:, None]
+        return tables * self.cells + (parts * width + scrambled(digests + 1 + parts) % width).astype(np.intp)
+
+    def _add(self, places: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
+        checksums = _checksums(digests)
+        for cells in places:
+            np.add.at(self.counts, cells, signs)
+            np.bitwise_xor.at(self.digests, cells, digests)
+            np.bitwise_xor.at(self.checksums, cells, checksums)
+
+    def _hold_one(self, cells: np.ndarray) -> np.ndarray:
+        return (abs(self.counts[cells]) == 1) & (_checksums(self.digests[cells]) == self.checksums[cells])
+
+    def _peel(self) -> tuple[np.ndarray, np.ndarray]:
+        """Take out digests while any is alone in a cell, and return the sign and the digest that each cell gave."""
+        signs, peeled = np.zeros_like(self.counts), np.zeros_like(self.digests)
+        waiting = np.flatnonzero(self.counts)
+        while len(waiting):
+            lone = np.sort(waiting[self._hold_one(waiting) & (signs[waiting] == 0)])
+            lone = lone[run_starts(lone)]
+            places = self._places(lone // self.cells, self.digests[lone])
+            # A digest that is alone in several of its cells is taken from the first.
+            is_first = places[self._hold_one(places).argmax(axis=0), np.arange(len(lone))] == lone
+            lone, places = lone[is_first], places[:, is_first]
+            signs[lone], peeled[lone] = self.counts[lone], self.digests[lone]
+            self._add(places, peeled[lone], -signs[lone])
+            waiting = places.ravel()
+        return signs, peeled
+
+
+def recover_differences(pairs: Sequence[tuple[np.ndarray, np.ndarray]], cells: int = CELLS) -> list[Difference]:
+    """The difference of each old and new set of digests, from the smallest tables that peel."""
+    found = [None] * len(pairs)
+    while unsolved := [number for number, difference in enumerate(found) if difference is None]:
+        old, new = (Sketches.of(sets, cells) for sets in zip(*(pairs[number] for number in unsolved)))
+        for number, difference in zip(unsolved, old.differences(new)):
+            found[number] = difference
         cells *= 2
-        found = Sketch.of(old, cells).difference(Sketch.of(new, cells))
-    size = sum(old_sketch.counts) // PARTS
-    likeness = (size - len(found.removed)) / (size + len(found.added)) if size or found.added else 1.0
-    return str(fingerprint), likeness, *([f"{digest:016x}" for digest in sorted(side)] for side in found), cells
+    return found
+
+
+def _comparison(fingerprint: str, paragraphs: Difference, clauses: Difference) -> tuple:
+    shared = paragraphs.shared + clauses.shared
+    differing = sum(len(level.removed) + len(level.added) for level in (paragraphs, clauses))
+    likeness = shared / (shared + differing) if differing else 1.0
+    removed, added = ([f"{digest:016x}" for digest in sorted(side.tolist())] for side in paragraphs[:2])
+    return fingerprint, likeness, removed, added, paragraphs.cells
+
+
+def _compare_rows(rows: list[tuple], cells: int) -> Iterator[tuple]:
+    """Replace the texts that end each row by the fingerprint of the first, and its comparisons with the others."""
+    *columns, by_row = zip(*rows)
+    old, *versions = ([level(text) for text in column for level in LEVELS] for column in zip(*by_row))
+    columns.append(Sketches.of(old, cells).fingerprints())
+    for new in versions:
+        found = recover_differences(list(zip(old, new)), cells)
+        by_level = (found[level :: len(LEVELS)] for level in range(len(LEVELS)))
+        columns.append(map(_comparison, Sketches.of(new, cells).fingerprints(), *by_level))
+    return zip(*columns)
 
 
 def compare_versions(docs: DataFrame, *versions: str, carry: Iterable[str] = (), cells: int = CELLS) -> DataFrame:
@@ -112,22 +174,21 @@ def compare_versions(docs: DataFrame, *versions: str, carry: Iterable[str] = (),
 
     Returns ``doc_id``, the columns ``carry``, ``fingerprint``, and under each version's name a struct: its own
     ``fingerprint``, the paragraph digests ``removed`` and ``added``, the table's ``cells`` at which they were
-    recovered, and the ``likeness``, which is the share of all their paragraphs that both have.
+    recovered, and the ``likeness``, which is the share of all their paragraphs and clauses that both have.
 
-    Equal texts have equal fingerprints. Null is the empty text, and two texts without paragraphs are wholly alike.
-    Every row gets a result, also a repeated one or one without an id. An empty table gives none, and other columns
-    are ignored.
+    Equal texts have equal fingerprints, and very long ones no longer fingerprints than others. Null is the empty text,
+    and two texts without paragraphs are wholly alike. Every row gets a result, also a repeated one or one without an
+    id. An empty table gives none, and other columns are ignored.
     """
     if cells < PARTS or cells % PARTS:
         raise ValueError(f"the cells must divide into {PARTS} parts")
-    given = texts(docs, F.array(*map(text_or_empty, versions)).cast("array<string>"), *carry)
-    kept = [f"`{name}` {kind}" for name, kind in given.dtypes[3:]]
-    columns = ["doc_id long", *kept, "fingerprint string", *(f"`{name}` {COMPARISON}" for name in versions)]
+    all_texts = F.array(*map(text_or_empty, ["text", *versions])).cast("array<binary>")
+    given = docs.select(F.col("doc_id").cast("long"), *carry, all_texts)
+    kept = [f"`{name}` {kind}" for name, kind in given.dtypes[:-1]]
+    columns = [*kept, "fingerprint string", *(f"`{name}` {COMPARISON}" for name in versions)]
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, others, *carried in rows:
-            digests = paragraph_digests(text)
-            sketch = Sketch.of(digests, cells)
-            yield doc_id, *carried, str(sketch), *(_compare(digests, sketch, other) for other in others)
+        while some := list(islice(rows, ROWS_IN_FLIGHT)):
+            yield from _compare_rows(some, cells)
 
     return map_rows(given, compare, ", ".join(columns))
