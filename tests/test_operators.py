@@ -16,7 +16,7 @@ from tillhouse.functions.dates import Period
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.history import Dimension, versions_from_log
 from tillhouse.operators.latest import latest_per_key, latest_where
-from tillhouse.operators.ranking import number_rows, with_rank, with_surrogate_key
+from tillhouse.operators.ranking import number_rows, percentiles, with_rank, with_surrogate_key
 from tillhouse.operators.timelines import lookup_as_of, with_neighbours, with_running_total
 from tillhouse.quality.history_audit import audit_history
 
@@ -61,7 +61,16 @@ def test_tiles_and_percentiles_equal_those_of_a_single_sort(spark, count):
     tiles = rows.select("id", F.ntile(10).over(Window.orderBy("value", "id")))
     assert rows_of(numbered.rows.select("id", numbered.tile(10))) == rows_of(tiles)
     deciles = statistics.quantiles(values, n=10, method="inclusive") if count > 1 else values * 9
-    assert numbered.percentiles("value", [Decimal(n) / 10 for n in range(1, 10)]) == deciles
+    assert percentiles(rows, "value", [Decimal(n) / 10 for n in range(1, 10)]) == deciles
+
+
+def test_percentiles_tell_apart_huge_amounts_that_differ_by_cents_and_skip_nulls(spark):
+    pick = random.Random(0)
+    values = [Decimal(pick.choice([-1, 1]) * 10**17 + pick.randrange(10 ** (n % 14))) / 100 for n in range(200)]
+    rows = frame(spark, [(value,) for value in (*values, None, None)], "value decimal(18,2)")
+    quintiles = [min(values), *statistics.quantiles(values, n=5, method="inclusive"), max(values)]
+    assert percentiles(rows, "value", [Decimal(n) / 5 for n in range(6)]) == quintiles
+    assert percentiles(rows.where("value IS NULL"), "value", [Decimal("0.5")]) == [None]
 
 
 def test_unordered_keys_have_no_gaps_across_empty_partitions(spark):

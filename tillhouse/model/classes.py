@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money, or_zero, total
-from tillhouse.operators.ranking import Numbered, number_rows
+from tillhouse.operators.ranking import Numbered, number_rows, percentiles
+from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 
 ClassRule = Callable[[DataFrame, DataFrame], DataFrame]
@@ -43,10 +44,10 @@ def _with_spend(customers: DataFrame, payers: DataFrame) -> DataFrame:
     return customers.join(payers.drop("position"), "customer_id", "left").withColumn("spend", money(or_zero("spend")))
 
 
-def _by_thresholds(customers: DataFrame, payers: Numbered, gold: Decimal | None, silver: Decimal | None) -> DataFrame:
+def _by_thresholds(customers: DataFrame, payers: DataFrame, gold: Decimal | None, silver: Decimal | None) -> DataFrame:
     label = "CASE WHEN spend >= gold_from THEN 'Gold' WHEN spend >= silver_from THEN 'Silver' ELSE 'Bronze' END"
     return (
-        _with_spend(customers, payers.rows)
+        _with_spend(customers, payers)
         .withColumns({"gold_from": money(F.lit(gold)), "silver_from": money(F.lit(silver))})
         .withColumn("customer_class", F.expr(label))
     )
@@ -56,8 +57,8 @@ def by_percentile(
     customers: DataFrame, spend: DataFrame, gold: Decimal = GOLD_QUANTILE, silver: Decimal = SILVER_QUANTILE
 ) -> DataFrame:
     """Class by exact, interpolated percentiles of spend, rounded to cents."""
-    payers = number_rows(spend, "spend", "customer_id")
-    exact = payers.percentiles("spend", (gold, silver))
+    payers = materialize(spend)
+    exact = percentiles(payers, "spend", (gold, silver))
     return _by_thresholds(customers, payers, *(value and value.quantize(CENT, ROUND_HALF_UP) for value in exact))
 
 
@@ -66,7 +67,7 @@ def by_threshold(customers: DataFrame, spend: DataFrame, gold: int = 1, silver:
     payers = _from_highest(spend)
     positions = [payers.tile_end(decile, DECILES) - 1 for decile in (gold, silver)]
     lowest = payers.values_at("spend", positions)
-    return _by_thresholds(customers, payers, *(lowest.get(position) for position in positions))
+    return _by_thresholds(customers, payers.rows, *(lowest.get(position) for position in positions))
 
 
 def by_decile(customers: DataFrame, spend: DataFrame, gold: int = 1, silver: int = 4) -> DataFrame:

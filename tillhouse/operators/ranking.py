@@ -1,11 +1,13 @@
 """Row numbers, tiles, percentiles and ranks over a whole table, without sorting it in one task."""
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 from itertools import accumulate
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from tillhouse.runtime import checkpoint, materialize
 # monotonically_increasing_id() keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
 
+# A decimal of 38 digits doubles 127 times either side of zero, which bounds the bands of a histogram.
+_BANDS_PER_DOUBLING = 128
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -28,17 +33,6 @@ class Numbered:
         """The column's value at each of a few positions."""
         return dict(self.rows.where(F.col("position").isin(*positions)).select("position", column).collect())
 
-    def percentiles(self, column: str, fractions: Sequence[Decimal]) -> list[Decimal | None]:
-        """Exact percentiles of a decimal column that ascends with the position, linearly interpolated."""
-        if not self.count:
-            return [None] * len(fractions)
-        places = [divmod(fraction * (self.count - 1), 1) for fraction in fractions]
-        values = self.values_at(column, {int(below) + step for below, _ in places for step in (0, 1)})
-        return [
-            values[below] + weight * (values[below + 1] - values[below]) if weight else values[below]
-            for below, weight in places
-        ]
-
     def tile_end(self, tile: int, tiles: int) -> int:
         """How many rows the tiles 1 to ``tile`` hold when sizes differ by at most one, larger ones first."""
         size, larger = divmod(self.count, tiles)
@@ -66,6 +60,59 @@ def number_rows(rows: DataFrame, *order: Column | str) -> Numbered:
     return Numbered(counted.withColumn("position", start + index), sum(sizes.values()))
 
 
+class _Band(NamedTuple):
+    """The values from ``lowest`` to ``highest``, which follow ``start`` smaller ones."""
+
+    start: int
+    lowest: Decimal
+    highest: Decimal
+
+
+def _histogram(values: DataFrame) -> tuple[list[_Band], int]:
+    """Count ``value`` in bands that widen with the distance from ``origin``. Returns them in order, and the rows.
+
+    The rows of one ``start`` are a run of the sorted values that begins at that position.
+    """
+    steps = F.expr(f"double(value - origin) * 1e{values.schema['value'].dataType.scale}")
+    band = F.floor(F.signum(steps) * F.log2(1 + F.abs(steps)) * _BANDS_PER_DOUBLING)
+    # Subtraction rounds the widest decimals, so the origin is told from its neighbours by comparison.
+    tally = values.groupBy("start", band, F.expr("value > origin")).agg(F.min("value"), F.max("value"), F.count("*"))
+    bands, counted = [], {}
+    for start, *_, lowest, highest, rows in sorted(tally.collect()):
+        bands.append(_Band(start + counted.setdefault(start, 0), lowest, highest))
+        counted[start] += rows
+    return bands, sum(counted.values())
+
+
+def _band_at(bands: list[_Band], position: int) -> _Band:
+    return bands[bisect_right(bands, position, key=lambda band: band.start) - 1]
+
+
+def percentiles(rows: DataFrame, column: str, fractions: Sequence[Decimal]) -> list[Decimal | None]:
+    """Exact percentiles of a decimal column, linearly interpolated. Nulls are left out; no values give None.
+
+    Nothing is sorted. A histogram tells which band holds each wanted position, and such bands are counted again more
+    finely until they hold one value. ``rows`` is read once for each of these passes: twice for everyday amounts.
+    """
+    values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
+
+    def within(band: _Band) -> DataFrame:
+        origin = F.lit(band.lowest).cast(values.schema["value"].dataType)
+        inside = values.where(F.col("value").between(band.lowest, band.highest))
+        return inside.withColumns({"start": F.lit(band.start).cast("long"), "origin": origin})
+
+    bands, count = _histogram(values.selectExpr("value", "0 AS start", "0 AS origin"))
+    if not count:
+        return [None] * len(fractions)
+    places = [divmod(fraction * (count - 1), 1) for fraction in fractions]
+    found = {at: _band_at(bands, at) for below, weight in places for at in (below, below + bool(weight))}
+    while mixed := {at: band for at, band in found.items() if band.lowest != band.highest}:
+        bands, _ = _histogram(reduce(DataFrame.union, map(within, set(mixed.values()))))
+        found |= {at: _band_at(bands, at) for at in mixed}
+    neighbours = ((found[below].lowest, found[below + bool(weight)].lowest, weight) for below, weight in places)
+    return [lower + weight * (upper - lower) for lower, upper, weight in neighbours]
+
+
 def next_key(stored: DataFrame, name: str, first: int = 1) -> Column:
     """The key after the highest stored one, ``first`` if there is none."""
     return stored.selectExpr(f"coalesce(max(`{name}`) + 1, {first})").scalar()
