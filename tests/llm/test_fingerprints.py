@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tillhouse.llm.fingerprints import CELLS, Sketches, compare_versions, paragraph_digests, recover_differences
+from tillhouse.llm.fingerprints import CELLS, Sketches, compare_versions, paragraph_digests, retry_larger
 
 DIGESTS = st.sets(st.integers(0, 2**64 - 1), max_size=30)
 
@@ -13,10 +13,11 @@ def digests_of(text: str) -> set[int]:
     return set(paragraph_digests(text.encode()).tolist())
 
 
-@given(st.lists(st.tuples(DIGESTS, DIGESTS, DIGESTS), max_size=5))
+@given(st.lists(st.tuples(DIGESTS, DIGESTS, DIGESTS), min_size=1, max_size=5))
 def test_peeling_recovers_the_true_difference_of_every_pair(triples):
     pairs = [(old | shared, new | shared) for shared, old, new in triples]
-    found = recover_differences([tuple(np.fromiter(side, np.uint64) for side in pair) for pair in pairs])
+    before, after = ([np.fromiter(digests, np.uint64) for digests in side] for side in zip(*pairs))
+    found = retry_larger(before, after, Sketches.of(before).differences(Sketches.of(after)))
     assert [(sorted(each.removed.tolist()), sorted(each.added.tolist()), each.shared) for each in found] == [
         (sorted(old - new), sorted(new - old), len(old & new)) for old, new in pairs
     ]

@@ -2,7 +2,7 @@
 
 A fingerprint is an invertible Bloom lookup table of paragraph digests (Eppstein et al., "What's the Difference?",
 2011). Subtracting two of them cancels every shared paragraph, however long the texts are, and the rest is peeled off
-cell by cell. If too much differs for the table, both are sketched again at twice the size.
+cell by cell. If too much differs for the table, both are sketched again at four times the size.
 
 One changed word makes a whole paragraph differ. So a second table of the same kind holds the clauses, and tells a text
 whose paragraphs were all touched from an unrelated one.
@@ -26,6 +26,7 @@ from tillhouse.llm.steps import ROWS_IN_FLIGHT, map_rows
 # A digest lies in one cell of each of these parts of the table.
 PARTS = 3
 CELLS = 24
+GROWTH = 4
 # A cell: how many digests it holds, their exclusive or, and that of their checksums.
 CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("checksum", "<u4")])
 
@@ -34,6 +35,8 @@ CLAUSES_TO_LINES = bytes.maketrans(CLAUSE_ENDS, b"\n" * len(CLAUSE_ENDS))
 
 COMPARISON = "struct<fingerprint: string, likeness: double, removed: array<string>, added: array<string>, cells: long>"
 
+Sets = Sequence[np.ndarray]
+
 
 class Difference(NamedTuple):
     """The digests that only the old version has, those that only the new one has, and how many are ``shared``.
@@ -76,7 +79,7 @@ class Sketches:
     checksums: np.ndarray
 
     @classmethod
-    def of(cls, sets: Sequence[np.ndarray], cells: int = CELLS) -> "Sketches":
+    def of(cls, sets: Sets, cells: int = CELLS) -> "Sketches":
         """A table for each set of digests."""
         sketches = cls(cells, *(np.zeros(len(sets) * cells, CELL[name]) for name in CELL.names))
         tables, digests = np.arange(len(sets)).repeat(list(map(len, sets))), np.concatenate(sets)
@@ -99,7 +102,7 @@ class Sketches:
         subtracted = self.counts - new.counts, self.digests ^ new.digests, self.checksums ^ new.checksums
         left = Sketches(self.cells, *subtracted)
         signs, peeled = (column.reshape(-1, self.cells) for column in left._peel())
-        stuck = np.any([left.counts, left.digests, left.checksums], axis=0).reshape(-1, self.cells).any(axis=1)
+        stuck = ((left.counts != 0) | (left.digests != 0) | (left.checksums != 0)).reshape(-1, self.cells).any(axis=1)
         shared = self.counts.reshape(-1, self.cells).sum(axis=1) // PARTS - (signs > 0).sum(axis=1)
         return [
             None if failed else Difference(digests[sides > 0], digests[sides < 0], both, self.cells)
@@ -138,14 +141,14 @@ class Sketches:
         return signs, peeled
 
 
-def recover_differences(pairs: Sequence[tuple[np.ndarray, np.ndarray]], cells: int = CELLS) -> list[Difference]:
-    """The difference of each old and new set of digests, from the smallest tables that peel."""
-    found = [None] * len(pairs)
+def retry_larger(old: Sets, new: Sets, found: Sequence[Difference | None], cells: int = CELLS) -> list[Difference]:
+    """Complete the differences ``found`` at ``cells``, by sketching the unsolved pairs ever larger until they peel."""
+    found = list(found)
     while unsolved := [number for number, difference in enumerate(found) if difference is None]:
-        old, new = (Sketches.of(sets, cells) for sets in zip(*(pairs[number] for number in unsolved)))
-        for number, difference in zip(unsolved, old.differences(new)):
+        cells *= GROWTH
+        before, after = (Sketches.of([sets[number] for number in unsolved], cells) for sets in (old, new))
+        for number, difference in zip(unsolved, before.differences(after)):
             found[number] = difference
-        cells *= 2
     return found
 
 
@@ -161,11 +164,13 @@ def _compare_rows(rows: list[tuple], cells: int) -> Iterator[tuple]:
     """Replace the texts that end each row by the fingerprint of the first, and its comparisons with the others."""
     *columns, by_row = zip(*rows)
     old, *versions = ([level(text) for text in column for level in LEVELS] for column in zip(*by_row))
-    columns.append(Sketches.of(old, cells).fingerprints())
+    before = Sketches.of(old, cells)
+    columns.append(before.fingerprints())
     for new in versions:
-        found = recover_differences(list(zip(old, new)), cells)
+        after = Sketches.of(new, cells)
+        found = retry_larger(old, new, before.differences(after), cells)
         by_level = (found[level :: len(LEVELS)] for level in range(len(LEVELS)))
-        columns.append(map(_comparison, Sketches.of(new, cells).fingerprints(), *by_level))
+        columns.append(map(_comparison, after.fingerprints(), *by_level))
     return zip(*columns)
 
 
