@@ -1,5 +1,6 @@
 """Slow and obvious versions of the corpus operators, over a dict of texts by id."""
 
+import math
 import re
 from collections import Counter
 from fractions import Fraction
@@ -13,7 +14,7 @@ def words(text: str | None) -> list[str]:
 
 
 def shingles(text: str | None, width: int) -> frozenset[tuple]:
-    found = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    found = words(_lowered(text))
     return frozenset(tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found))))
 
 
@@ -101,3 +102,63 @@ def surface_counts(text: str | None) -> tuple[int, ...]:
     repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def _lowered(text: str | None) -> str:
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lowered(text))
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-z\u00c0-\u00ff]+", _lowered(text))
+
+
+def spelling_groups(counts: dict[str, int], dominance: int) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and its form's count."""
+    near = {word: [] for word in counts}
+    for one, other in combinations(counts, 2):
+        if abs(len(one) - len(other)) < 2 and len(set(one) ^ set(other)) < 3 and edit_distance(one, other) == 1:
+            near[one].append(other)
+            near[other].append(one)
+    best = {word: min(found, key=lambda other: (-counts[other], other)) for word, found in near.items() if found}
+    forms = {word: form for word, form in best.items() if counts[form] >= dominance * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted((w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items())
+
+
+def best_documents(texts: Texts, items: Texts, k: int) -> list[tuple]:
+    """Each item's id with the rank, id and BM25 score of its best documents."""
+    docs = {doc_id: found for doc_id, text in texts.items() if (found := Counter(terms(text)))}
+    holders = Counter(term for found in docs.values() for term in found)
+    all_terms = sum(found.total() for found in docs.values())
+
+    def score(asked: list[str], found: Counter) -> int:
+        damping = 12 * (75 + 25 * found.total() * len(docs) // all_terms)
+        weights = (math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * holders[term] + 1))) for term in asked)
+        return sum(w * (10**9 * found[term] // (1000 * found[term] + damping)) for w, term in zip(weights, asked))
+
+    result = []
+    for item_id, text in sorted(items.items()):
+        ranked = sorted((-score(terms(text), found), doc_id) for doc_id, found in docs.items())[:k]
+        result += [(item_id, rank, doc_id, -negated) for rank, (negated, doc_id) in enumerate(ranked, 1) if negated]
+    return result
+
+
+def contamination(text: str | None, items: list[tuple], width: int) -> tuple[int, set[int], list[str]]:
+    """A text's number of words, the places of those under a window of an item, and the ids of those items."""
+    found, hit, item_ids = terms(text), set(), set()
+    for item_id, item in items:
+        asked = terms(item)
+        size = min(width, len(asked))
+        windows = {tuple(asked[at : at + size]) for at in range(len(asked) - size + 1) if size}
+        for at in range(len(found) - size + 1):
+            if tuple(found[at : at + size]) in windows:
+                hit.update(range(at, at + size))
+                item_ids.add(item_id)
+    return len(found), hit, sorted(map(str, item_ids - {None}))

@@ -1,16 +1,21 @@
 """Small corpora. All their texts are made up for the tests."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plain_sql import statement_for
+
 SYLLABLES = "ba be di do fu ga ké la mi ño pa ru sa ti vö ze".split()
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """size block shard score words spans digest line number component length start kept next prefix
-    document text_hash _place _band removed_lines n_words fingerprint label is_trusted position""".split()
+    document text_hash _place _band removed_lines n_words fingerprint label is_trusted position found item_id item_ids
+    word n list terms counts hash rank""".split()
 
 
 def prose(seed: int, n_words: int, line_words: int = 12) -> str:
@@ -35,6 +40,12 @@ def documents(spark: SparkSession, texts: dict | Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
+def items(spark: SparkSession, texts: dict | Iterable[tuple]) -> DataFrame:
+    """A benchmark of ``item_id`` and ``text``, with extra columns of clashing names."""
+    extras = (f"'extra' AS `{name}`" for name in ("doc_id", "block", "before", "_band", "score"))
+    return documents(spark, texts).selectExpr("doc_id AS item_id", "text", *extras)
+
+
 ODD_TEXTS = {
     -5: None,
     0: "",
@@ -61,5 +72,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def stated_rows(query: Callable, folder: Path) -> list[tuple]:
+    """What the query's plain SQL statement gives for a corpus, in order."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return in_order(connection.sql(statement_for(query)).fetchall())
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -24,6 +24,10 @@ def read_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/labels.parquet")
 
 
+def read_benchmark(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

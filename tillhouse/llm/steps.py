@@ -1,11 +1,14 @@
 """Kinds of step that several operators take: Python over Arrow batches, written results, joins and sums."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from itertools import chain, islice
+from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,9 @@ ROWS_IN_FLIGHT = 256
 TILE_ROWS = 256
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, how many writes need that setting now, and what it was before them.
+_RELEASING: dict[SparkSession, tuple[int, str]] = {}
+_SETTING_LOCK = Lock()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -46,18 +52,46 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]]
     return rows.mapInArrow(run, schema)
 
 
+class _ByValue:
+    """Pickles as the object that it holds, together with the code of its classes."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package to executors on which the package may not be installed."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so the first of several threads turns it on and the last puts it back."""
+    with _SETTING_LOCK:
+        users, before = _RELEASING.get(spark) or (0, spark.conf.get(RELEASE_SHUFFLES))
+        _RELEASING[spark] = users + 1, before
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            users, before = _RELEASING.pop(spark)
+            if users > 1:
+                _RELEASING[spark] = users - 1, before
+            else:
+                spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffles that led to them at once.
 
     Left to garbage collection, each corpus-sized shuffle would stay on disk while the next ones are written.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, path)
-    finally:
-        settings.set(RELEASE_SHUFFLES, before)
 
 
 def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
