@@ -1,14 +1,17 @@
 import hashlib
 import random
-from os.path import commonprefix
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose, reworded, tuples
 from tests.support.sources import frame
+from tillhouse.llm import window_order
 from tillhouse.llm.passage_dedup import remove_repeated_passages, summarise_removals
-from tillhouse.llm.suffix_array import longest_repeats, suffix_array
+from tillhouse.llm.suffix_array import suffix_array
+from tillhouse.llm.window_order import PHRASES_PER_WINDOW, Sampling
 
 STRINGS = [[7] * 14, [1, 2] * 6, [1, 2] * 6, [3], *(random.Random(n).choices([-1, 0, 1], k=n) for n in range(20, 26))]
 SUFFIXES = {(string, at): symbols[at:] for string, symbols in enumerate(STRINGS) for at in range(len(symbols))}
@@ -34,15 +37,30 @@ def test_suffixes_are_sorted_to_their_ends(symbols):
     assert [SUFFIXES[row[1:]] for row in found] == sorted(SUFFIXES.values())
 
 
-def test_longest_repeats_up_to_a_depth(symbols):
-    def shared(place: tuple) -> int:
-        return max(len(commonprefix([SUFFIXES[place][:3], SUFFIXES[other]])) for other in SUFFIXES if other != place)
+def test_suffixes_are_sorted_up_to_a_depth(symbols):
+    found = tuples(suffix_array(symbols, 3), "position", "string", "at")
+    assert [SUFFIXES[row[1:]][:3] for row in found] == sorted(suffix[:3] for suffix in SUFFIXES.values())
 
-    assert tuples(longest_repeats(symbols, 3)) == [(*place, shared(place)) for place in SUFFIXES if shared(place)]
+
+@given(st.integers(1, 60), st.lists(st.sampled_from([b"a", b"ab", b"a" * 30, b"cab" * 9, b"\xff"]), max_size=40))
+def test_phrases_sort_as_the_bytes_do_and_every_window_has_a_sample(size, parts):
+    data, sampling = b"".join(parts) + bytes(size), Sampling(size)
+    samples, phrases = sampling.samples(data), list(sampling.phrases(data))
+    order = sorted(range(len(samples)), key=lambda at: phrases[at : at + PHRASES_PER_WINDOW])
+    windows = [data[samples[at] : samples[at] + size] for at in order]
+    assert windows == sorted(windows)
+    assert all(any(0 <= sample - at <= size // 2 for sample in samples) for at in range(len(data) - size + 1))
+
+
+def test_nothing_is_removed_but_by_the_suffix_array(spark, monkeypatch):
+    monkeypatch.setattr(window_order, "suffix_array", lambda rows, _: rows.selectExpr("*", "0L AS position").limit(0))
+    removed = remove_repeated_passages(documents(spark, {1: "same text", 2: "same text", 3: "the same tune"}), 4)
+    assert tuples(removed, "spans") == [([],)] * 3
 
 
 @pytest.mark.parametrize(("size", "letters"), [(2, "abcdefghijklmnopqrstuvwxyzé"), (20, "aaaaab")])
-def test_chance_repeats_of_short_windows(spark, size, letters):
+def test_chance_repeats_of_short_windows_across_many_blocks(spark, monkeypatch, size, letters):
+    monkeypatch.setattr(window_order, "BLOCK_SAMPLES", 50)
     pick = random.Random(size)
     texts = {doc_id: "".join(pick.choices(letters, k=pick.randint(0, 20 * size))) for doc_id in range(30)}
     assert_as_brute_force(documents(spark, texts), texts, size)

@@ -1,13 +1,9 @@
 """Remove every passage of a given length in bytes that occurs more than once in the corpus, using a suffix array.
 
-Sorting a suffix for every byte would shuffle the corpus a hundred times over. Three things keep the work near its size
-and the result exact. A *window* here is any string of the given length.
-
-1. Each window has an anchor that its content alone decides, and a *seed*: most of its bytes, from the anchor on. Only
-   *stretches* of windows whose seeds recur go on, and equal stretches only once.
-2. The stretches are cut into phrases at anchors, so equal text gives equal phrases. The suffix array is built over
-   the phrases, and its neighbours' common prefixes are the repeats, to the nearest phrase.
-3. The windows at the edges of those repeats are compared one by one with all windows that have the same seed.
+A *window* is any string of the given length. Most of a corpus can't hold a repeated one, and is set aside before any
+suffix is sorted: each window has an anchor that its content alone decides, and a *seed*, most of its bytes from the
+anchor on. Only *stretches* of windows whose seeds recur go on, and equal stretches only once, with their number. That
+proves no repeat. All that is removed comes from adjacent suffixes, in :mod:`tillhouse.llm.window_order`.
 """
 
 import math
@@ -23,13 +19,11 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tillhouse.llm.corpus import beside_documents, read_documents, texts
 from tillhouse.llm.occurrences import map_with_counts, run_starts
 from tillhouse.llm.steps import map_rows, settle, settled
-from tillhouse.llm.suffix_array import longest_repeats
+from tillhouse.llm.window_order import gram_hashes, repeated_spans, sliding_minimum
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import spread
 
-# So many phrases in a row are at least a window long, so the suffixes need be sorted no deeper.
-PHRASES_PER_WINDOW = 9
-WINDOWS_PER_ROW = 4096
+# A window's anchor lies within this share of it. More gives fewer and shorter seeds.
+ANCHOR_SHARE = 0.225
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -40,24 +34,15 @@ class Windows:
 
     size: int
 
-    @property
-    def shortest_phrase(self) -> int:
-        return math.ceil(self.size / PHRASES_PER_WINDOW)
-
     @property
     def choices(self) -> int:
-        return min(2 * self.shortest_phrase, self.size)
+        return math.ceil(self.size * ANCHOR_SHARE)
 
     def _anchors(self, data: bytes) -> np.ndarray:
         """The anchor of the window at each position, also of those that run over the end."""
-        width = min(8, self.size - self.choices + 1)
-        grams = np.ndarray(len(data) - width + 1, "<u8", data + bytes(8), strides=(1,)) << 64 - 8 * width
-        hashes = (grams ^ grams >> 29) * 0x9E3779B97F4A7C15 >> 32
-        # With the position below the hash, a sliding minimum finds both. Each pass doubles the range that it covers.
-        lowest, covered = hashes << 32 | np.arange(len(grams), dtype=np.uint64), 1
-        while step := min(covered, self.choices - covered):
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        return lowest.astype(np.uint32)
+        hashes = gram_hashes(data, min(8, self.size - self.choices + 1))
+        # With the position below the hash, a sliding minimum finds both.
+        return sliding_minimum(hashes << 32 | np.arange(len(hashes), dtype=np.uint64), self.choices).astype(np.uint32)
 
     def runs(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Each anchor of a text's windows, and how many windows in a row have it."""
@@ -67,12 +52,8 @@ class Windows:
 
     def seeds(self, data: bytes, anchors: np.ndarray) -> np.ndarray:
         """The hash of the seed at each anchor. Equal windows have equal seeds."""
-        return _hashes(data, zip(anchors.tolist(), (anchors + self.size - self.choices + 1).tolist()))
-
-    def cuts(self, data: bytes) -> list[int]:
-        """Where phrases begin and end: at the anchors that aren't close behind another."""
-        anchors = self._anchors(data)
-        return anchors[1:][np.diff(anchors) >= self.shortest_phrase].tolist()
+        length = self.size - self.choices + 1
+        return np.array([xxh3_64_intdigest(data[start : start + length]) for start in anchors.tolist()], np.uint64)
 
     def covered(self, chosen: np.ndarray) -> list[tuple[int, int]]:
         """The bytes that each run of chosen windows covers."""
@@ -80,17 +61,6 @@ class Windows:
         edges = (framed[1:] != framed[:-1]).nonzero()[0].reshape(-1, 2).tolist()
         return [(first, beyond - 1 + self.size) for first, beyond in edges]
 
-    def inside(self, spans: Iterable[tuple[int, int]], length: int) -> np.ndarray:
-        """Which windows of a text lie wholly inside one of the spans."""
-        found = np.zeros(length - self.size + 1, bool)
-        for start, end in spans:
-            found[start : end - self.size + 1] = True
-        return found
-
-
-def _hashes(data: bytes, spans: Iterable[tuple[int, int]]) -> np.ndarray:
-    return np.array([xxh3_64_intdigest(data[start:end]) for start, end in spans], np.uint64)
-
 
 def _united(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Join the spans that overlap or touch."""
@@ -121,76 +91,23 @@ def _stretches(docs: DataFrame, windows: Windows) -> DataFrame:
     return map_with_counts(rows, seeds, recurring, "doc_id long, start long, data binary, digest binary")
 
 
-@settled
-def _phrase_repeats(stretches: DataFrame, windows: Windows) -> DataFrame:
-    """Each stretch with the spans that are ``sure`` to repeat, its ``seeds``, and the ``open_seeds`` of its edges."""
-
-    def phrases(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((string, _hashes(data, pairwise(windows.cuts(data))).view(np.int64)) for string, data in rows)
-
-    def assess(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for string, digest, data, copies, matches in rows:
-            anchors, lengths = windows.runs(data)
-            cuts, seeds = windows.cuts(data), windows.seeds(data, anchors).view(np.int64)
-            repeats = [(0, len(data))] if copies > 1 else [(cuts[at], cuts[at + n]) for at, n in _pairs(matches)]
-            sure = _united((start, end) for start, end in repeats if end - start >= windows.size)
-            settled = np.logical_and.reduceat(windows.inside(sure, len(data)), lengths.cumsum() - lengths)
-            yield string, digest, data, sure, seeds, seeds[~settled]
-
-    parsed = settle(map_rows(stretches.select("string", "data"), phrases, "string long, symbols array<long>"))
-    shared = longest_repeats(parsed.select("string", F.posexplode("symbols").alias("at", "symbol")), PHRASES_PER_WINDOW)
-    matches = shared.groupBy("string").agg(F.collect_list(F.struct("at", "shared")))
-    schema = f"string long, digest binary, data binary, sure {SPANS}, seeds array<long>, open_seeds array<long>"
-    return map_rows(stretches.join(matches, "string", "left"), assess, schema)
-
-
-def _lone_windows(assessed: DataFrame, windows: Windows) -> DataFrame:
-    """The starts of the windows with an open seed that occur only once, as a list ``lone`` for each stretch."""
-    size = windows.size
-
-    def hashed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for string, data, runs in rows:
-            lengths = windows.runs(data)[1]
-            for start, end in windows.covered(np.repeat(np.bincount(runs, minlength=len(lengths)) > 0, lengths)):
-                starts = range(start, end - size + 1)
-                for part in (starts[at : at + WINDOWS_PER_ROW] for at in range(0, len(starts), WINDOWS_PER_ROW)):
-                    digests = b"".join([xxh3_128_digest(data[at : at + size]) for at in part])
-                    yield string, part.start, *np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
-
-    seeds = assessed.select("string", F.posexplode("seeds").alias("run", "seed"))
-    wanted = lookup(seeds, assessed.select(F.explode("open_seeds").alias("seed")).distinct(), "seed", "left_semi")
-    runs = assessed.select("string", "data").join(wanted.groupBy("string").agg(F.collect_list("run")), "string")
-    digests = map_rows(spread(runs), hashed, "string long, first int, high array<long>, low array<long>")
-    each = digests.selectExpr("string", "first", "posexplode(arrays_zip(high, low)) AS (step, digest)")
-    counted = each.groupBy("digest.high", "digest.low").agg(
-        F.count("*").alias("copies"), F.max("string").alias("string"), F.expr("max(first + step) AS start")
-    )
-    return counted.where("copies = 1").groupBy("string").agg(F.collect_list("start").alias("lone"))
-
-
 @settled
 def repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """For each document that has any, the byte ``spans`` under windows that also start elsewhere; they may overlap.
 
-    Windows are compared by 128-bit hashes, and phrases by 64-bit ones.
+    Stretches, phrases and the windows at the borders of blocks are told apart by 128-bit hashes.
     """
     if min_bytes < 1:
         raise ValueError("a passage must have at least one byte")
-    windows = Windows(min_bytes)
 
-    def conclude(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for digest, length, sure, lone in rows:
-            repeated = np.ones(length - min_bytes + 1, bool)
-            repeated[lone or []] = False
-            if spans := _united([*_pairs(sure), *windows.covered(repeated)]):
-                yield digest, spans
+    def unite(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((digest, _united(_pairs(spans))) for _, digest, spans in rows)
 
-    found = _stretches(docs, windows)
+    found = _stretches(docs, Windows(min_bytes))
     distinct = found.groupBy("digest").agg(F.any_value("data").alias("data"), F.count("*").alias("copies"))
-    assessed = _phrase_repeats(settle(distinct.select(F.monotonically_increasing_id().alias("string"), "*")), windows)
-    outlines = assessed.select("string", "digest", F.length("data"), "sure")
-    checked = outlines.join(_lone_windows(assessed, windows), "string", "left").drop("string")
-    spans = map_rows(checked, conclude, f"digest binary, spans {SPANS}")
+    strings = settle(distinct.select(F.monotonically_increasing_id().alias("string"), "*"))
+    pieces = repeated_spans(strings, min_bytes).groupBy("string").agg(F.collect_list(F.struct("start", "end")))
+    spans = map_rows(strings.select("string", "digest").join(pieces, "string"), unite, f"digest binary, spans {SPANS}")
     placed = lookup(found.selectExpr("doc_id", "start AS first", "digest"), spans, "digest")
     in_document = F.expr("collect_list(struct(first + start AS start, first + end AS end)) AS spans")
     return placed.select("doc_id", "first", F.inline("spans")).groupBy("doc_id").agg(in_document)

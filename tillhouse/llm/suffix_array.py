@@ -102,17 +102,3 @@ def suffix_array(symbols: DataFrame, depth: float = float("inf")) -> DataFrame:
     """
     ranks = _rank_terms(symbols, depth, 1).groupBy(*PLACE).agg(F.sum("rank").alias("rank"))
     return number_rows(symbols.join(ranks, list(PLACE)), "rank", *PLACE).rows.drop("rank")
-
-
-def longest_repeats(symbols: DataFrame, depth: int) -> DataFrame:
-    """How many symbols, up to ``depth``, each suffix has ``shared`` with any other; no row if none.
-
-    The best match of a suffix is one of its two neighbours in the suffix array.
-    """
-    onward = Window.partitionBy("string").orderBy("at").rowsBetween(0, depth - 1)
-    ordered = suffix_array(symbols.withColumn("prefix", F.collect_list("symbol").over(onward)), depth)
-    neighbours = ordered.alias("a").join(ordered.alias("b"), F.expr("a.position + 1 = b.position"))
-    agreeing = "array_append(zip_with(a.prefix, b.prefix, (one, other) -> one <=> other), false)"
-    compared = neighbours.withColumn("shared", F.expr(f"int(array_position({agreeing}, false)) - 1"))
-    both = compared.selectExpr("stack(2, a.string, a.at, b.string, b.at) AS (string, at)", "shared")
-    return both.groupBy(*PLACE).agg(F.max("shared").alias("shared")).where("shared > 0")
