@@ -61,5 +61,31 @@ def test_the_end_of_a_very_long_text_counts(untrained):
     assert untrained.probability(text.encode()) != untrained.probability(f"{text[:-9]}#########".encode())
 
 
+@pytest.mark.parametrize("n_words", [0, 5, 70])
+def test_the_score_is_that_of_a_plain_forward_pass(untrained, n_words):
+    data = prose(0, n_words).encode()
+    symbols, log_odds = [*data, *[classifier.PADDING] * (CHUNK_BYTES - len(data))], []
+    for start in {*range(0, len(symbols) - CHUNK_BYTES, classifier.CHUNK_STRIDE), len(symbols) - CHUNK_BYTES}:
+        windows = [symbols[at : at + FILTER_BYTES] for at in range(start, start + CHUNK_BYTES - FILTER_BYTES + 1)]
+        pooled = np.max([sum(untrained.filters[place] for place in enumerate(window)) for window in windows], axis=0)
+        hidden = np.maximum(pooled @ untrained.hidden + untrained.hidden_bias, 0)
+        log_odds.append(hidden @ untrained.output + untrained.output_bias)
+    assert untrained.probability(data) == pytest.approx(1 / (1 + np.exp(-np.mean(log_odds))))
+
+
+def test_any_byte_of_a_long_sampled_text_shapes_the_weights(spark):
+    # Sixteen control bytes, far apart. A weight that no text touches only decays.
+    text = "".join(f"{'a' * 1000}{chr(byte)}" for byte in range(16))
+    labels, training = frame(spark, [(0, 0), (1, 1)], LABELS), Training(steps=3, batch_documents=2, weight_decay=0)
+    trained = classifier.train_classifier(documents(spark, {0: "b", 1: text}), labels, training)
+    moved = (trained.filters != Network.initial(np.random.default_rng(0), 0.5).filters).any(axis=(0, 2))
+    assert moved[:16].all() and not moved[16:32].any()
+
+
+def test_a_score_at_the_threshold_is_kept(spark):
+    undecided = Network.initial(np.random.default_rng(0), 0.5)
+    assert classifier.keep_good_documents(documents(spark, {1: "any"}), undecided).count() == 1
+
+
 def test_empty_table(spark, empty):
     assert classifier.score_documents(empty, classifier.train_classifier(empty, frame(spark, [], LABELS))).isEmpty()

@@ -4,17 +4,15 @@ A text is covered with overlapping chunks. Learned filters slide over each chunk
 hidden layer turns these into the chunk's log-odds, and the mean over all chunks gives the document's probability.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import one_per_id, read_documents, read_labels, text_or_empty, texts
-from tillhouse.llm.steps import map_rows
 from tillhouse.runtime import materialize
 
 CHUNK_BYTES, CHUNK_STRIDE = 128, 112
@@ -29,11 +27,11 @@ CHUNKS_AT_ONCE = 32
 class Training:
     """The network is fitted on a sample of at most ``max_documents``, half of them for each label.
 
-    Of each, at most ``chunks_per_document`` evenly spread chunks are collected: 8 MB with the defaults.
+    Its texts are taken whole, in a pseudorandom order, and a label takes no more once it has half of ``max_bytes``.
     """
 
     max_documents: int = 4000
-    chunks_per_document: int = 8
+    max_bytes: int = 64 << 20
     steps: int = 300
     batch_documents: int = 48
     learning_rate: float = 0.01
@@ -55,6 +53,17 @@ def _chunks(data: bytes, starts: np.ndarray) -> np.ndarray:
     return symbols[np.arange(CHUNK_BYTES)[:, None] + starts].astype(np.intp)
 
 
+def _strongest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's greatest response in each chunk, and a window that gives it. ``argmax`` is slow along this axis."""
+    pooled, windows = responses.max(axis=0), np.arange(len(responses), dtype=np.uint8)[:, None, None]
+    return pooled, ((responses == pooled) * windows).max(axis=0)
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix times a matrix or vector, on one core. At these sizes the threads of BLAS cost more than they save."""
+    return np.einsum("ij,j...->i...", left, right)
+
+
 def _sigmoid(log_odds):
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
@@ -89,8 +98,8 @@ class Network(NamedTuple):
         return responses
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        active = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
-        return active, active @ self.output + self.output_bias
+        active = np.maximum(_product(pooled, self.hidden) + self.hidden_bias, 0)
+        return active, _product(active, self.output) + self.output_bias
 
     def probability(self, data: bytes) -> float:
         starts, total = chunk_starts(len(data)), 0.0
@@ -103,19 +112,20 @@ class Network(NamedTuple):
         """The gradient of the weighted cross-entropy of documents that are given as their chunks."""
         chunks, sizes = np.hstack(documents), np.array([document.shape[1] for document in documents])
         owner = np.repeat(np.arange(len(documents)), sizes)
-        responses = self._responses(chunks)
-        pooled, strongest = responses.max(axis=0), responses.argmax(axis=0)
+        parts = (self._responses(chunks[:, at : at + CHUNKS_AT_ONCE]) for at in range(0, len(owner), CHUNKS_AT_ONCE))
+        pooled, strongest = map(np.vstack, zip(*map(_strongest, parts)))
         active, log_odds = self._head(pooled)
         by_odds = (weights * (_sigmoid(np.bincount(owner, log_odds) / sizes) - labels) / sizes)[owner]
         by_hidden = np.outer(by_odds, self.output) * (active > 0)
-        by_pooled, by_filters = by_hidden @ self.hidden.T, np.zeros(self.filters.shape)
+        by_pooled, by_filters = _product(by_hidden, self.hidden.T), np.zeros(self.filters.shape)
         for place in range(FILTER_BYTES):
             symbols = chunks[strongest + place, np.arange(len(owner))[:, None]]
             np.add.at(by_filters[place], (symbols, np.arange(FILTERS)), by_pooled)
-        return Network(by_filters, pooled.T @ by_hidden, by_hidden.sum(0), by_odds @ active, by_odds.sum(keepdims=True))
+        by_weights, by_output = _product(pooled.T, by_hidden), _product(active.T, by_odds)
+        return Network(by_filters, by_weights, by_hidden.sum(0), by_output, by_odds.sum(keepdims=True))
 
 
-def _fit(examples: dict[int, list[np.ndarray]], prior: float, training: Training) -> Network:
+def _fit(examples: dict[int, list[bytes]], prior: float, training: Training) -> Network:
     """Run Adam on batches that hold both labels equally often, weighted back to their true shares."""
     random = np.random.default_rng(training.seed)
     network = Network.initial(random, prior)
@@ -125,7 +135,8 @@ def _fit(examples: dict[int, list[np.ndarray]], prior: float, training: Training
     shares = np.where(labels, prior, 1 - prior) * 2 / len(labels)
     means, squares = ([np.zeros(array.shape) for array in network] for _ in range(2))
     for step in range(1, training.steps + 1):
-        batch = [examples[label][random.integers(len(examples[label]))] for label in labels]
+        drawn = (examples[label][random.integers(len(examples[label]))] for label in labels)
+        batch = [_chunks(data, chunk_starts(len(data))) for data in drawn]
         rate = training.learning_rate * min(1, 2 * (1 - (step - 1) / training.steps))
         for array, slope, mean, square in zip(network, network.gradient(batch, labels, shares), means, squares):
             mean += 0.1 * (slope - mean)
@@ -148,18 +159,11 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     order = F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"
     halves = [known.where(f"label = {label}").orderBy(*order).limit(training.max_documents // 2) for label in (0, 1)]
     sample = one_per_id(texts(docs).join(F.broadcast(halves[0].union(halves[1])), "doc_id"))
-
-    def spread_chunks(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, label in rows:
-            data = text.encode()
-            starts = chunk_starts(len(data))
-            wanted = min(len(starts), training.chunks_per_document)
-            chosen = starts[(2 * np.arange(wanted) + 1) * len(starts) // (2 * wanted)]
-            yield doc_id, label, _chunks(data, chosen).astype(np.uint16).tobytes()
-
+    in_turn, size = Window.partitionBy("label").orderBy(*order), F.octet_length("text")
+    taken = sample.withColumn("before", F.sum(size).over(in_turn) - size).where(f"before < {training.max_bytes // 2}")
     examples = {0: [], 1: []}
-    for row in sorted(map_rows(sample, spread_chunks, "doc_id long, label int, chunks binary").collect()):
-        examples[row.label].append(np.frombuffer(row.chunks, np.uint16).reshape(CHUNK_BYTES, -1))
+    for _, label, text in sorted(taken.select("doc_id", "label", "text").collect()):
+        examples[label].append(text.encode())
     return _fit(examples, (good + 1) / (total + 2), training)
 
 
@@ -183,7 +187,7 @@ def score_documents(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, network: Network, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose score reaches ``threshold``."""
+    """The rows of ``docs``, unchanged, whose score reaches ``threshold``; a tie is kept."""
     return docs.where(quality_score(network) >= threshold)
 
 
