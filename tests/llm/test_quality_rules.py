@@ -1,11 +1,16 @@
 import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
+from statistics import fmean
 
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose, tuples
-from tillhouse.llm.corpus import read_labels
+from tillhouse.llm.corpus import read_documents, read_labels
+from tillhouse.llm.quality_classifier import is_held_out
 from tillhouse.llm.quality_rules import Rules, judge_documents, quality_verdicts, ratios_to_ids, ratios_to_texts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,5 +55,29 @@ def test_the_sample_corpus_loses_its_junk_and_keeps_the_rest(spark, data_root):
     assert set(tuples(labelled, "quality", "kept")) == {(0, False), (1, True)}
 
 
+def test_scores_are_those_of_plain_counting_and_a_tie_is_kept(spark):
+    def ngrams(text: str) -> list:
+        tokens = re.findall(r"\w+|[^\w\s]+", text)
+        return [*tokens, *pairwise(tokens)]
+
+    pick, rules = random.Random(0), Rules(min_words=0, max_repeat_percent=100, min_score=0, buckets=1 << 22)
+    texts = {doc_id: "".join(pick.choices(["a ", "b ", "é\n", "ab, ", "?! "], k=doc_id % 12)) for doc_id in range(60)}
+    raw, trusted = (Counter(gram for n in ids for gram in ngrams(texts[n])) for ids in (texts, range(10)))
+    scale = 0.99 * raw.total() / trusted.total()
+    ratios = {gram: math.log(0.01 + scale * trusted[gram] / count) for gram, count in raw.items()}
+    scores = [fmean([ratios[gram] for gram in ngrams(text)] or [0]) for text in texts.values()]
+    docs = documents(spark, texts)
+    judged = judge_documents(docs, ratios_to_ids(docs, docs.where("doc_id < 10"), rules), rules)
+    expected = [(doc_id, pytest.approx(score, abs=1e-8), score >= 0) for doc_id, score in enumerate(scores)]
+    assert tuples(judged, "doc_id", "score", "kept") == expected and 0 in scores
+
+
+def test_accuracy_on_labels_that_were_not_trusted(spark, data_root):
+    docs, labels = read_documents(spark, data_root / "sf0.01"), read_labels(spark, data_root / "sf0.01")
+    judged = judge_documents(docs, ratios_to_ids(docs, labels.where("quality = 1").where(~is_held_out())))
+    held_out = judged.where("NOT base_failed").join(labels.where(is_held_out()), "doc_id")
+    assert set(tuples(held_out, "quality", "kept")) == {(0, False), (1, True)}
+
+
 def test_empty_table(empty):
     assert judge_documents(empty, ratios_to_ids(empty, empty)).isEmpty()

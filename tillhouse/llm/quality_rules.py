@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WORD, read_documents, read_labels, text_or_empty, texts, words
 from tillhouse.llm.steps import let, settle
-from tillhouse.operators.joins import lookup, with_match_flag
+from tillhouse.operators.joins import lookup
 
 # A token is a run of ASCII punctuation, or a run of anything else between white space.
 TOKEN = r"[^\x00-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
 SYMBOLS = "#*$%&|<>"
-# The bounds of what is broadcast.
-MOST_BUCKETS = MOST_BROADCAST_IDS = 1 << 22
+# The bounds of what is broadcast: the ratios, and a Bloom filter of the trusted ids in words of 64 bits.
+MOST_BUCKETS, FILTER_WORDS = 1 << 22, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -109,12 +109,19 @@ def ratios_to_texts(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules())
     return _log_ratios(both.withColumn("is_trusted", ~F.col("is_raw")), rules)
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts that have one of some distinct ids. A filter of fixed size keeps most others out of the shuffle."""
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(doc_id, {number}))" for number in range(3)))
+    bloom = ids.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    likely = texts(docs).select("*", word).join(F.broadcast(bloom), "word")
+    return likely.where(bits.bitwiseAND(F.col("set_bits")) == bits).join(ids.hint("merge"), "doc_id").select("text")
+
+
 def ratios_to_ids(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Like :func:`ratios_to_texts`, in one pass, where ``trusted`` names some of ``docs`` by ``doc_id``."""
-    ids = settle(trusted.select("doc_id").distinct())
-    # Without a broadcast the join shuffles all texts, which is worth avoiding well beyond Spark's usual limit.
-    ids = F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
-    return _log_ratios(with_match_flag(texts(docs, F.lit(True).alias("is_raw")), ids, "doc_id", "is_trusted"), rules)
+    """Like :func:`ratios_to_texts`, where ``trusted`` names some of ``docs`` by ``doc_id``."""
+    ids = settle(trusted.select(F.col("doc_id").cast("long")).distinct())
+    return ratios_to_texts(docs, _texts_of(docs, ids), rules)
 
 
 def _log_ratios(rows: DataFrame, rules: Rules) -> DataFrame:
