@@ -65,6 +65,23 @@ def test_odd_rows_are_mixed_alike_in_any_layout_and_without_python(odd):
     mixed = mixing.mixed_documents(odd, mix)
     assert mixed.columns == odd.columns and (3, ODD_TEXTS[3], "extra") in tuples(mixed, "doc_id", "text", "spans")
     assert "Python" not in mixed._jdf.queryExecution().toString()
+    assert mixing.mixed_blocks(odd, mix).agg(F.sum(F.size("words"))).first()[0] == sum(row[2] for row in taken)
+
+
+def test_many_small_sources_meet_plainly_shared_targets_in_shards_of_bounded_size(spark):
+    sizes = {f"{n:04}": 1 + n * n % 17 for n in range(900)}
+    weights, targets = {source: (3, 1, 2)[n % 3] for n, source in enumerate(sizes)}, {}
+    while len(targets) < len(sizes):
+        free = {source: weight for source, weight in weights.items() if source not in targets}
+        unit = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(free.values())
+        capped = {source: 2 * sizes[source] for source, weight in free.items() if weight * unit > 2 * sizes[source]}
+        targets |= capped or {source: weight * unit for source, weight in free.items()}
+    table = frame(spark, [(int(source), source, size) for source, size in sizes.items()], SIZES)
+    mix = mixing.plan_mix(table, mixing.cyclic_weights(table), Recipe(block_words=8, slots_per_shard=50))
+    spans = mix.spans.collect()
+    assert max(Counter(span.shard for span in spans).values()) == 50
+    taken = Counter(span.source for span in spans for _ in range(span.length))
+    assert taken == {source: round(target) for source, target in targets.items()}
 
 
 def test_empty_table(empty):

@@ -6,6 +6,7 @@ indexes, so it repeats no block before it has used them all. All of this is work
 operations, and every choice is a hash of the seed, so reruns and retried tasks agree.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
 from tillhouse.runtime import materialize
 
-# A source's documents, and its shards, are summed in this many bands.
+# Sources, and a source's shards, are summed in this many bands, and its documents in at least as many.
 BANDS = 1024
 # A slot's ticket finds its source among those whose tickets reach into the same cell of this many.
 TICKETS_PER_CELL = 64
@@ -98,11 +99,21 @@ def _quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
     return materialize(with_totals_before(quotas, band, ["source"], first_ticket=F.col("blocks")))
 
 
+def _closing_shards(quotas: DataFrame, drawn: DataFrame, first_shard: int, size: int) -> DataFrame:
+    """The slots that chance has left the sources short, laid end to end and cut into shards of the usual ``size``."""
+    won = lookup(quotas, drawn.groupBy("source").agg(F.sum("drawn").alias("won")), "source", "left", null_safe=True)
+    short = won.selectExpr("source", "blocks - coalesce(won, 0) AS short").where("short > 0")
+    laid = with_totals_before(short, F.pmod(F.xxhash64("source"), F.lit(BANDS)), ["source"], first=F.col("short"))
+    cut = laid.selectExpr("*", f"explode(sequence(first div {size}, (first + short - 1) div {size})) AS part")
+    share = f"least((part + 1) * {size}, first + short) - greatest(part * {size}, first) AS drawn"
+    return materialize(cut.selectExpr("source", f"part + {first_shard} AS shard", share))
+
+
 def _shard_counts(quotas: DataFrame, recipe: Recipe) -> DataFrame:
     """How many slots of each shard each source wins (``drawn``), and has won in ``earlier`` shards.
 
-    Every slot draws one of all tickets, with replacement, which makes a shard's counts multinomial. One more shard
-    then offers each source its whole quota, of which it takes what chance has left it short.
+    Every slot draws one of all tickets, with replacement, which makes a shard's counts multinomial. Further shards
+    then make up what a source still lacks of its quota.
     """
     slots = quotas.agg(F.sum("blocks")).first()[0] or 0
     ticket = F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), F.lit(max(slots, 1))).alias("ticket")
@@ -110,10 +121,10 @@ def _shard_counts(quotas: DataFrame, recipe: Recipe) -> DataFrame:
     cells = f"sequence(first_ticket div {TICKETS_PER_CELL}, (first_ticket + blocks - 1) div {TICKETS_PER_CELL})"
     owners = quotas.selectExpr("source", "first_ticket", "blocks", f"explode({cells}) AS cell")
     owns = f"ticket div {TICKETS_PER_CELL} = cell AND ticket - first_ticket BETWEEN 0 AND blocks - 1"
-    drawn = draws.join(owners, F.expr(owns)).groupBy("source", "shard").agg(F.count("*").alias("drawn"))
-    closing = quotas.select("source", F.lit(-(-slots // recipe.slots_per_shard)), "blocks")
+    drawn = materialize(draws.join(owners, F.expr(owns)).groupBy("source", "shard").agg(F.count("*").alias("drawn")))
+    closing = _closing_shards(quotas, drawn, -(-slots // recipe.slots_per_shard), recipe.slots_per_shard)
     band = F.expr(f"shard div {BANDS}")
-    return with_totals_before(materialize(drawn.union(closing)), band, ["shard"], ["source"], earlier=F.col("drawn"))
+    return with_totals_before(drawn.union(closing), band, ["shard"], ["source"], earlier=F.col("drawn"))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -156,7 +167,8 @@ def _slots(quotas: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _block_parts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """The part of each document in each ``block`` of its source, whose documents lie in a pseudorandom order."""
-    block, band = recipe.block_words, F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id"), F.lit(BANDS))
+    block, bands = recipe.block_words, max(BANDS, math.isqrt(sizes.count()))
+    band = F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id"), F.lit(bands))
     laid = with_totals_before(sizes.where("size > 0"), band, ["doc_id"], ["source"], first=F.col("size"))
     parts = laid.selectExpr("*", f"explode(sequence(first div {block}, (first + size - 1) div {block})) AS block")
     return parts.withColumn("start", F.expr(f"greatest(block * {block} - first, 0)")).selectExpr(
@@ -202,7 +214,11 @@ def _cut(all_words: Column) -> Column:
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as training blocks: the ``words`` in each ``slot`` of each ``shard``, and their ``source``."""
+    """The mix as training blocks: the ``words`` in each ``slot`` of each ``shard``, and their ``source``.
+
+    A null or empty text is in no block and a very long one in many. Rows without an id are left out, and rows that
+    share one count once. An empty mix gives no blocks, and other columns are ignored.
+    """
     wanted = mix.spans.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("spans"))
     cut = F.inline_outer(F.arrays_zip(F.col("spans").alias("span"), _cut(words("text")).alias("words")))
     parts = beside_documents(docs, wanted, "inner").select(cut).select("span.*", "words")
