@@ -36,19 +36,34 @@ def test_the_threshold_itself_links_and_only_ascii_case_is_folded(spark):
     assert tuples(found) == [(1, 17, 1), (2, 20, 1), (3, 17, 3), (4, 1, 4), (5, 1, 5), (6, 1, 4)]
 
 
-def test_a_large_family_is_connected_without_trying_its_pairs(spark, monkeypatch):
-    texts = {doc_id: reworded(prose(0, 150), doc_id, doc_id % 3) for doc_id in range(500)}
-    verified, tried = jaccard_join._verified, []
+@pytest.fixture
+def tried(monkeypatch) -> list[int]:
+    """How many pairs have their whole sets compared, for each time that any are."""
+    verified, counts = jaccard_join._verified, []
 
     def counting(pairs, *more):
-        tried.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *more)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_a_large_family_is_connected_without_trying_its_pairs(spark, tried):
+    texts = {doc_id: reworded(prose(0, 150), doc_id, doc_id % 3) for doc_id in range(500)}
     assert set(tuples(near_duplicate_classes(documents(spark, texts)), "component_id")) == {(0,)}
     assert sum(tried) < 5 * len(texts)
 
 
+def test_form_letters_and_odd_rows_are_told_apart_without_fetching_their_sets(spark, odd, tried):
+    pick = random.Random(0)
+    texts = {n: " ".join(f"{prose(at + 50, 9)} x{pick.randrange(4)}" for at in range(14)) for n in range(100, 300)}
+    docs = odd.unionByName(documents(spark, texts | {300: f"{texts[100]} again"}), allowMissingColumns=True)
+    links = brute_force.links(texts | {300: f"{texts[100]} again"}, 5, "0.8")
+    assert tuples(similar_pairs(docs), "one", "other") == sorted(links)
+    assert sum(tried) < len(texts)
+
+
 def test_sample_corpus(spark, data_root):
     texts = dict(tuples(read_documents(spark, data_root / "sf0.001"), "doc_id", "text"))
     found = jaccard_join.near_duplicate_report(spark, data_root / "sf0.001")

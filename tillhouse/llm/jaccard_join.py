@@ -6,6 +6,8 @@ to their members and verified (Bouros et al., "Spatio-Textual Similarity Joins",
 
 Thousands of near copies would make millions of links, nearly all of them redundant. So a first round only tries each
 group against the most central one for each of its shingles, and the full join then skips what is already connected.
+Texts that resemble each other without linking, such as form letters, are told apart by short bitmaps of their sets
+before the sets themselves are fetched (Sandes et al., "Bitmap Filter", 2020).
 """
 
 import math
@@ -24,6 +26,9 @@ from tillhouse.llm.steps import join_in_tiles, settle, settled
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 
+# A set's bitmap has 2^10 bits.
+BITMAP_BITS = 10
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -51,8 +56,14 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     return shingles[run_starts(shingles)]
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Every shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do in bits."""
+    flips = np.bincount((shingles >> 64 - BITMAP_BITS).view(np.int64), minlength=1 << BITMAP_BITS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's set ``size``, and if it can have a link, its ``prefix``, ``shingles`` and their ``digest``.
+    """Each document's set ``size``, and if it can link, its ``prefix``, ``shingles``, ``bitmap`` and ``digest``.
 
     Shingles that no other document has come first and match nothing, so they take up room in the prefix unlisted. The
     mean count over the whole prefix is the set's ``centrality``: in a family of near copies the original has the most.
@@ -63,14 +74,15 @@ def _prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         size, unshared = len(shingles), np.count_nonzero(counts == 1)
         length = min(size - math.ceil(threshold * size) + 1, size)
         if unshared >= length:
-            yield doc_id, size, None, None, None, None
+            yield doc_id, size, None, None, None, None, None
         else:
             signed, rarest = shingles.view(np.int64), np.argsort(counts, kind="stable")[:length]
             prefix, centrality = signed[rarest[unshared:]], counts[rarest].mean()
-            yield doc_id, size, prefix, centrality, signed, xxh3_128_digest(signed.tobytes())
+            yield doc_id, size, prefix, centrality, signed, _bitmap(shingles), xxh3_128_digest(signed.tobytes())
 
     rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    schema = "doc_id long, size long, prefix array<long>, centrality double, shingles array<long>, digest binary"
+    schema = """doc_id long, size long, prefix array<long>, centrality double, shingles array<long>,
+        bitmap array<long>, digest binary"""
     return map_with_counts(rows, lambda text: shingle_hashes(text, width), describe, schema)
 
 
@@ -130,6 +142,20 @@ def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     return both.select("one", "other")
 
 
+def _close_by_bitmaps(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose bitmaps differ little enough for a link."""
+    needed, whole = similarity.ratio
+    for side in ("one", "other"):
+        pairs = lookup(pairs, sets.selectExpr(f"doc_id AS {side}", f"struct(size, bitmap) AS {side}_set"), side)
+    bits = " + ".join(f"bit_count(one_set.bitmap[{at}] ^ other_set.bitmap[{at}])" for at in range(1 << BITMAP_BITS - 6))
+    allowed = f"{whole - needed} * (one_set.size + other_set.size)"
+    return pairs.where(f"{needed + whole}L * ({bits}) <= {allowed}").select("one", "other")
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    return _verified(_close_by_bitmaps(_remaining_pairs(members, similarity), sets, similarity), sets, similarity)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are links, with their ``jaccard`` similarity."""
     needed, whole = similarity.ratio
@@ -166,7 +192,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     members = _distinct_sets(sets)
     likely = _verified(_likely_pairs(members, similarity), sets, similarity)
     members = settle(_merged(members, likely.select("one", "other")))
-    links = _verified(_remaining_pairs(members, similarity), sets, similarity)
+    links = _remaining_links(members, sets, similarity)
     for side in ("one", "other"):
         links = lookup(links, members.selectExpr(f"doc_id AS {side}", f"component AS {side}_component"), side)
     classes = _merged(members.select("digest", "component"), links.select("one_component", "other_component"))
@@ -179,10 +205,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link (``one``, ``other``, ``jaccard``) between different sets, each named by its lowest ``doc_id``.
 
-    This grows with the square of a family of near copies; :func:`near_duplicate_classes` doesn't.
+    This grows with the square of a family of near copies; :func:`near_duplicate_classes` doesn't. Nulls, empty and very
+    long texts, repeated rows, an empty table and other columns are treated as they are there.
     """
     sets = _prefixed_sets(docs, similarity).where("digest IS NOT NULL")
-    links = _verified(_remaining_pairs(_distinct_sets(sets), similarity), sets, similarity)
+    links = _remaining_links(_distinct_sets(sets), sets, similarity)
     return links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "jaccard")
 
 
