@@ -61,3 +61,8 @@ def test_summary_and_masking(spark):
 def test_odd_rows_and_an_empty_table(odd, empty):
     assert tuples(summarise_spans(find_personal_data(odd)), "doc_id", "spans") == in_order((n, "") for n, _ in ODD_ROWS)
     assert find_personal_data(empty).isEmpty()
+
+
+def test_masking_leaves_odd_rows_without_personal_data_as_they_are(odd, empty):
+    assert tuples(mask_personal_data(odd)) == in_order((doc_id, text or "") for doc_id, text in ODD_ROWS)
+    assert mask_personal_data(empty).isEmpty()

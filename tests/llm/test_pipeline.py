@@ -1,9 +1,11 @@
 from collections import Counter
+from functools import partial
 
 import corpus_pipeline
-from tests.llm.samples import documents, prose, tuples
+from tests.llm.samples import ODD_TEXTS, documents, prose, tuples
 from tests.support.sources import frame
-from tillhouse.llm.steps import settle
+from tillhouse.llm.steps import RELEASE_SHUFFLES, settle
+from tillhouse.runtime import concurrently
 
 
 def write_corpus(spark, folder, docs, labels) -> str:
@@ -34,6 +36,18 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, odd, tmp_path)
     assert all(kept[3].count(row) == 2 for row in distinct.items())
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert Counter(tuples(pieces.where("start = 0"), "doc_id")) == Counter(row[:1] for row in kept[3])
+    assert pieces.groupBy("sequence_id", "doc_id").count().where("count > 1").isEmpty()
+
+
+def test_each_stage_takes_odd_rows_as_it_says(spark, odd, tmp_path):
+    folder = write_corpus(spark, tmp_path, odd, [(4, 1)])
+    stages = (partial(stage, spark, odd, folder) for _, stage in corpus_pipeline.STAGES)
+    accepted, unrepeated, distinct, mixed, pieces = concurrently(spark, *stages)
+    assert tuples(accepted) == tuples(odd)
+    assert tuples(unrepeated, "doc_id") == tuples(distinct, "doc_id") == [(n,) for n in ODD_TEXTS if n != 5]
+    assert set(tuples(mixed, "doc_id")) == {(n,) for n in ODD_TEXTS if n > 1}
+    assert tuples(pieces.where("start = 0"), "doc_id") == tuples(odd, "doc_id")
+    assert spark.conf.get(RELEASE_SHUFFLES) == "false"
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty, tmp_path):

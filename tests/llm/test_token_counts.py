@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_ROWS, in_order, tuples
-from tillhouse.llm.encoding import Encoder
+from tillhouse.llm.encoding import LONGEST_BLANK, Encoder
 from tillhouse.llm.token_counts import length_histogram, length_quantiles, token_lengths, truncated_totals
 
 LENGTHS = [0, 0, 3, 3, 3, 700, 1023, 1024, 5000, 90_000]
@@ -34,6 +34,13 @@ def test_an_enormous_blank_is_encoded(encoder):
     assert len(encoder.encode(" " * 1_100_000 + "x")) == 1_100_000
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \t"])
+@pytest.mark.parametrize("length", [LONGEST_BLANK - 2, LONGEST_BLANK])
+def test_the_ids_are_the_same_on_both_sides_of_the_longest_blank(encoder, tokenizer, blank, length):
+    text = f"it's{blank * (length // len(blank))}the end"
+    assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_other_kinds_of_tokenizer_keep_their_own_rules():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     expected = Tokenizer.from_str(definition).encode("Two  WORDS", add_special_tokens=False).ids

@@ -25,14 +25,14 @@ SEQUENCE_BITS = 32
 
 
 class SumOfSquaresPacker:
-    """Places items one by one into windows of ``capacity``, numbered from ``first_window``."""
+    """Places items one by one into windows of ``capacity``. A new window takes the next of the ``unused`` numbers."""
 
-    def __init__(self, capacity: int, first_window: int = 0):
+    def __init__(self, capacity: int, unused: Iterator[int] | None = None):
         self.capacity = capacity
         # How many windows are filled to each level. Empty and full ones are not counted.
         self.counts = np.zeros(capacity + 1, np.int64)
         self._windows = defaultdict(list)
-        self._unused = count(first_window)
+        self._unused = unused or count()
 
     def _best_level(self, size: int) -> int:
         """The highest level at which an item leaves the least sum of squared counts; 0 opens a new window."""
@@ -55,12 +55,13 @@ class SumOfSquaresPacker:
         return window, level
 
 
-def _pack_shard(shard: int, documents: Iterable[tuple], capacity: int, end_id: int) -> Iterator[tuple]:
-    packer = SumOfSquaresPacker(capacity, shard << SEQUENCE_BITS)
+def _pack_shard(shard: int, documents: Iterable[tuple], capacity: int, end_id: int, epochs: int) -> Iterator[tuple]:
+    unused = count(shard << SEQUENCE_BITS)
+    packers = [SumOfSquaresPacker(capacity, unused) for _ in range(epochs)]
     # Rows without an id are spread over all shards, so each shard numbers them from another start.
     copies = Counter({None: shard << SEQUENCE_BITS})
     for _, doc_id, tokens in documents:
-        ids = np.array([*tokens, end_id], "<u4")
+        ids, packer = np.array([*tokens, end_id], "<u4"), packers[copies[doc_id] % epochs]
         for start in range(0, len(ids), capacity):
             piece = ids[start : start + capacity]
             yield doc_id, start, len(piece), piece.tobytes(), len(ids), *packer.place(len(piece)), copies[doc_id]
@@ -73,6 +74,7 @@ def pack_documents(
     end_id: int = 1,
     tokenizer_path: str | None = None,
     docs_per_shard: int = 8192,
+    epochs: int = 1,
 ) -> DataFrame:
     """Encode every row, end it with ``end_id``, and pack it into sequences of at most ``capacity`` tokens.
 
@@ -80,13 +82,13 @@ def pack_documents(
     ``start`` and ``length`` among the document's ``doc_tokens``, its ``ids`` as little-endian 32-bit numbers, its
     ``sequence_id`` and its ``offset`` there. Documents are dealt to shards by a hash of their id. A shard's texts
     arrive longest first, which leaves the short ones to fill the last gaps and makes the result independent of the
-    input's layout and of retries.
+    input's layout and of retries. Up to ``epochs`` rows of one id never share a sequence.
 
     A null or empty text is the one token ``end_id``. Rows that share an id or lack one are all packed, and told apart
     by ``copy``. An empty table gives no pieces, and other columns are ignored.
     """
-    if capacity < 1:
-        raise ValueError("a sequence must hold at least one token")
+    if min(capacity, epochs) < 1:
+        raise ValueError("a sequence must hold at least one token, and there must be at least one epoch")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     shards = max(1, math.ceil(docs.count() / docs_per_shard))
     shard = F.expr(f"int(pmod(xxhash64(coalesce(doc_id, xxhash64(text))), {shards})) AS shard")
@@ -94,7 +96,7 @@ def pack_documents(
 
     def pack(rows):
         for number, documents in groupby(encoded(rows, tokenizer), itemgetter(0)):
-            yield from _pack_shard(number, documents, capacity, end_id)
+            yield from _pack_shard(number, documents, capacity, end_id, epochs)
 
     return map_rows(dealt.sortWithinPartitions(F.octet_length("text").desc(), "doc_id", "text"), pack, PIECES)
 

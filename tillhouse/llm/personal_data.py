@@ -203,7 +203,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with a tag such as ``<email>`` for each span; overlapping spans share the first's tag."""
+    """``doc_id`` and ``text`` with a tag such as ``<email>`` for each span; overlapping spans share the first's tag.
+
+    A null text becomes an empty one, and a very long one is masked whole. Every row gets a result, also a repeated one
+    or one without an id. An empty table gives none, and other columns are ignored.
+    """
     schema = "doc_id long, text string"
     return map_rows(texts(docs), lambda rows: ((doc_id, _masked(text)) for doc_id, text in rows), schema)
 
