@@ -54,9 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the pieces of every row with their ids, checksums and places in the sequences.
 
-    Repeated rows and those without an id are all packed, and a null or empty text is the end id alone.
+    Repeated rows and those without an id are all packed, and a null or empty text is the end id alone. The times
+    that the mix takes a document go into different sequences.
     """
-    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_documents(docs, epochs=mixing.Recipe().max_epochs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
