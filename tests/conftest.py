@@ -10,6 +10,7 @@ from tests.support.awkward import awkward_rows
 from tests.support.session import small_session
 from tests.support.sources import write_sources
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import RANGE_ROWS_SETTING
 
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
@@ -23,6 +24,14 @@ def spark() -> SparkSession:
     return small_session()
 
 
+@pytest.fixture(scope="session")
+def finely_cut(spark) -> SparkSession:
+    """A session in which a range of a table holds no more than 500 rows."""
+    session = spark.newSession()
+    session.conf.set(RANGE_ROWS_SETTING, 500)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

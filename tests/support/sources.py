@@ -1,5 +1,6 @@
 """Write source tables from a few Python rows. All names and addresses are made up for the tests."""
 
+import os
 from collections.abc import Iterable
 from datetime import datetime
 from decimal import Decimal
@@ -65,3 +66,24 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
         rows = tables.get(name, [{}] if name in MASTER_DATA else [])
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
+
+
+def land(folder: Path, **tables: list[dict]) -> str:
+    """Add a file to each given landing table, and write each given snapshot anew.
+
+    The first delivery has one default row of all master data that isn't given.
+    """
+    for name, rows in (tables if folder.exists() else dict.fromkeys(MASTER_DATA, [{}]) | tables).items():
+        place = folder / f"{name}.parquet"
+        place.mkdir(parents=True, exist_ok=True)
+        number = len(list(place.iterdir())) if SOURCE_TABLES[name].is_landing else 0
+        pq.write_table(arrow_table(name, rows), place / f"part-{number}.parquet")
+    return str(folder)
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Zero the bytes of some files but keep their sizes and times, so that any job that opens one again fails."""
+    for path in folder.glob(pattern):
+        about = path.stat()
+        path.write_bytes(bytes(about.st_size))
+        os.utime(path, ns=(about.st_atime_ns, about.st_mtime_ns))

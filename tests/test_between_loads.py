@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.compare import bag, rows_of
-from tests.support.sources import frame, write_sources
+from tests.support.sources import frame, land, spoil, write_sources
 from tillhouse.functions.dates import Period
 from tillhouse.model import aggregates
 from tillhouse.model.classes import by_decile, by_threshold
@@ -21,11 +21,12 @@ from tillhouse.plans.maintenance import maintain_warehouse, merge_latest_rows
 from tillhouse.plans.mart_build import run_mart_build
 from tillhouse.plans.mart_facts import mart_fact_sale_append, mart_fact_sale_upsert
 from tillhouse.plans.one_shot_build import run_one_shot_build
-from tillhouse.plans.spend import SPEND_BY_RANGE, update_payer_spend
+from tillhouse.plans.spend import update_payer_spend
 from tillhouse.reports.customers import class_distribution
 from tillhouse.reports.films import category_yearly_revenue, stocked_but_not_rented
 from tillhouse.runtime import concurrently
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.warehouse import Warehouse
 
 JUNE_2, JUNE_3 = datetime(2005, 6, 2), datetime(2005, 6, 3)
@@ -97,20 +98,47 @@ def test_an_increment_renews_classes_and_categories_and_leaves_other_months_alon
 
 
 def test_spend_is_carried_through_corrections_late_rows_and_a_stop(spark, tmp_path, stop_before):
-    warehouse, landed = Warehouse(spark, tmp_path / "out"), [{}, {"payment_id": 10**6, "customer_id": 2}]
+    warehouse = Warehouse(spark, tmp_path / "out")
 
     def load(day: int, *more: dict):
-        landed.extend(more)
-        landing = Landing(spark, write_sources(tmp_path / "in", raw_payment=landed))
-        return rows_of(update_payer_spend(landing, warehouse, datetime(2005, 6, day)))
-
-    assert load(1) == bag([(1, 1, 1), (2, 1, 1)])
-    untouched = warehouse.table(SPEND_BY_RANGE).part_stamps()["0"]
-    assert load(2, {"payment_id": 10**6, "amount": Decimal(-1)}) == load(3) == bag([(1, 0, 2)])
+        landing = Landing(spark, land(tmp_path / "in", raw_payment=list(more)))
+        payments = Ledger.updated(landing, warehouse, "raw_payment")
+        return rows_of(update_payer_spend(payments, warehouse, datetime(2005, 6, day)))
+
+    land(tmp_path / "in", raw_payment=[{}])
+    assert load(1, {"payment_id": 10**6, "customer_id": 2}) == bag([(1, 1, 1), (2, 1, 1)])
+    spoil(tmp_path, "in/raw_payment.parquet/part-0.*")
+    assert load(2, {"payment_id": 10**6, "amount": Decimal(-1), "raw_id": 2}) == load(3) == bag([(1, 0, 2)])
     with stop_before("payer_spend"):
         load(4, {"payment_id": -5, "customer_id": 3})
     assert load(5, {"payment_id": 2**62, "customer_id": 3}) == bag([(1, 0, 2), (3, 2, 2)])
-    assert warehouse.table(SPEND_BY_RANGE).part_stamps()["0"] == untouched
+
+
+def test_reports_see_present_attributes_that_make_no_history(spark, tmp_path):
+    places = [{"city": None}, {"address_id": 2, "city": ""}, {"address_id": 3, "country": None}]
+    customers = [{}, {"customer_id": 2, "address_id": 3}]
+    sources = land(tmp_path / "in", address=places, raw_customer=customers, raw_film=[{"categories": None}])
+    land(tmp_path / "in", raw_rental=[{}], raw_payment=[{}])
+    run_incremental_load(spark, sources, tmp_path / "out", JUNE_2)
+    # No row of the old rentals and payments is needed again, so their files must not be opened.
+    for name in ("raw_rental", "raw_payment"):
+        spoil(tmp_path, f"in/{name}.parquet/*")
+    land(
+        tmp_path / "in",
+        address=[places[0] | {"country": "Southland"}, places[1], places[2] | {"country": ""}],
+        raw_customer=[{"address_id": 2, **IN_BETWEEN}],
+        raw_staff=[{"last_name": "Renamed", **IN_BETWEEN}],
+        raw_film=[{"categories": [""], **IN_BETWEEN}],
+        raw_rental=[{"rental_id": 2, **IN_BETWEEN}],
+        raw_payment=[{"payment_id": 2, "rental_id": 2, **IN_BETWEEN}],
+    )
+    run_incremental_load(spark, sources, tmp_path / "out", JUNE_3)
+    star = StoredStar(Warehouse(spark, tmp_path / "out"))
+    assert rows_of(star.customers()) == bag([(1, "", "Northland"), (2, "Alpha", "")])
+    assert star.staff().collect() == [(1, "Ada Renamed", 1)] and star.stores("country").collect() == [(1, "Southland")]
+    assert rows_of(star.sales(), "rental_id", "category_name", "amount") == bag([(1, "", 1), (2, "", 1)])
+    versions = star.warehouse.read("dim_customer")
+    assert rows_of(versions, "city", "country") == bag([(None, "Northland"), ("Alpha", None)])
 
 
 def test_reports_apply_their_own_class_rule_whatever_a_load_stored(spark, tmp_path):

@@ -1,5 +1,6 @@
 """How dimensions take changes. Names and addresses are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -10,9 +11,12 @@ from tests.support.sources import frame, write_sources
 from tillhouse.functions.dates import Period
 from tillhouse.model.calendar import days_of, with_week_numbers
 from tillhouse.model.dimensions import FULL_HISTORY, LEAN_HISTORY, product_rows
-from tillhouse.operators.history import Dimension
+from tillhouse.operators.history import SOURCE_COLLATION, Dimension
+from tillhouse.plans.address_assembly import PLACE_TABLES, run_address_assembly
 from tillhouse.plans.calendar_loads import extend_to_cover, load_dim_date
-from tillhouse.plans.dimension_loads import load_dim_store, merge_dimension
+from tillhouse.plans.dimension_loads import load_dim_store, merge_dimension, run_dimension_load
+from tillhouse.plans.product_assembly import FILM_TABLES, run_product_assembly
+from tillhouse.quality.spellings import with_usual_spelling
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 
@@ -55,6 +59,50 @@ def test_what_makes_history_is_a_parameter(spark, tmp_path):
     assert rows_of(stored, "id", "email", "is_current") == bag(versions)
 
 
+def test_under_the_sources_collation_only_other_letters_open_a_version(spark, tmp_path):
+    same = [("Béta", "BETA  "), ("Tromsø", "TROMSO"), ("Hưng Yên", "hung yen"), (None, " "), ("e\u0301", "É")]
+    other = [("Beta", " Beta"), ("Beta", "Be-ta"), ("Beta", "Betas"), ("Beta", "Beta\t"), (None, "x")]
+    run = partial(load, spark, tmp_path, replace(PEOPLE, collation=SOURCE_COLLATION))
+    run(MONDAY, *((n, before, "a", "x") for n, (before, _) in enumerate(same + other)))
+    stored = run(TUESDAY, *((n, after, "Á", "x") for n, (_, after) in enumerate(same + other)))
+    kept = [(before, "Á", MONDAY) for before, _ in same] + [(after, "Á", TUESDAY) for _, after in other]
+    assert rows_of(stored.where("is_current = 1"), "city", "email", "effective_from") == bag(kept)
+
+
+def test_spellings_are_joined_to_the_usual_one(spark):
+    cities = frame(spark, [("Łódź",), ("LODZ ",), ("Łódź",), ("Lody",), (None,), ("",)], "city string")
+    named = [("Łódź", 2, "Łódź", 2), ("LODZ ", 1, "Łódź", 2), ("Lody", 1, "Lody", 1)]
+    assert rows_of(with_usual_spelling(cities, ("city",))) == bag([*named, (None, 1, "", 2), ("", 1, "", 2)])
+
+
+def test_assembled_addresses_keep_every_member_and_feed_a_load(spark, tmp_path):
+    streets = [(n, f"{n} Test Lane", None, "Centre", None, "000", n, None) for n in (1, 2, 3, 4)]
+    tables = {"address": streets, "city": [(1, "Alpha", 1), (2, "", 9), (3, "Gamma", None)], "country": [(1, "North")]}
+    sources = write_sources(tmp_path / "in", raw_customer=[{"customer_id": n, "address_id": n} for n in (2, 3, 4, 5)])
+    for name, rows in tables.items():
+        frame(spark, rows, PLACE_TABLES[name]).write.parquet(f"{tmp_path}/places/{name}.parquet")
+    places = run_address_assembly(spark, f"{tmp_path}/places", f"{tmp_path}/assembled", members_dir=sources)
+    whole = [(kind, 1, 1, "Alpha", 1, "North", None) for kind in ("staff", "store")]
+    broken = [(2, 2, "", 9, None, "country"), (3, 3, "Gamma", None, None, "country")]
+    broken += [(4, 4, None, None, None, "city"), (5, None, None, None, None, "address")]
+    columns = ("kind", "member_id", "city_id", "city", "country_id", "country", "broken_at")
+    assert rows_of(places, *columns) == bag(whole + [("customer", *row) for row in broken])
+    options = {"only": ["dim_store"], "address_dir": f"{tmp_path}/assembled"}
+    run_dimension_load(spark, sources, tmp_path / "out", MONDAY, MONDAY, **options)
+    assert Warehouse(spark, tmp_path / "out").read("dim_store").first().country == "North"
+
+
+def test_assembled_ids_reach_products_that_are_stored_already(spark, tmp_path):
+    sources, warehouse = write_sources(tmp_path / "in"), Warehouse(spark, tmp_path / "out")
+    run_dimension_load(spark, sources, warehouse.folder, MONDAY, MONDAY, only=["dim_product"])
+    film = (1, "A Film", None, None, 7, 3, "2.00", None, "20.00", None, None)
+    tables = {"film": [film], "language": [(7, "Plain")], "category": [(8, "Caper")], "film_category": [(1, 8)]}
+    for name, rows in tables.items():
+        frame(spark, rows, FILM_TABLES[name]).write.parquet(f"{sources}/{name}.parquet")
+    run_product_assembly(spark, sources, warehouse.folder, TUESDAY)
+    assert warehouse.read("dim_product").select("product_key", "language_id", "category_id").collect() == [(1001, 7, 8)]
+
+
 @pytest.mark.parametrize(("history", "counts"), [(FULL_HISTORY, [1, 2]), (LEAN_HISTORY, [2])])
 def test_a_new_copy_makes_a_film_version_only_with_full_history(spark, tmp_path, history, counts):
     sources = write_sources(tmp_path / "in", inventory=[{}, {"inventory_id": 2, "last_update": MONDAY}])

@@ -3,18 +3,21 @@
 import os
 import random
 import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_matches_sql, bag, rows_of
-from tests.support.sources import arrow_table
+from tests.support.sources import arrow_table, land
 from tillhouse.plans.maintenance import maintain_warehouse
+from tillhouse.runtime import materialize
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import batches
+from tillhouse.streaming import batches, overdue
 from tillhouse.streaming.batches import Pace
 from tillhouse.streaming.master_data import stream_dim_customer, stream_film_text_sync
+from tillhouse.streaming.overdue import stream_overdue_rentals
 from tillhouse.streaming.sales import stream_fact_sale, stream_store_daily_revenue
 
 MONTH_IN_SECONDS = 30 * 24 * 3600
@@ -27,6 +30,7 @@ MONTH_IN_SECONDS = 30 * 24 * 3600
         (stream_film_text_sync, ["raw_film"], "film_text_versions"),
         (stream_fact_sale, ["raw_rental", "raw_payment"], "live_fact_sale_payments"),
         (stream_store_daily_revenue, ["raw_payment"], "store_daily_revenue_payments"),
+        (stream_overdue_rentals, ["raw_rental"], "overdue_alerts_rentals"),
     ],
 )
 def test_shuffled_arrivals_with_a_stop(spark, awkward_dir, tmp_path, stop_before, job, streamed, written_last):
@@ -51,6 +55,35 @@ def test_shuffled_arrivals_with_a_stop(spark, awkward_dir, tmp_path, stop_before
     assert_matches_sql(job(spark, sources, warehouse), job, awkward_dir)
 
 
+def test_alerts_follow_the_clock_through_restarts_and_a_stop(spark, tmp_path, stop_before, monkeypatch):
+    """Discs go out on June 1 for three days, so they are overdue from June 5."""
+    apply, handled = overdue.apply_overdue_batch, []
+
+    def watched(warehouse, batch, batch_id) -> None:
+        batch = materialize(batch)
+        handled.extend(row.rental_id for row in batch.collect())
+        apply(warehouse, batch, batch_id)
+
+    def alerts_after(day: int, *rentals: dict):
+        handled.clear()
+        sources = land(tmp_path / "in", raw_rental=[{"last_update": datetime(2005, 6, day)} | row for row in rentals])
+        return rows_of(stream_overdue_rentals(spark, sources, tmp_path / "out"), "rental_id", "status", "days_overdue")
+
+    def back(rental_id: int, day: int) -> dict:
+        return {"rental_id": rental_id, "return_date": datetime(2005, 6, day, 23, 59), "raw_id": 9}
+
+    monkeypatch.setattr(overdue, "apply_overdue_batch", watched)
+    later = {"rental_date": datetime(2005, 6, 4)}
+    assert not alerts_after(4, {}, {"rental_id": 2}, {"rental_id": 3}, {"rental_id": 4, **later})
+    with stop_before("overdue_alerts", after_commits=1):
+        alerts_after(5, {"rental_id": 5, "inventory_id": 99})
+    assert alerts_after(5) == bag((n, "overdue", 1) for n in (1, 2, 3)) and sorted(handled) == [1, 2, 3]
+    # These rows are all older than the clock: a timely return, a late one, and a rental that is long overdue.
+    forgotten = {"rental_id": 6, "rental_date": datetime(2005, 5, 1)}
+    expected = [(2, "returned_late", 3), (3, "overdue", 1), (6, "overdue", 32)]
+    assert alerts_after(2, back(1, 4), back(2, 7), forgotten) == bag(expected) and sorted(handled) == [1, 2, 6]
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward_dir, tmp_path):
     Warehouse(spark, tmp_path).table("film_text").overwrite(spark.range(1), load=0)
     with pytest.raises(RuntimeError, match="lost its checkpoint"):

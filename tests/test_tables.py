@@ -1,11 +1,15 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import bag, rows_of
 from tests.support.sources import frame
+from tillhouse.operators.ranges import covering_intervals
+from tillhouse.operators.tallies import Tally
+from tillhouse.plans.maintenance import describe_parts
 from tillhouse.sources import folders
-from tillhouse.sources.tables import Table, bucket_of
+from tillhouse.sources.tables import RANGE_ROWS_SETTING, Table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -32,9 +36,12 @@ def test_overwrite_append_and_insert_missing(spark, tmp_path):
 
 @pytest.mark.parametrize("layout", [{"partition_by": "decade"}, {"cluster_by": "id"}])
 def test_a_merge_rewrites_only_the_parts_of_its_keys(spark, tmp_path, layout):
+    spark = spark.newSession()
+    spark.conf.set(RANGE_ROWS_SETTING, 25)
     table = Table(spark, f"{tmp_path}/a table", **layout)
     for start in (0, 100_000, 200_000):
         table.append(numbers(spark, start, start + 10, "old"))
+    table.expire()
     before = set(table.read().inputFiles())
     table.merge(numbers(spark, 200_008, 200_012, "new"), "id")
     ids = [*range(10), *range(100_000, 100_010), *range(200_000, 200_012)]
@@ -43,18 +50,42 @@ def test_a_merge_rewrites_only_the_parts_of_its_keys(spark, tmp_path, layout):
     assert list(table.unused_folders().values()) == [1] and not table.unused_folders(keep_versions=1)
 
 
-def test_one_key_is_looked_for_in_one_bucket_and_the_manifest_names_no_file(spark, tmp_path):
-    Table(spark, tmp_path, cluster_by="id").overwrite(numbers(spark, 0, 100_000, "old"))
-    table = Table(spark, tmp_path)
-    found = table.matching(frame(spark, [(70_000,)], "id bigint"))
-    assert found.collect() == [(70_000, "old", 7_000)]
+@pytest.mark.parametrize("first", [0, 10**12, -(2**62)])
+def test_one_key_is_found_and_merged_in_one_bounded_range_whatever_the_ids(spark, tmp_path, first):
+    rows = spark.range(first, first + 100_000).selectExpr("*", "'old' AS text")
+    Table(spark, tmp_path, cluster_by="id").overwrite(rows)
+    table, tally = Table(spark, tmp_path), Tally(F.count("*").alias("written"))
+    found = table.matching(frame(spark, [(first + 70_000,)], "id bigint"))
+    assert found.collect() == [(first + 70_000, "old")]
     assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 7)
     assert "part-" not in next((tmp_path / "manifests").glob("*.json")).read_text()
+    table.merge(found.replace("old", "new"), "id", tally=tally)
+    assert tally.figures["written"] == pytest.approx(100_000 / 7, rel=0.15)
+    assert rows_of(table.read().groupBy("text").count()) == bag([("old", 99_999), ("new", 1)])
+
+
+def test_ranges_split_as_they_grow_and_a_hot_key_gets_its_own(finely_cut, tmp_path):
+    table = Warehouse(finely_cut, tmp_path).table("grown", cluster_by="id")
+    table.append(frame(finely_cut, [(-(2**63), 0), (2**63 - 1, 0), (None, 0)], "id bigint, x int"))
+    for start in (0, 1500):
+        table.append(finely_cut.range(start, start + 1500).selectExpr("if(id % 3 = 0, 900, id * id) id", "hash(id) x"))
+    sizes = dict(describe_parts(finely_cut, tmp_path, "grown").select("part", "row_count").collect())
+    assert sizes.pop(900) == 1000 and sum(sizes.values()) == 2003 and max(sizes.values()) <= 500 and len(sizes) < 16
+    keys = frame(finely_cut, [(-(2**63),), (2**63 - 1,), (900,), (901,), (961,)], "id bigint")
+    assert rows_of(table.matching(keys), "id") == {(-(2**63),): 1, (2**63 - 1,): 1, (900,): 1000, (961,): 1}
+
+
+def test_one_old_key_does_not_widen_a_search_to_all_between(spark):
+    keys = spark.range(10**12, 10**12 + 100).union(frame(spark, [(7,), (None,)], "id bigint"))
+    assert covering_intervals(keys, "id") == [(7, 7), (10**12, 10**12 + 99)]
+    assert covering_intervals(keys.limit(0), "id") == []
 
 
-def test_buckets_stay_few_however_large_the_ids(spark):
-    ids = spark.range(0, 10**12, 10**7).union(frame(spark, [(-(2**63),), (2**63 - 1,), (None,)], "id bigint"))
-    assert 1000 < ids.select(bucket_of(ids, "id")).distinct().count() < 5000
+@pytest.mark.parametrize(("condition", "figures"), [("id < 4", (4, 6)), ("id < 0", (0, None)), ("false", (0, None))])
+def test_a_write_counts_its_own_rows(spark, tmp_path, condition, figures):
+    table, tally = Table(spark, tmp_path, partition_by="decade"), Tally(F.count("*").alias("n"), F.sum("id"))
+    table.overwrite(numbers(spark, 0, 30, "any").where(condition), tally=tally, n=lambda: tally.figures["n"])
+    assert tuple(tally.figures.values()) == figures and Table(spark, tmp_path).note("n") == figures[0]
 
 
 def test_merge_brings_stored_rows_to_new_columns_and_types(spark, tmp_path):

@@ -34,6 +34,7 @@ STORE = Dimension(
     overwritten=("phone",),
     surrogate_key="store_key",
     source_system="hrm",
+    present=("city", "country"),
 )
 STAFF = Dimension(
     "dim_staff",
@@ -42,6 +43,7 @@ STAFF = Dimension(
     overwritten=("email",),
     surrogate_key="staff_key",
     source_system="hrm",
+    present=("full_name",),
 )
 CUSTOMER = Dimension(
     "dim_customer",
@@ -50,6 +52,7 @@ CUSTOMER = Dimension(
     overwritten=("email", "customer_class"),
     surrogate_key="customer_key",
     source_system="crm",
+    present=("address_id", "city", "country"),
 )
 PRODUCT = Dimension(
     "dim_product",
@@ -58,9 +61,16 @@ PRODUCT = Dimension(
     overwritten=("title", "description", "language_name", "length"),
     surrogate_key="product_key",
     source_system="inventory",
+    present=("category_name",),
 )
 
 FULL_HISTORY = Dimensions(STORE, STAFF, CUSTOMER, PRODUCT)
+DIMENSION_SOURCES = {
+    STORE.name: "raw_store",
+    STAFF.name: "raw_staff",
+    CUSTOMER.name: "raw_customer",
+    PRODUCT.name: "raw_film",
+}
 
 # The same tables with fewer versions: a change of stock or of a staff member's active state is overwritten.
 LEAN_HISTORY = FULL_HISTORY._replace(
@@ -104,7 +114,7 @@ def customer_rows(landing: Landing, *, where: Column | None = None, complete_onl
     own = ("first_name", "last_name", "email")
     customers = landing.latest("raw_customer", *own, "address_id", where=where)
     placed = landing.with_address(customers, *PLACE, complete_only=complete_only)
-    return placed.select("customer_id", full_name(), *own, *PLACE)
+    return placed.select("customer_id", full_name(), *own, "address_id", *PLACE)
 
 
 def with_inventory_count(films: DataFrame, copies: DataFrame) -> DataFrame:
@@ -131,6 +141,9 @@ def product_rows(landing: Landing, *, shelved_before: datetime | None = None, co
     return with_inventory_count(described, copies)
 
 
+ROWS_OF = {STORE.name: store_rows, STAFF.name: staff_rows, CUSTOMER.name: customer_rows, PRODUCT.name: product_rows}
+
+
 def current_keys(dimension_rows: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:
     """The narrow (natural key, surrogate key) pairs of current versions that facts look up."""
     return dimension_rows.where("is_current = 1").select(dimension.natural_key, dimension.surrogate_key, *columns)

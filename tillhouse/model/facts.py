@@ -38,7 +38,7 @@ COVERAGE_PERIOD = Period(date(2005, 5, 1), date(2006, 8, 31))
 # Every load of the fact stores in this table which store has copies of which film.
 STOCK_TABLE = "stocked_films"
 
-_FILM_MEASURES = ("rental_duration", "replacement_cost")
+FILM_MEASURES = ("rental_duration", "replacement_cost")
 
 
 class Members(NamedTuple):
@@ -51,12 +51,12 @@ class Members(NamedTuple):
 
     @classmethod
     def of_source(cls, landing: Landing) -> "Members":
-        films = landing.latest("raw_film", *_FILM_MEASURES, "categories")
+        films = landing.latest("raw_film", *FILM_MEASURES, "categories")
         return cls(
             landing.ids("raw_customer"),
             landing.ids("raw_staff"),
             landing.ids("raw_store"),
-            films.select("film_id", *_FILM_MEASURES, main_category()),
+            films.select("film_id", *FILM_MEASURES, main_category()),
         )
 
     @classmethod
@@ -66,7 +66,7 @@ class Members(NamedTuple):
             current_keys(warehouse.read(CUSTOMER.name), CUSTOMER),
             current_keys(warehouse.read(STAFF.name), STAFF),
             current_keys(warehouse.read(STORE.name), STORE),
-            current_keys(warehouse.read(PRODUCT.name), PRODUCT, *_FILM_MEASURES),
+            current_keys(warehouse.read(PRODUCT.name), PRODUCT, *FILM_MEASURES),
         )
 
     def stocked(self, copies: DataFrame) -> DataFrame:
@@ -87,21 +87,25 @@ class Members(NamedTuple):
         return with_match_flag(rentals, self.customers, "customer_id", "has_customer")
 
 
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Per rental, the summed ``amount`` and, if the payments carry one, the earliest ``payment_date``."""
+    earliest = [F.min("payment_date").alias("payment_date")] if "payment_date" in payments.columns else []
+    return payments.groupBy("rental_id").agg(F.sum("amount").alias("amount"), *earliest)
+
+
 def with_payments(rentals: DataFrame, payments: DataFrame, *, keep_unpaid: bool = True) -> DataFrame:
-    """Add each rental's summed ``amount`` and, if the payments carry one, the earliest ``payment_date``.
+    """Add each rental's :func:`payment_totals`, with an amount of 0 if it has none.
 
     Payments are summed before the join, so a rental stays one row. Both sides are then partitioned by rental already,
     and merging them is cheaper than any broadcast.
     """
-    earliest = [F.min("payment_date").alias("payment_date")] if "payment_date" in payments.columns else []
-    totals = payments.groupBy("rental_id").agg(F.sum("amount").alias("amount"), *earliest)
-    paid = rentals.join(totals.hint("merge"), "rental_id", "left" if keep_unpaid else "inner")
+    paid = rentals.join(payment_totals(payments).hint("merge"), "rental_id", "left" if keep_unpaid else "inner")
     return paid.withColumn("amount", money(or_zero("amount")))
 
 
 def paid_rentals(landing: Landing, *, keep_unpaid: bool = True) -> DataFrame:
     """The latest row of every rental with its amount and earliest payment date."""
-    rentals, payments = landing.latest("raw_rental", *RENTAL_COLUMNS), landing.latest("raw_payment", *PAYMENT_COLUMNS)
+    rentals, payments = landing.latest("raw_rental", *RENTAL_COLUMNS), landing.rental_payments(*PAYMENT_COLUMNS)
     return with_payments(rentals, payments, keep_unpaid=keep_unpaid)
 
 

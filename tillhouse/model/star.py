@@ -94,7 +94,7 @@ class SourceStar(Star):
 
     def sales(self, period: Period | None = None, *, payment_dates: bool = False) -> DataFrame:
         columns = PAYMENT_COLUMNS if payment_dates else ("rental_id", "amount")
-        return self._sales(self.landing.latest("raw_payment", *columns), period)
+        return self._sales(self.landing.rental_payments(*columns), period)
 
     def sales_and_classes(self, rule: ClassRule = by_percentile) -> tuple[DataFrame, DataFrame]:
         payments = materialize(self.landing.latest("raw_payment", "rental_id", *SPEND_COLUMNS).drop("payment_id"))
@@ -139,7 +139,7 @@ class SourceStar(Star):
 
 
 class StoredStar(Star):
-    """The star as a full, incremental or one-shot load has written it."""
+    """The star as a full, incremental, arrival or one-shot load has written it."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -188,15 +188,16 @@ class StoredStar(Star):
         return table.read().where(F.col("date_key").between(*period.date_keys)) if period else table.read()
 
     def with_natural_ids(self, rows: DataFrame) -> DataFrame:
-        """Turn the surrogate keys that the rows have back into natural ids."""
+        """Turn the surrogate keys that the rows have back into natural ids, null for a key that points to nothing."""
         for dimension in FULL_HISTORY:
             if dimension.surrogate_key in rows.columns:
                 keys = self.warehouse.read(dimension.name).select(dimension.surrogate_key, dimension.natural_key)
-                rows = lookup(rows.drop(dimension.natural_key), keys, dimension.surrogate_key)
+                rows = lookup(rows.drop(dimension.natural_key), keys, dimension.surrogate_key, "left")
         return rows
 
     def _current(self, dimension: Dimension, *columns: str) -> DataFrame:
-        return self.warehouse.read(dimension.name).where("is_current = 1").select(dimension.natural_key, *columns)
+        present = (F.col(dimension.present_name(name)).alias(name) for name in columns)
+        return self.warehouse.read(dimension.name).where("is_current = 1").select(dimension.natural_key, *present)
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

@@ -9,20 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.ranking import next_key, with_surrogate_key
+from tillhouse.operators.ranking import with_surrogate_key
 from tillhouse.operators.timelines import with_neighbours
 from tillhouse.runtime import materialize
 
 FIRST_DIMENSION_KEY = 1001
 
+# How the source databases compare text: by base letters in Unicode's root order, and without trailing spaces.
+SOURCE_COLLATION = "UNICODE_CI_AI_RTRIM"
+
 
 @dataclass(frozen=True)
 class Dimension:
     """How a dimension table keeps history.
 
     A change in a ``tracked`` column closes the current version and opens a new one. Otherwise ``overwritten``
-    columns are updated in place, and all others stay as they were when the version opened. Tracked text is
-    compared with null equal to empty text and with case mattering, unless the last two fields say otherwise.
+    columns are updated in place, and all others stay as they were when the version opened. Each ``present`` column
+    has a twin ``present_<name>`` that is overwritten too, so reports find the source's exact value beside the history.
+
+    Tracked text is compared with null equal to empty text and otherwise exactly, unless ``null_is_empty`` or
+    ``ignore_case`` say otherwise, or a ``collation`` of Spark's is named, such as ``SOURCE_COLLATION``.
+
+    With ``placeholders``, a member can be stored by its id alone, marked ``is_placeholder``. The first load that stages
+    it fills it in under the same key, and notes when in ``completed_at``.
 
     A version is valid from ``effective_from`` up to ``expires_at``, the run times of two loads, so several loads on one
     day stay apart. ``effective_date`` and ``expiry_date`` are the days of these.
@@ -36,6 +45,13 @@ class Dimension:
     source_system: str | None = None
     null_is_empty: bool = True
     ignore_case: bool = False
+    collation: str | None = None
+    present: tuple[str, ...] = ()
+    placeholders: bool = False
+
+    def present_name(self, name: str) -> str:
+        """The column of the current version that has an attribute as it was last loaded."""
+        return f"present_{name}" if name in self.present else name
 
 
 def _any_of(conditions: Iterable[str]) -> Column:
@@ -49,6 +65,7 @@ def _differences(rows: DataFrame, other: str, columns: Sequence[str], dimension:
         if isinstance(rows.schema[name].dataType, StringType):
             value = f"lower({value})" if dimension.ignore_case else value
             value = f"coalesce({value}, '')" if dimension.null_is_empty else value
+            value = f"collate({value}, '{dimension.collation}')" if dimension.collation else value
         return value
 
     return {
@@ -89,59 +106,75 @@ def detect_changes(staged: DataFrame, current: DataFrame, dimension: Dimension)
     )
 
 
-def _opened(rows: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
-    return rows.withColumns(
-        {
-            "effective_date": F.lit(run_time.date()),
-            "expiry_date": F.lit(None).cast("date"),
-            "effective_from": instant(run_time),
-            "expires_at": F.lit(None).cast("timestamp_ntz"),
-            "is_current": F.lit(1),
-            "created_at": instant(run_time),
-            "updated_at": instant(run_time),
-            "source_system": F.lit(dimension.source_system).cast("string"),
-        }
-    )
+def _with_present(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    return staged.selectExpr("*", *(f"`{name}` AS `{dimension.present_name(name)}`" for name in dimension.present))
+
+
+def opened(rows: DataFrame, dimension: Dimension, run_time: datetime, *, is_placeholder: bool = False) -> DataFrame:
+    """Add the validity and audit columns of versions that a load opens."""
+    now, never = instant(run_time), F.lit(None).cast("timestamp_ntz")
+    columns = {
+        "effective_date": F.lit(run_time.date()),
+        "expiry_date": F.lit(None).cast("date"),
+        "effective_from": now,
+        "expires_at": never,
+        "is_current": F.lit(1),
+        "created_at": now,
+        "updated_at": now,
+        "source_system": F.lit(dimension.source_system).cast("string"),
+    }
+    if dimension.placeholders:
+        columns |= {"is_placeholder": F.lit(int(is_placeholder)), "completed_at": never}
+    return rows.withColumns(columns)
 
 
 def first_versions(staged: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
     """The first load: staged rows as current versions with keys, validity and audit columns."""
     if dimension.surrogate_key:
         staged = with_surrogate_key(staged, dimension.surrogate_key, FIRST_DIMENSION_KEY, dimension.natural_key)
-    return _opened(staged, dimension, run_time)
+    return opened(_with_present(staged, dimension), dimension, run_time)
 
 
 def changed_versions(
-    stored: DataFrame, staged: DataFrame, dimension: Dimension, run_time: datetime
+    stored: DataFrame, staged: DataFrame, dimension: Dimension, run_time: datetime, first_key: int
 ) -> tuple[DataFrame, DataFrame]:
     """A later load: the rows to write, and the (natural key, is_current) of the stored rows they replace.
 
-    Keys that are not staged are left alone, so a delete at the source never removes history.
+    New versions are numbered from ``first_key``. Members that are not staged are left alone, so a delete at the source
+    never removes history, and ``stored`` need only hold the staged ones.
     """
+    staged = _with_present(staged, dimension)
+    overwritten = (*dimension.overwritten, *map(dimension.present_name, dimension.present))
     pairs = beside_stored(staged, stored.where("is_current = 1"), dimension.natural_key)
     change_type = _change_type(
         _any_of(_differences(pairs, "stored", dimension.tracked, dimension).values()),
-        differs_exactly("stored", dimension.overwritten),
+        differs_exactly("stored", overwritten),
     )
+    if dimension.placeholders:
+        change_type = F.when(F.col("stored.is_placeholder") == 1, "completion").otherwise(change_type)
     changes = pairs.withColumn("change_type", change_type).where("change_type != 'unchanged'")
-    in_place = F.expr("change_type = 'overwrite'")
+    in_place = "change_type IN ('overwrite', 'completion')"
     if key := dimension.surrogate_key:
         # The rows that open a version come first, so their keys have no gaps. The others don't use theirs.
-        first = next_key(stored, key, FIRST_DIMENSION_KEY)
-        changes = with_surrogate_key(changes, key, first, in_place, dimension.natural_key)
+        changes = with_surrogate_key(changes, key, first_key, F.expr(in_place), dimension.natural_key)
     else:
         changes = materialize(changes)
-    opened = _opened(changes.where(~in_place).drop("stored", "change_type"), dimension, run_time)
-    edits = {
-        **{name: F.expr(f"if(change_type = 'overwrite', `{name}`, stored.`{name}`)") for name in dimension.overwritten},
-        "expiry_date": F.when(~in_place, run_time.date()),
-        "expires_at": F.when(~in_place, instant(run_time)),
-        "is_current": in_place.cast("int"),
-        "updated_at": instant(run_time),
+    new = opened(changes.where(f"NOT {in_place}").drop("stored", "change_type"), dimension, run_time)
+    now = f"TIMESTAMP_NTZ '{run_time.isoformat()}'"
+    edits = {name: f"stored.`{name}`" for name in stored.columns}
+    if dimension.placeholders:
+        filled = {**{name: f"`{name}`" for name in staged.columns}, "is_placeholder": 0, "completed_at": now}
+        edits |= {name: f"if(change_type = 'completion', {value}, {edits[name]})" for name, value in filled.items()}
+    edits |= {name: f"if({in_place}, `{name}`, stored.`{name}`)" for name in overwritten}
+    edits |= {
+        "expiry_date": f"if({in_place}, null, date({now}))",
+        "expires_at": f"if({in_place}, null, {now})",
+        "is_current": f"int({in_place})",
+        "updated_at": now,
     }
     known = changes.where("stored IS NOT NULL")
-    edited = known.select(*(edits[name].alias(name) if name in edits else f"stored.{name}" for name in stored.columns))
-    return edited.unionByName(opened), known.select(dimension.natural_key, "stored.is_current")
+    edited = known.selectExpr(*(f"{value} AS `{name}`" for name, value in edits.items()))
+    return edited.unionByName(new), known.select(dimension.natural_key, "stored.is_current")
 
 
 def versions_from_log(log: DataFrame, dimension: Dimension, time: str) -> DataFrame:

@@ -6,6 +6,8 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranges import covering_intervals, overlaps
+
 Key = str | Sequence[str]
 
 
@@ -37,9 +39,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, nu
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the distinct ``keys``. The range of its first column lets the scan skip files."""
-    lowest, highest = keys.agg(F.min(keys.columns[0]), F.max(keys.columns[0])).first()
-    return lookup(rows.where(F.col(keys.columns[0]).between(lowest, highest)), keys, keys.columns, "left_semi")
+    """The rows that have one of the distinct ``keys``. By its first column, an id, the scan can skip files."""
+    key = keys.columns[0]
+    return lookup(rows.where(overlaps(covering_intervals(keys, key), key, key)), keys, keys.columns, "left_semi")
 
 
 def with_match_flag(rows: DataFrame, ids: DataFrame, on: Key, flag: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Reduce versions of a row to the latest one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.joins import Key, key_columns, lookup, with_keys
+from tillhouse.operators.joins import Key, key_columns, lookup
 from tillhouse.runtime import materialize
 
 LANDING_ORDER = ("extracted_at", "raw_id")
@@ -27,32 +28,38 @@ def latest_per_key(
     return latest.selectExpr(*(f"`{name}`" for name in keys), *(f"_latest.`{name}`" for name in kept))
 
 
-def latest_where(rows: DataFrame, key: str, condition: Column, columns: Sequence[str] = ()) -> DataFrame:
+def latest_where(
+    rows: DataFrame,
+    key: str,
+    condition: Column,
+    columns: Sequence[str] = (),
+    rivals: Callable[[datetime], DataFrame] | None = None,
+) -> DataFrame:
     """``columns`` (default: all) of the latest landed rows that meet ``condition``.
 
     Filtering first would bring back versions that a correction has replaced. But a version can only be replaced
     by a row of the same id that was extracted no earlier, so the matching rows give bounds that hold all their
     rivals. For a day or a week of trade, the scan then skips most files and little is shuffled.
+
+    If ``rows`` are only a part of the table, ``rivals`` gives a part with all that was extracted since a moment.
     """
     lowest, highest, earliest = rows.where(condition).agg(F.min(key), F.max(key), F.min("extracted_at")).first()
     if earliest is None:
-        rivals = rows.limit(0)
+        near = rows.limit(0)
     else:
-        rivals = rows.where(F.col(key).between(lowest, highest) & (F.col("extracted_at") >= instant(earliest)))
-    latest = latest_per_key(rivals.withColumn("_wanted", condition), key, [*(columns or rows.columns), "_wanted"])
+        near = rivals(earliest) if rivals else rows
+        near = near.where(F.col(key).between(lowest, highest) & (F.col("extracted_at") >= instant(earliest)))
+    latest = latest_per_key(near.withColumn("_wanted", condition), key, [*(columns or rows.columns), "_wanted"])
     return latest.where("_wanted").drop("_wanted")
 
 
-def latest_naming(rows: DataFrame, key: str, named: DataFrame, columns: Sequence[str]) -> DataFrame:
+def latest_naming(
+    matching: Callable[[DataFrame], DataFrame], key: str, named: DataFrame, columns: Sequence[str]
+) -> DataFrame:
     """``columns`` of the latest landed rows that name one of the distinct values ``named``, such as some rentals.
 
-    A correction can move a row to or from such a value, so all versions are needed of the ids that ever named one.
-    The others are dropped as they are read instead of being shuffled, as long as those ids can be broadcast.
+    ``matching`` gives the landed rows that have some keys, as a table or a ledger does. A correction can move a row to
+    or from a named value, so all versions are needed of the ids that ever named one.
     """
-    ids = materialize(with_keys(rows, named).select(key).distinct())
-    return lookup(latest_per_key(with_keys(rows, ids), key, columns), named, named.columns, "left_semi")
-
-
-def all_versions_where(rows: DataFrame, key: str, condition: Column) -> DataFrame:
-    """All landed rows of the ids of which some row meets ``condition``."""
-    return with_keys(rows, rows.where(condition).select(key).distinct())
+    ids = materialize(matching(named).select(key).distinct())
+    return lookup(latest_per_key(matching(ids), key, columns), named, named.columns, "left_semi")

@@ -1,6 +1,5 @@
 """Row numbers, tiles, percentiles and ranks over a whole table, without sorting it in one task."""
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranges import constant_array
 from tillhouse.runtime import checkpoint, materialize
 
 # monotonically_increasing_id() keeps a row's index within its partition in this many low bits.
@@ -61,7 +61,7 @@ def number_rows(rows: DataFrame, *order: Column | str) -> Numbered:
     partition = F.expr(f"int(position >> {_INDEX_BITS})")
     sizes = dict(counted.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition)
+    start = F.get(constant_array(list(starts)), partition)
     index = F.expr(f"position % {1 << _INDEX_BITS}")
     return Numbered(counted.withColumn("position", start + index), sum(sizes.values()))
 

@@ -1,9 +1,9 @@
 """Loading the versioned dimensions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,47 +11,93 @@ from pyspark.sql import functions as F
 from tillhouse.model import dimensions
 from tillhouse.model.classes import ClassRule, by_percentile
 from tillhouse.model.dimensions import CUSTOMER, FILM_TERMS, FULL_HISTORY, MART_HISTORY, PRODUCT, STAFF, STORE
-from tillhouse.operators.history import Dimension, changed_versions, detect_changes, differs_exactly, first_versions
+from tillhouse.model.staging import PLACE
+from tillhouse.operators.history import (
+    FIRST_DIMENSION_KEY,
+    Dimension,
+    changed_versions,
+    detect_changes,
+    differs_exactly,
+    first_versions,
+)
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.tallies import Tally
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.spend import update_payer_spend
 from tillhouse.quality.counts import CheckFailed, row_counts
 from tillhouse.quality.history_audit import audit_dimension
-from tillhouse.runtime import concurrently, working_files
+from tillhouse.runtime import for_each, working_files
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.ledger import Ledger
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 CATCH_UP_RUNS = (datetime(2007, 1, 1, 2), datetime(2007, 1, 1, 14), datetime(2007, 1, 1, 14, 0, 30))
 VALIDITY = ("effective_date", "expiry_date", "is_current")
 
 
-def merge_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFrame, run_time: datetime) -> None:
-    """Merge staged rows, one per natural key, into a dimension. A load that is in already changes nothing."""
-    table = warehouse.table(dimension.name, cluster_by=dimension.natural_key)
+def dimension_table(warehouse: Warehouse, dimension: Dimension) -> Table:
+    return warehouse.table(dimension.name, cluster_by=dimension.natural_key)
+
+
+def first_free_key(table: Table) -> int:
+    return max(table.note("top_key") or 0, FIRST_DIMENSION_KEY - 1) + 1
+
+
+def noting_top_key(table: Table, key: str | None) -> dict:
+    """The options with which a write notes the highest surrogate key so far, so that no load has to search for it."""
+    if key is None:
+        return {}
+    tally, before = Tally(F.max(key).alias("top_key")), table.note("top_key")
+    return {"tally": tally, "top_key": lambda: max(before or 0, tally.figures["top_key"] or 0)}
+
+
+def merge_dimension(
+    warehouse: Warehouse, dimension: Dimension, staged: DataFrame, run_time: datetime, *, ids: DataFrame | None = None
+) -> None:
+    """Merge staged rows, one per natural key, into a dimension. A load that is in already changes nothing.
+
+    If the staged ``ids`` are given, only their ranges of the dimension are read.
+    """
+    table = dimension_table(warehouse, dimension)
     if table.has_load(run_time):
         return
     with working_files(warehouse.spark):
+        options, is_numbered = noting_top_key(table, dimension.surrogate_key), dimension.surrogate_key is not None
         if table.is_blank():
-            is_numbered = dimension.surrogate_key is not None
-            table.overwrite(first_versions(staged, dimension, run_time), run_time, is_sorted=is_numbered)
+            versions = first_versions(staged, dimension, run_time)
+            table.overwrite(versions, run_time, is_stored=is_numbered, is_sorted=is_numbered, **options)
         else:
-            rows, replaced = changed_versions(table.read(), staged, dimension, run_time)
-            table.replace_keys(replaced, rows, run_time)
+            stored = table.read() if ids is None else table.matching(ids)
+            rows, replaced = changed_versions(stored, staged, dimension, run_time, first_free_key(table))
+            table.replace_keys(replaced, rows, run_time, **options)
+
+
+def with_stored_classes(warehouse: Warehouse, customers: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Give staged customers the class that they have in the dimension, and new ones the lowest."""
+    table = warehouse.table(CUSTOMER.name)
+    if table.is_blank():
+        return customers.withColumn("customer_class", F.lit("Bronze"))
+    current = (table.read() if ids is None else table.matching(ids)).where("is_current = 1")
+    classed = customers.join(current.select("customer_id", "customer_class"), "customer_id", "left")
+    return classed.fillna({"customer_class": "Bronze"})
 
 
 def merge_customers(
     landing: Landing,
     warehouse: Warehouse,
     run_time: datetime,
-    rule: ClassRule = by_percentile,
+    rule: ClassRule | None = by_percentile,
     *,
     dimension: Dimension = CUSTOMER,
     where: Column | None = None,
     complete_only: bool = False,
+    payments: Ledger | None = None,
 ) -> None:
-    """Merge the customers that meet ``where`` into their dimension, and class all customers anew by ``rule``.
+    """Merge the customers that meet ``where`` into their dimension, and class all customers anew by any ``rule``.
 
-    Any payment can move the boundaries, so a class may change for customers whose own row has not.
+    The others are merged as they are stored, for any payment can move the boundaries of the classes, and an address can
+    be corrected without a change to the customers who live there.
     """
     table = warehouse.table(dimension.name)
     if table.has_load(run_time):
@@ -59,9 +105,14 @@ def merge_customers(
     with working_files(warehouse.spark):
         staged = dimensions.customer_rows(landing, where=where, complete_only=complete_only)
         if where is not None and not table.is_blank():
-            current = table.read().where("is_current = 1").select(*staged.columns)
-            staged = staged.union(current.join(staged, "customer_id", "left_anti"))
-        classed = rule(staged, update_payer_spend(landing, warehouse, run_time))
+            others = table.read().where("is_current = 1").join(staged, "customer_id", "left_anti")
+            own = (F.col(dimension.present_name(name)).alias(name) for name in staged.columns if name not in PLACE)
+            staged = staged.unionByName(landing.with_address(others.select(*own), *PLACE))
+        if rule is None:
+            classed = with_stored_classes(warehouse, staged)
+        else:
+            payments = payments or Ledger.updated(landing, warehouse, "raw_payment")
+            classed = rule(staged, update_payer_spend(payments, warehouse, run_time))
         merge_dimension(warehouse, dimension, classed.select(*staged.columns, "customer_class"), run_time)
 
 
@@ -69,18 +120,20 @@ def merge_all_dimensions(
     landing: Landing,
     warehouse: Warehouse,
     run_time: datetime,
-    rule: ClassRule = by_percentile,
+    rule: ClassRule | None = by_percentile,
     shelved_before: datetime | None = None,
+    history: Iterable[Dimension] = FULL_HISTORY,
 ) -> None:
-    """Merge every store, staff member, customer and film into its dimension."""
-    films = dimensions.product_rows(landing, shelved_before=shelved_before)
-    concurrently(
-        warehouse.spark,
-        lambda: merge_customers(landing, warehouse, run_time, rule),
-        lambda: merge_dimension(warehouse, PRODUCT, films, run_time),
-        lambda: merge_dimension(warehouse, STAFF, dimensions.staff_rows(landing), run_time),
-        lambda: merge_dimension(warehouse, STORE, dimensions.store_rows(landing), run_time),
-    )
+    """Merge every store, staff member, customer and film into its dimension, if that is among ``history``."""
+    rows_of = dimensions.ROWS_OF | {PRODUCT.name: partial(dimensions.product_rows, shelved_before=shelved_before)}
+
+    def merge(dimension: Dimension) -> None:
+        if dimension.name == CUSTOMER.name:
+            merge_customers(landing, warehouse, run_time, rule, dimension=dimension)
+        else:
+            merge_dimension(warehouse, dimension, rows_of[dimension.name](landing), run_time)
+
+    for_each(warehouse.spark, merge, history)
 
 
 def run_dimension_load(
@@ -90,15 +143,28 @@ def run_dimension_load(
     cutoff: datetime,
     run_time: datetime,
     *,
+    only: Collection[str] = tuple(dimension.name for dimension in FULL_HISTORY),
+    collation: str | None = None,
+    address_dir: str | None = None,
+    reclass: bool = True,
     rule: ClassRule = by_percentile,
 ) -> None:
-    """Merge what was extracted and shelved before ``cutoff`` into all four dimensions, as versions from ``run_time``.
+    """Merge what was extracted and shelved before ``cutoff`` into the dimensions, as versions from ``run_time``.
+
+    With a ``collation``, texts that are equal under it open no version. The source databases use UNICODE_CI_AI_RTRIM,
+    to which case, accents and trailing spaces don't matter. ``address_dir`` is another source folder to take the
+    addresses from. Without ``reclass``, customers keep their class and no payment is read.
 
     Raises if afterwards any member has overlapping versions, or other than one current version.
     """
+    history = [replace(dimension, collation=collation) for dimension in FULL_HISTORY if dimension.name in only]
+    if not history or len(history) < len(set(only)):
+        raise ValueError(f"the dimensions must be some of {', '.join(each.name for each in FULL_HISTORY)}")
     seen, warehouse = Landing(spark, source_dir).extracted_before(cutoff), Warehouse(spark, warehouse_dir)
-    merge_all_dimensions(seen, warehouse, run_time, rule, shelved_before=cutoff)
-    broken = row_counts({each.name: audit_dimension(warehouse, each).where("NOT passed") for each in FULL_HISTORY})
+    if address_dir:
+        seen = seen.with_tables(address=Landing(spark, address_dir).rows("address"))
+    merge_all_dimensions(seen, warehouse, run_time, rule if reclass else None, cutoff, history)
+    broken = row_counts({each.name: audit_dimension(warehouse, each).where("NOT passed") for each in history})
     if any(broken.values()):
         raise CheckFailed(f"members with a broken history: {broken}")
 

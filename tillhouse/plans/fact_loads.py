@@ -1,11 +1,14 @@
 """Loading the sales fact, its rejects and the stock coverage."""
 
 from datetime import datetime
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import Period
+from tillhouse.functions.dates import Period, instant
+from tillhouse.functions.money import MONEY, total
 from tillhouse.model.aggregates import SURROGATE_KEYS
 from tillhouse.model.calendar import CALENDAR_PERIOD
 from tillhouse.model.classes import ClassRule, by_percentile
@@ -28,8 +31,10 @@ from tillhouse.model.facts import (
 )
 from tillhouse.model.star import SourceStar, StoredStar
 from tillhouse.operators.ranking import number_rows
-from tillhouse.plans.dimension_loads import merge_all_dimensions
-from tillhouse.quality.summaries import summarise_fact
+from tillhouse.operators.tallies import Tally
+from tillhouse.plans.dimension_loads import merge_all_dimensions, noting_top_key
+from tillhouse.plans.upkeep import store_differences
+from tillhouse.quality.summaries import fact_figures
 from tillhouse.runtime import concurrently, materialize, working_files
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import Table
@@ -37,79 +42,103 @@ from tillhouse.sources.warehouse import Warehouse
 
 # Keys are given out in this order, which makes a load repeatable.
 KEY_ORDER = ("rental_date_key", "rental_id")
+# The fact notes from which folder it was loaded and, if it is kept by arrival, the number of its last load.
+SOURCE_NOTE, LOAD_NOTE = "source_dir", "load_no"
+
+# What a load of the whole fact records, with the types of the values.
+LOAD_FIGURES = {
+    "taken": "bigint",
+    "unmatched": "bigint",
+    "unmatched_amount": MONEY,
+    "row_count": "bigint",
+    "revenue": MONEY,
+    "avg_days_held": "double",
+    "late_count": "bigint",
+    "unreturned_count": "bigint",
+}
+
+
+class Staged(NamedTuple):
+    """Stored rentals with their payments and date keys, and what the job that wrote them counted."""
+
+    rows: DataFrame
+    taken: int
+    amount: Decimal
 
 
 def _fact_table(warehouse: Warehouse) -> Table:
     return warehouse.table("fact_sale", partition_by="rental_month")
 
 
-def _fact_rows(warehouse: Warehouse, rentals: DataFrame, copies: DataFrame, run_time: datetime) -> DataFrame:
-    """The rentals that match the current dimensions, as fact rows that still lack their ``sale_key``.
+def fact_rows(sales: DataFrame, run_time: datetime) -> DataFrame:
+    """Rentals that have their members' keys and terms, as fact rows that still lack their ``sale_key``.
 
     Natural ids are stored beside the surrogate keys. That spares nearly every report the shuffle of the whole fact
     that a join to a large dimension would take.
     """
-    sales = with_lateness(Members.of_warehouse(warehouse).match(rentals, copies))
     stamps = f"DATE '{run_time.date()}' AS loaded_on", "int(rental_date_key div 100) AS rental_month"
-    return sales.selectExpr("rental_id", *DATE_KEYS, *SURROGATE_KEYS, *NATURAL_IDS, *MEASURES, *stamps)
+    return with_lateness(sales).selectExpr("rental_id", *DATE_KEYS, *SURROGATE_KEYS, *NATURAL_IDS, *MEASURES, *stamps)
+
 
+def _matched(landing: Landing, warehouse: Warehouse, staged: Staged, run_time: datetime) -> DataFrame:
+    return fact_rows(Members.of_warehouse(warehouse).match(staged.rows, landing.copies()), run_time)
 
-def stage_rentals(rentals: DataFrame) -> DataFrame:
+
+def stage_rentals(rentals: DataFrame) -> Staged:
     """Store rentals with their payments and date keys, which can be done while the dimensions are loading."""
-    return materialize(with_date_keys(rentals).drop("payment_date"))
+    tally = Tally(F.count("*").alias("taken"), total("amount").alias("amount"))
+    return Staged(materialize(tally.on(with_date_keys(rentals).drop("payment_date"))), **tally.figures)
 
 
-def _store_stock(warehouse: Warehouse, copies: DataFrame) -> None:
+def store_stock(warehouse: Warehouse, copies: DataFrame) -> None:
+    """Keep the table of which store has copies of which film."""
     pairs = Members.of_warehouse(warehouse).stocked(copies.select("film_id", "store_id").distinct())
-    warehouse.table(STOCK_TABLE).overwrite(pairs.select("film_id", "store_id"))
+    store_differences(warehouse.table(STOCK_TABLE, cluster_by="film_id"), pairs.select("film_id", "store_id"))
 
 
-def replace_fact(warehouse: Warehouse, staged: DataFrame, copies: DataFrame, run_time: datetime) -> int:
+def replace_fact(landing: Landing, warehouse: Warehouse, staged: Staged, run_time: datetime) -> int:
     """Write the fact anew from staged rentals, with the stocked films, and return how many rentals matched.
 
-    The fact's summary and the number of rentals without a match go to the load log.
+    The fact's summary and the rentals and money without a match go to the load log, as the writes counted them.
     """
-    sales, taken, _ = concurrently(
-        warehouse.spark,
-        lambda: number_rows(_fact_rows(warehouse, staged, copies, run_time), *KEY_ORDER),
-        staged.count,
-        lambda: _store_stock(warehouse, copies),
-    )
-    keyed = sales.rows.selectExpr("position + 1 AS sale_key", "* EXCEPT (position)")
-    summary, _ = concurrently(
+    sales, _ = concurrently(
         warehouse.spark,
-        summarise_fact(keyed).first,
-        lambda: _fact_table(warehouse).overwrite(keyed, run_time, is_sorted=True, top_key=sales.count),
+        lambda: number_rows(_matched(landing, warehouse, staged, run_time), *KEY_ORDER),
+        lambda: store_stock(warehouse, landing.copies()),
     )
-    warehouse.record("fact_sale", run_time, {"taken": taken, "unmatched": taken - sales.count} | summary.asDict())
+    keyed, tally = sales.rows.selectExpr("position + 1 AS sale_key", "* EXCEPT (position)"), Tally(*fact_figures())
+    notes = {"top_key": sales.count, SOURCE_NOTE: str(landing.folder)}
+    _fact_table(warehouse).overwrite(keyed, run_time, is_sorted=True, tally=tally, **notes)
+    left_out = {"unmatched": staged.taken - sales.count, "unmatched_amount": staged.amount - tally.figures["revenue"]}
+    warehouse.record("fact_sale", run_time, {"taken": staged.taken} | left_out | tally.figures)
     return sales.count
 
 
-def upsert_fact(warehouse: Warehouse, staged: DataFrame, copies: DataFrame, run_time: datetime) -> None:
+def upsert_fact(landing: Landing, warehouse: Warehouse, staged: Staged, run_time: datetime) -> None:
     """Store staged rentals in the fact. One that is there already keeps its key; unmatched ones are only counted.
 
-    The fact is searched within the range of the staged ids, and only the months of replaced rows are rewritten.
+    The fact is searched within the ranges of the staged ids, and only the months of replaced rows are rewritten.
     """
     fact = _fact_table(warehouse)
     if fact.has_load(run_time):
         return
     if fact.is_blank():
-        replace_fact(warehouse, staged, copies, run_time)
+        replace_fact(landing, warehouse, staged, run_time)
         return
-    known, taken, _ = concurrently(
+    ids = staged.rows.select("rental_id")
+    known, _ = concurrently(
         warehouse.spark,
-        lambda: materialize(fact.matching(staged.select("rental_id")).select("rental_id", "rental_month", "sale_key")),
-        staged.count,
-        lambda: _store_stock(warehouse, copies),
+        lambda: materialize(fact.matching(ids).select("rental_id", "rental_month", "sale_key")),
+        lambda: store_stock(warehouse, landing.copies()),
     )
-    matched = _fact_rows(warehouse, staged, copies, run_time).join(known.drop("rental_month"), "rental_id", "left")
+    matched = _matched(landing, warehouse, staged, run_time).join(known.drop("rental_month"), "rental_id", "left")
     # New rentals come first, so that their keys follow the stored ones without gaps.
-    sales, top_key = number_rows(matched, F.isnotnull("sale_key"), *KEY_ORDER), fact.note("top_key")
-    warehouse.record("fact_sale", run_time, {"taken": taken, "unmatched": taken - sales.count})
-    sale_key = f"coalesce(sale_key, position + {top_key + 1}) AS sale_key"
+    sales = number_rows(matched, F.isnotnull("sale_key"), *KEY_ORDER)
+    warehouse.record("fact_sale", run_time, {"taken": staged.taken, "unmatched": staged.taken - sales.count})
+    sale_key = f"coalesce(sale_key, position + {fact.note('top_key') + 1}) AS sale_key"
     rows = sales.rows.selectExpr(sale_key, "* EXCEPT (sale_key, position)")
     replaced = known.drop("sale_key").join(sales.rows, "rental_id", "left_semi")
-    fact.replace_keys(replaced, rows, run_time, top_key=top_key + sales.rows.where("sale_key IS NULL").count())
+    fact.replace_keys(replaced, rows, run_time, **noting_top_key(fact, "sale_key"))
 
 
 def load_dimensions_and_fact(
@@ -127,7 +156,7 @@ def load_dimensions_and_fact(
             lambda: stage_rentals(paid_rentals(landing, keep_unpaid=keep_unpaid)),
             lambda: merge_all_dimensions(landing, warehouse, run_time, rule),
         )
-        return replace_fact(warehouse, staged, landing.copies(), run_time)
+        return replace_fact(landing, warehouse, staged, run_time)
 
 
 def load_fact_sale(
@@ -140,6 +169,13 @@ def load_fact_sale(
     return fact.select("sale_key", "rental_id", *NATURAL_IDS, *DATE_KEYS, *MEASURES)
 
 
+def fact_load_figures(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the sales fact, and return in one line what its writes counted: rentals and money taken, kept and lost."""
+    warehouse, run_time = Warehouse(spark, warehouse_dir), datetime.now()
+    load_dimensions_and_fact(Landing(spark, source_dir), warehouse, run_time)
+    return warehouse.recorded("fact_sale", LOAD_FIGURES).where(F.col("run_time") == instant(run_time)).drop("run_time")
+
+
 def fact_sale_payment_grain(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, calendar: Period = CALENDAR_PERIOD
 ) -> DataFrame:
@@ -165,9 +201,10 @@ def fact_sale_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str |
     reasons = F.concat_ws(",", *(F.when(~F.col(f"has_{name}"), name) for name in LOOKUPS)).alias("reasons")
     rejected = flagged.select("rental_id", *ids, reasons).where("reasons != ''")
     payments = landing.latest("raw_payment", "rental_id", "amount")
-    rejects = warehouse.replace("fact_sale_rejects", with_payments(rejected, payments))
-    warehouse.record("fact_sale_rejects", datetime.now(), {"unmatched": rejects.count()})
-    return rejects
+    rejects, tally = warehouse.table("fact_sale_rejects"), Tally(F.count("*").alias("unmatched"))
+    rejects.overwrite(with_payments(rejected, payments), tally=tally)
+    warehouse.record("fact_sale_rejects", datetime.now(), tally.figures)
+    return rejects.read()
 
 
 def load_fact_film_coverage(

@@ -10,24 +10,20 @@ from tillhouse.functions.dates import UNKNOWN_DATE_KEY
 from tillhouse.model.aggregates import DETAILED_AGGREGATES, basic_grains, basic_table, detailed_table
 from tillhouse.model.calendar import CALENDAR_PERIOD, publish_date_views
 from tillhouse.model.classes import SPEND_TABLE, ClassRule, by_percentile
+from tillhouse.model.dimensions import DIMENSION_SOURCES
 from tillhouse.model.facts import STOCK_TABLE
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.aggregate_loads import rebuild_basic_aggregates
 from tillhouse.plans.calendar_loads import write_calendar
-from tillhouse.plans.fact_loads import load_dimensions_and_fact
-from tillhouse.plans.spend import SPEND_BY_RANGE
+from tillhouse.plans.fact_index import keep_fact_index
+from tillhouse.plans.fact_loads import SOURCE_NOTE, load_dimensions_and_fact
 from tillhouse.plans.watermarks import CONTROL_TABLE, advance_watermarks
 from tillhouse.quality.counts import TOTALS_SCHEMA, CheckFailed, require_counts, row_counts, table_totals
+from tillhouse.reports.routines import publish_routines, routines_named
 from tillhouse.runtime import concurrently
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse, literal_rows
 
-DIMENSION_SOURCES = {
-    "dim_store": "raw_store",
-    "dim_staff": "raw_staff",
-    "dim_customer": "raw_customer",
-    "dim_product": "raw_film",
-}
 DIMENSION_TABLES = tuple(DIMENSION_SOURCES)
 STAR_TABLES = ("dim_date", *DIMENSION_TABLES, "fact_sale", *basic_grains())
 DERIVED_TABLES = (
@@ -37,7 +33,6 @@ DERIVED_TABLES = (
     "fact_film_coverage",
     STOCK_TABLE,
     SPEND_TABLE,
-    SPEND_BY_RANGE,
 )
 
 
@@ -71,9 +66,19 @@ def publish(warehouse: Warehouse, names: Iterable[str] | None = None) -> dict[st
     return tables
 
 
-def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
-    """Run a SQL statement over a warehouse's tables and its rental, return and payment date views."""
-    publish(Warehouse(spark, warehouse_dir))
+def query_warehouse(
+    spark: SparkSession, warehouse_dir: str, statement: str, *, source_dir: str | None = None
+) -> DataFrame:
+    """Run a SQL statement over a warehouse's tables and its rental, return and payment date views.
+
+    It may call the stock and balance routines of ``query_sources``. They need every copy, rental and payment, so they
+    answer from the sources: those in ``source_dir``, or else those that the fact was loaded from.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    publish(warehouse)
+    source_dir = source_dir or warehouse.table("fact_sale").note(SOURCE_NOTE)
+    if source_dir and (called := routines_named(statement)):
+        publish_routines(Landing(spark, source_dir), called)
     return spark.sql(statement)
 
 
@@ -114,6 +119,7 @@ def run_full_load(
         lambda: write_calendar(warehouse),
     )
     rebuild_basic_aggregates(warehouse)
+    keep_fact_index(warehouse)
     totals = table_totals(publish(warehouse, STAR_TABLES)).collect()
     counts = check_totals(totals, {"dim_date": CALENDAR_PERIOD.days + 1, "fact_sale": sales, **members})
     warehouse.record("full_load", run_time, counts)

@@ -1,7 +1,8 @@
 """Load only what changed at the sources since the last successful run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -11,15 +12,17 @@ from tillhouse.model.classes import ClassRule, by_percentile
 from tillhouse.model.dimensions import FULL_HISTORY, Dimensions
 from tillhouse.model.facts import NATURAL_IDS, PAYMENT_COLUMNS, RENTAL_COLUMNS, with_payments
 from tillhouse.operators.history import Dimension
-from tillhouse.operators.latest import latest_naming
+from tillhouse.operators.latest import latest_naming, latest_where
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.aggregate_loads import rebuild_basic_aggregates
 from tillhouse.plans.calendar_loads import write_calendar_if_empty
 from tillhouse.plans.dimension_loads import merge_customers, merge_dimension
-from tillhouse.plans.fact_loads import stage_rentals, upsert_fact
+from tillhouse.plans.fact_index import keep_fact_index
+from tillhouse.plans.fact_loads import LOAD_NOTE, Staged, stage_rentals, upsert_fact
 from tillhouse.plans.watermarks import NEVER_LOADED, advance_watermarks, read_watermarks
-from tillhouse.runtime import concurrently, materialize, working_files
+from tillhouse.runtime import concurrently, for_each, materialize, working_files
 from tillhouse.sources.landing import Landing, changed_at
+from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -34,46 +37,56 @@ def run_incremental_load(
 ) -> None:
     """Merge the changes between each table's watermark and ``run_time`` into the star.
 
-    Films are all compared, because their stock changes without touching the film, and so are customers' classes. A
-    rental is reloaded when it changes itself; a payment alone reloads nothing. Only the months of reloaded rentals are
-    rewritten in the fact and its aggregates. Each table takes its changes in one step and the watermarks move last, so
-    a run that stopped can be started again without loss or doubles.
+    Films and stores are all compared, because their stock and address change without touching them, and so are
+    customers' places and classes. A rental is reloaded when it changes itself; a payment alone reloads nothing. Of the
+    landed rentals and payments, only the files are opened that the ledgers can't rule out, and only the months of
+    reloaded rentals are rewritten in the fact and its aggregates. Each table takes its changes in one step and the
+    watermarks move last, so a run that stopped can be started again without loss or doubles.
     """
     sources, warehouse = Landing(spark, source_dir).changed_by(run_time), Warehouse(spark, warehouse_dir)
+    if warehouse.table("fact_sale").note(LOAD_NOTE):
+        raise ValueError(f"{warehouse.folder} is kept by arrival; start over with a full load to use watermarks")
     watermarks = read_watermarks(warehouse)
     if min(watermarks.values()) >= run_time:
         return
+    rentals, payments = for_each(spark, partial(Ledger.updated, sources, warehouse), ("raw_rental", "raw_payment"))
 
-    def changed(name: str) -> Column:
+    def watermark(name: str) -> datetime:
         """A table can be ahead of its watermark, if a run stopped after loading it."""
-        return changed_at() > instant(max(watermarks[name], warehouse.table(name).last_load() or NEVER_LOADED))
+        return max(watermarks[name], warehouse.table(name).last_load() or NEVER_LOADED)
+
+    def changed(name: str) -> Column:
+        return changed_at() > instant(watermark(name))
 
     def wanted(dimension: Dimension) -> Column | None:
         return None if warehouse.table(dimension.name).is_blank() else changed(dimension.name)
 
-    def merge_changed(dimension: Dimension, rows: Callable[..., DataFrame]) -> None:
-        merge_dimension(warehouse, dimension, rows(sources, where=wanted(dimension)), run_time)
+    def merge(dimension: Dimension, staged: DataFrame) -> None:
+        merge_dimension(warehouse, dimension, staged, run_time)
 
     def merge_changed_customers() -> None:
-        merge_customers(sources, warehouse, run_time, rule, dimension=history.customer, where=wanted(history.customer))
+        which = {"dimension": history.customer, "where": wanted(history.customer)}
+        merge_customers(sources, warehouse, run_time, rule, payments=payments, **which)
 
-    def stage_changed_rentals() -> DataFrame:
-        rentals = materialize(sources.latest("raw_rental", *RENTAL_COLUMNS, where=changed("fact_sale")))
-        paid = latest_naming(sources.rows("raw_payment"), "payment_id", rentals.select("rental_id"), PAYMENT_COLUMNS)
-        return stage_rentals(with_payments(rentals, paid))
+    def stage_changed_rentals() -> Staged:
+        is_changed, recent = changed("fact_sale"), rentals.since(watermark("fact_sale"))
+        taken = materialize(latest_where(recent, "rental_id", is_changed, RENTAL_COLUMNS, rivals=rentals.since))
+        paid = latest_naming(payments.matching, "payment_id", taken.select("rental_id"), PAYMENT_COLUMNS)
+        return stage_rentals(with_payments(taken, paid))
 
     with working_files(spark):
         staged, *_ = concurrently(
             spark,
             stage_changed_rentals,
             merge_changed_customers,
-            lambda: merge_changed(history.staff, dimensions.staff_rows),
-            lambda: merge_changed(history.store, dimensions.store_rows),
-            lambda: merge_dimension(warehouse, history.product, dimensions.product_rows(sources), run_time),
+            lambda: merge(history.staff, dimensions.staff_rows(sources, where=wanted(history.staff))),
+            lambda: merge(history.store, dimensions.store_rows(sources)),
+            lambda: merge(history.product, dimensions.product_rows(sources)),
             lambda: write_calendar_if_empty(warehouse),
         )
-        upsert_fact(warehouse, staged, sources.copies(), run_time)
+        upsert_fact(sources, warehouse, staged, run_time)
     rebuild_basic_aggregates(warehouse)
+    keep_fact_index(warehouse)
     advance_watermarks(warehouse, run_time)
 
 

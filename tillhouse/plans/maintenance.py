@@ -4,21 +4,63 @@ The library removes only what it wrote itself in the same run. So maintenance th
 frees all that they superseded, while what other runs left is only listed, for whoever runs the storage to remove.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import filterfalse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.latest import LANDING_ORDER
+from tillhouse.operators.tallies import Tally
+from tillhouse.plans import YEARLY_RUNS
 from tillhouse.runtime import for_each, working_files
+from tillhouse.sources.landing import Landing
+from tillhouse.sources.ledger import Ledger
+from tillhouse.sources.tables import Load
 from tillhouse.sources.warehouse import Warehouse, literal_rows
 from tillhouse.streaming.batches import LatestRows
 
+LATEST_RENTALS = "latest_rentals"
 STORAGE_SCHEMA = "table_name string, data_files bigint, unused_files bigint, unused_folders array<string>"
 
 
-def merge_latest_rows(warehouse: Warehouse, name: str, landed: DataFrame, batch: int) -> None:
-    """Merge a numbered batch of landed rows, whose first column is the id, into a table of each id's latest row."""
+def merge_latest_rows(warehouse: Warehouse, name: str, landed: DataFrame, batch: Load, **options) -> None:
+    """Merge a batch of landed rows, whose first column is the id, into a table of each id's latest row."""
     stored = LatestRows(warehouse, name, landed.columns[0], landed.columns)
     if not stored.table.has_load(batch):
         with working_files(warehouse.spark):
-            stored.remember(stored.news(landed), batch)
+            stored.remember(stored.news(landed), batch, **options)
+
+
+def rentals_merged_by_range(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_times: Sequence[datetime] = YEARLY_RUNS
+) -> DataFrame:
+    """Keep each rental's latest row in ranges of ids that split as they grow, with the day of the load that brought it.
+
+    Each load records the rows that it rewrote and the number of ranges afterwards.
+    """
+    landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
+    table = warehouse.table(LATEST_RENTALS)
+
+    def merge(run_time: datetime) -> None:
+        ledger = Ledger.updated(landing.extracted_before(run_time), warehouse, "raw_rental")
+        landed = ledger.changed_since(table.note("mark")).withColumn("merged_on", F.lit(run_time.date()))
+        tally = Tally(F.count("*").alias("rows_written"))
+        notes = {"mark": ledger.mark, "figures": lambda: tally.figures}
+        merge_latest_rows(warehouse, LATEST_RENTALS, landed, run_time, tally=tally, **notes)
+        warehouse.record(LATEST_RENTALS, run_time, table.note("figures") | {"ranges": len(table.part_stamps())})
+
+    for run_time in filterfalse(table.has_load, run_times):
+        merge(run_time)
+    return table.read().drop("last_update", *LANDING_ORDER)
+
+
+def describe_parts(spark: SparkSession, warehouse_dir: str, table_name: str) -> DataFrame:
+    """The rows and files in each month or range of a table that is cut into parts. A range is named by its start."""
+    table = Warehouse(spark, warehouse_dir).table(table_name)
+    rows = table.read_parts(table.part_stamps(), "part").select("part", F.input_file_name().alias("file"))
+    return rows.groupBy("part").agg(F.count("*").alias("row_count"), F.count_distinct("file").alias("data_files"))
 
 
 def describe_storage(spark: SparkSession, warehouse_dir: str, keep_versions: int) -> DataFrame:

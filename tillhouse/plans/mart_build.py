@@ -5,18 +5,20 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import Period, sunday_week
+from tillhouse.functions.dates import Period, instant, sunday_week
 from tillhouse.model import staging
 from tillhouse.model.calendar import calendar_days
 from tillhouse.model.dimensions import MART_HISTORY, with_inventory_count
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.dimension_loads import merge_dimension
 from tillhouse.plans.mart_facts import append_unseen_sales
+from tillhouse.plans.upkeep import append_counted
 from tillhouse.quality.counts import row_counts
 from tillhouse.runtime import concurrently, for_each, working_files
-from tillhouse.sources.arrivals import Arrivals
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,12 +39,17 @@ LAYERS = {
 }
 
 
-def _stage_transactions(table: Table, landed: DataFrame, run_time: datetime) -> None:
-    """Append the landed rows that the table lacks, each as many times as it lacks it."""
-    arrivals = Arrivals.of(landed, table.note("landed"))
-    if not table.is_blank():
-        landed = landed.where(arrivals.may_be_new).exceptAll(table.read().where(arrivals.may_be_new))
-    table.append(landed, run_time, landed=arrivals.now)
+def _stage_transactions(table: Table, landed: Ledger, run_time: datetime) -> None:
+    """Append the landed rows that the table lacks, each as many times as it lacks it, stamped ``staged_at``.
+
+    Those are the rows of new files, unless files were replaced, as when small ones are combined.
+    """
+    mark = table.note("landed")
+    if mark and not landed.still_has(mark):
+        rows = landed.read().exceptAll(table.read().drop("staged_at"))
+    else:
+        rows = landed.changed_since(mark)
+    append_counted(table, rows.withColumn("staged_at", instant(run_time)), run_time, landed=landed.mark)
 
 
 def build_staging(landing: Landing, warehouse: Warehouse, run_time: datetime) -> None:
@@ -56,7 +63,7 @@ def build_staging(landing: Landing, warehouse: Warehouse, run_time: datetime) ->
         if name in MASTER_MODELS:
             table.overwrite(MASTER_MODELS[name](seen), run_time)
         else:
-            _stage_transactions(table, seen.rows(TRANSACTION_MODELS[name]), run_time)
+            _stage_transactions(table, Ledger.updated(seen, warehouse, TRANSACTION_MODELS[name]), run_time)
 
     for_each(warehouse.spark, build, LAYERS["staging"])
 
@@ -76,10 +83,11 @@ def build_marts(landing: Landing, warehouse: Warehouse, run_time: datetime, cale
         MART_HISTORY.product: with_inventory_count(staged["stg_film"], copies),
     }
     days = calendar_days(warehouse.spark, calendar, week=sunday_week, holidays={})
-    sales_inputs = staged["stg_rental"], staged["stg_payment"], copies, staged["stg_film"]
+    sales, payments = warehouse.table("fact_sale", cluster_by="rental_id"), warehouse.table("stg_payment")
+    arrived = staged["stg_rental"].where(F.col("staged_at") > instant(sales.last_load() or datetime.min))
     concurrently(
         warehouse.spark,
-        partial(append_unseen_sales, warehouse.table("fact_sale", cluster_by="rental_id"), *sales_inputs, run_time),
+        partial(append_unseen_sales, sales, arrived, payments, copies, staged["stg_film"], run_time),
         partial(warehouse.table("dim_date").insert_missing, days, "date_key", run_time),
         *(
             partial(merge_dimension, warehouse, dimension, rows.drop("extracted_at"), run_time)
@@ -109,7 +117,8 @@ def run_mart_build(
     if "marts" in layers:
         with working_files(spark):
             build_marts(landing, warehouse, run_time, calendar)
-    counts = row_counts({name: warehouse.read(name) for layer in layers for name in LAYERS[layer]})
+    counts = {name: warehouse.table(name).note("row_count") for layer in layers for name in LAYERS[layer]}
+    counts |= row_counts({name: warehouse.read(name) for name, count in counts.items() if count is None})
     for layer in layers:
         warehouse.record(layer, run_time, {name: counts[name] for name in LAYERS[layer]})
 

@@ -1,10 +1,12 @@
 """The two ways to keep a sales mart by natural ids: append new rentals only, or restate changed ones too.
 
-A row that lands after a load has run is taken by the next one, whatever its extraction time.
+A row that lands after a load has run is taken by the next one, whatever its extraction time. The ledgers of
+the landing tables tell which files hold such rows, so no other file is opened to find them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,13 @@ from tillhouse.model.facts import (
     with_payments,
 )
 from tillhouse.operators.history import beside_stored, differs_exactly
-from tillhouse.operators.joins import lookup, with_keys
-from tillhouse.operators.latest import all_versions_where, latest_naming, latest_per_key
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.latest import latest_naming, latest_per_key
 from tillhouse.plans import YEARLY_RUNS
-from tillhouse.runtime import materialize, working_files
-from tillhouse.sources.arrivals import Arrivals
+from tillhouse.plans.upkeep import append_counted
+from tillhouse.runtime import for_each, materialize, working_files
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,23 +35,28 @@ RESTATED_VALUES = ("customer_id", "staff_id", "return_date_key", "payment_date_k
 
 
 def append_unseen_sales(
-    mart: Table, rentals: DataFrame, payments: DataFrame, copies: DataFrame, films: DataFrame, run_time: datetime
+    mart: Table,
+    arrived: DataFrame,
+    payments: Table | Ledger,
+    copies: DataFrame,
+    films: DataFrame,
+    run_time: datetime,
+    **notes,
 ) -> None:
     """Append one row per payment of each rental that isn't stored yet, at least one per rental.
 
-    ``rentals`` and ``payments`` are landed rows. No rental is dropped: what it doesn't match is null.
+    ``arrived`` has at least the landed rows of rentals that the last load didn't see, and ``payments`` all landed
+    payments. No rental is dropped: what it doesn't match is null.
     """
     if mart.has_load(run_time):
         return
-    arrivals = Arrivals.of(rentals, mart.note("rentals"))
+    unseen = latest_per_key(arrived, "rental_id", RENTAL_COLUMNS)
     if mart.is_blank():
-        unseen = latest_per_key(rentals, "rental_id", RENTAL_COLUMNS)
-        payments = latest_per_key(payments, "payment_id", PAYMENT_COLUMNS)
+        theirs = latest_per_key(payments.read(), "payment_id", PAYMENT_COLUMNS)
     else:
-        arrived = latest_per_key(rentals.where(arrivals.may_be_new), "rental_id", RENTAL_COLUMNS)
-        unseen = materialize(mart.unseen(arrived, "rental_id"))
-        payments = latest_naming(payments, "payment_id", unseen.select("rental_id"), PAYMENT_COLUMNS)
-    sales = per_payment(unseen, payments)
+        unseen = materialize(mart.unseen(unseen, "rental_id"))
+        theirs = latest_naming(payments.matching, "payment_id", unseen.select("rental_id"), PAYMENT_COLUMNS)
+    sales = per_payment(unseen, theirs)
     terms = lookup(copies, films.selectExpr("film_id", "film_id AS seen_film_id", "rental_duration"), "film_id", "left")
     rows = with_date_keys(with_lateness(lookup(sales, terms, "inventory_id", "left")), absent=None).select(
         "rental_id",
@@ -63,7 +71,7 @@ def append_unseen_sales(
         "is_returned",
         F.lit(run_time.date()).alias("loaded_on"),
     )
-    mart.append(rows, run_time, rentals=arrivals.now)
+    append_counted(mart, rows, run_time, **notes)
 
 
 def _as_first_loaded(rentals: DataFrame, latest_payments: DataFrame, run_time: datetime) -> DataFrame:
@@ -74,43 +82,52 @@ def _as_first_loaded(rentals: DataFrame, latest_payments: DataFrame, run_time: d
     return sales.select("rental_id", *RESTATED_VALUES).withColumns(stamps)
 
 
-def restate_sales(mart: Table, landing: Landing, run_time: datetime) -> None:
+def restate_sales(mart: Table, rentals: Ledger, payments: Ledger, run_time: datetime) -> None:
     """Insert new rentals and replace those whose values differ, counting each replacement as a revision.
 
     Only the rentals are compared that have a new row, or that any version of a payment with a new row names.
     """
     if mart.has_load(run_time):
         return
-    seen = landing.extracted_before(run_time)
-    rentals, payments = seen.rows("raw_rental"), seen.rows("raw_payment")
-    rented, paid = Arrivals.of(rentals, mart.note("rentals")), Arrivals.of(payments, mart.note("payments"))
     if mart.is_blank():
-        rows = _as_first_loaded(rentals, latest_per_key(payments, "payment_id", PAYMENT_COLUMNS), run_time)
+        theirs = latest_per_key(payments.read(), "payment_id", PAYMENT_COLUMNS)
+        rows = _as_first_loaded(rentals.read(), theirs, run_time)
     else:
-        named = all_versions_where(payments, "payment_id", paid.may_be_new).select("rental_id")
-        touched = materialize(rentals.where(rented.may_be_new).select("rental_id").union(named).dropna().distinct())
-        theirs = latest_naming(payments, "payment_id", touched, PAYMENT_COLUMNS)
-        sales = _as_first_loaded(with_keys(rentals, touched), theirs, run_time)
+        rented, paid = rentals.changed_since(mart.note("rentals")), payments.changed_since(mart.note("payments"))
+        named = payments.matching(paid.select("payment_id").distinct()).select("rental_id")
+        touched = materialize(rented.select("rental_id").union(named).dropna().distinct())
+        theirs = latest_naming(payments.matching, "payment_id", touched, PAYMENT_COLUMNS)
+        sales = _as_first_loaded(rentals.matching(touched), theirs, run_time)
         pairs = beside_stored(sales, mart.matching(touched), "rental_id")
         history = {
             "first_loaded_on": F.coalesce("stored.first_loaded_on", "first_loaded_on"),
             "revisions": F.expr("coalesce(stored.revisions + 1, 0)"),
         }
         rows = pairs.where(differs_exactly("stored", RESTATED_VALUES)).withColumns(history).drop("stored")
-    mart.merge(rows, "rental_id", run_time, rentals=rented.now, payments=paid.now)
+    mart.merge(rows, "rental_id", run_time, rentals=rentals.mark, payments=payments.mark)
+
+
+def _missing_loads(
+    landing: Landing, warehouse: Warehouse, mart: Table, run_times: Sequence[datetime]
+) -> Iterator[tuple[datetime, Ledger, Ledger]]:
+    """Each run that the mart lacks, with the rentals and payments that were extracted before it."""
+    for run_time in run_times:
+        if not mart.has_load(run_time):
+            enter = partial(Ledger.updated, landing.extracted_before(run_time), warehouse)
+            yield run_time, *for_each(warehouse.spark, enter, ("raw_rental", "raw_payment"))
 
 
 def mart_fact_sale_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_times: Sequence[datetime] = YEARLY_RUNS
 ) -> DataFrame:
     """Keep a sales mart that never revisits a stored rental, so later returns and payments stay unknown to it."""
-    landing = Landing(spark, source_dir)
-    mart = Warehouse(spark, warehouse_dir).table("fact_sale", cluster_by="rental_id")
-    for run_time in run_times:
-        seen = landing.extracted_before(run_time)
-        films = seen.latest("raw_film", "rental_duration")
+    landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
+    mart = warehouse.table("fact_sale", cluster_by="rental_id")
+    for run_time, rentals, payments in _missing_loads(landing, warehouse, mart, run_times):
+        films = landing.extracted_before(run_time).latest("raw_film", "rental_duration")
+        arrived = rentals.changed_since(mart.note("rentals"))
         with working_files(spark):
-            append_unseen_sales(mart, seen.rows("raw_rental"), seen.rows("raw_payment"), seen.copies(), films, run_time)
+            append_unseen_sales(mart, arrived, payments, landing.copies(), films, run_time, rentals=rentals.mark)
     return mart.read()
 
 
@@ -118,9 +135,9 @@ def mart_fact_sale_upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_times: Sequence[datetime] = YEARLY_RUNS
 ) -> DataFrame:
     """Keep a sales mart in which late returns, payments and corrections restate the stored rental."""
-    landing = Landing(spark, source_dir)
-    mart = Warehouse(spark, warehouse_dir).table("fact_sale_restated", cluster_by="rental_id")
-    for run_time in run_times:
+    landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
+    mart = warehouse.table("fact_sale_restated", cluster_by="rental_id")
+    for run_time, rentals, payments in _missing_loads(landing, warehouse, mart, run_times):
         with working_files(spark):
-            restate_sales(mart, landing, run_time)
+            restate_sales(mart, rentals, payments, run_time)
     return mart.read()

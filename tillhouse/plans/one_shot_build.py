@@ -17,7 +17,7 @@ from tillhouse.operators.history import Dimension
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.aggregate_loads import write_detailed_aggregates
 from tillhouse.plans.dimension_loads import merge_customers, merge_dimension
-from tillhouse.plans.fact_loads import replace_fact, stage_rentals
+from tillhouse.plans.fact_loads import Staged, replace_fact, stage_rentals
 from tillhouse.plans.full_load import DIMENSION_TABLES, clear_warehouse, publish
 from tillhouse.quality.counts import table_totals
 from tillhouse.runtime import concurrently, working_files
@@ -32,11 +32,12 @@ def _managed_stores(landing: Landing) -> DataFrame:
     return lookup(dimensions.store_rows(landing, complete_only=True), managers, "manager_staff_id")
 
 
-def _stage_paid_rentals(landing: Landing, period: Period) -> DataFrame:
+def _stage_paid_rentals(landing: Landing, period: Period) -> Staged:
     """Rentals made and first paid in the period. A return outside it points to the unknown member."""
     paid = paid_rentals(landing, keep_unpaid=False).where(period.holds("rental_date") & period.holds("payment_date"))
     return_key = F.when(period.holds("return_date"), F.col("return_date_key")).otherwise(UNKNOWN_DATE_KEY)
-    return stage_rentals(paid).withColumn("return_date_key", return_key)
+    staged = stage_rentals(paid)
+    return staged._replace(rows=staged.rows.withColumn("return_date_key", return_key))
 
 
 def run_one_shot_build(
@@ -71,7 +72,7 @@ def run_one_shot_build(
             lambda: load(STORE, _managed_stores(landing)),
             lambda: warehouse.replace("dim_date", with_unknown_member(calendar_days(spark, period, week=monday_week))),
         )
-        replace_fact(warehouse, staged, landing.copies(), run_time)
+        replace_fact(landing, warehouse, staged, run_time)
     aggregates, _ = concurrently(
         spark,
         lambda: write_detailed_aggregates(StoredStar(warehouse), warehouse),

@@ -1,5 +1,6 @@
 """Load products from a source that keeps films, languages, categories and their links in separate tables."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,5 +50,6 @@ def run_product_assembly(
     staged = warehouse.replace("stg_product", assemble_products(tables, copies))
     columns = (*FILM_ATTRIBUTES, "language_name", "category_name", "language_id", "category_id", "inventory_count")
     ranked = staged.withColumn("precedence", F.bitwise_not("category_id"))
-    merge_dimension(warehouse, PRODUCT, latest_per_key(ranked, "film_id", columns, order=["precedence"]), run_time)
+    with_ids = replace(PRODUCT, overwritten=(*PRODUCT.overwritten, "language_id", "category_id"))
+    merge_dimension(warehouse, with_ids, latest_per_key(ranked, "film_id", columns, order=["precedence"]), run_time)
     return staged

@@ -1,7 +1,7 @@
 """Carry each payer's spend from load to load, without going through all payments again.
 
-Spend is also kept per range of payment ids. A new, late or corrected payment changes the number of landed rows in its
-range, so only such ranges are summed anew, and the totals move by the difference.
+The ledger tells which payments have a new version. Their earlier versions are taken back and the new ones added, and
+only the ranges of those payers are rewritten.
 """
 
 from datetime import datetime
@@ -9,41 +9,50 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
+from tillhouse.functions.money import money, total
 from tillhouse.model.classes import SPEND_COLUMNS, SPEND_TABLE
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.sources.landing import Landing
-from tillhouse.sources.tables import bucket_of, differing_parts, is_in_parts
+from tillhouse.plans.upkeep import add_entries
+from tillhouse.runtime import materialize
+from tillhouse.sources.ledger import Ledger
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-SPEND_BY_RANGE = f"{SPEND_TABLE}_by_range"
 
+def _spend_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(SPEND_TABLE, cluster_by="customer_id")
 
-def _summed(entries: DataFrame, *grain: str) -> DataFrame:
-    return entries.groupBy(*grain).agg(total("spend").alias("spend"), F.sum("payments").alias("payments"))
 
+def spend_entries(added: DataFrame, taken_back: DataFrame) -> DataFrame:
+    """What some payments add to their payers' ``spend`` and number of ``payments``, and what others take off."""
 
-def update_payer_spend(landing: Landing, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Bring the stored ``spend`` and number of ``payments`` of each payer up to the visible payments, and return it."""
-    totals, ranges = warehouse.table(SPEND_TABLE), warehouse.table(SPEND_BY_RANGE, partition_by="id_range")
+    def signed(payments: DataFrame, sign: int) -> DataFrame:
+        spend = money(F.col("amount") * sign).alias("spend")
+        return payments.select("customer_id", spend, F.expr(f"{sign}L AS payments"))
+
+    return signed(added, 1).union(signed(taken_back, -1))
+
+
+def add_to_spend(warehouse: Warehouse, entries: DataFrame, run_time: datetime, **notes) -> None:
+    add_entries(_spend_table(warehouse), entries, ["customer_id"], "payments", run_time, **notes)
+
+
+def update_payer_spend(payments: Ledger, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Bring the stored ``spend`` and number of ``payments`` of each payer up to the visible payments, and return it.
+
+    All is summed anew only if every file has to be opened anyway, or a file that went into the sums is gone.
+    """
+    totals = _spend_table(warehouse)
     if totals.has_load(run_time):
         return totals.read()
-    landed = landing.rows("raw_payment")
-    landed = landed.withColumn("id_range", bucket_of(landed, "payment_id"))
-    counts = {str(first): rows for first, rows in landed.groupBy("id_range").count().collect()}
-    changed = differing_parts(counts, ranges.note("landed"))
-    is_changed = is_in_parts("id_range", changed)
-    # After a stop between the two tables, the totals are summed from all ranges instead.
-    before = ranges.read() if not totals.is_blank() and totals.note("landed") == ranges.note("landed") else None
-
-    landed = landed.where(is_changed & (F.col("payment_id") >= min(map(int, changed), default=0)))
-    payments = latest_per_key(landed, "payment_id", ("id_range", *SPEND_COLUMNS))
-    sums = _summed(payments.selectExpr("*", "amount AS spend", "1 AS payments"), "id_range", "customer_id")
-    ranges.replace_parts(changed, sums, landed=counts)
-
-    entries = ranges.read()
-    if before is not None:
-        taken_back = before.withColumns({"spend": -F.col("spend"), "payments": -F.col("payments")})
-        entries = entries.union(taken_back).where(is_changed).drop("id_range").unionByName(totals.read())
-    totals.overwrite(_summed(entries, "customer_id").where("payments > 0"), run_time, landed=counts)
+    mark = totals.note("payments")
+    if payments.spares_files(mark):
+        changed = materialize(payments.changed_since(mark).select("payment_id").distinct())
+        versions = (seen.matching(changed) for seen in (payments, payments.as_of(mark)))
+        entries = spend_entries(*(latest_per_key(rows, "payment_id", SPEND_COLUMNS) for rows in versions))
+        add_to_spend(warehouse, materialize(entries), run_time, payments=payments.mark)
+    else:
+        payers = latest_per_key(payments.read(), "payment_id", SPEND_COLUMNS).groupBy("customer_id")
+        sums = payers.agg(total("amount").alias("spend"), F.count("*").alias("payments"))
+        totals.overwrite(sums, run_time, payments=payments.mark)
     return totals.read()

@@ -1,6 +1,6 @@
 """One-line summaries that loads record about what they wrote."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
@@ -10,15 +10,15 @@ from tillhouse.model.star import open_star
 from tillhouse.sources.landing import Landing
 
 
-def summarise_fact(sales: DataFrame) -> DataFrame:
-    """Rows, revenue, mean days held, and the late and unreturned counts."""
-    return sales.agg(
+def fact_figures() -> list[Column]:
+    """Aggregates of sales: rows, revenue, mean days held, and the late and unreturned counts."""
+    return [
         F.count("*").alias("row_count"),
         total("amount").alias("revenue"),
         mean("rental_duration_actual").alias("avg_days_held"),
         F.expr("count_if(is_late = 1) AS late_count"),
         F.expr("count_if(is_returned = 0) AS unreturned_count"),
-    )
+    ]
 
 
 def summarise_calendar(calendar: DataFrame, rentals: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def summarise_calendar(calendar: DataFrame, rentals: DataFrame) -> DataFrame:
 
 def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that every load of the sales fact records, for a warehouse or for the sources."""
-    return summarise_fact(open_star(spark, data_dir).sales())
+    return open_star(spark, data_dir).sales().agg(*fact_figures())
 
 
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,8 +20,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A load runs hundreds of distinct stages; the default cache of 100 would compile them anew every run.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Listing a table's months or buckets on the spot is quicker than the job that Spark would start from 32 on.
+    # Listing a table's months or ranges on the spot is quicker than the job that Spark would start from 32 on.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # The alarms of pending rentals are kept off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression costs more than planning a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def qualified(self, name: str) -> str:
+        """The whole path of a name, with its file system."""
+        return self._files.makeQualified(self._child(name)).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -76,12 +81,15 @@ class Folder:
             stream.close()
         self._reveal(draft, name)
 
-    def create_parquet(self, name: str, rows: DataFrame) -> None:
-        """Create a Parquet folder that readers and streams don't see before all its rows are written."""
+    def create_folder(self, name: str, fill: Callable[[str], None]) -> None:
+        """Create a folder that readers and streams don't see before ``fill``, which gets a path, has ended."""
         draft = self.new_name("_draft")
-        rows.write.parquet(f"{self.path}/{draft}")
+        fill(f"{self.path}/{draft}")
         self._reveal(draft, name)
 
+    def create_parquet(self, name: str, rows: DataFrame) -> None:
+        self.create_folder(name, rows.write.parquet)
+
     def _reveal(self, draft: str, name: str) -> None:
         if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")

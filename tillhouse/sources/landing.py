@@ -1,60 +1,116 @@
 """Reading the source folder, as it is now or as a past load saw it."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import instant
 from tillhouse.functions.text import full_name
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import LANDING_ORDER, latest_per_key, latest_where
+from tillhouse.sources.buckets import read_bucketed
 from tillhouse.sources.folders import Folder, literal_glob
 from tillhouse.sources.schemas import SOURCE_TABLES
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, no_rows
 
 # By default a file stream skips files that are a week older than the newest one. Here no file is too late.
 ARRIVING_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+# What tells one file from another, and from an earlier one of the same name.
+FILE_IDENTITY = ("path", "bytes", "modified_at")
+
+# A source folder may hold each rental's summed payments under this name, in the same buckets as the rentals.
+PAYMENT_TOTALS = "payment_totals.parquet"
+
 
 def changed_at() -> Column:
     """When a landed row changed at its source; the extraction time stands in where the source doesn't say."""
     return F.coalesce("last_update", "extracted_at")
 
 
+class Cutoff(NamedTuple):
+    """Shows the landed rows that were extracted before a moment or, ``by_change``, had changed by then."""
+
+    moment: datetime
+    by_change: bool = False
+
+
 @dataclass(frozen=True, eq=False)
 class Landing:
     """The source tables in ``folder``.
 
     A table is the Parquet file or folder ``<name>.parquet``, or else ``<subsystem>/<name>`` as the ingest and
-    extract jobs write it. ``visible`` limits the rows of landing tables; snapshots are always read whole.
+    extract jobs write it. The ``cutoff`` limits the rows of landing tables; snapshots are always read whole.
     """
 
     spark: SparkSession
     folder: str
-    visible: Column | None = None
+    cutoff: Cutoff | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def extracted_before(self, moment: datetime) -> "Landing":
         """The tables as a load at ``moment`` finds them."""
-        return replace(self, visible=F.col("extracted_at") < instant(moment))
+        return replace(self, cutoff=Cutoff(moment))
 
     def changed_by(self, moment: datetime) -> "Landing":
         """The tables as the live sources held them at ``moment``."""
-        return replace(self, visible=changed_at() <= instant(moment))
+        return replace(self, cutoff=Cutoff(moment, by_change=True))
+
+    def with_tables(self, **tables: DataFrame) -> "Landing":
+        """The same source, but for some tables whose rows are given."""
+        return replace(self, given={**self.given, **tables})
+
+    @property
+    def is_visible(self) -> Column:
+        if self.cutoff is None:
+            return F.lit(True)
+        moment = instant(self.cutoff.moment)
+        return changed_at() <= moment if self.cutoff.by_change else F.col("extracted_at") < moment
 
     def rows(self, name: str) -> DataFrame:
         """All visible rows of a table, with every version and copy."""
+        if name in self.given:
+            return self.given[name]
         source, place = SOURCE_TABLES[name], self._place(name)
         path, reader = f"{self.folder}/{place}", self.spark.read.schema(source.schema)
         if place.endswith(".parquet"):
-            rows = reader.parquet(literal_glob(path))
+            rows = read_bucketed(self.spark, self._files, place) or reader.parquet(literal_glob(path))
         elif source.is_landing:
             rows = reader.parquet(literal_glob(path), recursiveFileLookup=True)
         else:
             rows = Table(self.spark, path).read()
-        return rows.where(self.visible) if source.is_landing and self.visible is not None else rows
+        return rows.where(self.is_visible) if source.is_landing and self.cutoff else rows
+
+    def files(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """The ``FILE_IDENTITY`` of some of a table's files, by default of all that have landed. None is opened."""
+        if paths is None:
+            place = self._place(name)
+            paths = [f"{self.folder}/{place}"] if self._files.has(place) else []
+        if not paths:
+            return no_rows(self.spark, StructType.fromDDL("path string, bytes bigint, modified_at timestamp"))
+        listed = self.spark.read.load(list(map(literal_glob, paths)), "binaryFile", recursiveFileLookup=True)
+        about = (f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+        return listed.select(*about).toDF(*FILE_IDENTITY)
+
+    def rows_in(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """All rows of some of a table's files, whatever the cutoff, each with the ``_path`` of its file."""
+        schema = SOURCE_TABLES[name].schema
+        if not paths:
+            return no_rows(self.spark, StructType.fromDDL(f"{schema}, _path string"))
+        rows = self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
+        return rows.selectExpr("*", "_metadata.file_path AS _path")
+
+    def edition(self, name: str) -> int | None:
+        """A number that changes whenever a snapshot is written anew. No file is opened for it."""
+        files = self.files(name, list(map(unquote, self.rows(name).inputFiles())))
+        return files.agg(F.bit_xor(F.xxhash64(*FILE_IDENTITY))).first()[0]
 
     def ids(self, name: str) -> DataFrame:
         """The distinct ids of a table."""
@@ -73,6 +129,11 @@ class Landing:
             rows = lookup(rows, among.select(key).distinct(), key, "left_semi")
         return latest_per_key(rows, key, columns) if where is None else latest_where(rows, key, where, columns)
 
+    def rental_payments(self, *columns: str) -> DataFrame:
+        """Rows whose ``amount`` adds up to what was paid for each ``rental_id``: stored totals, or the payments."""
+        totals = None if self.cutoff or self.given else read_bucketed(self.spark, self._files, PAYMENT_TOTALS)
+        return totals.select(*columns) if totals else self.latest("raw_payment", *columns)
+
     def copies(self) -> DataFrame:
         """Each physical copy with its film and the store that owns it."""
         return self.rows("inventory").select("inventory_id", "film_id", "store_id")

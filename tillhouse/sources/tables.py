@@ -6,6 +6,7 @@ the manifest leaves the table as it was. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -13,43 +14,56 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import Key, key_columns, lookup, with_keys
+from tillhouse.operators.ranges import LOWEST_ID, as_number, count_and_middle, quantile_cuts, range_start
+from tillhouse.operators.tallies import Tally
 from tillhouse.runtime import NO_SUCCESS_MARKER, materialize
 from tillhouse.sources.folders import Folder, literal_glob
 
 # What names a load: its run time, or its number in a stream of batches.
 Load = datetime | int
 
-# A bucket spans at least 2^14 ids, and each doubling of the ids adds at most 2^8 buckets.
-BUCKET_BITS, BUCKETS_PER_DOUBLING_BITS = 14, 8
+# A range is split when it holds more than this share of its table's rows, but not below the first of these numbers of
+# rows and always above the second. The session setting puts a fixed number in their place.
+RANGE_SHARE, RANGE_ROWS, RANGE_ROWS_SETTING = 1 / 512, (1 << 15, 1 << 22), "spark.tillhouse.rangeRows"
 # Compaction combines the files of a part if they are smaller than this on average, into files of about the larger size.
 SMALL_FILE_BYTES, FILE_BYTES = 8 << 20, 128 << 20
 
 _MANIFEST_NAME = "{:010d}.json"
-_BUCKET = "_bucket"
+_RANGE = "_range"
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """``parts`` has, for each partition value or bucket, the writes that hold its rows; a plain table has one part."""
+    """``parts`` has, for each partition value or start of a range, the writes that hold its rows.
+
+    A plain table has one part. ``sizes`` has the rows of each range that was large enough to be worth counting.
+    """
 
     version: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     cluster_by: str | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
     load: str | int | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
     def part_column(self) -> str | None:
-        return _BUCKET if self.cluster_by else self.partition_by
+        return _RANGE if self.cluster_by else self.partition_by
+
+    def starts(self, more: Iterable[int] = ()) -> list[int]:
+        """Where the ranges start. Each ends where the next starts, so one without rows falls to its predecessor."""
+        return sorted({LOWEST_ID, *map(int, self.parts), *more})
 
-    def part_of(self, rows: DataFrame) -> Column:
-        return bucket_of(rows, self.cluster_by) if self.cluster_by else F.col(self.partition_by)
+    def part_of(self, rows: DataFrame, cuts: Iterable[int] = ()) -> Column:
+        if not self.cluster_by:
+            return F.col(self.partition_by)
+        return range_start(self.starts(cuts), as_number(rows, self.cluster_by))
 
     def folders(self, parts: Iterable[str]) -> list[str]:
         pattern = f"{{}}/{self.part_column}={{}}" if self.part_column else "{}"
@@ -59,16 +73,8 @@ class _Manifest:
         return {part: self.parts[part] for part in self.parts.keys() - set(parts)}
 
 
-def bucket_of(rows: DataFrame, key: str) -> Column:
-    """The lowest id of the key's range, or a date's year. Ranges widen as ids grow, so buckets stay few and small."""
-    if isinstance(rows.schema[key].dataType, DateType):
-        return F.year(key)
-    bits = f"greatest({BUCKET_BITS}, int(log2(abs(double(`{key}`)) + 1)) - {BUCKETS_PER_DOUBLING_BITS})"
-    return F.expr(f"shiftleft(shiftright(bigint(`{key}`), {bits}), {bits})")
-
-
 def differing_parts(now: dict[str, Any], noted: dict[str, Any] | None) -> set[str]:
-    """The parts whose stamps or counts aren't as they were noted, new and vanished ones included."""
+    """The parts whose stamps aren't as they were noted, new and vanished ones included."""
     return {part for part, _ in now.items() ^ (noted or {}).items()}
 
 
@@ -84,12 +90,20 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return conform(spark.range(0).drop("id"), schema)
+
+
 class Table:
     """A table in a folder, cut into parts that are read and replaced separately.
 
     The parts are the values of the integer column ``partition_by``, which filters can skip, or ranges of the id or
-    date ``cluster_by``, so that a merge of recent keys touches few of them. Changes may name their ``load`` and add
-    ``notes``, which are stored with them; :meth:`has_load` and :meth:`note` then tell a later job what is done already.
+    date ``cluster_by``. A range that grows too large is cut at the quantiles of its keys, so a merge rewrites a bounded
+    number of rows for each of its keys, whatever their magnitude; a key that alone has more gets a range to itself.
+
+    Changes may name their ``load`` and add ``notes``, which are stored with them; :meth:`has_load` and :meth:`note`
+    then tell a later job what is done already. A ``tally`` sees all rows that a change writes, and a note that is a
+    function is called after that.
     """
 
     def __init__(
@@ -109,11 +123,12 @@ class Table:
         """Whether nothing has been written, or nothing since :meth:`truncate`."""
         return not self._current().parts
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._written().schema)
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes don't affect the returned frame, until :meth:`expire`."""
-        manifest = self._current()
-        if not manifest.version:
-            raise FileNotFoundError(f"no table has been written to {self._data.path.removesuffix('/data')}")
+        manifest = self._written()
         version, rows = self._last_read
         if version != manifest.version:
             rows = self._read(manifest, manifest.parts)
@@ -125,7 +140,26 @@ class Table:
         manifest = self._current()
         if (manifest.cluster_by or manifest.partition_by) not in keys.columns:
             return with_keys(self.read(), keys)
-        return lookup(self._read(manifest, self._parts_with(manifest, keys)), keys, keys.columns, "left_semi")
+        rows = self.read() if len(manifest.parts) < 2 else self._read(manifest, self._parts_with(manifest, keys))
+        return lookup(rows, keys, keys.columns, "left_semi")
+
+    def ranges_between(self, lowest: int, highest: int) -> set[str]:
+        """The parts that can hold a value of ``cluster_by`` from ``lowest`` to ``highest``."""
+        manifest = self._current()
+        starts = manifest.starts()
+        reached = starts[bisect_right(starts, lowest) - 1 : bisect_right(starts, highest)]
+        return set(map(str, reached)) & manifest.parts.keys()
+
+    def read_parts(self, parts: Iterable[str], label: str | None = None) -> DataFrame:
+        """The rows of those of some parts that exist, with the number of each row's part in the column ``label``."""
+        manifest = self._written()
+        rows = self._read(manifest, manifest.parts.keys() & parts)
+        return rows.withColumn(label, manifest.part_of(rows).cast("bigint")) if label else rows
+
+    def stored_bytes(self, parts: Iterable[str] | None = None) -> int:
+        """The size of the files of some parts, by default of all."""
+        manifest = self._current()
+        return self._bytes(manifest, manifest.parts if parts is None else parts)
 
     def last_load(self) -> Load | None:
         load = self._current().load
@@ -143,12 +177,13 @@ class Table:
         """For each part, a text that changes whenever its rows do."""
         return {part: writes[-1] for part, writes in self._current().parts.items()}
 
-    def overwrite(self, rows: DataFrame, load: Load | None = None, *, is_sorted: bool = False, **notes) -> None:
+    def overwrite(self, rows: DataFrame, load: Load | None = None, **options) -> None:
         """Replace all rows, which may be derived from the table itself.
 
-        ``is_sorted`` says that they are in the order of the table's parts already, which saves a shuffle.
+        ``is_stored`` says that they are cheap to read twice, so that they can be cut into ranges before they are
+        written and not after. ``is_sorted`` says that they are in the order of the parts, which saves a shuffle.
         """
-        self._write(self._current(), rows, {}, load, notes, is_sorted)
+        self._write(self._current(), rows, {}, load, **options)
 
     def append(self, rows: DataFrame, load: Load | None = None, **notes) -> None:
         self.replace_parts([], rows, load, **notes)
@@ -159,7 +194,7 @@ class Table:
         if (kept := manifest.without(parts)) and not self._fits(manifest, rows):
             stored = StructType.fromJson(manifest.schema).simpleString()
             raise ValueError(f"cannot append {rows.schema.simpleString()} to a table of {stored}")
-        self._write(manifest, rows, kept, load, notes)
+        self._write(manifest, rows, kept, load, **notes)
 
     def unseen(self, rows: DataFrame, key: Key) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
@@ -190,13 +225,13 @@ class Table:
         if touched := self._parts_with(manifest, keys) if fits else set(manifest.parts):
             others = lookup(self._read(manifest, touched), keys, keys.columns, "left_anti")
             rows = (others if fits else conform(others, rows.schema.toNullable())).unionByName(rows)
-        self._write(manifest, rows, manifest.without(touched), load, notes)
+        self._write(manifest, rows, manifest.without(touched), load, **notes)
 
     def truncate(self) -> None:
         """Remove all rows and forget past loads, keeping the columns."""
         manifest = self._current()
         if manifest.version:
-            self._commit(replace(manifest, version=manifest.version + 1, parts={}, load=None, notes={}))
+            self._commit(replace(manifest, version=manifest.version + 1, parts={}, sizes={}, load=None, notes={}))
 
     def compact(self) -> None:
         """Rewrite the parts in which frequent loads have left many small files."""
@@ -243,6 +278,11 @@ class Table:
             self._known = self._manifest(names[-1])
         return self._known
 
+    def _written(self) -> _Manifest:
+        if not (manifest := self._current()).version:
+            raise FileNotFoundError(f"no table has been written to {self._data.path.removesuffix('/data')}")
+        return manifest
+
     def _commit(self, manifest: _Manifest) -> None:
         self._manifests.create_text(_MANIFEST_NAME.format(manifest.version), json.dumps(asdict(manifest)))
         self._known = manifest
@@ -254,7 +294,7 @@ class Table:
     def _read(self, manifest: _Manifest, parts: Iterable[str]) -> DataFrame:
         schema, folders = StructType.fromJson(manifest.schema), manifest.folders(sorted(parts))
         if not folders:
-            return conform(self.spark.range(0).drop("id"), schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*(literal_glob(f"{self._data.path}/{name}") for name in folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
@@ -264,24 +304,90 @@ class Table:
             return set(manifest.parts)
         if (manifest.cluster_by or manifest.partition_by) not in keys.columns:
             keys = with_keys(self.read(), keys)
+        elif manifest.cluster_by and len(manifest.starts()) == 1:
+            return set() if keys.isEmpty() else set(manifest.parts)
         values = keys.select(manifest.part_of(keys)).distinct().collect()
         return {_NULL_PART if value is None else str(value) for (value,) in values} & manifest.parts.keys()
 
-    def _write(
-        self, manifest: _Manifest, rows: DataFrame, kept: dict, load: Load | None, notes: dict, is_sorted: bool = False
-    ) -> None:
-        if not kept:
-            layout = self._layout if any(self._layout.values()) else {k: getattr(manifest, k) for k in self._layout}
-            manifest = replace(manifest, **{k: name if name in rows.columns else None for k, name in layout.items()})
-        schema, column = rows.schema.toNullable().jsonValue(), manifest.part_column
+    def _bytes(self, manifest: _Manifest, parts: Iterable[str]) -> int:
+        return sum(self._data.content(name)[1] for name in manifest.folders(parts))
+
+    def _range_rows(self, table_rows: int) -> int:
+        fixed = self.spark.conf.get(RANGE_ROWS_SETTING, None)
+        return int(fixed or min(max(table_rows * RANGE_SHARE, RANGE_ROWS[0]), RANGE_ROWS[1]))
+
+    def _cuts(self, manifest: _Manifest, rows: DataFrame) -> set[int]:
+        """Where to cut rows, if they are too many for one range, so that none is more than half full."""
+        number = as_number(rows, manifest.cluster_by)
+        count, middle = rows.agg(*count_and_middle(number)).first()
+        limit = self._range_rows(max(count, sum(manifest.sizes.values())))
+        return set(quantile_cuts(rows, number, 2 * count // limit + 1 if count > limit else 1, middle))
+
+    def _store(
+        self,
+        manifest: _Manifest,
+        rows: DataFrame,
+        kept: dict,
+        cuts: Iterable[int] = (),
+        is_sorted: bool = False,
+        tally: Tally | None = None,
+    ) -> tuple[_Manifest, list[str]]:
+        """Write rows to a new folder. Returns the manifest of those and the ``kept`` parts, and the parts written."""
+        column = manifest.part_column
         if manifest.cluster_by:
-            rows = rows.withColumn(_BUCKET, manifest.part_of(rows))
+            rows = rows.withColumn(_RANGE, manifest.part_of(rows, cuts))
         if column and not is_sorted:
             rows = rows.hint("rebalance", column)
         write = self._data.new_name(f"_write=v{manifest.version + 1}")
-        rows.write.options(**NO_SUCCESS_MARKER).parquet(f"{self._data.path}/{write}", partitionBy=column)
+        writer = (tally.on(rows) if tally else rows).write.options(**NO_SUCCESS_MARKER)
+        writer.parquet(f"{self._data.path}/{write}", partitionBy=column)
         written = [name.rpartition("=")[2] for name in self._data.glob(f"{write}/{column}=*")] if column else [""]
         parts = kept | {part: [*kept.get(part, []), write] for part in written}
+        return replace(manifest, parts=parts, sizes={p: n for p, n in manifest.sizes.items() if p in kept}), written
+
+    def _split(self, manifest: _Manifest, grown: list[str]) -> _Manifest:
+        """Rewrite those of the ranges that have grown too large as smaller ones."""
+        # Hardly any row takes less than a byte, so small ranges need no count.
+        unsure = [part for part in grown if self._bytes(manifest, [part]) > self._range_rows(0)]
+        if not unsure:
+            return manifest
+        rows = self._read(manifest, unsure)
+        number = as_number(rows, manifest.cluster_by)
+        counted = rows.groupBy(manifest.part_of(rows)).agg(F.count("*"), F.min(number) < F.max(number)).collect()
+        manifest = replace(manifest, sizes=manifest.sizes | {str(start): count for start, count, _ in counted})
+        limit = self._range_rows(sum(manifest.sizes.values()))
+        large = [str(start) for start, count, has_two_keys in counted if count > limit and has_two_keys]
+        if not large:
+            return manifest
+        rows = self._read(manifest, large)
+        manifest, pieces = self._store(manifest, rows, manifest.without(large), self._cuts(manifest, rows))
+        return self._split(manifest, pieces) if len(pieces) > len(large) else manifest
+
+    def _write(
+        self,
+        manifest: _Manifest,
+        rows: DataFrame,
+        kept: dict,
+        load: Load | None,
+        *,
+        is_stored: bool = False,
+        is_sorted: bool = False,
+        tally: Tally | None = None,
+        **notes,
+    ) -> None:
+        cuts = set()
+        if not kept:
+            stored = {kind: getattr(manifest, kind) for kind in self._layout}
+            wanted = self._layout if any(self._layout.values()) else stored
+            layout = {kind: name if name in rows.columns else None for kind, name in wanted.items()}
+            if layout != stored or is_stored:
+                manifest = replace(manifest, parts={}, sizes={}, **layout)
+            if is_stored and manifest.cluster_by:
+                cuts = self._cuts(manifest, rows)
+        manifest = replace(manifest, schema=rows.schema.toNullable().jsonValue())
+        manifest, written = self._store(manifest, rows, kept, cuts, is_sorted, tally)
+        if manifest.cluster_by and (kept or cuts or not is_stored):
+            manifest = self._split(manifest, written)
         load = manifest.load if load is None else load.isoformat() if isinstance(load, datetime) else load
-        changes = {"schema": schema, "parts": parts, "load": load, "notes": manifest.notes | notes}
-        self._commit(replace(manifest, version=manifest.version + 1, **changes))
+        notes = manifest.notes | {name: note() if callable(note) else note for name, note in notes.items()}
+        self._commit(replace(manifest, version=manifest.version + 1, load=load, notes=notes))

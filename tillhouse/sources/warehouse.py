@@ -61,3 +61,8 @@ class Warehouse:
     def load_log(self) -> DataFrame:
         """Everything that loads have recorded, one row per run, step and figure."""
         return self.spark.read.schema(LOAD_LOG_SCHEMA).json(literal_glob(f"{self.folder}/load_log"))
+
+    def recorded(self, step: str, figures: Mapping[str, str]) -> DataFrame:
+        """What a step has recorded: a row for each ``run_time``, with the given figures as columns of their types."""
+        values = (F.expr(f"cast(max(if(figure = '{f}', value, null)) AS {kind}) AS {f}") for f, kind in figures.items())
+        return self.load_log().where(F.col("step") == step).groupBy("run_time").agg(*values)

@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import LANDING_ORDER, latest_per_key
 from tillhouse.runtime import materialize, working_files
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import Load
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -80,16 +81,18 @@ class LatestRows:
         newer = F.struct(*LANDING_ORDER) > F.struct(*(f"stored.{name}" for name in LANDING_ORDER))
         return materialize(beside_stored(latest, known, self.key).where(F.isnull("stored") | newer))
 
-    def with_news(self, news: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows of ``news``, and the stored rows of those ``keys`` of which there is no news."""
+    def with_news(self, news: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of ``news``, and the stored rows of those ``keys`` (default: all) of which there is no news."""
         rows = news.select(*self.columns)
         if self.table.is_blank():
             return rows
-        return lookup(self.table.matching(keys), self._replaced(news), self.key, "left_anti").unionByName(rows)
+        stored = self.table.read() if keys is None else self.table.matching(keys)
+        return lookup(stored, self._replaced(news), self.key, "left_anti").unionByName(rows)
 
-    def remember(self, news: DataFrame, batch_id: int) -> None:
-        if not self.table.has_load(batch_id):
-            self.table.replace_keys(self._replaced(news), news.select(*self.columns), batch_id)
+    def remember(self, news: DataFrame, load: Load, **options) -> None:
+        if not self.table.has_load(load):
+            rows = news.select(*self.columns)
+            self.table.replace_keys(self._replaced(news), rows, load, is_stored=self.table.is_blank(), **options)
 
     def _replaced(self, news: DataFrame) -> DataFrame:
         return news.where("stored IS NOT NULL").select(self.key)

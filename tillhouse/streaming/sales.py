@@ -6,64 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.model.facts import (
-    DATE_KEYS,
-    NATURAL_IDS,
-    PAYMENT_COLUMNS,
-    RENTAL_COLUMNS,
-    with_date_keys,
-    with_lateness,
-    with_payments,
-)
-from tillhouse.operators.joins import lookup
+from tillhouse.model.facts import DATE_KEYS, NATURAL_IDS, PAYMENT_COLUMNS, RENTAL_COLUMNS, with_date_keys, with_lateness
+from tillhouse.operators.joins import lookup, with_keys
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import CATCH_UP, LatestRows, Pace, follow
+from tillhouse.streaming.paid_rentals import PaidRentals
 
 LIVE_FACT = "live_fact_sale"
 DAILY_REVENUE = "store_daily_revenue"
 
 
-def _payments_by_rental(warehouse: Warehouse, news: DataFrame, batch_id: int) -> Table:
-    """Keep the latest payments a second time, by rental, so that a rental's are found without reading the others."""
-    table = warehouse.table(f"{LIVE_FACT}_paid", cluster_by="rental_id")
-    if not table.has_load(batch_id):
-        rows = news.select("payment_id", *PAYMENT_COLUMNS).where("rental_id IS NOT NULL")
-        table.replace_keys(news.select("stored.rental_id", "payment_id").dropna(), rows, batch_id)
-    return table
+def _with_terms(landing: Landing, rentals: DataFrame) -> DataFrame:
+    """Add each rental's film, store and days allowed, from no other copies and films than those that it names."""
+    copies = materialize(with_keys(landing.copies(), rentals.select("inventory_id").distinct()))
+    landed = with_keys(landing.rows("raw_film"), copies.select("film_id").distinct())
+    terms = lookup(copies, latest_per_key(landed, "film_id", ["rental_duration"]), "film_id", "left")
+    return lookup(rentals, terms, "inventory_id", "left")
 
 
 def apply_sales_batch(landing: Landing, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Restate the rentals that a batch touches. Rows with a ``payment_id`` are payments, all others rentals.
-
-    A payment touches the rental it names and the one that its replaced version named.
-    """
-    rentals = LatestRows(warehouse, f"{LIVE_FACT}_rentals", "rental_id", RENTAL_COLUMNS)
-    payments = LatestRows(warehouse, f"{LIVE_FACT}_payments", "payment_id", PAYMENT_COLUMNS)
-    new_rentals, new_payments = concurrently(
-        warehouse.spark,
-        lambda: rentals.news(batch.where("payment_id IS NULL")),
-        lambda: payments.news(batch.where("payment_id IS NOT NULL")),
-    )
+    """Restate the rentals that a batch touches. Rows with a ``payment_id`` are payments, all others rentals."""
+    landed = batch.where("payment_id IS NULL"), batch.where("payment_id IS NOT NULL")
+    sales = PaidRentals(warehouse, LIVE_FACT, *landed, batch_id)
     fact = warehouse.table(LIVE_FACT, cluster_by="rental_id")
     if not fact.has_load(batch_id):
-        named = new_payments.select(F.explode(F.array("rental_id", "stored.rental_id")))
-        touched, paid = concurrently(
-            warehouse.spark,
-            lambda: materialize(new_rentals.select("rental_id").union(named).dropna().distinct()),
-            lambda: _payments_by_rental(warehouse, new_payments, batch_id),
-        )
-        sales = with_payments(rentals.with_news(new_rentals, touched), paid.matching(touched))
-        copies = lookup(landing.copies(), landing.latest("raw_film", "rental_duration"), "film_id", "left")
-        rows = with_date_keys(with_lateness(lookup(sales, copies, "inventory_id", "left")))
+        touched, _ = concurrently(warehouse.spark, lambda: materialize(sales.touched().distinct()), sales.file_payments)
+        rows = with_date_keys(with_lateness(_with_terms(landing, materialize(sales.restated(touched)))))
         fact.replace_keys(touched, rows.select("rental_id", *NATURAL_IDS, *DATE_KEYS, "amount", "late_days"), batch_id)
-    concurrently(
-        warehouse.spark,
-        lambda: rentals.remember(new_rentals, batch_id),
-        lambda: payments.remember(new_payments, batch_id),
-    )
+    sales.remember()
 
 
 def stream_fact_sale(
