@@ -56,7 +56,7 @@ def term_counts(terms: Terms, vocabulary: pa.Array) -> Vectors:
 
 
 def _document_vectors(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Each document that has any term, with its ``length`` in terms and the ``counts`` of the vocabulary's ``terms``."""
+    """Each document that has any term, with its ``length`` and the ``counts`` of the vocabulary's ``terms``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
