@@ -98,10 +98,11 @@ def test_a_load_costs_about_the_same_on_a_tenfold_history_with_huge_ids(finely_c
 def test_a_rental_that_precedes_its_members_is_stored_once_under_keys_that_stay(spark, tmp_path, stop_before):
     folder, warehouse = tmp_path / "in", Warehouse(spark, tmp_path / "out")
     early = {"rental_id": 2, "customer_id": 2, "inventory_id": 2, "return_date": datetime(2005, 6, 6)}
+    copyless = {"rental_id": 3, "inventory_id": 9}
     land(
         folder,
         inventory=[{}, {"inventory_id": 2, "film_id": 2, "store_id": 2}],
-        raw_rental=[{}, early, {"rental_id": 3, "customer_id": 2, "inventory_id": 9}],
+        raw_rental=[{}, early, copyless | {"customer_id": 2}, copyless | {"extracted_at": FIRST}],
         raw_customer=[{}, {"customer_id": 2, "first_name": "Bo", "extracted_at": FIRST}],
         raw_film=[{}, {"film_id": 2, "extracted_at": FIRST}],
     )
@@ -111,7 +112,7 @@ def test_a_rental_that_precedes_its_members_is_stored_once_under_keys_that_stay(
         counts = run_placeholder_load(spark, folder, warehouse.folder, run_time)
 
     keys = rows_of(warehouse.read("fact_sale"), "sale_key", "customer_key", "product_key", "store_key", "late_days")
-    assert keys == bag([(1, 1001, 1001, 1001, None), (2, 1002, 1002, 1002, 2), (3, 1002, -1, -1, None)])
+    assert keys == bag([(1, 1001, 1001, 1001, None), (2, 1002, 1002, 1002, 2), (3, 1001, -1, -1, None)])
     named = rows_of(sales_with_placeholders(warehouse), "film_id", "placeholders_at_first", "placeholders_now")
     assert named == bag([(1, "", ""), (2, "customer,film,store", "store"), (None, "customer", "")])
     customers = rows_of(warehouse.read("dim_customer"), "customer_key", "first_name", "effective_from", "completed_at")

@@ -225,3 +225,28 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_rows_and_types(outcomes, name):
     outcomes[(name,)].result()
+
+
+def test_reports_on_the_sources_with_a_broken_reference(spark, tmp_path):
+    """Rental 1 is just over thirty days older than the newest, and rental 4 names a copy that doesn't exist."""
+    cast = [{"actor_id": 1, "first_name": "émile", "last_name": "DE LA VELA"}, {"actor_id": 2, "first_name": "Bo"}]
+    days = [(1, 1, datetime(2005, 5, 2, 11)), (2, 1, datetime(2005, 5, 2, 12)), (3, 2, datetime(2005, 6, 1, 12))]
+    rentals = [{"rental_id": n, "inventory_id": copy, "rental_date": day} for n, copy, day in days]
+    sources = write_sources(
+        tmp_path,
+        raw_film=[{"actors": cast, "categories": ["Caper", "Noir"]}, {"film_id": 2, "title": "Uncast"}],
+        inventory=[{}, {"inventory_id": 2, "film_id": 2}],
+        raw_rental=[*rentals, {"rental_id": 4, "inventory_id": 9}, {"rental_id": 5, "inventory_id": 2}],
+        raw_payment=[{"payment_id": n, "rental_id": n, "amount": Decimal(n)} for n in (1, 3, 4)],
+    )
+    listed = ("A Film", None, 2, None, None, "émile DE LA VELA", "Émile De la vela")
+    expected = {
+        "hot_films": [(2, 1, "Uncast", None, 2), (1, 2, "A Film", None, 1)],
+        "sales_by_store": [(1, "Alpha,Northland", "Ada Example", 4)],
+        "sales_by_film_category": [("Caper", 4), ("Noir", 1)],
+        "film_list": [(1, "Caper", *listed), (1, "Noir", *listed)],
+        "source_foreign_key_audit": [("raw_rental", 4, "inventory_id", "inventory", 9)],
+    }
+    assert {name: bag(jobs()[name](spark, sources).collect()) for name in expected} == {
+        name: bag(rows) for name, rows in expected.items()
+    }

@@ -1,7 +1,6 @@
 """Getting at a stored fact: drilling through it, reconciling its rows, and loading it from buckets."""
 
 import re
-from datetime import datetime
 from decimal import Decimal
 
 import pytest

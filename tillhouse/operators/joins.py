@@ -5,6 +5,7 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.ranges import covering_intervals, overlaps
 
@@ -39,9 +40,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, nu
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the distinct ``keys``. By its first column, an id, the scan can skip files."""
-    key = keys.columns[0]
-    return lookup(rows.where(overlaps(covering_intervals(keys, key), key, key)), keys, keys.columns, "left_semi")
+    """The rows that have one of the distinct ``keys``. If its first column is an id, the scan can skip files by it."""
+    key = keys.schema[0]
+    if isinstance(key.dataType, IntegralType):
+        rows = rows.where(overlaps(covering_intervals(keys, key.name), key.name, key.name))
+    return lookup(rows, keys, keys.columns, "left_semi")
 
 
 def with_match_flag(rows: DataFrame, ids: DataFrame, on: Key, flag: str) -> DataFrame:

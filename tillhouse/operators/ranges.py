@@ -1,4 +1,4 @@
-"""Ranges of ids that follow the rows and not the ids' magnitude: cut at quantiles, or drawn tightly around some keys."""
+"""Ranges of ids that follow the rows and not the ids' magnitude: cut at quantiles, or drawn around some keys."""
 
 import json
 from collections.abc import Sequence

@@ -124,7 +124,7 @@ class ArrivalLoad:
         self.warehouse.record("arrival", self.run_time, {"load_no": self.claim.number} | self.log.note("figures"))
 
     def current_members(self, dimension: Dimension, ids: DataFrame) -> DataFrame:
-        """The current keys of those of some ids that are members, and for films the terms that a sale is measured by."""
+        """The current keys of those of some ids that are members, and for films the terms that measure a sale."""
         terms = FILM_MEASURES if dimension == self.history.product else ()
         return current_keys(self.warehouse.table(dimension.name).matching(ids), dimension, *terms)
 

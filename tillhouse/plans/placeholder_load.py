@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.model.aggregates import SURROGATE_KEYS
 from tillhouse.model.classes import ClassRule, by_percentile
 from tillhouse.model.dimensions import FULL_HISTORY, Dimensions
 from tillhouse.model.facts import NATURAL_IDS
@@ -105,27 +106,30 @@ def run_placeholder_load(
     return placeholder_counts(warehouse)
 
 
-def sales_with_placeholders(warehouse: Warehouse) -> DataFrame:
-    """The fact by the ids that its keys point to, and which of those were placeholders at its first load and are now."""
-    loads = warehouse.recorded("arrival", {"load_no": "int"})
-    inserts = warehouse.read(CHANGE_LOG).where("change_type = 'insert'").select("rental_id", "load_no")
-    sales = warehouse.read("fact_sale").drop(*NATURAL_IDS).join(lookup(inserts, loads, "load_no"), "rental_id")
+def _naming_members(warehouse: Warehouse, sales: DataFrame, name: str, condition: str) -> DataFrame:
+    """Turn the four keys of sales into ids, and list as ``name`` the kinds of member whose row meets a condition."""
     for each in WITH_PLACEHOLDERS:
-        member = F.struct(F.col(each.natural_key).alias("id"), "is_placeholder", "completed_at").alias(each.natural_key)
-        sales = lookup(sales, warehouse.read(each.name).select(each.surrogate_key, member), each.surrogate_key)
-
-    def named(condition: str) -> str:
-        names = (f"if({condition.format(key)}, '{key.removesuffix('_id')}', null)" for key in NATURAL_IDS)
-        return f"concat_ws(',', {', '.join(names)})"
-
-    return sales.selectExpr(
-        "rental_id",
-        *(f"{key}.id AS {key}" for key in NATURAL_IDS),
-        "amount",
-        "date(run_time) AS first_loaded_on",
-        f"{named('{0}.is_placeholder = 1 OR {0}.completed_at > run_time')} AS placeholders_at_first",
-        f"{named('{0}.is_placeholder = 1')} AS placeholders_now",
-    )
+        key, own = each.surrogate_key, ("is_placeholder", "completed_at")
+        sales = lookup(sales, warehouse.read(each.name).select(key, each.natural_key, *own), key)
+        sales = sales.withColumn(f"_{each.natural_key}", F.expr(condition)).drop(key, *own)
+    kinds = {f"_{key}": key.removesuffix("_id") for key in NATURAL_IDS}
+    listed = F.concat_ws(",", *(F.when(F.col(flag), kind) for flag, kind in kinds.items()))
+    return sales.withColumn(name, listed).drop(*kinds)
+
+
+def sales_with_placeholders(warehouse: Warehouse) -> DataFrame:
+    """The fact by the ids that its keys point to, and which were placeholders at a sale's first load and are now.
+
+    A correction may have changed a sale's members since, so the first ones are taken from the change log.
+    """
+    inserts = warehouse.read(CHANGE_LOG).where("change_type = 'insert'").select("load_no", "after.*")
+    timed = lookup(inserts, warehouse.recorded("arrival", {"load_no": "int"}), "load_no")
+    first = timed.select("rental_id", "run_time", *SURROGATE_KEYS)
+    first = _naming_members(warehouse, first, "placeholders_at_first", "is_placeholder = 1 OR completed_at > run_time")
+    sales = warehouse.read("fact_sale").select("rental_id", "amount", *SURROGATE_KEYS)
+    sales = _naming_members(warehouse, sales, "placeholders_now", "is_placeholder = 1")
+    history = "date(run_time) AS first_loaded_on", "placeholders_at_first", "placeholders_now"
+    return sales.join(first.drop(*NATURAL_IDS), "rental_id").selectExpr("rental_id", *NATURAL_IDS, "amount", *history)
 
 
 def warehouse_placeholder_members(

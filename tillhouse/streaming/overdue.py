@@ -77,9 +77,9 @@ def stream_overdue_rentals(
 ) -> DataFrame:
     """Keep an alert for each rental that is or was out for longer than its film allows.
 
-    An alert is raised once the stream's clock reaches ``overdue_on``, with or without another row of that rental. A late
-    return closes it, and a timely one or a correction withdraws it. A row gets the terms that its copy and film had
-    when the stream was started; without either it raises nothing.
+    An alert is raised once the stream's clock reaches ``overdue_on``, with or without another row of that rental. A
+    late return closes it, and a timely one or a correction withdraws it. A row gets the terms that its copy and film
+    had when the stream was started; without either it raises nothing.
     """
     if wrong := {name: value for name, value in _REQUIRED_SETTINGS.items() if spark.conf.get(name).lower() != value}:
         raise RuntimeError(f"alarms need the settings {wrong}")
