@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranges import constant_array, quantile_cuts, range_index
+from tillhouse.operators.ranges import constant_array, count_and_middle, quantile_cuts, range_index
 from tillhouse.operators.tallies import Tally
 from tillhouse.runtime import materialize
 
