@@ -1,12 +1,14 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.samples import documents, tuples
-from tillhouse.llm.occurrences import map_with_counts, scrambled
+from tillhouse.llm.occurrences import FAN_OUT, Hop, map_with_counts, scrambled
 
 
-def test_counts_add_up_across_many_blocks_and_buckets(spark):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 8, 4], ids=["one hop", "two hops", "three hops"])
+def test_counts_add_up_across_many_blocks_and_buckets(spark, fan_out):
     numbers = {doc_id: [0, doc_id % 7, doc_id % 7, 1000 + doc_id][: doc_id % 5] for doc_id in range(200)}
     counts = Counter(number for own in numbers.values() for number in own)
     found = map_with_counts(
@@ -15,5 +17,21 @@ def test_counts_add_up_across_many_blocks_and_buckets(spark):
         lambda doc_id, text, keys, their_counts: [(doc_id, their_counts)],
         "doc_id long, counts array<int>",
         block_bytes=300,
+        fan_out=fan_out,
     )
     assert tuples(found) == [(doc_id, [counts[number] for number in own]) for doc_id, own in numbers.items()]
+
+
+@pytest.mark.parametrize(("blocks", "hops"), [(1, 1), (FAN_OUT, 1), (FAN_OUT + 1, 2), (25_000_000, 3)])
+def test_a_node_sends_a_bounded_number_of_messages_however_large_the_corpus(blocks, hops):
+    hop, rng = Hop.first(blocks, FAN_OUT), np.random.default_rng(1)
+    assert blocks <= hop.radix * hop.place <= 1.07 * blocks
+    sender = blocks // 3
+    for hops_left in reversed(range(hops)):
+        reach = hop.radix * hop.place
+        addresses = np.unique(rng.integers(reach << 32, size=50_000)) + (sender // reach * reach << 32)
+        messages = hop.pack(sender, addresses, addresses % 5 + 1)
+        assert messages.num_rows <= FAN_OUT and hop.is_last == (hops_left == 0)
+        senders, arrived, counts = hop.unpack(messages)
+        assert set(senders) == {sender} and (arrived == addresses).all() and (counts == addresses % 5 + 1).all()
+        sender, hop = messages["receiver"][-1].as_py(), hop.onward

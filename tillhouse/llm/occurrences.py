@@ -2,12 +2,18 @@
 
 A corpus has about as many shingles as words, too many to shuffle as a row each. So documents are dealt to blocks of a
 few megabytes. Each block counts its own keys and sends them, as arrays of short tags, to buckets, which add up the
-counts and answer only for the keys that recur. A key that is everywhere costs one entry per block, and a key that is
-nowhere else about four bytes. Blocks and buckets grow in number with the corpus, not in size.
+counts and answer only for the keys that recur. Blocks and buckets grow in number with the corpus, not in size.
+
+If every block wrote to every bucket, the messages would grow with the square of the corpus until each held one key. So
+they travel through a butterfly: a node writes to a bounded number of others, which add up what they get and pass it on,
+and the answers come back the same way. A key that is everywhere thus burdens no node, and one that is nowhere else
+costs a few bytes for each hop.
 """
 
 import math
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +23,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import one_per_id
 from tillhouse.llm.steps import arrow_schema, batches_of, settle, tuples_of
 
-MESSAGES = "block int, bucket int, tags array<int>, counts array<int>"
+# A node writes to at most so many others. With blocks of 4 MB, one hop serves 4 GB, two 4 TB and three 4 PB.
+FAN_OUT = 1024
 # What a row weighs in a block besides its text.
 ROW_BYTES = 64
 TAG_MASK = (1 << 32) - 1
@@ -45,45 +52,96 @@ def _addresses(keys: list[np.ndarray], buckets: int) -> np.ndarray:
     return ((joined >> 32) % buckets << 32 | joined & TAG_MASK).astype(np.int64)
 
 
-def _pack(blocks: np.ndarray, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One message for each run of entries with the same block and bucket."""
-    buckets = addresses >> 32
-    starts = run_starts(blocks << 32 | buckets)
-    offsets = np.append(starts, len(addresses)).astype(np.int32)
-    tags, counts = (pa.ListArray.from_arrays(offsets, column.astype(np.int32)) for column in (addresses, counts))
-    blocks, buckets = (column[starts].astype(np.int32) for column in (blocks, buckets))
-    return pa.table({"block": blocks, "bucket": buckets, "tags": tags, "counts": counts})
+@dataclass(frozen=True)
+class Hop:
+    """One step towards the buckets. Nodes are numbered in base ``radix``, and it puts the digit at ``place`` right."""
+
+    radix: int
+    place: int
+
+    @classmethod
+    def first(cls, blocks: int, fan_out: int) -> "Hop":
+        """The start of the shortest route with at least so many nodes."""
+        if fan_out < 2:
+            raise ValueError("a node must be able to write to two others")
+        hops = next(hops for hops in count(1) if fan_out**hops >= blocks)
+        radix = next(radix for radix in count(1) if radix**hops >= blocks)
+        return cls(radix, radix ** (hops - 1))
+
+    @property
+    def is_last(self) -> bool:
+        return self.place == 1
+
+    @property
+    def onward(self) -> "Hop":
+        return Hop(self.radix, self.place // self.radix)
+
+    @property
+    def schema(self) -> str:
+        """``rests`` has the digits of each key's bucket that the receiver's number doesn't tell."""
+        rests = "" if self.is_last else ", rests array<int>"
+        return f"sender int, receiver int, tags array<int>, counts array<int>{rests}"
+
+    def pack(self, senders: np.ndarray | int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One message for each run of entries with the same sender and receiver."""
+        senders, rests = np.broadcast_to(senders, addresses.shape), (addresses >> 32) % self.place
+        receivers = (addresses >> 32) - rests + senders % self.place
+        starts = run_starts(senders << 32 | receivers)
+        offsets = np.append(starts, len(addresses)).astype(np.int32)
+        entries = {"tags": addresses, "counts": counts} | ({} if self.is_last else {"rests": rests})
+        lists = {name: pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for name, values in entries.items()}
+        ends = {"sender": senders[starts].astype(np.int32), "receiver": receivers[starts].astype(np.int32)}
+        return pa.table(ends | lists)
+
+    def unpack(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sender, address and count of every entry."""
+
+        def entries(name: str) -> np.ndarray:
+            return messages[name].combine_chunks().flatten().to_numpy()
+
+        lengths = messages["tags"].combine_chunks().value_lengths()
+        senders, buckets = np.array([messages["sender"], messages["receiver"]], np.int64).repeat(lengths, axis=1)
+        if not self.is_last:
+            buckets += entries("rests") - buckets % self.place
+        return senders, buckets << 32 | entries("tags").view(np.uint32), entries("counts")
+
+    def totals(self, asked: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """The count of each address by the answers to one sender, which leave out the keys that occur once."""
+        if not answers.num_rows:
+            return np.ones(len(asked), np.int32)
+        _, recurring, totals = self.unpack(answers.sort_by("receiver"))
+        found = np.minimum(np.searchsorted(recurring, asked), len(recurring) - 1)
+        return np.where(recurring[found] == asked, totals[found], 1)
 
 
-def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    tags, counts = messages["tags"].combine_chunks(), messages["counts"].combine_chunks()
-    blocks, buckets = np.array([messages["block"], messages["bucket"]], np.int64).repeat(tags.value_lengths(), axis=1)
-    return blocks, buckets << 32 | tags.flatten().to_numpy().view(np.uint32), counts.flatten().to_numpy()
+def _summed(addresses: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct addresses, their totals, and the place of each entry among them."""
+    distinct, places = np.unique(addresses, return_inverse=True)
+    return distinct, np.minimum(np.bincount(places, counts), HIGHEST_COUNT), places
 
 
-def _tally(keys_of: Callable, buckets: int, block: pa.Table) -> pa.Table:
+def _tally(keys_of: Callable, hop: Hop, nodes: int, block: pa.Table) -> pa.Table:
     keys = [keys_of(text) for _, text, _ in tuples_of(block)]
-    addresses, counts = np.unique(_addresses(keys, buckets), return_counts=True)
-    return _pack(np.full(len(addresses), block["block"][0].as_py()), addresses, counts)
+    return hop.pack(block["block"][0].as_py(), *np.unique(_addresses(keys, nodes), return_counts=True))
+
+
+def _pass_on(hop: Hop, received: pa.Table) -> pa.Table:
+    addresses, totals, _ = _summed(*hop.unpack(received)[1:])
+    return hop.onward.pack(received["receiver"][0].as_py(), addresses, totals)
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    blocks, addresses, counts = _unpack(bucket)
-    _, same = np.unique(addresses, return_inverse=True)
-    totals = np.minimum(np.bincount(same, counts), HIGHEST_COUNT)[same]
-    return _pack(*(column[totals > 1] for column in (blocks, addresses, totals)))
+def _answer(hop: Hop, received: pa.Table, from_onward: pa.Table | None = None) -> pa.Table:
+    """Tell the senders the totals of their recurring keys. A bucket adds them up, and any other node has been told."""
+    senders, addresses, counts = hop.unpack(received)
+    totals = np.take(*_summed(addresses, counts)[1:]) if hop.is_last else hop.onward.totals(addresses, from_onward)
+    return hop.pack(*(column[totals > 1] for column in (senders, addresses, totals)))
 
 
-def _counted(keys_of: Callable, buckets: int, block: pa.Table, answers: pa.Table) -> Iterable[tuple]:
+def _counted(keys_of: Callable, hop: Hop, nodes: int, block: pa.Table, answers: pa.Table) -> Iterable[tuple]:
     """Each document of a block as its id, text, keys and their counts."""
     ids, texts, _ = zip(*tuples_of(block))
     keys = list(map(keys_of, texts))
-    asked = _addresses(keys, buckets)
-    counts = np.ones(len(asked), np.int32)
-    if answers.num_rows:
-        _, recurring, totals = _unpack(answers.sort_by("bucket"))
-        found = np.minimum(np.searchsorted(recurring, asked), len(recurring) - 1)
-        counts = np.where(recurring[found] == asked, totals[found], counts)
+    counts = hop.totals(_addresses(keys, nodes), answers)
     return zip(ids, texts, keys, np.split(counts, np.cumsum(list(map(len, keys)))))
 
 
@@ -92,28 +150,41 @@ def _in_turn(rows: DataFrame, number: str, numbers: int) -> DataFrame:
     return rows.repartitionById(min(numbers, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), number)
 
 
+def _answers_to(messages: DataFrame, hop: Hop, nodes: int) -> DataFrame:
+    """Take the messages of a hop the rest of the way, and bring the answers back to the tasks of their senders."""
+    received = _in_turn(messages, "receiver", nodes).groupBy("receiver")
+    if hop.is_last:
+        answers = received.applyInArrow(lambda own: _answer(hop, own), hop.schema)
+    else:
+        passed_on = received.applyInArrow(lambda own: _pass_on(hop, own), hop.onward.schema)
+        both = received.cogroup(_answers_to(passed_on, hop.onward, nodes).groupBy("sender"))
+        answers = both.applyInArrow(lambda own, from_onward: _answer(hop, own, from_onward), hop.schema)
+    return _in_turn(answers, "sender", nodes)
+
+
 def map_with_counts(
     rows: DataFrame,
     keys_of: Callable[[Text], np.ndarray],
     finish: Callable[[int, Text, np.ndarray, np.ndarray], Iterable[tuple]],
     schema: str,
     block_bytes: int = 4 << 20,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Write the rows that ``finish(doc_id, text, keys, counts)`` makes for each row of ``doc_id`` and ``text``.
 
     ``keys_of`` gives a text's keys as well mixed unsigned 64-bit numbers. A key has the same count wherever it occurs,
     and never too low a one. About one key in five thousand shares its tag with another and gets both their counts, so
-    counts serve to order keys and to rule out matches, never to prove one.
+    counts serve to order keys and to rule out matches, never to prove one. ``fan_out`` changes only their route.
     """
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    parts, columns = math.ceil(size / block_bytes), arrow_schema(schema)
-    dealt = rows.select("doc_id", "text", F.expr(f"int(pmod(xxhash64(doc_id), {parts})) AS block"))
-    blocks = one_per_id(_in_turn(dealt, "block", parts), ["block"]).groupBy("block")
-    tallies = blocks.applyInArrow(lambda block: _tally(keys_of, parts, block), MESSAGES)
-    answers = _in_turn(tallies, "bucket", parts).groupBy("bucket").applyInArrow(_answer, MESSAGES)
+    hop, columns = Hop.first(math.ceil(size / block_bytes), fan_out), arrow_schema(schema)
+    nodes = hop.radix * hop.place
+    dealt = rows.select("doc_id", "text", F.expr(f"int(pmod(xxhash64(doc_id), {nodes})) AS block"))
+    blocks = one_per_id(_in_turn(dealt, "block", nodes), ["block"]).groupBy("block")
+    answers = _answers_to(blocks.applyInArrow(lambda block: _tally(keys_of, hop, nodes, block), hop.schema), hop, nodes)
 
     def finish_block(block: pa.Table, answered: pa.Table) -> pa.Table:
-        made = (row for document in _counted(keys_of, parts, block, answered) for row in finish(*document))
+        made = (row for document in _counted(keys_of, hop, nodes, block, answered) for row in finish(*document))
         return pa.Table.from_batches(batches_of(made, columns), columns)
 
-    return settle(blocks.cogroup(_in_turn(answers, "block", parts).groupBy("block")).applyInArrow(finish_block, schema))
+    return settle(blocks.cogroup(answers.groupBy("sender")).applyInArrow(finish_block, schema))
