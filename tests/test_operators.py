@@ -100,6 +100,21 @@ def test_as_of_lookup_keeps_every_row_once(spark):
     assert rows_of(found, "key", "time", "since") == bag(expected)
 
 
+@pytest.mark.parametrize("page_size", [3, 9, 64])
+def test_as_of_lookup_finds_the_version_through_any_depth_of_pages(spark, page_size):
+    tied = [(2, START + timedelta(hours=50), value) for value in range(7)]
+    versions = timeline(3, 25) + tied + tied[:2]
+    probes = [(key, time) for key, time, _ in timeline(4, 60) + versions] + [(1, START - timedelta(days=1))]
+    expected = [
+        (k, t, *max(((s, v) for key, s, v in versions if key == k and s <= t), default=(None, None))) for k, t in probes
+    ]
+    unplaced = [(None, START), (1, None)]
+    rows = frame(spark, probes + unplaced, "key int, time timestamp_ntz")
+    history = frame(spark, [*versions, (None, START, 5), (1, None, 5)], "key int, since timestamp_ntz, value int")
+    found = lookup_as_of(rows, history, "key", "time", "since", page_size)
+    assert rows_of(found) == bag(expected + [(*row, None, None) for row in unplaced])
+
+
 def test_versions_from_a_log_take_overwritten_values_from_their_last_row(spark):
     log = [(key, time, value // 2, n if n % 4 else None) for n, (key, time, value) in enumerate(timeline(5, 90))]
     runs = [list(run) for _, run in groupby(log, key=lambda row: (row[0], row[2]))]

@@ -1,17 +1,23 @@
 """Work along each key's timeline: neighbouring rows, running totals and as-of lookups.
 
 A window over a key would send a hot key to one task. These operators cut all timelines into segments of about equal
-size, wherever the rows crowd, work within each segment, and then carry over with at most two rows per segment.
+size, wherever the rows crowd, work within each segment, and then carry over with at most two rows per segment. An
+as-of lookup cuts only the versions, into pages, and never sorts the rows that look them up.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import number_rows
 from tillhouse.runtime import materialize
 
+# A row is compared with at most so many versions at once.
+PAGE_SIZE = 64
+
 
 def _in_segments(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add a ``_segment`` that rises along each key's timeline. Rows that are equal in ``order`` share one."""
@@ -39,32 +45,38 @@ def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], columns: Se
     ).drop("_segment")
 
 
-def _accumulate(rows: DataFrame, key: str, time: str, value: str, aggregate: Callable[[str], Column]) -> DataFrame:
-    """Add the aggregate over the key's earlier segments (``_before``) and over its own up to ``time`` (``_within``)."""
-    rows = materialize(_in_segments(rows, key, [time]))
+def with_running_total(rows: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
+    """Add the sum of the key's ``value`` up to and including the row's ``time``, 0 if there is none."""
+    cut = materialize(_in_segments(rows, key, [time]))
     earlier = Window.partitionBy(key).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(key, "_segment")
-        .agg(aggregate(value).alias(value))
-        .select(key, "_segment", aggregate(value).over(earlier).alias("_before"))
+        cut.groupBy(key, "_segment")
+        .agg(F.sum(value).alias(value))
+        .select(key, "_segment", F.sum(value).over(earlier).alias("_before"))
     )
-    so_far = aggregate(value).over(Window.partitionBy(key, "_segment").orderBy(time))
-    return rows.join(carried, [key, "_segment"], "left").withColumn("_within", so_far)
-
-
-def with_running_total(rows: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
-    """Add the sum of the key's ``value`` up to and including the row's ``time``, 0 if there is none."""
-    summed = _accumulate(rows, key, time, value, F.sum)
+    so_far = F.sum(value).over(Window.partitionBy(key, "_segment").orderBy(time))
+    summed = cut.join(carried, [key, "_segment"], "left").withColumn("_within", so_far)
     return summed.select(*rows.columns, (or_zero("_before") + or_zero("_within")).alias(name))
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
+def lookup_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, time: str, since: str, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Give each row the columns of its key's last version whose ``since`` is not after ``time``, else nulls.
 
-    Rows and versions are merged into one timeline, so the work is their sum and not their product.
+    Of versions with the same ``since`` the greatest counts, and a null key or time matches nothing. A key's versions
+    form one page, which its rows get by a plain :func:`lookup`, so any share of them may have one key and instant. If
+    a history is too long for that, all are cut into pages, and a row first finds its page in the very same way.
     """
+    if page_size < 2:
+        raise ValueError("a page must hold at least two versions")
     version = F.struct(since, *(name for name in versions.columns if name not in (key, since)))
-    openings = versions.select(key, F.col(since).alias(time), version.alias("_version"))
-    timeline = _accumulate(rows.unionByName(openings, allowMissingColumns=True), key, time, "_version", F.max)
-    held = timeline.where("_version IS NULL").withColumn("_held", F.coalesce("_within", "_before"))
-    return held.select(*rows.columns, "_held.*")
+    entries, placed, on = versions.dropna(subset=[key, since]).select(key, version.alias("_version")), rows, [key]
+    if not entries.groupBy(key).agg(F.count("*").alias("_length")).where(F.col("_length") > page_size).isEmpty():
+        numbered = number_rows(entries.toDF("_key", "_version"), "_key", "_version").rows
+        entries = numbered.selectExpr(f"_key AS `{key}`", "_version", f"position div {page_size} AS _page")
+        directory = entries.groupBy(key, "_page").agg(F.min(F.col("_version")[since]).alias("_opens"))
+        placed, on = lookup_as_of(rows, directory, key, time, "_opens", page_size), [key, "_page"]
+    pages = entries.groupBy(*on).agg(F.collect_list("_version").alias("_versions"))
+    held = F.array_max(F.filter("_versions", lambda each: each[since] <= F.col(time)))
+    return lookup(placed, pages, on, "left").withColumn("_held", held).select(*rows.columns, "_held.*")
