@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql
 from tillhouse.functions.dates import Period
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.timelines import with_neighbours
+from tillhouse.operators.timelines import lookup_as_of, with_neighbours
 from tillhouse.reports import films
 from tillhouse.reports.returns import late_rate_by_category
 from tillhouse.runtime import concurrently, materialize, shared_folder, working_files
@@ -61,6 +61,16 @@ def test_a_burst_of_one_key_on_one_day_is_spread_over_tasks(cluster_like):
     assert sum(counts) == 59_999 and max(counts) < 20_000
 
 
+def test_an_as_of_lookup_splits_the_rows_of_one_key_and_instant(cluster_like):
+    hot = "if(id % 3 = 0, 1, id % 500) AS key", "if(id % 3 = 0, 5, id % 8) AS time", "hash(id) AS x"
+    rows = cluster_like.range(60_000, numPartitions=6).selectExpr(*hot)
+    versions = cluster_like.range(2000).selectExpr("id % 500 AS key", "id div 500 * 2 AS since")
+    held = lookup_as_of(rows, versions, "key", "time", "since")
+    summary = held.agg(F.count_if(F.expr("since = time - time % 2")), F.max("x"))
+    plan = final_plan(summary)
+    assert "skew=true" in plan and "Window" not in plan and summary.first()[0] == 60_000
+
+
 def test_versions_are_reduced_before_the_shuffle(cluster_like, awkward_dir):
     plan = final_plan(Landing(cluster_like, awkward_dir).latest("raw_film", "title"))
     assert plan.index("Exchange") < plan.index("partial_max")

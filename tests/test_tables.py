@@ -1,4 +1,7 @@
+import subprocess
+import sys
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +78,17 @@ def test_ranges_split_as_they_grow_and_a_hot_key_gets_its_own(finely_cut, tmp_pa
     assert rows_of(table.matching(keys), "id") == {(-(2**63),): 1, (2**63 - 1,): 1, (900,): 1000, (961,): 1}
 
 
+def test_a_write_to_one_range_is_not_read_back_until_the_range_is_full(finely_cut, tmp_path, monkeypatch):
+    table = Table(finely_cut, tmp_path, cluster_by="id")
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_read", lambda *_: pytest.fail("the range was read back"))
+        for start in (0, 250):
+            table.append(numbers(finely_cut, start, start + 250, "any"))
+    assert len(table.part_stamps()) == 1
+    table.append(numbers(finely_cut, 500, 501, "any"))
+    assert len(table.part_stamps()) == 3 and table.read().count() == 501
+
+
 def test_one_old_key_does_not_widen_a_search_to_all_between(spark):
     keys = spark.range(10**12, 10**12 + 100).union(frame(spark, [(7,), (None,)], "id bigint"))
     assert covering_intervals(keys, "id") == [(7, 7), (10**12, 10**12 + 99)]
@@ -128,3 +142,16 @@ def test_only_what_this_run_wrote_is_ever_removed(spark, tmp_path, monkeypatch):
     (left,) = table.unused_folders()
     assert spark.read.parquet(left).first().text == "of an earlier run"
     assert Table(spark, tmp_path).read().first().text == "present"
+
+
+def test_maintenance_in_another_process_combines_files_and_lists_those_it_may_not_remove(spark, tmp_path):
+    table, report = Warehouse(spark, tmp_path / "star").table("numbers"), str(tmp_path / "report")
+    for start in (0, 2):
+        table.append(numbers(spark, start, start + 2, "small"))
+    rows, files = rows_of(table.read()), set(tmp_path.rglob("*.parquet"))
+    command = [sys.executable, "-m", "tillhouse", "maintain_warehouse", tmp_path / "star", "0", "--output", report]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert rows_of(table.read()) == rows and len(table.read().inputFiles()) == 1
+    (line,) = spark.read.parquet(report).collect()
+    assert (line.data_files, line.unused_files) == (5, 4)
+    assert {file for folder in line.unused_folders for file in Path(folder).glob("*.parquet")} == files

@@ -40,7 +40,8 @@ _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 class _Manifest:
     """``parts`` has, for each partition value or start of a range, the writes that hold its rows.
 
-    A plain table has one part. ``sizes`` has the rows of each range that was large enough to be worth counting.
+    A plain table has one part. ``sizes`` has the rows of each range that its writes have counted, or that was large
+    enough to be worth a count of its own.
     """
 
     version: int = 0
@@ -339,16 +340,28 @@ class Table:
         if column and not is_sorted:
             rows = rows.hint("rebalance", column)
         write = self._data.new_name(f"_write=v{manifest.version + 1}")
-        writer = (tally.on(rows) if tally else rows).write.options(**NO_SUCCESS_MARKER)
+        counted = Tally(F.count("*").alias("rows"))
+        rows = tally.on(rows) if tally else rows
+        writer = (counted.on(rows) if manifest.cluster_by else rows).write.options(**NO_SUCCESS_MARKER)
         writer.parquet(f"{self._data.path}/{write}", partitionBy=column)
         written = [name.rpartition("=")[2] for name in self._data.glob(f"{write}/{column}=*")] if column else [""]
         parts = kept | {part: [*kept.get(part, []), write] for part in written}
-        return replace(manifest, parts=parts, sizes={p: n for p, n in manifest.sizes.items() if p in kept}), written
+        untouched = kept.keys() - written
+        sizes = {part: size for part, size in manifest.sizes.items() if part in untouched}
+        if manifest.cluster_by and len(written) == 1:
+            before = manifest.sizes.get(written[0]) if written[0] in kept else 0
+            sizes |= {} if before is None else {written[0]: before + counted.figures["rows"]}
+        return replace(manifest, parts=parts, sizes=sizes), written
+
+    def _may_be_too_large(self, manifest: _Manifest, part: str) -> bool:
+        if part in manifest.sizes:
+            return manifest.sizes[part] > self._range_rows(sum(manifest.sizes.values()))
+        # Hardly any row takes less than a byte, so small ranges need no count.
+        return self._bytes(manifest, [part]) > self._range_rows(0)
 
     def _split(self, manifest: _Manifest, grown: list[str]) -> _Manifest:
         """Rewrite those of the ranges that have grown too large as smaller ones."""
-        # Hardly any row takes less than a byte, so small ranges need no count.
-        unsure = [part for part in grown if self._bytes(manifest, [part]) > self._range_rows(0)]
+        unsure = [part for part in grown if self._may_be_too_large(manifest, part)]
         if not unsure:
             return manifest
         rows = self._read(manifest, unsure)
