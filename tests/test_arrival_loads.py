@@ -66,6 +66,24 @@ def test_late_files_payments_and_members_count_once_despite_stops(spark, tmp_pat
             other_load(spark, folder, warehouse.folder, datetime(2006, 1, 1))
 
 
+def test_late_films_and_stores_get_their_stock_without_the_inventory_being_read(spark, tmp_path, stop_before):
+    folder, warehouse = tmp_path / "in", Warehouse(spark, tmp_path / "out")
+    copies = [{"inventory_id": n, "film_id": 2, "store_id": store} for n, store in ((2, 1), (3, 1), (4, 2))]
+    run_arrival_load(spark, land(folder, inventory=[{}, *copies], raw_rental=[{}]), warehouse.folder, FIRST)
+    spoil(folder, "inventory*/*")
+
+    land(folder, raw_film=[{"rental_rate": Decimal(3), **NEWER}, {"film_id": 2}, {"film_id": 3}])
+    with stop_before("stocked_films"):
+        run_arrival_load(spark, folder, warehouse.folder, SECOND)
+    run_arrival_load(spark, folder, warehouse.folder, SECOND)
+    versions = rows_of(warehouse.read("dim_product"), "film_id", "inventory_count", "is_current")
+    assert versions == bag([(1, 1, 0), (1, 1, 1), (2, 3, 1), (3, 0, 1)])
+    assert rows_of(warehouse.read("stocked_films")) == bag([(1, 1), (2, 1)])
+
+    run_arrival_load(spark, land(folder, raw_store=[{"store_id": 2}]), warehouse.folder, THIRD)
+    assert rows_of(warehouse.read("stocked_films")) == bag([(1, 1), (2, 1), (2, 2)])
+
+
 def test_a_load_costs_about_the_same_on_a_tenfold_history_with_huge_ids(finely_cut, tmp_path, monkeypatch):
     read, opened = DataFrameReader.parquet, []
 

@@ -117,28 +117,33 @@ def customer_rows(landing: Landing, *, where: Column | None = None, complete_onl
     return placed.select("customer_id", full_name(), *own, "address_id", *PLACE)
 
 
-def with_inventory_count(films: DataFrame, copies: DataFrame) -> DataFrame:
-    """Add each film's number of copies, 0 if it has none."""
-    counts = copies.groupBy("film_id").agg(F.count("*").alias("inventory_count"))
+def with_inventory_count(films: DataFrame, copies: DataFrame, counted_in: str | None = None) -> DataFrame:
+    """Add each film's number of copies, 0 if it has none. A row is one copy, or as many as ``counted_in`` says."""
+    number = F.sum(counted_in) if counted_in else F.count("*")
+    counts = copies.groupBy("film_id").agg(number.alias("inventory_count"))
     return films.join(counts, "film_id", "left").withColumn("inventory_count", or_zero("inventory_count"))
 
 
+def described_films(landing: Landing, *, complete_only: bool = False) -> DataFrame:
+    """:func:`product_rows` without the number of copies."""
+    films = landing.latest("raw_film", *FILM_ATTRIBUTES, "language", "categories")
+    if complete_only:
+        films = films.where("language IS NOT NULL")
+    language_name = F.coalesce("language", F.lit("Unknown")).alias("language_name")
+    no_ids = (F.lit(None).cast("bigint").alias(name) for name in ("language_id", "category_id"))
+    return films.select("film_id", *FILM_ATTRIBUTES, language_name, main_category(), *no_ids)
+
+
 def product_rows(landing: Landing, *, shelved_before: datetime | None = None, complete_only: bool = False) -> DataFrame:
     """The film dimension's attributes, one row per film, deleted at the source or not.
 
     ``shelved_before`` limits the counted copies, and ``complete_only`` drops films without a language. Landed films
     name their language and categories without ids, so ``language_id`` and ``category_id`` are null.
     """
-    films = landing.latest("raw_film", *FILM_ATTRIBUTES, "language", "categories")
-    if complete_only:
-        films = films.where("language IS NOT NULL")
     copies = landing.rows("inventory")
     if shelved_before:
         copies = copies.where(F.col("last_update") < instant(shelved_before))
-    language_name = F.coalesce("language", F.lit("Unknown")).alias("language_name")
-    no_ids = (F.lit(None).cast("bigint").alias(name) for name in ("language_id", "category_id"))
-    described = films.select("film_id", *FILM_ATTRIBUTES, language_name, main_category(), *no_ids)
-    return with_inventory_count(described, copies)
+    return with_inventory_count(described_films(landing, complete_only=complete_only), copies)
 
 
 ROWS_OF = {STORE.name: store_rows, STAFF.name: staff_rows, CUSTOMER.name: customer_rows, PRODUCT.name: product_rows}

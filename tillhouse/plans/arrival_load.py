@@ -112,8 +112,7 @@ class ArrivalLoad:
                 self.spark,
                 partial(self._change_fact, changes),
                 *(partial(self._change_aggregate, changes, *each) for each in basic_grains(SURROGATE_KEYS).items()),
-                members.restock,
-                members.remember,
+                members.conclude,
                 sales.remember,
             )
         keep_fact_index(self.warehouse)

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.model import dimensions
 from tillhouse.model.classes import SPEND_TABLE, ClassRule
 from tillhouse.model.dimensions import DIMENSION_SOURCES, Dimensions
+from tillhouse.model.facts import STOCK_TABLE
 from tillhouse.operators.history import Dimension
-from tillhouse.operators.joins import with_keys
+from tillhouse.operators.joins import lookup, with_keys
 from tillhouse.plans.arrival_journal import Claim
 from tillhouse.plans.dimension_loads import merge_dimension, with_stored_classes
 from tillhouse.plans.fact_loads import store_stock
-from tillhouse.runtime import for_each
+from tillhouse.plans.upkeep import store_differences
+from tillhouse.runtime import concurrently, for_each
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import LatestRows
@@ -23,7 +25,8 @@ class ArrivedMembers:
     """The members whose rows have ``arrived``, by landing table, against the latest rows that earlier loads saw.
 
     Only they are staged, unless a whole snapshot is ``renewed``: new addresses can move any customer, staff member or
-    store, and a new inventory can change the stock of any film.
+    store, and a new inventory can change the stock of any film. Each inventory is stored twice, by copy and as counts
+    by film, so that until the next one rentals and films both read only the ranges of their own ids.
     """
 
     def __init__(
@@ -38,6 +41,7 @@ class ArrivedMembers:
         self._landing, self._warehouse, self._claim = landing, warehouse, claim
         self._history, self._renewed = history, renewed
         self._copies = warehouse.table("arrived_inventory", cluster_by="inventory_id")
+        self._holdings = warehouse.table("arrived_holdings", cluster_by="film_id")
         landed = {each: arrived[DIMENSION_SOURCES[each.name]].drop("actors") for each in history}
         self._latest = {
             each: LatestRows(warehouse, f"arrived_{DIMENSION_SOURCES[each.name]}", each.natural_key, rows.columns)
@@ -57,24 +61,38 @@ class ArrivedMembers:
         if dimension not in self._news or self._warehouse.table(dimension.name).has_load(self._claim.run_time):
             return
         latest, news = self._latest[dimension], self._news[dimension]
-        snapshot, key = ("inventory", "film_id") if dimension == self._history.product else ("address", "address_id")
         if self._stages_all(dimension):
-            ids, rows, beside = None, latest.with_news(news), self._landing.rows(snapshot)
+            ids, staged = None, dimensions.ROWS_OF[dimension.name](self._seeing(dimension, latest.with_news(news)))
         else:
-            ids, rows = news.select(dimension.natural_key), news.drop("stored")
-            beside = with_keys(self._landing.rows(snapshot), rows.select(key).distinct())
-        seen = self._landing.with_tables(**{DIMENSION_SOURCES[dimension.name]: rows, snapshot: beside})
-        staged = dimensions.ROWS_OF[dimension.name](seen)
+            ids, staged = news.select(dimension.natural_key), self._staged_alone(dimension, news.drop("stored"))
         if dimension == self._history.customer and self._claim.reclass:
             staged = rule(staged, self._warehouse.read(SPEND_TABLE)).select(*staged.columns, "customer_class")
         elif dimension == self._history.customer:
             staged = with_stored_classes(self._warehouse, staged, ids)
         merge_dimension(self._warehouse, dimension, staged, self._claim.run_time, ids=ids)
 
+    def _seeing(self, dimension: Dimension, members: DataFrame) -> Landing:
+        return self._landing.with_tables(**{DIMENSION_SOURCES[dimension.name]: members})
+
+    def _staged_alone(self, dimension: Dimension, members: DataFrame) -> DataFrame:
+        """The dimension's rows for a few members, for which only their own copies or addresses are looked for."""
+        seen = self._seeing(dimension, members)
+        if dimension == self._history.product:
+            held = self._holdings.matching(members.select("film_id"))
+            return dimensions.with_inventory_count(dimensions.described_films(seen), held, counted_in="copies")
+        addresses = with_keys(self._landing.rows("address"), members.select("address_id").distinct())
+        return dimensions.ROWS_OF[dimension.name](seen.with_tables(address=addresses))
+
     def take_inventory(self) -> None:
-        """Bring the stored copies up to a new inventory. Each has the load that it ``changed_in``, also if it left."""
+        """Bring the stored copies, and their numbers per film and store, up to a new inventory."""
+        if "inventory" in self._renewed:
+            held = self._landing.copies().groupBy("film_id", "store_id").agg(F.count("*").alias("copies"))
+            concurrently(self._landing.spark, self._store_copies, lambda: store_differences(self._holdings, held))
+
+    def _store_copies(self) -> None:
+        """Each copy has the load that it ``changed_in``, also if it left."""
         run_time, changed_in = self._claim.run_time, F.lit(self._claim.number).alias("changed_in")
-        if "inventory" not in self._renewed or self._copies.has_load(run_time):
+        if self._copies.has_load(run_time):
             return
         copies, was_film = self._landing.copies(), F.lit(None).cast("bigint")
         if not self._copies.is_blank():
@@ -102,12 +120,27 @@ class ArrivedMembers:
         members = [news.where("stored IS NULL").select(each.natural_key) for each, news in self._news.items()]
         return [*members, self._changed_copies("was_absent")] if "inventory" in self._renewed else members
 
-    def restock(self) -> None:
-        if self._news.keys() & {self._history.product, self._history.store}:
-            store_stock(self._warehouse, self._copies.read())
+    def _first_seen(self, dimension: Dimension) -> DataFrame | None:
+        """The ids of the dimension's members that this load is the first to see, if there are any."""
+        if dimension not in self._news:
+            return None
+        ids = self._news[dimension].where("stored IS NULL").select(dimension.natural_key)
+        return None if ids.isEmpty() else ids
+
+    def _restock(self) -> None:
+        """A new inventory or store can change the stock of any film, a new film only its own, and an edit none."""
+        if "inventory" in self._renewed or self._first_seen(self._history.store):
+            store_stock(self._warehouse, self._holdings.read())
+        elif films := self._first_seen(self._history.product):
+            stores = self._warehouse.read(self._history.store.name).where("is_current = 1")
+            stocked = lookup(self._holdings.matching(films).drop("copies"), stores, "store_id", "left_semi")
+            self._warehouse.table(STOCK_TABLE).replace_keys(films, stocked)
+
+    def conclude(self) -> None:
+        """Bring the stock up to date and then remember the members, after which a replayed load finds none new."""
 
-    def remember(self) -> None:
         def remember(each: Dimension) -> None:
             self._latest[each].remember(self._news[each], self._claim.run_time)
 
+        self._restock()
         for_each(self._landing.spark, remember, self._news)
