@@ -26,7 +26,7 @@ from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.spend import update_payer_spend
 from tillhouse.quality.counts import CheckFailed, row_counts
 from tillhouse.quality.history_audit import audit_dimension
-from tillhouse.runtime import for_each, working_files
+from tillhouse.runtime import concurrently, for_each, materialize, working_files
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.tables import Table
@@ -102,6 +102,10 @@ def merge_customers(
     table = warehouse.table(dimension.name)
     if table.has_load(run_time):
         return
+
+    def spend() -> DataFrame:
+        return update_payer_spend(payments or Ledger.updated(landing, warehouse, "raw_payment"), warehouse, run_time)
+
     with working_files(warehouse.spark):
         staged = dimensions.customer_rows(landing, where=where, complete_only=complete_only)
         if where is not None and not table.is_blank():
@@ -111,8 +115,7 @@ def merge_customers(
         if rule is None:
             classed = with_stored_classes(warehouse, staged)
         else:
-            payments = payments or Ledger.updated(landing, warehouse, "raw_payment")
-            classed = rule(staged, update_payer_spend(payments, warehouse, run_time))
+            classed = rule(*concurrently(warehouse.spark, partial(materialize, staged), spend))
         merge_dimension(warehouse, dimension, classed.select(*staged.columns, "customer_class"), run_time)
 
 
