@@ -41,7 +41,7 @@ class Period(NamedTuple):
         return int(f"{self.first:%Y%m%d}"), int(f"{self.last:%Y%m%d}")
 
     def holds(self, moment: str) -> Column:
-        """Whether a timestamp column lies in the period, as a range that a file scan can push down."""
+        """Whether a timestamp column lies in the period. Parquet scans skip no row group by times without a zone."""
         column = F.col(moment)
         return (column >= instant(self.first)) & (column < instant(self.last + timedelta(days=1)))
 

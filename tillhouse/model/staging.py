@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import all_categories, cut, main_category
-from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.latest import LANDING_ORDER, latest_per_key
 from tillhouse.sources.landing import Landing
 
 PLACE = ("address", "district", "city", "country")
@@ -20,8 +20,8 @@ def _cut_to(rows: DataFrame, widths: dict[str, int]) -> DataFrame:
 
 def _people(landing: Landing, table: str, *more: str) -> DataFrame:
     columns = ("first_name", "last_name", "email", *more, "active", "store_id", "address_id")
-    people = landing.latest(table, *columns, "extracted_at").withColumn("active", F.col("active").cast("int"))
-    return landing.with_address(people, *PLACE).select(people.columns[0], *columns, *PLACE, "extracted_at")
+    people = landing.latest(table, *columns, *LANDING_ORDER).withColumn("active", F.col("active").cast("int"))
+    return landing.with_address(people, *PLACE).select(people.columns[0], *columns, *PLACE, *LANDING_ORDER)
 
 
 def stg_customer(landing: Landing) -> DataFrame:
@@ -43,7 +43,7 @@ def _latest_films(landed: DataFrame, *more: str) -> DataFrame:
 
 
 def stg_film(landing: Landing) -> DataFrame:
-    films = _latest_films(landing.rows("raw_film"), "language")
+    films = _latest_films(landing.rows("raw_film"), "language", "raw_id")
     return films.withColumn("categories", main_category()).withColumnRenamed("categories", "category_name")
 
 
@@ -56,12 +56,12 @@ def films_by_category(landed: DataFrame) -> DataFrame:
 
 def stage_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per customer, from the row extracted last, with its address and cut to ``CUSTOMER_WIDTHS``."""
-    return _cut_to(stg_customer(Landing(spark, source_dir)), CUSTOMER_WIDTHS)
+    return _cut_to(stg_customer(Landing(spark, source_dir)), CUSTOMER_WIDTHS).drop("raw_id")
 
 
 def stage_latest_staff(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per staff member, from the row extracted last, with the address flattened."""
-    return stg_staff(Landing(spark, source_dir))
+    return stg_staff(Landing(spark, source_dir)).drop("raw_id")
 
 
 def stage_latest_stores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def stage_latest_stores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_latest_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per film, from the row extracted last, under its main category."""
-    return stg_film(Landing(spark, source_dir))
+    return stg_film(Landing(spark, source_dir)).drop("raw_id")

@@ -5,94 +5,62 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import Period, instant, sunday_week
-from tillhouse.model import staging
+from tillhouse.functions.dates import Period, sunday_week
 from tillhouse.model.calendar import calendar_days
 from tillhouse.model.dimensions import MART_HISTORY, with_inventory_count
+from tillhouse.operators.history import Dimension
+from tillhouse.operators.latest import LANDING_ORDER
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.dimension_loads import merge_dimension
 from tillhouse.plans.mart_facts import append_unseen_sales
-from tillhouse.plans.upkeep import append_counted
+from tillhouse.plans.mart_staging import STAGING_MODELS, build_staging, staged_after
 from tillhouse.quality.counts import row_counts
-from tillhouse.runtime import concurrently, for_each, working_files
+from tillhouse.runtime import concurrently, working_files
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.ledger import Ledger
-from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 MART_CALENDAR = Period(date(2005, 1, 1), date(2007, 1, 1))
 
-# Master data is restaged whole, one row per id. Transactions are staged as they landed, repeats included.
-MASTER_MODELS = {
-    "stg_customer": staging.stg_customer,
-    "stg_staff": staging.stg_staff,
-    "stg_store": staging.stg_store,
-    "stg_film": staging.stg_film,
-}
-TRANSACTION_MODELS = {"stg_rental": "raw_rental", "stg_payment": "raw_payment"}
-
 LAYERS = {
-    "staging": (*TRANSACTION_MODELS, *MASTER_MODELS),
+    "staging": STAGING_MODELS,
     "marts": ("dim_date", *(dimension.name for dimension in MART_HISTORY), "fact_sale"),
 }
+DIMENSION_MODELS = {
+    MART_HISTORY.customer: "stg_customer",
+    MART_HISTORY.staff: "stg_staff",
+    MART_HISTORY.store: "stg_store",
+    MART_HISTORY.product: "stg_film",
+}
 
 
-def _stage_transactions(table: Table, landed: Ledger, run_time: datetime) -> None:
-    """Append the landed rows that the table lacks, each as many times as it lacks it, stamped ``staged_at``.
+def build_marts(landing: Landing, warehouse: Warehouse, run_time: datetime, calendar: Period) -> None:
+    """Bring the marts up to the staging models, which must have been built for the same ``run_time``.
 
-    Those are the rows of new files, unless files were replaced, as when small ones are combined.
+    Each mart takes the rows that were staged since its own last run, and reads only its ranges of their ids.
     """
-    mark = table.note("landed")
-    if mark and not landed.still_has(mark):
-        rows = landed.read().exceptAll(table.read().drop("staged_at"))
-    else:
-        rows = landed.changed_since(mark)
-    append_counted(table, rows.withColumn("staged_at", instant(run_time)), run_time, landed=landed.mark)
-
-
-def build_staging(landing: Landing, warehouse: Warehouse, run_time: datetime) -> None:
-    """Stage what was extracted before ``run_time``. Rows that land late are staged by the next run."""
-    seen = landing.extracted_before(run_time)
-
-    def build(name: str) -> None:
-        table = warehouse.table(name)
-        if table.has_load(run_time):
-            return
-        if name in MASTER_MODELS:
-            table.overwrite(MASTER_MODELS[name](seen), run_time)
-        else:
-            _stage_transactions(table, Ledger.updated(seen, warehouse, TRANSACTION_MODELS[name]), run_time)
-
-    for_each(warehouse.spark, build, LAYERS["staging"])
-
-
-def build_marts(landing: Landing, warehouse: Warehouse, run_time: datetime, calendar: Period) -> None:
-    """Bring the marts up to the staging models, which must have been built for the same ``run_time``."""
     if all(warehouse.table(name).has_load(run_time) for name in LAYERS["marts"]):
         return
     if stale := [name for name in LAYERS["staging"] if warehouse.table(name).last_load() != run_time]:
         raise ValueError(f"not staged for {run_time}: {', '.join(stale)}")
-    staged = {name: warehouse.read(name) for name in LAYERS["staging"]}
     copies = landing.copies()
-    members = {
-        MART_HISTORY.customer: staged["stg_customer"],
-        MART_HISTORY.staff: staged["stg_staff"],
-        MART_HISTORY.store: staged["stg_store"],
-        MART_HISTORY.product: with_inventory_count(staged["stg_film"], copies),
-    }
+
+    def new_to(mart: str, model: str) -> DataFrame:
+        return staged_after(warehouse.read(model), warehouse.table(mart).last_load())
+
+    def merge(dimension: Dimension) -> None:
+        members = new_to(dimension.name, DIMENSION_MODELS[dimension]).drop(*LANDING_ORDER)
+        rows = with_inventory_count(members, copies) if dimension == MART_HISTORY.product else members
+        merge_dimension(warehouse, dimension, rows, run_time, ids=members.select(dimension.natural_key))
+
     days = calendar_days(warehouse.spark, calendar, week=sunday_week, holidays={})
     sales, payments = warehouse.table("fact_sale", cluster_by="rental_id"), warehouse.table("stg_payment")
-    arrived = staged["stg_rental"].where(F.col("staged_at") > instant(sales.last_load() or datetime.min))
+    arrived, films = new_to("fact_sale", "stg_rental"), warehouse.read("stg_film")
     concurrently(
         warehouse.spark,
-        partial(append_unseen_sales, sales, arrived, payments, copies, staged["stg_film"], run_time),
+        partial(append_unseen_sales, sales, arrived, payments, copies, films, run_time),
         partial(warehouse.table("dim_date").insert_missing, days, "date_key", run_time),
-        *(
-            partial(merge_dimension, warehouse, dimension, rows.drop("extracted_at"), run_time)
-            for dimension, rows in members.items()
-        ),
+        *(partial(merge, dimension) for dimension in MART_HISTORY),
     )
 
 
