@@ -84,6 +84,25 @@ def test_alerts_follow_the_clock_through_restarts_and_a_stop(spark, tmp_path, st
     assert alerts_after(2, back(1, 4), back(2, 7), forgotten) == bag(expected) and sorted(handled) == [1, 2, 6]
 
 
+def test_a_backlog_keeps_only_pending_alarms_and_on_disk_in_any_session(spark, tmp_path, monkeypatch):
+    plain, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    plain.conf.unset(setting)
+    default, news, adaptive = plain.conf.get(setting), batches.LatestRows.news, set()
+
+    def watched(latest, batch):
+        adaptive.add(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return news(latest, batch)
+
+    monkeypatch.setattr(batches.LatestRows, "news", watched)
+    days = {n: datetime(2005, 6, day) for n, day in enumerate((1, 2, 9), 1)}
+    rentals = [{"rental_id": n, "rental_date": day, "last_update": day} for n, day in days.items()]
+    alerts = stream_overdue_rentals(plain, land(tmp_path / "in", raw_rental=rentals), tmp_path / "out")
+    assert rows_of(alerts, "rental_id", "days_overdue") == bag([(1, 5), (2, 4)]) and adaptive == {"true"}
+    progress = tmp_path / "out" / "streams" / overdue.ALERTS
+    assert "RocksDB" in (progress / "offsets" / "0").read_text() and plain.conf.get(setting) == default
+    assert rows_of(spark.read.load(str(progress), "statestore", batchId=0), "key.rental_id") == bag([(3,)])
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward_dir, tmp_path):
     Warehouse(spark, tmp_path).table("film_text").overwrite(spark.range(1), load=0)
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
