@@ -89,6 +89,22 @@ def test_a_write_to_one_range_is_not_read_back_until_the_range_is_full(finely_cu
     assert len(table.part_stamps()) == 3 and table.read().count() == 501
 
 
+def test_tenfold_rows_take_threefold_ranges(spark, tmp_path):
+    table = Table(spark, tmp_path, cluster_by="id")
+    table.overwrite(spark.range(1_000_000), is_stored=True)
+    assert len(table.part_stamps()) == 21 and table.read().count() == 1_000_000
+
+
+def test_stored_rows_that_overfill_a_range_are_written_once(finely_cut, tmp_path):
+    table = Table(finely_cut, tmp_path, cluster_by="id")
+    table.overwrite(numbers(finely_cut, 0, 1000, "old").union(numbers(finely_cut, 5000, 5001, "old")), is_stored=True)
+    table.replace_keys(finely_cut.range(1), numbers(finely_cut, 1000, 3000, "new"), is_stored=True)
+    assert len(list(tmp_path.glob("data/_write=*"))) == 2
+    assert rows_of(table.read(), "id") == bag((n,) for n in (*range(1, 3000), 5000))
+    for n in (999, 2000, 5000):
+        assert rows_of(table.matching(finely_cut.range(n, n + 1)), "id") == bag([(n,)])
+
+
 def test_one_old_key_does_not_widen_a_search_to_all_between(spark):
     keys = spark.range(10**12, 10**12 + 100).union(frame(spark, [(7,), (None,)], "id bigint"))
     assert covering_intervals(keys, "id") == [(7, 7), (10**12, 10**12 + 99)]

@@ -23,6 +23,7 @@ from tillhouse.model.dimensions import DIMENSION_SOURCES, FULL_HISTORY, current_
 from tillhouse.model.facts import FILM_MEASURES, NATURAL_IDS, PAYMENT_COLUMNS, with_date_keys
 from tillhouse.operators.history import Dimension
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.latest import LANDING_ORDER
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.tallies import Tally
 from tillhouse.plans.arrival_journal import Claim, Journal
@@ -179,7 +180,8 @@ class ArrivalLoad:
             ids = ids.union(self.waiting.matching(landed).select("rental_id"))
         if self.claim.number > 1 and (moved := members.moved_copies()):
             ids = ids.union(self.warehouse.table("arrived_rentals").matching(moved).select("rental_id"))
-        rentals = materialize(with_date_keys(sales.restated(materialize(ids.distinct()))))
+        paid = sales.first_stated() if self.claim.number == 1 else sales.restated(materialize(ids.distinct()))
+        rentals = materialize(with_date_keys(paid).drop("payment_date", *LANDING_ORDER))
         is_left_out = F.expr(f"NOT ({_IS_SALE})")
         tally = Tally(
             F.count("*").alias("taken"),
@@ -240,19 +242,22 @@ class ArrivalLoad:
             replaced = changes.where("before IS NOT NULL").select("rental_id")
             notes = {LOAD_NOTE: self.claim.number, SOURCE_NOTE: str(self.landing.folder)}
             rows = changes.where("after IS NOT NULL").select("after.*")
-            self.fact.replace_keys(replaced, rows, self.run_time, is_stored=self.fact.is_blank(), **notes)
+            self.fact.replace_keys(replaced, rows, self.run_time, is_stored=True, **notes)
 
     def _change_aggregate(self, changes: DataFrame, name: str, keys: tuple[str, ...]) -> None:
         """All measures add up, so a day is restated by taking old rows off and putting new ones on."""
-        signed = changes.selectExpr("stack(2, 1L, after, -1L, before) AS (sign, sale)").where("sale IS NOT NULL")
-        entries = signed.select(
-            F.col("sale.rental_date_key").alias("date_key"),
-            *(f"sale.{key}" for key in keys),
-            F.col("sign").alias("rental_count"),
-            money(F.expr("sign * sale.amount")).alias("total_amount"),
-            *([F.expr("sign * sale.is_late AS late_count")] if name == "by_customer" else []),
-            "sale.rental_month",
-        )
+
+        def signed(sale: str, sign: int) -> DataFrame:
+            return changes.where(F.isnotnull(sale)).select(
+                F.col(f"{sale}.rental_date_key").alias("date_key"),
+                *(f"{sale}.{key}" for key in keys),
+                F.expr(f"{sign}L AS rental_count"),
+                money(F.expr(f"{sign} * {sale}.amount")).alias("total_amount"),
+                *([F.expr(f"{sign}L * {sale}.is_late AS late_count")] if name == "by_customer" else []),
+                f"{sale}.rental_month",
+            )
+
+        entries = signed("after", 1).union(signed("before", -1))
         table, grain = self.warehouse.table(name, cluster_by="date_key"), ("date_key", *keys, "rental_month")
         add_entries(table, entries, grain, "rental_count", self.run_time)
 
@@ -285,5 +290,5 @@ def run_arrival_load(
 def sale_changes(warehouse: Warehouse) -> DataFrame:
     """Each load's inserts and updates of the fact with their new values, and its deletes with their old ones."""
     changes = warehouse.read(CHANGE_LOG).where("change_type != 'refine'")
-    shown = (f"coalesce(after, before).{name} AS {name}" for name in REPORTED)
+    shown = (f"if(change_type = 'delete', before.{name}, after.{name}) AS {name}" for name in REPORTED)
     return changes.selectExpr("load_no", "rental_id", "change_type", *shown)

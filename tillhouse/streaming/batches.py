@@ -77,7 +77,7 @@ class LatestRows:
         if self.table.is_blank():
             known = latest.select(*self.columns).limit(0)
         else:
-            known = self.table.matching(batch.select(self.key).distinct())
+            known = self.table.matching(batch.select(self.key), has_repeats=True)
         newer = F.struct(*LANDING_ORDER) > F.struct(*(f"stored.{name}" for name in LANDING_ORDER))
         return materialize(beside_stored(latest, known, self.key).where(F.isnull("stored") | newer))
 
@@ -92,7 +92,7 @@ class LatestRows:
     def remember(self, news: DataFrame, load: Load, **options) -> None:
         if not self.table.has_load(load):
             rows = news.select(*self.columns)
-            self.table.replace_keys(self._replaced(news), rows, load, is_stored=self.table.is_blank(), **options)
+            self.table.replace_keys(self._replaced(news), rows, load, is_stored=True, **options)
 
     def _replaced(self, news: DataFrame) -> DataFrame:
         return news.where("stored IS NOT NULL").select(self.key)

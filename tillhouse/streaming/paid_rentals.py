@@ -40,7 +40,7 @@ class PaidRentals:
         if not self._by_rental.has_load(self._load):
             rows = self.new_payments.select("payment_id", *PAYMENT_COLUMNS).where("rental_id IS NOT NULL")
             replaced = self.new_payments.select("stored.rental_id", "payment_id").dropna()
-            self._by_rental.replace_keys(replaced, rows, self._load, is_stored=self._by_rental.is_blank())
+            self._by_rental.replace_keys(replaced, rows, self._load, is_stored=True)
 
     def touched(self) -> DataFrame:
         """With repeats, the ids of the new rentals and of those that a new payment names or named before."""
@@ -51,6 +51,10 @@ class PaidRentals:
         """The latest rentals among some distinct ids, with their amounts and earliest payment dates."""
         return with_payments(self._rentals.with_news(self.new_rentals, ids), self._by_rental.matching(ids))
 
+    def first_stated(self) -> DataFrame:
+        """In the first load, all rentals as :meth:`restated` gives them. All are new, so none has to be looked for."""
+        return with_payments(self._rentals.with_news(self.new_rentals), self._by_rental.read())
+
     def remember(self) -> None:
         concurrently(
             self._spark,
