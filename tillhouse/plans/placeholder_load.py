@@ -18,6 +18,7 @@ from tillhouse.operators.ranking import number_rows
 from tillhouse.plans import YEARLY_RUNS
 from tillhouse.plans.arrival_load import CHANGE_LOG, ArrivalLoad
 from tillhouse.plans.dimension_loads import dimension_table, first_free_key
+from tillhouse.runtime import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import conform
 from tillhouse.sources.warehouse import Warehouse
@@ -54,6 +55,7 @@ class PlaceholderLoad(ArrivalLoad):
     kind, history = "placeholder", WITH_PLACEHOLDERS
 
     def current_members(self, dimension: Dimension, ids: DataFrame) -> DataFrame:
+        ids = materialize(ids)
         add_placeholders(self.warehouse, dimension, ids, self.run_time)
         if dimension in (self.history.product, self.history.store):
             add_unknown_member(self.warehouse, dimension, self.run_time)
@@ -106,11 +108,17 @@ def run_placeholder_load(
     return placeholder_counts(warehouse)
 
 
-def _naming_members(warehouse: Warehouse, sales: DataFrame, name: str, condition: str) -> DataFrame:
-    """Turn the four keys of sales into ids, and list as ``name`` the kinds of member whose row meets a condition."""
+def _naming_members(warehouse: Warehouse, sales: DataFrame, name: str, condition: str, *, with_ids: bool) -> DataFrame:
+    """List as ``name`` the kinds of a sale's members that are or were placeholders and whose row meets a condition.
+
+    Only ``with_ids``, which turns the four keys into ids, takes the whole dimensions.
+    """
     for each in WITH_PLACEHOLDERS:
         key, own = each.surrogate_key, ("is_placeholder", "completed_at")
-        sales = lookup(sales, warehouse.read(each.name).select(key, each.natural_key, *own), key)
+        members = warehouse.read(each.name).select(key, each.natural_key, *own)
+        if not with_ids:
+            members = members.where("is_placeholder = 1 OR completed_at IS NOT NULL").drop(each.natural_key)
+        sales = lookup(sales, members, key, "inner" if with_ids else "left")
         sales = sales.withColumn(f"_{each.natural_key}", F.expr(condition)).drop(key, *own)
     kinds = {f"_{key}": key.removesuffix("_id") for key in NATURAL_IDS}
     listed = F.concat_ws(",", *(F.when(F.col(flag), kind) for flag, kind in kinds.items()))
@@ -125,11 +133,12 @@ def sales_with_placeholders(warehouse: Warehouse) -> DataFrame:
     inserts = warehouse.read(CHANGE_LOG).where("change_type = 'insert'").select("load_no", "after.*")
     timed = lookup(inserts, warehouse.recorded("arrival", {"load_no": "int"}), "load_no")
     first = timed.select("rental_id", "run_time", *SURROGATE_KEYS)
-    first = _naming_members(warehouse, first, "placeholders_at_first", "is_placeholder = 1 OR completed_at > run_time")
+    was_open = "is_placeholder = 1 OR completed_at > run_time"
+    first = _naming_members(warehouse, first, "placeholders_at_first", was_open, with_ids=False)
     sales = warehouse.read("fact_sale").select("rental_id", "amount", *SURROGATE_KEYS)
-    sales = _naming_members(warehouse, sales, "placeholders_now", "is_placeholder = 1")
+    sales = _naming_members(warehouse, sales, "placeholders_now", "is_placeholder = 1", with_ids=True)
     history = "date(run_time) AS first_loaded_on", "placeholders_at_first", "placeholders_now"
-    return sales.join(first.drop(*NATURAL_IDS), "rental_id").selectExpr("rental_id", *NATURAL_IDS, "amount", *history)
+    return sales.join(first, "rental_id").selectExpr("rental_id", *NATURAL_IDS, "amount", *history)
 
 
 def warehouse_placeholder_members(
