@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.joins import Key, key_columns, lookup
+from tillhouse.operators.joins import Key, key_columns
 from tillhouse.runtime import materialize
 
 LANDING_ORDER = ("extracted_at", "raw_id")
@@ -56,10 +56,10 @@ def latest_where(
 def latest_naming(
     matching: Callable[[DataFrame], DataFrame], key: str, named: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    """``columns`` of the latest landed rows that name one of the distinct values ``named``, such as some rentals.
+    """``columns`` of the latest row of each id that ever named one of the distinct values ``named``, such as rentals.
 
     ``matching`` gives the landed rows that have some keys, as a table or a ledger does. A correction can move a row to
-    or from a named value, so all versions are needed of the ids that ever named one.
+    or from a named value, so the latest may name another by now. A join to the named values leaves such rows out.
     """
     ids = materialize(matching(named).select(key).distinct())
-    return lookup(latest_per_key(matching(ids), key, columns), named, named.columns, "left_semi")
+    return latest_per_key(matching(ids), key, columns)
