@@ -56,3 +56,17 @@ def test_a_busy_customers_balances_are_joined_by_equality_within_the_jvm(spark,
     assert rows_of(found) == bag((now, -sum(amount for then, amount in paid if then <= now)) for now, _ in paid)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in ("NestedLoop", "Cartesian", "Python") if operator in plan]
+
+
+def test_only_busy_customers_have_sums_by_every_unit(spark, tmp_path):
+    pick, units = random.Random(1), (1, 10**6, 60 * 10**6, 3600 * 10**6, 86_400 * 10**6, 365 * 86_400 * 10**6)
+    payers = [1] * 600 + [2] * 40
+    moments = [NOON + timedelta(microseconds=sum(pick.choice((-1, 0, 1)) * unit for unit in units)) for _ in payers]
+    paid = list(zip(payers, moments))
+    payments = [{"payment_id": n, "customer_id": who, "payment_date": now} for n, (who, now) in enumerate(paid)]
+    statement = "SELECT customer_id, payment_date, customer_balance(customer_id, payment_date) FROM payment"
+    found = query_sources(spark.newSession(), write_sources(tmp_path, raw_payment=payments), statement)
+    assert rows_of(found) == bag((who, now, -sum(p == who and then <= now for p, then in paid)) for who, now in paid)
+    sums = found.sparkSession.table("routine_sums")
+    assert sums.where("customer_id = 2").count() == len(set(paid[600:]))
+    assert sums.where("customer_id = 1").select("level").distinct().count() == 6

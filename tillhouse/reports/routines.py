@@ -16,24 +16,35 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, money
 from tillhouse.model.facts import with_lateness
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, with_match_flag
 from tillhouse.reports.accounts import LATE_FEE_PER_DAY
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, spread
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.schemas import RENTAL_TABLES
 
 # A customer's entries are summed by each of these units, and by their exact times.
 _UNITS = ("YEAR", "DAY", "HOUR", "MINUTE", "SECOND")
+# A customer with no more landed rentals and payments than this has sums by exact times alone.
+_FEW_ROWS = 512
+
+
+def _since_year_1(unit: str, moment: str) -> str:
+    return f"timestampdiff({unit}, TIMESTAMP_NTZ '0001-01-01', {moment})"
 
 
 def _steps_to(moment: str) -> str:
     """For each unit, the number of the one that holds a moment (``step``) and of the next larger one (``within``)."""
-    since_year_1 = (f"timestampdiff({unit}, TIMESTAMP_NTZ '0001-01-01', {moment})" for unit in (*_UNITS, "MICROSECOND"))
+    since_year_1 = (_since_year_1(unit, moment) for unit in (*_UNITS, "MICROSECOND"))
     steps = (
         f"struct({level} AS level, {within} AS within, {step} AS step)"
         for level, (within, step) in enumerate(pairwise(["0L", *since_year_1]))
     )
-    return f"inline(array({', '.join(steps)}))"
+    return ", ".join(steps)
+
+
+def _single_step_to(moment: str) -> str:
+    """The exact time within all time, on a level of its own."""
+    return f"struct({len(_UNITS) + 1} AS level, 0L AS within, {_since_year_1('MICROSECOND', moment)} AS step)"
 
 
 def _copies_of_film(in_stock: bool) -> str:
@@ -54,10 +65,11 @@ ROUTINES = {
     "customer_balance": f"""(customer BIGINT, moment TIMESTAMP_NTZ) RETURNS {MONEY}
         RETURN coalesce((
             SELECT sum(sums.amount)
-            FROM (SELECT who, {_steps_to("until")} FROM (SELECT customer AS who, moment AS until)) asked
+            FROM (SELECT who, inline(array({_steps_to("until")}, {_single_step_to("until")}))
+                  FROM (SELECT customer AS who, moment AS until)) asked
                  JOIN routine_sums sums
                  ON sums.customer_id = asked.who AND sums.level = asked.level AND sums.within = asked.within
-                    AND sums.step < asked.step + int(asked.level = {len(_UNITS)})), 0)""",
+                    AND sums.step < asked.step + int(asked.level >= {len(_UNITS)})), 0)""",
 }
 
 
@@ -75,15 +87,23 @@ def _shelf(landing: Landing, loans: DataFrame) -> DataFrame:
     return lookup(copies, copies.groupBy(*alike).agg(F.count("*").alias("listed_count")), alike)
 
 
+def _busy_customers(landing: Landing) -> DataFrame:
+    named = landing.rows("raw_rental").select("customer_id").union(landing.rows("raw_payment").select("customer_id"))
+    return named.groupBy("customer_id").count().where(F.col("count") > _FEW_ROWS)
+
+
 def _account_sums(landing: Landing) -> DataFrame:
-    """What each customer was charged less what they paid, in every unit of time in which there is any entry."""
+    """What each customer was charged less what they paid, at each time and, if they are busy, in every unit of time."""
     rentals = landing.latest("raw_rental", "customer_id", "inventory_id", "rental_date", "return_date")
     priced = lookup(rentals, landing.film_copies("rental_rate", "rental_duration"), "inventory_id")
     fee = money(F.col("rental_rate") + F.col("late_days") * LATE_FEE_PER_DAY)
     fees = with_lateness(priced, unreturned_late_days=0).select("customer_id", "rental_date", fee)
     payments = landing.latest("raw_payment", "customer_id", "payment_date", "amount")
     entries = fees.union(payments.select("customer_id", "payment_date", money(-F.col("amount"))))
-    stepped = entries.toDF("customer_id", "moment", "amount").selectExpr("customer_id", _steps_to("moment"), "amount")
+    entries = entries.toDF("customer_id", "moment", "amount")
+    flagged = with_match_flag(entries, _busy_customers(landing), "customer_id", "is_busy")
+    steps = f"inline(if(is_busy, array({_steps_to('moment')}), array({_single_step_to('moment')})))"
+    stepped = spread(flagged).selectExpr("customer_id", steps, "amount")
     return stepped.groupBy("customer_id", "level", "within", "step").agg(F.sum("amount").alias("amount"))
 
 
