@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import awkward_rows
 from tests.support.compare import bag, rows_of
-from tests.support.sources import arrow_table, frame
-from tillhouse.sources.exports import land_exports, read_delimited, write_delimited
+from tests.support.sources import arrow_table, frame, write_sources
+from tillhouse.sources.exports import append_json_export, land_exports, read_delimited, write_delimited
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.types import warehouse_type
 from tillhouse.streaming.master_data import stream_film_text_sync
@@ -26,6 +26,17 @@ def test_delimited_files_lose_nothing(spark, tmp_path):
     assert rows_of(read_delimited(spark, f"{tmp_path}/csv", columns)) == bag(rows)
 
 
+def test_json_exports_are_compressed_and_land_intact(spark, tmp_path):
+    films = Landing(spark, write_sources(tmp_path / "in", raw_film=awkward_rows()["raw_film"] * 20)).rows("raw_film")
+    append_json_export(films, f"{tmp_path}/exports/raw_film")
+    films.write.json(f"{tmp_path}/plain")
+    written, plain = (sum(f.stat().st_size for f in (tmp_path / name).rglob("part-*")) for name in ("exports", "plain"))
+    assert written < plain / 3
+    land_exports(spark, tmp_path / "exports", tmp_path / "landing")
+    landed = Landing(spark, tmp_path / "landing").rows("raw_film")
+    assert landed.orderBy("raw_id").collect() == films.orderBy("raw_id").collect()
+
+
 def test_each_json_file_lands_exactly_once(spark, tmp_path):
     films = arrow_table("raw_film", awkward_rows()["raw_film"]).to_pylist()
     exports, landing = tmp_path / "exports", tmp_path / "landing"

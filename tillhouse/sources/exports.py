@@ -18,6 +18,9 @@ LANDED_TABLES = tuple(table for table in RENTAL_TABLES if table.is_landing)
 # Spark's default format would cut timestamps to milliseconds.
 MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# JSON lines repeat every name in every row. A compressed file is read by one task, so its rows are bounded.
+JSON_FILES = {"compression": "snappy", "maxRecordsPerFile": 1 << 19}
+
 # RFC 4180: quotes are doubled and a backslash is plain text. Empty text is "" and null is nothing at all.
 CSV_DIALECT = {
     "header": True,
@@ -65,6 +68,12 @@ def read_film_exports(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, FILM_EXPORT).withColumn("categories", F.from_json("categories", "array<string>"))
 
 
+def append_json_export(rows: DataFrame, path: str) -> None:
+    """Add compressed JSON-lines files that :func:`land_exports` lands without loss, by month of extraction."""
+    monthly = rows.withColumn("month", F.trunc("extracted_at", "month")).hint("rebalance", "month")
+    monthly.write.mode("append").partitionBy("month").options(**JSON_FILES, **MICROSECONDS).json(path)
+
+
 def land_exports(
     spark: SparkSession, export_dir: str, landing_dir: str, tables: Iterable[SourceTable] = LANDED_TABLES
 ) -> None:
