@@ -50,13 +50,13 @@ def append_unseen_sales(
     """
     if mart.has_load(run_time):
         return
-    unseen = latest_per_key(arrived, "rental_id", RENTAL_COLUMNS)
+    # Both sides are stored, as the paid and the unpaid rentals would each work out their latest rows again.
+    unseen = materialize(mart.unseen(latest_per_key(arrived, "rental_id", RENTAL_COLUMNS), "rental_id"))
     if mart.is_blank():
         theirs = latest_per_key(payments.read(), "payment_id", PAYMENT_COLUMNS)
     else:
-        unseen = materialize(mart.unseen(unseen, "rental_id"))
         theirs = latest_naming(payments.matching, "payment_id", unseen.select("rental_id"), PAYMENT_COLUMNS)
-    sales = per_payment(unseen, theirs)
+    sales = per_payment(unseen, materialize(theirs))
     terms = lookup(copies, films.selectExpr("film_id", "film_id AS seen_film_id", "rental_duration"), "film_id", "left")
     rows = with_date_keys(with_lateness(lookup(sales, terms, "inventory_id", "left")), absent=None).select(
         "rental_id",
