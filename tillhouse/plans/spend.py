@@ -14,7 +14,7 @@ from tillhouse.model.classes import SPEND_COLUMNS, SPEND_TABLE
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans.upkeep import add_entries
 from tillhouse.runtime import materialize
-from tillhouse.sources.ledger import Ledger
+from tillhouse.sources.ledger import Ledger, Mark
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,6 +37,15 @@ def add_to_spend(warehouse: Warehouse, entries: DataFrame, run_time: datetime, *
     add_entries(_spend_table(warehouse), entries, ["customer_id"], "payments", run_time, **notes)
 
 
+def _spend_changes(payments: Ledger, mark: Mark) -> DataFrame:
+    """One entry for each payer whose payments have changed since a mark. Only what was seen then has to be searched."""
+    changed = payments.changed_since(mark)
+    earlier = materialize(payments.as_of(mark).matching(materialize(changed.select("payment_id").distinct())))
+    versions = changed.union(earlier).where(payments.landing.is_visible), earlier
+    entries = spend_entries(*(latest_per_key(rows, "payment_id", SPEND_COLUMNS) for rows in versions))
+    return entries.groupBy("customer_id").agg(total("spend").alias("spend"), F.sum("payments").alias("payments"))
+
+
 def update_payer_spend(payments: Ledger, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Bring the stored ``spend`` and number of ``payments`` of each payer up to the visible payments, and return it.
 
@@ -47,10 +56,7 @@ def update_payer_spend(payments: Ledger, warehouse: Warehouse, run_time: datetim
         return totals.read()
     mark = totals.note("payments")
     if payments.spares_files(mark):
-        changed = materialize(payments.changed_since(mark).select("payment_id").distinct())
-        versions = (seen.matching(changed) for seen in (payments, payments.as_of(mark)))
-        entries = spend_entries(*(latest_per_key(rows, "payment_id", SPEND_COLUMNS) for rows in versions))
-        add_to_spend(warehouse, materialize(entries), run_time, payments=payments.mark)
+        add_to_spend(warehouse, materialize(_spend_changes(payments, mark)), run_time, payments=payments.mark)
     else:
         payers = latest_per_key(payments.read(), "payment_id", SPEND_COLUMNS).groupBy("customer_id")
         sums = payers.agg(total("amount").alias("spend"), F.count("*").alias("payments"))
