@@ -8,10 +8,12 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose, reworded, tuples
 from tests.support.sources import frame
-from tillhouse.llm import window_order
-from tillhouse.llm.passage_dedup import remove_repeated_passages, summarise_removals
+from tillhouse.llm import steps, window_order
+from tillhouse.llm.passage_dedup import ANCHORS_AT_ONCE, Windows, remove_repeated_passages, summarise_removals
 from tillhouse.llm.suffix_array import suffix_array
-from tillhouse.llm.window_order import PHRASES_PER_WINDOW, Sampling
+from tillhouse.llm.window_order import PHRASES_PER_WINDOW, Sampling, gram_hashes
+from tillhouse.operators import ranking
+from tillhouse.runtime import materialize
 
 STRINGS = [[7] * 14, [1, 2] * 6, [1, 2] * 6, [3], *(random.Random(n).choices([-1, 0, 1], k=n) for n in range(20, 26))]
 SUFFIXES = {(string, at): symbols[at:] for string, symbols in enumerate(STRINGS) for at in range(len(symbols))}
@@ -23,6 +25,15 @@ def symbols(spark):
     return frame(spark, rows, "string int, at int, symbol bigint")
 
 
+@pytest.fixture
+def scattered(spark):
+    """A session in which even a few rows lie in several partitions, and in several Arrow batches in each."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    return session
+
+
 def assert_as_brute_force(docs, texts: dict, size: int) -> None:
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
@@ -42,6 +53,50 @@ def test_suffixes_are_sorted_up_to_a_depth(symbols):
     assert [SUFFIXES[row[1:]][:3] for row in found] == sorted(suffix[:3] for suffix in SUFFIXES.values())
 
 
+def test_a_merge_sorts_a_sampled_suffix_once_and_any_other_twice(symbols, monkeypatch):
+    written = []
+
+    def counting(*arguments):
+        rows = materialize(*arguments)
+        written.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(steps, "materialize", counting)
+    monkeypatch.setattr(ranking, "materialize", counting)
+    assert suffix_array(symbols, 3).count() == len(SUFFIXES)
+    assert max(written) == len(SUFFIXES) + sum(at % 3 == 0 for _, at in SUFFIXES)
+
+
+def test_suffixes_are_ranked_across_tasks_and_keep_their_other_columns(scattered):
+    rows = [(*place, suffix[0], suffix) for place, suffix in SUFFIXES.items()]
+    symbols = frame(scattered, rows, "string int, at int, symbol bigint, suffix array<bigint>")
+    found = tuples(suffix_array(symbols, 9), "position", "suffix")
+    assert [suffix[:9] for _, suffix in found] == sorted(suffix[:9] for suffix in SUFFIXES.values())
+
+
+def test_phrases_are_named_in_byte_order_where_they_are_not_utf8(scattered):
+    # Broken UTF-8, made up for the test.
+    strings = [(n, bytes(random.Random(n).choices(b"\x00a\x7f\x80\xc3\xa9\xff", k=80))) for n in range(6)]
+    sampling = Sampling(20)
+    phrases = {(n, at): phrase for n, data in strings for at, phrase in enumerate(sampling.phrases(data))}
+    named = window_order._named_phrases(scattered.createDataFrame(strings, "string long, data binary"), sampling)
+    order = sorted(set(phrases.values()))
+    assert tuples(named, "string", "at", "symbol") == [(*at, order.index(phrase)) for at, phrase in phrases.items()]
+
+
+@given(st.integers(1, 60), st.lists(st.sampled_from([b"a", b"ab", b"a" * 30, b"cab" * 9, b"\xff"]), max_size=40))
+def test_a_window_is_anchored_at_the_first_of_its_lowest_hashes(size, parts):
+    data, windows = b"".join(parts) + bytes(size), Windows(size)
+    hashes = gram_hashes(data, min(8, size - windows.choices + 1))
+    expected = [at + hashes[at : at + windows.choices].argmin() for at in range(len(data) - size + 1)]
+    assert [anchor for anchor, count in zip(*windows.runs(data)) for _ in range(count)] == expected
+
+
+def test_every_window_in_a_long_run_of_one_letter_has_its_own_anchor():
+    count = 2 * ANCHORS_AT_ONCE + 1
+    assert list(zip(*Windows(400).runs(b"a" * (count + 399)))) == [(at, 1) for at in range(count)]
+
+
 @given(st.integers(1, 60), st.lists(st.sampled_from([b"a", b"ab", b"a" * 30, b"cab" * 9, b"\xff"]), max_size=40))
 def test_phrases_sort_as_the_bytes_do_and_every_window_has_a_sample(size, parts):
     data, sampling = b"".join(parts) + bytes(size), Sampling(size)
